@@ -1,13 +1,16 @@
 """Patterns in time, counted by the clock so that absent hours shift nothing. All take hourly loads."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadloom.analytics.moments import MOMENTS, MOMENTS_SCHEMA, PIECE_HOURS, in_pieces, merge_moments, paired_moments
 from loadloom.functions.clock import DAY_HOURS, WEEK_HOURS
-from loadloom.functions.values import is_flat
-from loadloom.operators.hourly import HOUR, LOAD, hour_start, hours_between, load_at, with_clock_frames, with_lags
+from loadloom.operators.hourly import HOUR, LOAD, hour_start, hours_between, load_at, with_clock_frames
 from loadloom.series import CODE, VALUE
 
 CORRELATION_LAGS = (*range(1, DAY_HOURS + 1), 2 * DAY_HOURS, WEEK_HOURS)
@@ -33,11 +36,10 @@ def past_only_features(hourly: DataFrame) -> DataFrame:
 
 def autocorrelation(hourly: DataFrame, lags: Sequence[int] = CORRELATION_LAGS, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Per series and lag, the Pearson correlation between loads exactly that many hours apart."""
-    by_lag = [part for lag in lags for part in (F.lit(lag), F.col(f"lag_{lag}h"))]
-    pairs = with_lags(hourly, *lags).select(CODE, LOAD, F.stack(F.lit(len(lags)), *by_lag).alias("lag_hours", "earlier"))
-    scores = pairs.where(F.isnotnull("earlier")).groupBy(CODE, "lag_hours")
-    scores = scores.agg(F.count("*").alias("pairs"), _correlation("earlier", LOAD).alias("correlation"))
-    return scores.where(F.col("pairs") >= min_pairs)
+    pieces = in_pieces(hourly, lead_in=max(lags))
+    moments = pieces.mapInPandas(partial(_lag_moments, lags=lags), f"{CODE} string, lag_hours int, {MOMENTS_SCHEMA}")
+    merged = merge_moments(moments, [CODE, "lag_hours"]).where(F.col("hours") >= min_pairs)
+    return merged.select(CODE, "lag_hours", F.col("hours").alias("pairs"), "correlation")
 
 
 def decompose(hourly: DataFrame, min_hours: int = MIN_TREND_HOURS) -> DataFrame:
@@ -47,12 +49,21 @@ def decompose(hourly: DataFrame, min_hours: int = MIN_TREND_HOURS) -> DataFrame:
     rows = with_clock_frames(hourly, {"trend": F.avg(LOAD).over(week), "known": F.count(LOAD).over(week)}, reach, reach)
     load, trend = F.col(LOAD), F.col("trend")
     slot = Window.partitionBy(CODE, F.pmod(HOUR, F.lit(WEEK_HOURS)))
-    rows = rows.where((F.col("known") >= min_hours) & (trend > 0)).withColumn("seasonal", F.avg(load / trend).over(slot))
+    rows = rows.where((F.col("known") >= min_hours) & (trend > 0))
+    rows = rows.withColumn("seasonal", F.avg(load / trend).over(slot))
     remainder = F.try_divide(load, trend * F.col("seasonal")).alias("remainder")
     return rows.select(CODE, hour_start(), load.alias(VALUE), "trend", "seasonal", remainder)
 
 
-def _correlation(x: str, y: str) -> Column:
-    """Pearson's correlation as an aggregate; null if either side is constant, where ``corr`` would raise."""
-    varies = ~is_flat(F.min(x), F.max(x)) & ~is_flat(F.min(y), F.max(y))
-    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+def _lag_moments(batches: Iterator[pd.DataFrame], lags: Sequence[int]) -> Iterator[pd.DataFrame]:
+    """For each piece and lag, the moments of the pairs whose later load lies in the piece."""
+    lags = np.array(lags)
+    for pieces in batches:
+        found = []
+        for code, slots, loads in zip(pieces[CODE], pieces["slot"], pieces[LOAD]):
+            # The lead-in has negative slots, which index the spare room at the end.
+            by_slot = np.full(PIECE_HOURS + lags.max(), np.nan)
+            by_slot[slots] = loads
+            paired, moments = paired_moments(loads[slots >= 0], by_slot[slots[slots >= 0] - lags[:, None]])
+            found.append((np.full(len(paired), code, dtype=object), lags[paired], *moments))
+        yield pd.DataFrame(dict(zip((CODE, "lag_hours", *MOMENTS), map(np.concatenate, zip(*found)))))

@@ -25,7 +25,8 @@ def hourly_grid(readings: DataFrame, rule: SpikeRule = CLEANING, max_gap: int =
     previous = {"from_hour": F.lag(HOUR).over(in_hour_order()), "from_load": F.lag(LOAD).over(in_hour_order())}
     rows = with_clock_frames(hourly, previous, before=max_gap + 1).withColumnRenamed(HOUR, "to_hour")
     start, end = F.col("from_hour"), F.col("to_hour")
-    rows = rows.withColumn(HOUR, F.explode(F.sequence(F.when(end - start - 1 <= max_gap, start + 1).otherwise(end), end)))
+    first = F.when(end - start - 1 <= max_gap, start + 1).otherwise(end)
+    rows = rows.withColumn(HOUR, F.explode(F.sequence(first, end)))
     is_measured = F.col(HOUR) == end
     filled = on_line(F.col(HOUR), start, F.col("from_load"), end, F.col(LOAD))
     return rows.select(

@@ -5,8 +5,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadloom.analytics.moments import MOMENTS, MOMENTS_SCHEMA, PIECE_HOURS, in_pieces, merge_moments, paired_moments
 from loadloom.functions import clock
-from loadloom.functions.values import is_flat, ratio_to_positive, reaches_peak
+from loadloom.functions.values import ratio_to_positive, reaches_peak
 from loadloom.operators.hourly import HOUR, LOAD, absent_hours, hour_start, load_date
 from loadloom.operators.tiles import compare_in_tiles
 from loadloom.series import CODE
@@ -16,14 +17,11 @@ REGION = "region_id"
 MIN_SHARED_HOURS = clock.WEEK_HOURS
 MIN_DONOR_CORRELATION = 0.5
 
-# Series are compared in pieces of so many hours, which makes a piece far longer than other vectors.
-_PIECE_HOURS = 4_096
+# A piece of a series takes the room of so many ordinary vectors in a tile.
 _VECTORS_PER_PIECE = 32
 # Donors are tried in waves, best first, each wave so many times wider than the last.
 _WAVE_GROWTH = 16
 
-_MOMENTS = ("hours", "ab", "mean_a", "aa", "min_a", "max_a", "mean_b", "bb", "min_b", "max_b")
-
 
 def coincident_peaks(hourly: DataFrame, areas: DataFrame) -> DataFrame:
     """Per region and year, the energy, the joint peak, and its share of the sum of the areas' own peaks."""
@@ -45,7 +43,7 @@ def coincident_peaks(hourly: DataFrame, areas: DataFrame) -> DataFrame:
 def correlate_neighbours(hourly: DataFrame, areas: DataFrame, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """The Pearson correlation of each two series of a region that share at least ``min_hours``."""
     moments = _pair_moments(_with_region(hourly, areas), min_hours)
-    return moments.select("code_a", "code_b", REGION, "shared_hours", "correlation")
+    return moments.select("code_a", "code_b", REGION, F.col("hours").alias("shared_hours"), "correlation")
 
 
 def fill_from_neighbours(
@@ -102,60 +100,29 @@ def _ranked_donors(pairs: DataFrame) -> DataFrame:
 
 
 def _pair_moments(loads: DataFrame, min_hours: int) -> DataFrame:
-    """Means, centred sums of products (aa, ab, bb) and correlation of the pairs with enough shared hours.
+    """The merged moments of each two series of a region that share enough hours.
 
     Loads are never joined hour by hour. Series too short to qualify are dropped, and the others
     meet as arrays, only in the pieces of time that both cover.
     """
-    pieces = loads.groupBy(REGION, clock.floor_div(F.col(HOUR), _PIECE_HOURS).alias("piece"), CODE).agg(
-        F.collect_list(F.struct(F.pmod(HOUR, F.lit(_PIECE_HOURS)).alias("slot"), LOAD)).alias("points")
-    )
-    pieces = pieces.withColumn("length", F.sum(F.size("points")).over(Window.partitionBy(CODE)))
-    pieces = pin(pieces.where(F.col("length") >= min_hours).select(REGION, "piece", CODE, "points.slot", "points.load"))
-    schema = f"{REGION} bigint, code_a string, code_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    pieces = in_pieces(loads, [REGION]).withColumn("length", F.sum(F.size(LOAD)).over(Window.partitionBy(CODE)))
+    pieces = pin(pieces.where(F.col("length") >= min_hours).drop("length"))
+    schema = f"{REGION} bigint, code_a string, code_b string, {MOMENTS_SCHEMA}"
     tile_rows = max(1, TILE_ROWS.of(loads) // _VECTORS_PER_PIECE)
     partial = compare_in_tiles(pieces, pieces, [REGION, "piece"], tile_rows, _tile_moments, schema)
-
-    pair, hours = Window.partitionBy(REGION, "code_a", "code_b"), F.col("hours")
-    means = {side: F.sum(hours * F.col(f"mean_{side}")).over(pair) / F.sum(hours).over(pair) for side in "ab"}
-
-    def merged(x: str, y: str) -> Column:
-        between = hours * (F.col(f"mean_{x}") - F.col(x)) * (F.col(f"mean_{y}") - F.col(y))
-        return F.sum(F.col(x + y) + between).alias(x + y)
-
-    pairs = partial.withColumns(means).groupBy(REGION, "code_a", "code_b")
-    pairs = pairs.agg(
-        F.sum(hours).cast("long").alias("shared_hours"),
-        *[F.first(side).alias(f"mean_{side}") for side in "ab"],
-        *[merged(x, y) for x, y in ("aa", "ab", "bb")],
-        (is_flat(F.min("min_a"), F.max("max_a")) | is_flat(F.min("min_b"), F.max("max_b"))).alias("is_flat"),
-    )
-    correlation = F.when(~F.col("is_flat"), F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")))
-    return pairs.where(F.col("shared_hours") >= min_hours).withColumn("correlation", correlation)
+    return merge_moments(partial, [REGION, "code_a", "code_b"]).where(F.col("hours") >= min_hours)
 
 
 def _tile_moments(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """``_MOMENTS`` over the shared hours of each left series and each right one with a later code."""
-    others = np.full((len(right), _PIECE_HOURS), np.nan)
+    """Moments over the shared hours of each left series and each right one with a later code."""
+    others = np.full((len(right), PIECE_HOURS), np.nan)
     for row, slots, loads in zip(others, right["slot"], right[LOAD]):
         row[slots] = loads
     other_codes = right[CODE].to_numpy()
     found = []
     for code, slots, loads in zip(left[CODE], left["slot"], left[LOAD]):
-        aligned = others[:, slots]
-        partners = (other_codes > code) & ~np.isnan(aligned).all(axis=1)
-        b = aligned[partners]
-        shared = ~np.isnan(b)
-        (centred_a, about_a), (centred_b, about_b) = (_describe(side, shared) for side in np.broadcast_arrays(loads, b))
-        moments = (shared.sum(axis=1), (centred_a * centred_b).sum(axis=1), *about_a, *about_b)
-        found.append((np.full(len(b), code, dtype=object), other_codes[partners], *moments))
-    columns = dict(zip(("code_a", "code_b", *_MOMENTS), map(np.concatenate, zip(*found))))
+        later = np.flatnonzero(other_codes > code)
+        partners, moments = paired_moments(loads, others[np.ix_(later, slots)])
+        found.append((np.full(len(partners), code, dtype=object), other_codes[later[partners]], *moments))
+    columns = dict(zip(("code_a", "code_b", *MOMENTS), map(np.concatenate, zip(*found))))
     return pd.DataFrame({REGION: left[REGION].iloc[0], **columns})
-
-
-def _describe(loads: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Each row's ``shared`` loads minus their mean, and their mean, sum of squares, least and greatest."""
-    mean = loads.mean(axis=1, where=shared)
-    centred = np.where(shared, loads - mean[:, None], 0.0)
-    extremes = loads.min(axis=1, where=shared, initial=np.inf), loads.max(axis=1, where=shared, initial=-np.inf)
-    return centred, (mean, (centred * centred).sum(axis=1), *extremes)

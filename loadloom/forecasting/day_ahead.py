@@ -89,8 +89,8 @@ def prediction_intervals(hourly: DataFrame, interval: tuple[float, float] = INTE
         decode(F.col("prediction") + shared + F.zeroifnull(F.col("trust") * (F.col("quantiles")[side] - shared)))
         for side, shared in enumerate(pooled)
     ]
-    rows = predict(model, later).join(own, CODE, "left")
-    return rows.select(*_test_columns(), F.least(*bounds).alias("lower_bound"), F.greatest(*bounds).alias("upper_bound"))
+    lower, upper = F.least(*bounds).alias("lower_bound"), F.greatest(*bounds).alias("upper_bound")
+    return predict(model, later).join(own, CODE, "left").select(*_test_columns(), lower, upper)
 
 
 def forecast_next_day(hourly: DataFrame, model_path: str, min_hours: int = MIN_HISTORY_HOURS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # What exporting tools write in place of a missing value.
 MISSING_TOKENS = ("NA", "N/A", "#N/A", "NULL", "null", "None", "nan", "NaN")
 
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 _ANY_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 _DAY_FIRST_TIME = r"\A(\d\d?)\.(\d\d?)\.(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -21,8 +21,17 @@ def blank_to_null(text: Column, tokens: Sequence[str] = ()) -> Column:
 
 
 def iso_time(text: Column) -> Column:
-    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``.
+
+    The cast checks digits and calendar. Testing the separators and both ends rules out the other
+    layouts that it accepts, at a fraction of the cost of a regular expression.
+    """
+    raw = text.cast("binary")
+    fits = (F.length(raw) == len(_ISO_LAYOUT)) & (text >= "0001") & F.substring(raw, -1, 1).between(b"0", b"9")
+    for place, mark in enumerate(_ISO_LAYOUT, start=1):
+        if not mark.isalpha():
+            fits &= F.substring(raw, place, 1) == mark.encode()
+    return F.when(fits, text.try_cast("timestamp_ntz"))
 
 
 def any_iso_time(text: Column) -> Column:

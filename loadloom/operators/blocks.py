@@ -154,8 +154,8 @@ class Blocks:
 
     def _place(self, rows: DataFrame) -> DataFrame:
         """Give each row its block (null in uncut series), and copy it to blocks that overlap it."""
-        key = sort_key(self.order)
-        rows = rows.withColumn(_BLOCK, F.lit(0))
+        rows = rows.withColumns({_BLOCK: F.lit(0), "_sort_key": sort_key(self.order)})
+        key = F.col("_sort_key")
         for level in reversed(range(self.levels)):
             spans = self.ranges.groupBy(*self.keys, floor_div(F.col(_BLOCK), _FAN_OUT**level).alias("_span")).agg(
                 *[F.min_by(bound, _BLOCK).alias(bound) for bound in ("_low", "_start")],
@@ -167,7 +167,7 @@ class Blocks:
             rows = self._join(rows, spans, matches)
             rows = rows.withColumns({_BLOCK: F.col("_span"), _OWN: _within(key, "_start", "_end")})
             rows = rows.drop("_span", "_low", "_start", "_end", "_high")
-        return rows
+        return rows.drop("_sort_key")
 
     def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
         """Summarise each block, derive ``carried`` across blocks and attach it to the block's rows.

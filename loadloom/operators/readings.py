@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.text import blank_to_null, day_first_time, iso_time, sheet_number
 from loadloom.functions.values import is_measured, nan_to_null
-from loadloom.series import CODE, TIME, VALUE, named
+from loadloom.series import CODE, TIME, VALUE, add_costly_columns, named
 
 Converter = Callable[[Column], Column]
 
@@ -20,7 +20,7 @@ def blanks_to_null(rows: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
 
 def convert_text(rows: DataFrame, to_time: Converter, to_number: Converter) -> DataFrame:
     """Type the time and value columns, and mark text that does not convert in ``bad_time`` and ``bad_value``."""
-    typed = rows.withColumns({"_time": to_time(F.col(TIME)), "_number": to_number(F.col(VALUE))})
+    typed = add_costly_columns(rows, {"_time": to_time(F.col(TIME)), "_number": to_number(F.col(VALUE))})
     return typed.withColumns(
         {
             TIME: F.col("_time"),

@@ -51,7 +51,8 @@ def compare_in_tiles(
     def compare_filled(left_part, right_part):
         return pd.DataFrame() if left_part.empty or right_part.empty else compare(left_part, right_part)
 
-    return spread(left, "_row", "_column").cogroup(spread(right, "_column", "_row")).applyInPandas(compare_filled, schema)
+    tiles = spread(left, "_row", "_column").cogroup(spread(right, "_column", "_row"))
+    return tiles.applyInPandas(compare_filled, schema)
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """The audit job: repeat the repair on stored readings and report what it would change."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,10 @@ from loadloom.operators.repair import compare_repair
 from loadloom.operators.spikes import AUDITING, SpikeRule
 from loadloom.series import CODE, TIME, Series
 from loadloom.session import pin
-from loadloom.sources.csv_files import COMMA, FILE_POSITION, HEADINGS, CsvFormat, scan_readings, write_csv
+from loadloom.sources.csv_files import FILE_POSITION, HEADINGS, STORED, CsvFormat, scan_readings, write_csv
 
 log = logging.getLogger(__name__)
 
-STORED = replace(COMMA, times="any-iso")
 # When cleaned data is audited, smaller differences are arithmetic noise.
 VERIFY_TOLERANCE = 1e-9
 

@@ -14,7 +14,7 @@ from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.plans.cleaning import write_quarantine
 from loadloom.series import TIME, VALUE
 from loadloom.sources import files
-from loadloom.sources.csv_files import COMMA, HEADINGS, SHEET, CsvFormat, Scan, scan_readings, write_csv
+from loadloom.sources.csv_files import COMMA, HEADINGS, SHEET, STORED, CsvFormat, Scan, scan_readings, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,16 @@ def write_sheet(readings: DataFrame, target: str) -> None:
     write_csv(readings.withColumns({TIME: day_first_text(F.col(TIME)), VALUE: finite(F.col(VALUE))}), target, ";")
 
 
+def convert_to_sheet_files(
+    spark: SparkSession, source: str, target: str, quarantine: str, form: CsvFormat = STORED
+) -> int:
+    """``write_sheet`` for readings in CSV files, such as cleaned ones. Returns the number of rejected rows."""
+    files.require_apart(spark, source, target, quarantine)
+    scan = scan_readings(spark, source, form)
+    write_sheet(scan.readings, target)
+    return write_quarantine(scan.rejected, quarantine)
+
+
 def _without_features(scan: Scan, history: History) -> DataFrame:
     """Features left in the input by an earlier run are replaced."""
     return scan.readings.drop(*set(feature_headings(history).values()).intersection(scan.readings.columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
-from loadloom.operators.hourly import HOUR, LOAD, hour_of_day, load_date
+from loadloom.operators.hourly import HOUR, LOAD, hour_of_day, hourly_loads, load_date
 from loadloom.operators.lookup import lookup_join
 from loadloom.operators.readings import measurements
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
@@ -13,8 +13,8 @@ from loadloom.session import pin
 SCORE_LIMIT = 6.0
 MIN_DAYS = 7
 
-# A day's level is judged from so many days either side.
-_LEVEL_DAYS = 3
+# A day's level is judged from so many days of its kind either side.
+_LEVEL_DAYS = 2
 # Turns a median absolute deviation into the standard deviation of normal noise.
 _MAD_TO_SIGMA = 1.4826
 # No series is taken to be steadier than this share of its size.
@@ -24,24 +24,16 @@ _MIN_SPREAD = 0.005
 def learn_expectations(readings: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """The ``expected`` load and its usual ``spread`` for each hour of the series with enough days.
 
-    An expectation is the level of the surrounding week plus the series' usual offset at that hour
-    of a working or weekend day. Every step takes medians, so faults do not become normal.
+    An expectation is the level of nearby days of the same kind, working or weekend, plus the
+    series' usual offset at that hour. Every step takes medians, so faults do not become normal.
     """
-    hours = measurements(readings).groupBy(CODE, clock.hour_number(F.col(TIME)).alias(HOUR)).agg(F.avg(VALUE).alias(LOAD))
-    hours = pin(hours.withColumn("day", clock.floor_div(F.col(HOUR), clock.DAY_HOURS)))
-    days = hours.groupBy(CODE, "day").agg(F.median(LOAD).alias("level"), F.median(F.abs(LOAD)).alias("size"))
-    series = Window.partitionBy(CODE)
-    week = series.orderBy("day").rangeBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
-    smoothed = {name: F.percentile(name, 0.5).over(week) for name in ("level", "size")}
-    days = days.withColumns({**smoothed, "days": F.count("*").over(series)})
-    hours = hours.join(days.where((F.col("days") >= min_days) & (F.col("size") > 0)), [CODE, "day"])
-
+    calendar = {"day": F.unix_date(load_date()), "hour": hour_of_day(), "is_weekend": clock.is_weekend(load_date())}
+    hours = pin(hourly_loads(readings).withColumns(calendar))
+    hours = hours.join(_daily_levels(hours, min_days), [CODE, "day"]).repartition(CODE, "hour")
     offset = (F.col(LOAD) - F.col("level")) / F.col("size")
-    hours = hours.withColumns({"offset": offset, "hour": hour_of_day(), "is_weekend": clock.is_weekend(load_date())})
-    same_hour = Window.partitionBy(CODE, "hour")
-    hours = hours.repartition(CODE, "hour")
-    hours = hours.withColumn("usual", F.median("offset").over(Window.partitionBy(CODE, "hour", "is_weekend")))
-    hours = pin(hours.withColumn("miss", F.median(F.abs(F.col("offset") - F.col("usual"))).over(same_hour)))
+    hours = hours.withColumn("usual", F.median(offset).over(Window.partitionBy(CODE, "hour", "is_weekend")))
+    miss = F.median(F.abs(offset - F.col("usual"))).over(Window.partitionBy(CODE, "hour"))
+    hours = pin(hours.withColumn("miss", miss))
     # A few days say little about one hour's noise, so it is never put below that of the whole series.
     noise = hours.groupBy(CODE).agg(F.percentile_approx("miss", 0.5).alias("series_miss"))
     spread = F.greatest(_MAD_TO_SIGMA * F.greatest("miss", "series_miss"), F.lit(_MIN_SPREAD))
@@ -63,3 +55,13 @@ def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame
     is_anomaly = F.coalesce(F.abs(score) > limit, F.lit(False))
     scored = lookup_join(rows, learn_expectations(readings), [CODE, HOUR], "left")
     return scored.select(ROW_ID, CODE, TIME, VALUE, "expected", score.alias("score"), is_anomaly.alias("is_anomaly"))
+
+
+def _daily_levels(hours: DataFrame, min_days: int) -> DataFrame:
+    """The typical load (``level``) and absolute load (``size``) around each day."""
+    days = hours.groupBy(CODE, "day", "is_weekend")
+    days = days.agg(F.median(LOAD).alias("level"), F.median(F.abs(LOAD)).alias("size"))
+    days = days.withColumn("days", F.count("*").over(Window.partitionBy(CODE))).where(F.col("days") >= min_days)
+    nearby = Window.partitionBy(CODE, "is_weekend").orderBy("day").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
+    smoothed = [F.percentile(name, 0.5).over(nearby).alias(name) for name in ("level", "size")]
+    return days.select(CODE, "day", *smoothed).where(F.col("size") > 0)

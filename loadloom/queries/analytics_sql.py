@@ -14,10 +14,11 @@ FROM {MEASUREMENTS} GROUP BY ALL"""
 ANNUAL_PEAK_DAYS = f"""
 WITH peaks AS (
     SELECT * FROM {MEASUREMENTS}
-    QUALIFY row_number() OVER (PARTITION BY country_code, date_utc::DATE ORDER BY load_value DESC, date_utc, row_id) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY country_code, date_utc::DATE ORDER BY load_value DESC, date_utc, row_id) = 1)
 SELECT country_code, year(date_utc)::INT AS year,
-       row_number() OVER (PARTITION BY country_code, year(date_utc) ORDER BY load_value DESC, date_utc)::INT AS peak_rank,
-       row_id, date_utc, load_value
+       row_number() OVER (PARTITION BY country_code, year(date_utc) ORDER BY load_value DESC, date_utc)::INT
+       AS peak_rank, row_id, date_utc, load_value
 FROM peaks QUALIFY peak_rank <= 10"""
 
 PLOT_DOWNSAMPLE = f"""
@@ -26,7 +27,8 @@ WITH bucketed AS (
            date_utc, load_value
     FROM (SELECT *, floor(epoch(date_utc))::BIGINT AS s FROM {MEASUREMENTS}) WINDOW c AS (PARTITION BY country_code))
 SELECT * FROM bucketed WINDOW b AS (PARTITION BY country_code, bucket)
-QUALIFY 1 IN (row_number() OVER (b ORDER BY date_utc, row_id), row_number() OVER (b ORDER BY date_utc DESC, row_id DESC),
+QUALIFY 1 IN (row_number() OVER (b ORDER BY date_utc, row_id),
+              row_number() OVER (b ORDER BY date_utc DESC, row_id DESC),
               row_number() OVER (b ORDER BY load_value, date_utc, row_id),
               row_number() OVER (b ORDER BY load_value DESC, date_utc, row_id))"""
 
@@ -66,7 +68,8 @@ SELECT country_code, hour_start, y AS load_value,
        max(y) OVER ({_BY_CLOCK} INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS lag_1h,
        max(y) OVER ({_BY_CLOCK} INTERVAL 24 HOUR PRECEDING AND INTERVAL 24 HOUR PRECEDING) AS lag_24h,
        max(y) OVER ({_BY_CLOCK} INTERVAL 168 HOUR PRECEDING AND INTERVAL 168 HOUR PRECEDING) AS lag_168h,
-       avg(y) OVER d AS mean_24h, min(y) OVER d AS min_24h, max(y) OVER d AS max_24h, (count(y) OVER d)::INT AS hours_24h,
+       avg(y) OVER d AS mean_24h, min(y) OVER d AS min_24h, max(y) OVER d AS max_24h,
+       (count(y) OVER d)::INT AS hours_24h,
        avg(y) OVER ({_BY_CLOCK} INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS mean_168h
 FROM {HOURLY} WINDOW d AS ({_BY_CLOCK} INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)"""
 
@@ -175,7 +178,8 @@ NEIGHBOUR_REGRESSION_FILL = f"""
 SELECT g.country_code, g.hour_start, code_b AS donor_code, intercept + slope * y AS estimate
 FROM {_GAP_HOURS} g JOIN {_NEIGHBOURS} n ON code_a = g.country_code AND correlation >= 0.5
 JOIN {HOURLY} d ON d.country_code = code_b AND d.hour_start = g.hour_start
-QUALIFY row_number() OVER (PARTITION BY g.country_code, g.hour_start ORDER BY round(correlation, 12) DESC, code_b) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY g.country_code, g.hour_start ORDER BY round(correlation, 12) DESC, code_b) = 1"""
 
 SIMILAR_AREA_GROUPS = f"""
 WITH RECURSIVE profiles AS (

@@ -27,7 +27,8 @@ data AS (
 _PARSED = f"""{_FILES},
 picked AS (
     SELECT *, cells[list_position(names, 'DateUTC')] AS t, cells[list_position(names, 'Value')] AS n,
-           cells[list_position(names, 'CountryCode')] AS country_code, cells[list_position(names, 'Note')] AS source_note
+           cells[list_position(names, 'CountryCode')] AS country_code,
+           cells[list_position(names, 'Note')] AS source_note
     FROM data),
 parsed AS (
     SELECT *, if(separator = ',', {iso_time("t")}, {day_first_time("t")}) AS date_utc,

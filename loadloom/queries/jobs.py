@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.text import day_first_time
 from loadloom.operators.readings import keyed
 from loadloom.plans import publishing
-from loadloom.plans.auditing import STORED, VERIFY_TOLERANCE, audit_files
+from loadloom.plans.auditing import VERIFY_TOLERANCE, audit_files
 from loadloom.plans.cleaning import clean_files
 from loadloom.plans.feature_files import build_feature_files, clean_into_feature_files, write_sheet
 from loadloom.plans.incremental import IncrementalCleaner, RevisedFeatures
@@ -17,7 +17,7 @@ from loadloom.plans.stages import run_stages
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
-from loadloom.sources.csv_files import SHEET, read_csv
+from loadloom.sources.csv_files import SHEET, STORED, read_csv
 from loadloom.sources.replay import export_csv, in_deliveries
 
 _FEATURES = (

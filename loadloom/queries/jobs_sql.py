@@ -56,7 +56,8 @@ SELECT year(date_utc)::INT AS year, country_code, count(*) AS row_count,
 FROM {KEYED_HISTORY} GROUP BY ALL"""
 
 MERGE_REVISIONS = f"""
-SELECT country_code, date_utc, {no_nan("if(revision_id IS NULL, h.load_value, d.load_value)")} AS load_value, revision_id
+SELECT country_code, date_utc,
+       {no_nan("if(revision_id IS NULL, h.load_value, d.load_value)")} AS load_value, revision_id
 FROM {latest(KEYED_HISTORY)} h FULL JOIN {DECIDING} d USING (country_code, date_utc)
 WHERE withdrawn IS NOT TRUE"""
 

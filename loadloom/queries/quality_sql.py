@@ -66,7 +66,8 @@ trials AS (
     SELECT *, CASE window_rows WHEN 5 THEN m5 WHEN 9 THEN m9 ELSE m25 END AS m
     FROM (SELECT unnest([5, 9, 25]) AS window_rows, threshold_pct FROM unnest([30, 60, 95]) t(threshold_pct))
     LEFT JOIN medians ON true)
-SELECT window_rows, threshold_pct, count(v) AS tested, count(*) FILTER ({fails("m", "threshold_pct / 100")}) AS spike_count,
+SELECT window_rows, threshold_pct, count(v) AS tested,
+       count(*) FILTER ({fails("m", "threshold_pct / 100")}) AS spike_count,
        count(DISTINCT country_code) FILTER ({fails("m", "threshold_pct / 100")}) AS series_count
 FROM trials GROUP BY window_rows, threshold_pct"""
 
@@ -100,9 +101,9 @@ GROUP BY country_code, v, run HAVING count(*) >= 6"""
 MONTHLY_COMPLETENESS = f"""
 WITH r AS (SELECT *, date_trunc('month', date_utc)::DATE AS month_start FROM {with_measured(KEYED_FEED)}),
 steps AS (
-    SELECT *, date_diff('second', lag(date_utc) OVER (PARTITION BY country_code, month_start ORDER BY date_utc), date_utc)
-              AS step
-    FROM (SELECT DISTINCT country_code, month_start, date_utc FROM r)),
+    SELECT *, date_diff('second', lag(date_utc) OVER m, date_utc) AS step
+    FROM (SELECT DISTINCT country_code, month_start, date_utc FROM r)
+    WINDOW m AS (PARTITION BY country_code, month_start ORDER BY date_utc)),
 usual AS (
     SELECT country_code, month_start, step AS usual_step_seconds FROM steps WHERE step IS NOT NULL
     GROUP BY country_code, month_start, step

@@ -38,13 +38,15 @@ def finite(value: str) -> str:
 
 def median_within(reach: int) -> str:
     """The rolling median of ``v``, as the plain average of the middle values."""
-    values = f"list_sort(list(v) FILTER (v IS NOT NULL) OVER ({SERIES} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING))"
+    frame = f"{SERIES} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    values = f"list_sort(list(v) FILTER (v IS NOT NULL) OVER ({frame}))"
     middle = f"list_transform([{values}], lambda s: (s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) / 2)[1]"
     return f"CASE WHEN country_code IS NOT NULL THEN {middle} END"
 
 
 def fails(median: str, threshold: str) -> str:
-    return f"coalesce(v IS NOT NULL AND ({median} = 0 OR abs((v - {median}) / {median}) > ({threshold})::DOUBLE), false)"
+    too_far = f"{median} = 0 OR abs((v - {median}) / {median}) > ({threshold})::DOUBLE"
+    return f"coalesce(v IS NOT NULL AND ({too_far}), false)"
 
 
 FEED = f"""(
@@ -65,7 +67,8 @@ CONVERTED_SHEET = f"""(
            coverage_pct, nullif(source_note, '') AS source_note,
            coalesce(s.date_utc, '') <> '' AND t IS NULL AS bad_time,
            coalesce(s.load_value, '') <> '' AND lower(trim(s.load_value, ' ')) <> 'nan' AND n IS NULL AS bad_value
-    FROM (SELECT *, {day_first_time("date_utc")} AS t, {decimal(last_dot_only("load_value"))} AS n FROM load_sheet) s)"""
+    FROM (SELECT *, {day_first_time("date_utc")} AS t, {decimal(last_dot_only("load_value"))} AS n
+          FROM load_sheet) s)"""
 SHEET = f"(SELECT * EXCLUDE (bad_time, bad_value) FROM {CONVERTED_SHEET} WHERE NOT bad_time AND NOT bad_value)"
 
 MESSAGES = """(

@@ -48,7 +48,8 @@ DROP_COLUMNS = f"SELECT * EXCLUDE (year) FROM ({CLEAN_LOAD})"
 _PASSES = ",".join(
     f"""
     pass_{number} AS MATERIALIZED (
-        SELECT {_READING}, fixed AS load_value, coalesce(first_spike_pass, if(spike, {number}, NULL)) AS first_spike_pass
+        SELECT {_READING}, fixed AS load_value,
+               coalesce(first_spike_pass, if(spike, {number}, NULL)) AS first_spike_pass
         FROM {repaired(f"pass_{number - 1}")})"""
     for number in range(1, 11)
 )

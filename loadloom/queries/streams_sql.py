@@ -14,10 +14,9 @@ from loadloom.queries.shared_sql import (
 )
 
 _ARRIVALS = f"""(
-    SELECT *, max(date_utc) OVER (
-                  PARTITION BY country_code ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_time,
-           date_diff('second', date_utc, newest_time) AS seconds_behind
-    FROM {KEYED_FEED})"""
+    SELECT *, max(date_utc) OVER w AS newest_time, date_diff('second', date_utc, newest_time) AS seconds_behind
+    FROM {KEYED_FEED}
+    WINDOW w AS (PARTITION BY country_code ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 _VALID = f"(SELECT * FROM {with_measured(KEYED_FEED)} WHERE v IS NOT NULL)"
 
 STREAM_INGEST_READINGS = f"""
@@ -50,7 +49,8 @@ SELECT country_code, date_utc::DATE AS load_date, count(*) AS row_count, count(*
 FROM {with_measured(KEYED_FEED)} GROUP BY ALL"""
 
 STREAM_FEED_SILENCES = f"""
-SELECT country_code, date_utc AS last_seen, lead(date_utc) OVER (PARTITION BY country_code ORDER BY date_utc) AS resumed_at,
+SELECT country_code, date_utc AS last_seen,
+       lead(date_utc) OVER (PARTITION BY country_code ORDER BY date_utc) AS resumed_at,
        date_diff('second', last_seen, coalesce(resumed_at, max(date_utc) OVER ())) AS silent_seconds
 FROM (SELECT DISTINCT country_code, date_utc FROM {_VALID}) QUALIFY silent_seconds > 3 * 3600"""
 

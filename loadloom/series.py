@@ -60,6 +60,14 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.struct(*[part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
 
 
+def add_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row.
+
+    Catalyst copies a plain column's expression into every filter on it, but not a generator's.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def add_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` that refuses to overwrite a column whose name differs only in case."""
     added = {name.lower(): name for name in columns}

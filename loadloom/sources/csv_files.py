@@ -45,6 +45,7 @@ class CsvFormat:
 
 
 COMMA = CsvFormat()
+STORED = CsvFormat(times="any-iso")
 SHEET = CsvFormat(separator=";", times="day-first", numbers="grouped")
 
 

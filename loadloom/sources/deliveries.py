@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import text
 from loadloom.operators.lookup import lookup_join
 from loadloom.operators.positions import PATH, number_scan, number_within, tag_scan, with_offsets
-from loadloom.series import CODE, TIME, VALUE
+from loadloom.series import CODE, TIME, VALUE, add_costly_columns
 from loadloom.session import pin
 from loadloom.sources.csv_files import HEADINGS
 
@@ -45,7 +45,7 @@ def headers(lines: DataFrame) -> DataFrame:
     """Each file's first non-empty line as ``header_no``, ``separator``, ``headings`` and ``usable``."""
     first = _non_empty(lines).groupBy(FILE).agg(F.min(LINE_NO).alias("header_no"), F.min_by(LINE, LINE_NO).alias(LINE))
     described = first.withColumn("separator", F.when(F.col(LINE).contains(";"), ";").otherwise(","))
-    headings = F.transform(_fields(F.regexp_replace(LINE, r"\A﻿", "")), text.unquote)
+    headings = F.transform(_fields(F.regexp_replace(LINE, r"\A\ufeff", "")), text.unquote)
     lacking = F.array_except(F.lit(list(HEADINGS.values())), "headings")
     return described.withColumn("headings", headings).withColumn("usable", F.size(lacking) == 0).drop(LINE)
 
@@ -73,7 +73,8 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
         .when(value.isNotNull() & F.isnull("_number"), "bad_value")
     )
     typed = [F.col("_time").alias(TIME), CODE, F.col("_number").alias(VALUE), NOTE]
-    return rows.select(FILE, LINE_NO, *typed, reason.alias("reason"), F.when(reason.isNotNull(), F.col(LINE)).alias(LINE))
+    rejected_text = F.when(reason.isNotNull(), F.col(LINE)).alias(LINE)
+    return rows.select(FILE, LINE_NO, *typed, reason.alias("reason"), rejected_text)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -129,8 +130,9 @@ def _delivery_name(uri: Column) -> Column:
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
     folder = F.regexp_extract(uri, rf"/{PARTS_FOLDER}=([^/]+)/[^/]+\z", 1)
-    # Spark escapes a value once for the folder name, and the whole path once more.
-    return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.substring_index(uri, "/", -1)))
+    # Spark escapes a name once for the folder and once more for the URI, and has a stand-in for no name.
+    name = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(decoded(decoded(folder)))
+    return F.when(folder != "", name).otherwise(decoded(F.substring_index(uri, "/", -1)))
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
@@ -156,4 +158,4 @@ def _has_surplus() -> Column:
 def _data_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     layouts = file_headers.withColumn("width", F.size("headings")).drop("headings")
     joined = lookup_join(_non_empty(lines), layouts, [FILE])
-    return joined.where(F.col(LINE_NO) > F.col("header_no")).withColumn("fields", _fields(F.col(LINE)))
+    return add_costly_columns(joined.where(F.col(LINE_NO) > F.col("header_no")), {"fields": _fields(F.col(LINE))})

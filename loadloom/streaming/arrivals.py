@@ -90,8 +90,8 @@ class FaultAlerts(StreamJob):
 
         baseline = F.col(BEFORE)["median"]
         alert = F.when(value.isNull(), "dropout").when(is_spike(value, baseline, self.rule.threshold), "spike")
-        alerts = rows.where(F.col("is_new") & alert.isNotNull()).withColumns({"alert_type": alert, "baseline": baseline})
-        self.alerts.upsert(alerts, batch_id)
+        alerts = rows.where(F.col("is_new") & alert.isNotNull())
+        self.alerts.upsert(alerts.withColumns({"alert_type": alert, "baseline": baseline}), batch_id)
 
         aged = valid.withColumn("age", F.row_number().over(Window.partitionBy(CODE).orderBy(F.desc(ROW_ID))))
         recent = aged.where(F.col("age") <= width).groupBy(CODE)
@@ -128,7 +128,8 @@ class LiveCleaner(StreamJob):
 
         position, reach = F.col(POSITION), self.rule.reach
         horizons = rows.groupBy(CODE).agg((F.max(TIME) - clock.hours(self.late.hours)).alias("horizon"))
-        firm = lookup_join(rows, horizons, [CODE]).where(~F.col("was_replaced") & (F.col("sees_until") <= F.col("horizon")))
+        kept = lookup_join(rows.where(~F.col("was_replaced")), horizons, [CODE])
+        firm = kept.where(F.col("sees_until") <= F.col("horizon"))
         rows = lookup_join(rows, firm.groupBy(CODE).agg(F.max(position).alias("last_firm")), [CODE], "left")
         last_firm = F.zeroifnull("last_firm")
         self._write(rows.where(position <= last_firm), batch_id)

@@ -70,7 +70,8 @@ class DailyTotals(StreamJob):
     @staticmethod
     def _add_up(totals: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("row_count", "missing_count", "total_load")]
-        return totals.groupBy(*_DAY).agg(*sums, F.min("min_load").alias("min_load"), F.max("max_load").alias("max_load"))
+        extremes = [F.min("min_load").alias("min_load"), F.max("max_load").alias("max_load")]
+        return totals.groupBy(*_DAY).agg(*sums, *extremes)
 
 
 class FeedSilences(StreamJob):
@@ -106,8 +107,9 @@ class FeedSilences(StreamJob):
         """Closed silences, and open ones measured up to the latest reading of any series."""
         spells = self.spells.read()
         until = F.coalesce("resumed_at", spells.agg(F.max("last_seen")).scalar())
-        seconds = clock.seconds_between(F.col("last_seen"), until).cast("long").alias("silent_seconds")
-        return spells.select(CODE, "last_seen", "resumed_at", seconds).where(F.col("silent_seconds") > self.hours * 3600)
+        seconds = clock.seconds_between(F.col("last_seen"), until).cast("long")
+        silences = spells.select(CODE, "last_seen", "resumed_at", seconds.alias("silent_seconds"))
+        return silences.where(F.col("silent_seconds") > self.hours * 3600)
 
 
 class ForecastErrors(StreamJob):

@@ -36,9 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same &= (found.to_numpy() == wanted.to_numpy()) | found.is_null().to_numpy()
         wrong = np.flatnonzero(~same)
-        shown = wrong[:3]
-        assert not wrong.size, (
-            f"{name} differs in {wrong.size} rows:\n{actual.take(shown).to_pylist()}\n{expected.take(shown).to_pylist()}"
+        assert not wrong.size, f"{name} differs in {wrong.size} rows:\n" + "\n".join(
+            str(side.take(wrong[:3]).to_pylist()) for side in (actual, expected)
         )
 
 
