@@ -26,6 +26,7 @@ from loadloom.queries.catalog import all_queries
 from loadloom.session import build_session
 from loadloom.sources import files, tables
 from loadloom.sources.csv_files import COMMA, NUMBER_STYLES, SHEET, STORED, TIME_STYLES, CsvFormat, stream_csv
+from loadloom.sources.stored_table import Store
 from loadloom.streaming import arrivals
 from loadloom.streaming import tables as live
 
@@ -101,7 +102,9 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def clean_delivery(spark: SparkSession, args: Namespace) -> None:
     """Add one Parquet delivery of the feed to a cleaned table."""
-    IncrementalCleaner(spark, args.folder, _rule(args)).apply(spark.read.parquet(args.source))
+    cleaner = IncrementalCleaner(spark, args.folder, _rule(args))
+    cleaner.apply(spark.read.schema(tables.FEED_SCHEMA).parquet(args.source))
+    _wrap_up(cleaner, cleaner.read, args)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +112,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     store = (RevisedFeatures if args.with_features else RevisedReadings)(spark, args.folder)
     if args.start_from:
         store.start(spark.read.parquet(args.start_from))
-    store.merge(spark.read.parquet(args.revisions))
+    store.merge(spark.read.schema(tables.REVISIONS_SCHEMA).parquet(args.revisions))
+    _wrap_up(store, store.features.read if args.with_features else store.read, args)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +128,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(stream_csv(spark, args.inbox, schema), args.every).awaitTermination()
     if args.finish:
         job.finish()
-    _deliver(job.read(), args.output)
+    _wrap_up(job, job.read, args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +154,7 @@ def build_parser() -> ArgumentParser:
     _add_options(command(features, *conversion), None, SHEET, DAY_HISTORY)
     _add_options(command(raw_to_features, *conversion), CLEANING, COMMA, DAY_HISTORY)
     _add_options(command(to_sheet, *conversion), None, STORED)
-    _add_options(command(clean_delivery, "source", "folder"), CLEANING)
+    cleaner = _add_options(command(clean_delivery, "source", "folder"), CLEANING)
     command(ingest, "inbox", "folder")
     command(validate, "source", "target")
     command(publish, *conversion)
@@ -178,7 +182,10 @@ def build_parser() -> ArgumentParser:
     asker = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     asker.add_argument("name", choices=all_queries(), metavar="name")
     asker.add_argument("data_dir")
-    for with_result in (streamer, asker):
+
+    for with_tables in (cleaner, merger, streamer):
+        with_tables.add_argument("--compact", action="store_true", help="afterwards, fold each table into a snapshot")
+    for with_result in (cleaner, merger, streamer, asker):
         with_result.add_argument("--output", help="new Parquet folder for the result, instead of showing a few rows")
     return parser
 
@@ -223,6 +230,12 @@ def _format(args: Namespace) -> CsvFormat:
     return CsvFormat(args.separator, args.times, args.numbers, args.schema, tuple(args.missing_tokens), args.multiline)
 
 
+def _wrap_up(store: Store, read: Callable[[], DataFrame], args: Namespace) -> None:
+    if args.compact:
+        store.compact()
+    _deliver(read(), args.output)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -2,13 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as Model
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.baselines import MIN_HISTORY_HOURS, next_hours
-from loadloom.forecasting.examples import cutoff_hours, decode, encode, is_example, with_inputs
+from loadloom.forecasting.examples import decode, encode, examples_and_cutoffs, is_example, with_inputs
 from loadloom.functions import clock
 from loadloom.functions.values import finite
 from loadloom.operators.hourly import HOUR, LOAD, hour_start
@@ -45,25 +47,24 @@ def training_set(examples: DataFrame) -> DataFrame:
     return encode(examples.unionByName(blank, allowMissingColumns=True)).select("features", "label")
 
 
-def train(examples: DataFrame, penalty: float = PENALTY) -> LinearRegressionModel:
+def train(examples: DataFrame, penalty: float = PENALTY) -> Model:
     """Fit a ridge regression by the normal equations, which takes one aggregation over the examples."""
-    return LinearRegression(regParam=penalty, solver="normal").fit(training_set(examples))
+    return GeneralizedLinearRegression(family="gaussian", regParam=penalty).fit(training_set(examples))
 
 
-def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` load to rows that have the model's inputs."""
     return model.transform(encode(rows)).withColumn("predicted", decode(F.col("prediction")))
 
 
 def split_examples(hourly: DataFrame, train_percent: int = TRAIN_PERCENT) -> tuple[DataFrame, DataFrame]:
     """The examples up to one cutoff hour shared by all series, and those after it."""
-    examples = pin(with_inputs(hourly).where(is_example()))
-    (cutoff,) = cutoff_hours(examples, train_percent)
+    examples, (cutoff,) = examples_and_cutoffs(hourly, train_percent)
     return examples.where(F.col(HOUR) <= cutoff), examples.where(F.col(HOUR) > cutoff)
 
 
 def evaluate_pooled_model(hourly: DataFrame, model_path: str) -> ModelTest:
-    """Train on the earlier hours, store the model, and score its stored copy on the later ones."""
+    """Train on the earlier hours, store the model in a new folder, and score that copy on the later ones."""
     earlier, later = split_examples(hourly)
     predictions = pin(predict(_stored(train(earlier), model_path), later).select(*_test_columns(), "predicted"))
     errors = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("predicted", "baseline")]
@@ -121,16 +122,16 @@ def forecast_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def publish_next_day(hourly: DataFrame, folder: str) -> DataFrame:
-    """Forecast the next day, keep the ``model`` and ``forecasts`` in ``folder``, and return this run's rows."""
-    forecasts = pin(forecast_next_day(hourly, f"{folder}/model"))
+    """Forecast the next day, add to the ``models`` and ``forecasts`` in ``folder``, and return this run's rows."""
+    forecasts = pin(forecast_next_day(hourly, f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
     forecast_table(hourly.sparkSession, f"{folder}/forecasts").upsert(forecasts)
     return forecasts
 
 
-def _stored(model: LinearRegressionModel, path: str) -> LinearRegressionModel:
-    model.write().overwrite().save(path)
-    return LinearRegressionModel.load(path)
+def _stored(model: Model, path: str) -> Model:
+    model.save(path)
+    return Model.load(path)
 
 
-def _test_columns() -> list:
+def _test_columns() -> list[Column | str]:
     return [CODE, hour_start(), F.col(LOAD).alias("actual"), F.col("lag_24h").alias("baseline")]

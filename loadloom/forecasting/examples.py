@@ -16,6 +16,8 @@ from loadloom.functions.clock import DAY_HOURS
 from loadloom.functions.values import median_of_sorted
 from loadloom.operators.hourly import HOUR, LOAD, hour_of_day, hours_between, load_at, load_date, with_clock_frames
 from loadloom.operators.positions import with_offsets
+from loadloom.series import add_costly_columns
+from loadloom.session import pin_and_measure
 
 LAGS = (24, 48, 168, 192, 336, 360, 504)
 # The inputs of a forecast, by kind. None is younger than 24 hours.
@@ -47,13 +49,13 @@ def is_example() -> Column:
     return F.isnotnull(LOAD) & F.isnotnull("lag_24h") & F.isnotnull("lag_168h")
 
 
-def cutoff_hours(examples: DataFrame, *percents: int) -> list[int]:
-    """For each percentage, the earliest hour with at least that share of the examples at or before it."""
+def examples_and_cutoffs(hourly: DataFrame, *percents: int) -> tuple[DataFrame, list[int]]:
+    """All examples, and for each percentage the earliest hour with that share of them at or before it."""
+    examples, facts = pin_and_measure(with_inputs(hourly).where(is_example()), total=F.count("*"))
     hours = with_offsets(examples.groupBy(HOUR).agg(F.count("*").alias("examples")), [HOUR], "examples")
-    total = examples.count()
     so_far = F.col("offset") + F.col("examples")
-    cutoffs = [F.min(F.when(100 * so_far >= percent * total, F.col(HOUR))) for percent in percents]
-    return list(hours.agg(*map(F.zeroifnull, cutoffs)).first())
+    cutoffs = [F.min(F.when(100 * so_far >= percent * facts["total"], F.col(HOUR))) for percent in percents]
+    return examples, list(hours.agg(*map(F.zeroifnull, cutoffs)).first())
 
 
 def encode(rows: DataFrame) -> DataFrame:
@@ -73,16 +75,12 @@ def encode(rows: DataFrame) -> DataFrame:
     differences = [guess - typical for guess in (*guesses, lag[48], lag[192])]
     differences.append(F.col("last_day_mean") - F.col("week_ago_day_mean"))
     deviations = {f"_deviation_{index}": relative(difference) for index, difference in enumerate(differences)}
+    days = {f"_is_day_{day}": F.when(weekday == day, 1.0).otherwise(0.0) for day in _TURNING_DAYS}
     angle = F.col("hour") * (2 * math.pi / DAY_HOURS)
-    features = [
-        *map(F.col, deviations),
-        *[F.when(weekday == day, F.col(name)).otherwise(0.0) for day in _TURNING_DAYS for name in deviations],
-        *[F.when(weekday == day, 1.0).otherwise(0.0) for day in _TURNING_DAYS],
-        F.zeroifnull(F.sin(angle)),
-        F.zeroifnull(F.cos(angle)),
-    ]
-    encoded = {"features": array_to_vector(F.array(*features)), "label": relative(F.col(LOAD) - typical)}
-    return rows.withColumns(deviations).withColumns(encoded).drop("_guesses", "_sizes", *deviations)
+    terms = {**deviations, **days, "_sine": F.zeroifnull(F.sin(angle)), "_cosine": F.zeroifnull(F.cos(angle))}
+    rows = add_costly_columns(rows, {**terms, "label": relative(F.col(LOAD) - typical)})
+    features = F.array(*terms, *[F.col(day) * F.col(deviation) for day in days for deviation in deviations])
+    return rows.withColumn("features", array_to_vector(features)).drop("_guesses", "_sizes", *terms)
 
 
 def decode(correction: Column) -> Column:

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.day_ahead import PENALTY, predict, split_examples, train, training_set
-from loadloom.forecasting.examples import INPUTS, cutoff_hours, decode, encode, is_example, with_inputs
+from loadloom.forecasting.examples import INPUTS, decode, encode, examples_and_cutoffs
 from loadloom.operators.hourly import HOUR, LOAD
 from loadloom.series import CODE
 from loadloom.session import pin
@@ -22,8 +22,8 @@ _UNTRAINED = {"same_hour_yesterday": "lag_24h", "same_hour_last_week": "lag_168h
 
 def default_candidates() -> dict[str, Estimator]:
     return {
-        "ridge_light": LinearRegression(regParam=PENALTY, solver="normal"),
-        "ridge_heavy": LinearRegression(regParam=0.02, solver="normal"),
+        "ridge_light": GeneralizedLinearRegression(regParam=PENALTY),
+        "ridge_heavy": GeneralizedLinearRegression(regParam=0.02),
         "tree_depth_8": DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=50, seed=0),
         "forest_depth_6": RandomForestRegressor(numTrees=10, maxDepth=6, minInstancesPerNode=20, seed=0),
     }
@@ -32,18 +32,17 @@ def default_candidates() -> dict[str, Estimator]:
 def search_models(hourly: DataFrame, folder: str, candidates: Mapping[str, Estimator] | None = None) -> DataFrame:
     """Choose each series' day-ahead forecaster by its error on hours that came after all training.
 
-    Trained candidates are stored under ``folder`` by name. A series without validation hours takes
-    the forecaster that is best overall. ``test_mae`` comes from still later hours, so it is not
-    flattered by the choice.
+    Trained candidates are stored by name in the new ``folder``. A series without validation hours
+    takes the forecaster that is best overall. ``test_mae`` comes from still later hours, so it is
+    not flattered by the choice.
     """
-    examples = pin(with_inputs(hourly).where(is_example()))
-    train_end, validation_end = cutoff_hours(examples, *SPLIT_PERCENTS)
+    examples, (train_end, validation_end) = examples_and_cutoffs(hourly, *SPLIT_PERCENTS)
     training = pin(training_set(examples.where(F.col(HOUR) <= train_end)))
     scored = encode(examples.where(F.col(HOUR) > train_end))
     forecasts = {name: F.col(column) for name, column in _UNTRAINED.items()}
     for name, estimator in (candidates or default_candidates()).items():
         model = estimator.fit(training)
-        model.write().overwrite().save(f"{folder}/{name}")
+        model.save(f"{folder}/{name}")
         scored = model.transform(scored).withColumnRenamed("prediction", name)
         forecasts[name] = decode(F.col(name))
 

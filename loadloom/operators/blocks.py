@@ -54,13 +54,22 @@ class Blocks:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        before: int = 0,
+        after: int = 0,
+        at_most: float = math.inf,
     ) -> "Blocks":
         """Cut ``rows`` for frames that reach at most ``before`` rows back and ``after`` rows ahead.
 
-        ``order`` is ascending with nulls last, and must be unique within a series.
+        ``order`` is ascending with nulls last, and must be unique within a series. A table known to
+        have ``at_most`` a block's worth of rows is not counted again.
         """
         keys, order = tuple(keys), tuple(order)
+        if at_most <= BLOCK_ROWS.of(rows):
+            return cls(keys, order)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         total, longest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
         size = max(BLOCK_ROWS.of(rows), math.ceil((total or 0) / MAX_BLOCKS), before, after)

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.session import BROADCAST_ROWS, pin
+from loadloom.session import BROADCAST_ROWS, pin, pin_and_measure
 
 
 class Lookup:
-    """A table with one row per key, computed once and counted, to be joined to much larger ones."""
+    """A table with one row per key, computed once and counted, to be joined to much larger ones.
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table = pin(table)
+    Further ``aggregates`` are computed along with the count, and kept in ``facts``.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], **aggregates: Column):
+        self.table, self.facts = pin_and_measure(table, size=F.count("*"), **aggregates)
         self.on = list(on)
-        self.size = self.table.count()
+        self.size = self.facts["size"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Broadcast the table if it is small enough; otherwise shuffle, salting the hot keys."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.blocks import POSITION, Blocks
 from loadloom.operators.lookup import lookup_join
-from loadloom.session import pin
+from loadloom.session import pin, pin_and_measure
 
 PATH = "_path"
 _SPLIT = [PATH, "_split_start"]
@@ -15,19 +15,17 @@ _SPLIT = [PATH, "_split_start"]
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's 0-based position among the rows with its ``keys``."""
-    numbered = Blocks.of(rows, keys, order).with_position(rows)
-    return Blocks.release(numbered.withColumn(name, F.col(POSITION) - 1))
+    return _number(rows, Blocks.of(rows, keys, order), name)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's 0-based position in the whole table."""
-    return number_within(_as_one_series(rows), ["_table"], order, name).drop("_table")
+    return _number(*_cut_whole_table(rows, [], order), name).drop("_table")
 
 
 def with_offsets(parts: DataFrame, order: Sequence[str], size: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``offset``, the total ``size`` of the parts that come earlier in ``order``."""
-    parts = _as_one_series(parts)
-    blocks = Blocks.of(parts, ["_table", *within], order)
+    parts, blocks = _cut_whole_table(parts, within, order)
     return Blocks.release(blocks.with_earlier_sum(parts, "offset", F.col(size))).drop("_table")
 
 
@@ -58,6 +56,11 @@ def number_scan(tagged: DataFrame, name: str, within: Mapping[str, Column] | Non
     return numbered.drop(*_SPLIT, "_scan_id", "_shift")
 
 
-def _as_one_series(rows: DataFrame) -> DataFrame:
-    """Give all rows one key, for ``Blocks`` to cut. Pinning keeps that key from being optimised away."""
-    return pin(rows.withColumn("_table", F.lit(0)))
+def _number(rows: DataFrame, blocks: Blocks, name: str) -> DataFrame:
+    return Blocks.release(blocks.with_position(rows).withColumn(name, F.col(POSITION) - 1))
+
+
+def _cut_whole_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Blocks]:
+    """Give all rows the key ``_table`` and cut them. Pinning keeps that key from being optimised away."""
+    rows, facts = pin_and_measure(rows.withColumn("_table", F.lit(0)), size=F.count("*"))
+    return rows, Blocks.of(rows, ["_table", *keys], order, at_most=facts["size"])

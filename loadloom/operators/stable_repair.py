@@ -8,7 +8,7 @@ from loadloom.operators.blocks import AFTER, BEFORE, POSITION, Blocks
 from loadloom.operators.repair import KEPT, REPAIRED, SPIKE, drop_trace, trace_repair
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.series import READINGS, Series
-from loadloom.session import pin
+from loadloom.session import pin, pin_and_measure
 
 MAX_PASSES = 10
 # The first pass replaces faults everywhere; what the second still finds is rare.
@@ -25,39 +25,45 @@ def repair_until_stable(
     replaced. So only the first passes read everything; the rest run on the surroundings of the
     rows that were still being replaced.
     """
-    start = {"first_spike_pass": F.lit(None).cast("int"), "_border": F.lit(False)}
+    rows = rows.withColumns({"first_spike_pass": F.lit(None).cast("int"), "_border": F.lit(False)})
     blocks = Blocks.of(rows, series.keys, series.order, rule.reach, rule.reach)
-    rows = _run_passes(rows.withColumns(start), range(1, min(_FULL_PASSES, max_passes) + 1), rule, series, blocks)
-    later_passes = range(_FULL_PASSES + 1, max_passes + 1)
+    passes = range(1, max_passes + 1)
+    for number in passes[:_FULL_PASSES]:
+        rows = _run_pass(rows, number, rule, series, blocks)
+        # Uncut series take these passes behind one shuffle; cut ones exchange their borders after each.
+        rows = pin(rows) if blocks.is_split else rows
+    later_passes = passes[_FULL_PASSES:]
     if not later_passes:
         return rows.drop(*_WORKING)
 
-    # Rows beyond `spread` stay as they are. The nearest of them serve as neighbours and anchors.
-    spread = rule.reach * len(later_passes)
-    position = F.col(POSITION)
+    rows, facts = pin_and_measure(_mark_open(rows, rule, len(later_passes), blocks), open=F.count_if("_open"))
+    unsettled = rows.where("_open")
+    blocks = Blocks.of(unsettled, series.keys, series.order, rule.reach, rule.reach, at_most=facts["open"])
+    for number in later_passes:
+        passed = _run_pass(unsettled, number, rule, series, blocks)
+        unsettled, facts = pin_and_measure(passed, changes=F.count_if("_changed"))
+        if not facts["changes"]:
+            break
+    return rows.where(~F.col("_open")).unionByName(unsettled).drop("_open", *_WORKING)
+
+
+def _run_pass(rows: DataFrame, number: int, rule: SpikeRule, series: Series, blocks: Blocks) -> DataFrame:
+    outcome = {
+        series.value: F.col(REPAIRED),
+        "first_spike_pass": F.coalesce("first_spike_pass", F.when(F.col(SPIKE), number)),
+        "_changed": differs(F.col(series.value), F.col(REPAIRED)),
+        "_replaced": F.isnull(KEPT) & F.isnotnull(REPAIRED),
+    }
+    return drop_trace(trace_repair(rows, rule, series, blocks, trusted=F.col("_border")).withColumns(outcome))
+
+
+def _mark_open(rows: DataFrame, rule: SpikeRule, passes: int, blocks: Blocks) -> DataFrame:
+    """Mark as ``_open`` the rows that so many more passes can change, and a ``_border`` around them.
+
+    Border rows stay as they are, and serve the others as neighbours and anchors.
+    """
+    spread, position = rule.reach * passes, F.col(POSITION)
     apart = F.least(position - F.col(BEFORE)["position"], F.col(AFTER)["position"] - position)
     distance = F.when(F.col("_replaced"), 0).otherwise(apart)
     zones = {"_open": F.coalesce(distance <= spread + rule.reach + 1, F.lit(False)), "_border": distance > spread}
-    rows = pin(Blocks.release(blocks.with_anchors(rows, F.col("_replaced")).withColumns(zones)))
-
-    unsettled = rows.where("_open")
-    blocks = Blocks.of(unsettled, series.keys, series.order, rule.reach, rule.reach)
-    settled = _run_passes(unsettled, later_passes, rule, series, blocks)
-    return rows.where(~F.col("_open")).unionByName(settled).drop("_open", *_WORKING)
-
-
-def _run_passes(rows: DataFrame, numbers: range, rule: SpikeRule, series: Series, blocks: Blocks) -> DataFrame:
-    """Uncut series take all passes behind one shuffle; cut ones exchange their borders after each."""
-    for number in numbers:
-        outcome = {
-            series.value: F.col(REPAIRED),
-            "first_spike_pass": F.coalesce("first_spike_pass", F.when(F.col(SPIKE), number)),
-            "_changed": differs(F.col(series.value), F.col(REPAIRED)),
-            "_replaced": F.isnull(KEPT) & F.isnotnull(REPAIRED),
-        }
-        rows = drop_trace(trace_repair(rows, rule, series, blocks, trusted=F.col("_border")).withColumns(outcome))
-        if blocks.is_split:
-            rows = pin(rows)
-            if rows.where("_changed").isEmpty():
-                break
-    return rows
+    return Blocks.release(blocks.with_anchors(rows, F.col("_replaced")).withColumns(zones))

@@ -19,6 +19,8 @@ CELL = "cell"
 
 # Bounds the pivot matrix that is collected and broadcast. Cells that then grow large are tiled.
 MAX_CELLS = 4_096
+# Points that are measured against all pivots at a time, which bounds a task's memory.
+_POINTS_AT_ONCE = 512
 # Covers the error of distances computed from dot products.
 _SLACK = 1e-6
 
@@ -89,7 +91,8 @@ class Cells:
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 points = np.stack(batch[vector])
-                cell = squared_distances(points, centres.value).argmin(axis=1)
+                nearest = [squared_distances(points[part], centres.value).argmin(axis=1) for part in _parts(points)]
+                cell = np.concatenate(nearest)
                 yield batch.assign(cell=cell, pivot_distance=np.linalg.norm(points - centres.value[cell], axis=1))
 
         schema = f"{rows.schema.toNullable().toDDL()}, {CELL} int, pivot_distance double"
@@ -104,12 +107,17 @@ class Cells:
 
         @F.pandas_udf("array<int>")
         def reachable(vectors: pd.Series, reaches: pd.Series) -> pd.Series:
-            bounds = _lower_bounds(np.stack(vectors), *shared.value)
-            return pd.Series([np.flatnonzero(row) for row in bounds <= reaches.to_numpy()[:, None] + _SLACK])
+            points, limits = np.stack(vectors), reaches.to_numpy()[:, None] + _SLACK
+            in_reach = (_lower_bounds(points[part], *shared.value) <= limits[part] for part in _parts(points))
+            return pd.Series([np.flatnonzero(row) for rows in in_reach for row in rows])
 
         return reachable(self.vector, reach)
 
 
+def _parts(points: np.ndarray) -> list[slice]:
+    return [slice(start, start + _POINTS_AT_ONCE) for start in range(0, len(points), _POINTS_AT_ONCE)]
+
+
 def _lower_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """The least distance that each point can have from any member of each cell.
 

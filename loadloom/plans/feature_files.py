@@ -29,9 +29,9 @@ class FeatureReport:
 
 
 def feature_headings(history: History = DAY_HISTORY) -> dict[str, str]:
-    """The file heading of each feature column."""
+    """How the columns of a feature table are headed in files."""
     lags = {name: f"Load_Lag_{lag}h" for name, lag in history.lag_columns.items()}
-    return {**CALENDAR_HEADINGS, **lags, history.mean_column: f"Rolling_Mean_{history.mean_rows}h"}
+    return {**HEADINGS, **CALENDAR_HEADINGS, **lags, history.mean_column: f"Rolling_Mean_{history.mean_rows}h"}
 
 
 def build_feature_files(
@@ -89,7 +89,7 @@ def _write(features: DataFrame, scan: Scan, history: History, target: str, quara
     rejected = write_quarantine(scan.rejected, quarantine)
     seen = Observation()
     ordered = by_time_series(features, scan.series).observe(seen, F.count("*").alias("rows"))
-    write_csv(ordered, target, ";", {**HEADINGS, **feature_headings(history)})
+    write_csv(ordered, target, ";", feature_headings(history))
     report = FeatureReport(seen.get["rows"], rejected)
     log.info("Wrote features to %s: %s", target, report)
     return report

@@ -20,7 +20,7 @@ from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.plans.revising import RevisedReadings
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series
 from loadloom.session import pin
-from loadloom.sources.stored_table import NO_DATE, Selection, StoredTable
+from loadloom.sources.stored_table import NO_DATE, STATE_COMMITS, Selection, Store
 from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA
 
 WEEK = "week"
@@ -34,8 +34,8 @@ def _week() -> Column:
 class WeekIndex:
     """How many rows that count each series has in each week."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, "country_code string, week date, rows bigint", (CODE, WEEK))
+    def __init__(self, store: Store, name: str):
+        self.table = store.declare(name, "country_code string, week date, rows bigint", (CODE, WEEK))
 
     def around(self, touched: DataFrame, changes: tuple[int, int], needs: tuple[int, int]) -> Selection:
         """Select the weeks to read for the ``touched`` (code, time) rows, marking those to ``REWRITE``.
@@ -55,6 +55,7 @@ class WeekIndex:
         """Store, for the rewritten ``weeks``, how many of the ``counted`` rows lie in each."""
         counts = counted.groupBy(CODE, _week().alias(WEEK)).agg(F.count("*").alias("rows"))
         self.table.upsert(weeks.lookup.table.where(REWRITE).join(counts, [CODE, WEEK], "left").fillna(0, "rows"))
+        self.table.compact(STATE_COMMITS)
 
 
 def _spread(weeks: DataFrame, mark: str, before: int, after: int) -> DataFrame:
@@ -68,15 +69,16 @@ def _spread(weeks: DataFrame, mark: str, before: int, after: int) -> DataFrame:
     return weeks.withColumn(mark, near).drop("_from_start", "_from_end")
 
 
-class IncrementalCleaner:
+class IncrementalCleaner(Store):
     """A cleaned table in ``folder`` that always equals cleaning all deliveries at once."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = CLEANING):
+        super().__init__(spark, folder)
         schema = f"{HISTORY_SCHEMA}, was_spike boolean, delivered_value double"
         self.rule = rule
-        self.table = StoredTable(spark, f"{folder}/cleaned", schema, (ROW_ID,), dated_by=TIME)
-        self.index = WeekIndex(spark, f"{folder}/kept_per_week")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", FEED_SCHEMA, (ROW_ID,))
+        self.table = self.declare("cleaned", schema, (ROW_ID,), dated_by=TIME)
+        self.index = WeekIndex(self, "kept_per_week")
+        self.quarantine = self.declare("quarantine", FEED_SCHEMA, (ROW_ID,))
 
     def apply(self, delivery: DataFrame) -> None:
         """Add a delivery of feed rows, and correct the stored rows whose repair it changes.
@@ -84,17 +86,21 @@ class IncrementalCleaner:
         Applying a delivery again changes nothing, so after a stop it is simply repeated.
         """
         self.quarantine.upsert(delivery.where(has_bad_time()))
-        new = pin(feed_readings(delivery).select(ROW_ID, TIME, CODE, VALUE))
+        new = feed_readings(delivery)
         # The index counts kept values. New rows can turn the nearest `reach` of them into spikes;
         # the next one stays an anchor, and no repair beyond it changes.
         kept = (self.rule.reach + 1,) * 2
         weeks = self.index.around(new, changes=kept, needs=kept)
-        stored = pin(self.table.read(weeks))
-        known = stored.select(ROW_ID, TIME, CODE, F.col("delivered_value").alias(VALUE), REWRITE)
-        rows = known.unionByName(new.join(stored, ROW_ID, "left_anti").withColumn(REWRITE, F.lit(True)))
-        repaired = repair(rows.withColumn("delivered_value", F.col(VALUE)), self.rule, flag="was_spike")
-        repaired = pin(repaired.where(REWRITE))
-        self.table.replace(stored.where(REWRITE), repaired)
+
+        outcome = F.struct(VALUE, "was_spike")
+        as_delivered = F.struct(TIME, CODE, F.col("delivered_value").alias(VALUE), REWRITE)
+        stored = self.table.read(weeks).select(ROW_ID, as_delivered.alias("stored"), outcome.alias("old_outcome"))
+        offered = new.select(ROW_ID, F.struct(TIME, CODE, VALUE, F.lit(True).alias(REWRITE)).alias("offered"))
+        rows = stored.join(offered, ROW_ID, "full").withColumn("row", F.coalesce("stored", "offered"))
+        rows = pin(rows.select(ROW_ID, "row.*", "old_outcome").withColumn("delivered_value", F.col(VALUE)))
+
+        repaired = pin(repair(rows, self.rule, flag="was_spike").where(REWRITE))
+        self.table.upsert(repaired.where(~outcome.eqNullSafe(F.col("old_outcome"))))
         self.index.recount(weeks, repaired.where(is_measured(F.col("delivered_value")) & ~F.col("was_spike")))
 
     def read(self) -> DataFrame:
@@ -103,9 +109,9 @@ class IncrementalCleaner:
 
 
 class FeatureTable:
-    """A feature table in ``folder`` that follows inserts, updates and deletes among its readings."""
+    """A feature table that follows inserts, updates and deletes among its readings."""
 
-    def __init__(self, spark: SparkSession, folder: str, series: Series, history: History = DAY_HISTORY):
+    def __init__(self, store: Store, series: Series, history: History = DAY_HISTORY):
         identity = f"{series.tiebreak} bigint, " if series.tiebreak else ""
         schema = (
             f"{identity}country_code string, date_utc timestamp_ntz, load_value double, "
@@ -113,8 +119,8 @@ class FeatureTable:
             + ", ".join(f"{name} double" for name in history.columns)
         )
         self.series, self.history = series, history
-        self.table = StoredTable(spark, f"{folder}/features", schema, series.order[1:] or KEY, dated_by=TIME)
-        self.index = WeekIndex(spark, f"{folder}/rows_per_week")
+        self.table = store.declare("features", schema, series.order[1:] or KEY, dated_by=TIME)
+        self.index = WeekIndex(store, "rows_per_week")
 
     def refresh(self, touched: DataFrame, read: Callable[[Selection], DataFrame]) -> None:
         """Recompute what changes at the ``touched`` (code, time) rows affect; ``read`` fetches readings."""
@@ -125,23 +131,23 @@ class FeatureTable:
         self.table.replace(self.table.read(weeks).where(REWRITE), features.where(REWRITE))
         self.index.recount(weeks, rows)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
-class RevisedFeatures:
-    """Readings that take corrections, together with their features, both kept in ``folder``."""
+class RevisedFeatures(RevisedReadings):
+    """Readings that take corrections, together with a feature table that follows them."""
 
     def __init__(self, spark: SparkSession, folder: str, history: History = DAY_HISTORY):
-        self.readings = RevisedReadings(spark, folder)
-        self.features = FeatureTable(spark, folder, Series(tiebreak=None), history)
+        super().__init__(spark, folder)
+        self.features = FeatureTable(self, Series(tiebreak=None), history)
 
     def start(self, readings: DataFrame) -> None:
         """Store the unrevised readings and their features."""
-        self.readings.start(readings)
-        self.features.refresh(keyed(readings), self.readings.read)
+        super().start(readings)
+        self.features.refresh(keyed(readings), self.read)
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge corrections, and update, insert and delete the feature rows that they affect."""
-        self.readings.merge(revisions)
-        self.features.refresh(keyed(revisions), self.readings.read)
-
-    def read(self) -> DataFrame:
-        return self.features.table.read()
+        super().merge(revisions)
+        self.features.refresh(keyed(revisions), self.read)

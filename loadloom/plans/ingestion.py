@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import floor_div
-from loadloom.operators.positions import with_offsets
+from loadloom.operators.positions import number_all
 from loadloom.series import TIME
 from loadloom.session import pin
 from loadloom.sources import deliveries, files
 from loadloom.sources.deliveries import FILE
-from loadloom.sources.stored_table import StoredTable
+from loadloom.sources.stored_table import Store
 
 # Deliveries per commit. It bounds the list of paths handed to one scan, and the work lost by a stop.
 DELIVERIES_PER_COMMIT = 10_000
@@ -31,11 +31,11 @@ def scan_deliveries(spark: SparkSession, inbox: str, separator: str, quarantine:
     lines = deliveries.read_lines(spark, inbox)
     wanted = deliveries.headers(lines).where(F.col("usable") & (F.col("separator") == separator))
     parsed = pin(deliveries.parse_lines(lines, wanted))
-    deliveries.rejected(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine)
+    files.overwriting(deliveries.rejected(parsed).hint("rebalance"), quarantine).parquet(quarantine)
     return deliveries.accepted(parsed)
 
 
-class DeliveryStore:
+class DeliveryStore(Store):
     """The typed readings, rejected lines and ledger of all deliveries loaded into ``folder``.
 
     The ledger is written last, and a load only counts once it is there. A stop before that leaves
@@ -43,17 +43,17 @@ class DeliveryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        super().__init__(spark, folder)
         line = (FILE, deliveries.LINE_NO)
-        self.readings = StoredTable(spark, f"{folder}/readings", _READINGS, line)
-        self.rejected = StoredTable(spark, f"{folder}/rejected", _REJECTED, line)
-        self.ledger = StoredTable(spark, f"{folder}/ledger", _LEDGER)
+        self.readings = self.declare("readings", _READINGS, line)
+        self.rejected = self.declare("rejected", _REJECTED, line)
+        self.ledger = self.declare("ledger", _LEDGER)
 
     def ingest(self, inbox: str, per_commit: int = DELIVERIES_PER_COMMIT) -> DataFrame:
         """Load the deliveries in ``inbox`` that the ledger does not list, and return the whole ledger."""
         new = deliveries.list_files(self.spark, inbox).join(self.ledger.read(), FILE, "left_anti")
-        names = with_offsets(new.select(FILE).distinct().withColumn("one", F.lit(1)), [FILE], "one")
-        loads = new.join(names, FILE).groupBy(floor_div(F.col("offset"), per_commit)).agg(F.collect_list("path"))
+        names = number_all(new.select(FILE).distinct(), [FILE], "number")
+        loads = new.join(names, FILE).groupBy(floor_div(F.col("number"), per_commit)).agg(F.collect_list("path"))
         for _, paths in pin(loads).toLocalIterator():
             self._load(deliveries.read_lines(self.spark, [files.escape_glob(path) for path in paths]))
         return self.ledger.read()

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from loadloom.functions.values import is_measured
 from loadloom.operators.readings import has_key, keyed
 from loadloom.series import CODE, TIME, VALUE
+from loadloom.sources import files
 from loadloom.sources.tables import HISTORY_SCHEMA
 
 
 def publish(readings: DataFrame, table: str, set_aside: str) -> None:
     """Publish every year that occurs in ``readings``; rows without code or time go to ``set_aside``."""
-    readings.where(~has_key()).write.mode("overwrite").parquet(set_aside)
+    files.overwriting(readings.where(~has_key()).hint("rebalance"), set_aside).parquet(set_aside)
     _write_years(keyed(readings), table)
 
 

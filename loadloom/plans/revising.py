@@ -7,7 +7,7 @@ from loadloom.functions.values import nan_to_null
 from loadloom.operators.readings import has_key
 from loadloom.operators.revisions import KEY, deciding, latest_readings, precedence
 from loadloom.series import TIME, VALUE
-from loadloom.sources.stored_table import Selection, StoredTable
+from loadloom.sources.stored_table import Selection, Store
 from loadloom.sources.tables import REVISIONS_SCHEMA
 
 _READINGS = (
@@ -16,7 +16,7 @@ _READINGS = (
 )
 
 
-class RevisedReadings:
+class RevisedReadings(Store):
     """One reading per code and time, kept in ``folder``.
 
     Each key remembers the revision that decided it, even a withdrawal, so an older message that
@@ -24,8 +24,9 @@ class RevisedReadings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/readings", _READINGS, KEY, dated_by=TIME)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", REVISIONS_SCHEMA, ("revision_id",))
+        super().__init__(spark, folder)
+        self.table = self.declare("readings", _READINGS, KEY, dated_by=TIME)
+        self.quarantine = self.declare("quarantine", REVISIONS_SCHEMA, ("revision_id",))
 
     def start(self, readings: DataFrame) -> None:
         """Store each key's last delivered reading, unless the table has been started before."""

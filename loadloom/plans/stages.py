@@ -73,8 +73,8 @@ def run_stages(
         fingerprint = repr((_describe_files(spark, reads), parameters))
         ledger[name] = _once(spark, f"{folder}/receipts/{name}.json", fingerprint, writes, work)
 
-    rows = [(name, *astuple(counts)) for name, counts in ledger.items()]
-    small_table(spark, rows, LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{folder}/ledger")
+    table = small_table(spark, [(name, *astuple(counts)) for name, counts in ledger.items()], LEDGER_SCHEMA)
+    files.overwriting(table, f"{folder}/ledger").parquet(f"{folder}/ledger")
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
 
 

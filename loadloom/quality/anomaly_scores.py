@@ -1,11 +1,16 @@
-"""Scoring readings against what their own series usually does at that time."""
+"""Scoring readings against what their own series usually does at that time.
 
-from pyspark.sql import DataFrame, Window
+A reading is expected at the level of nearby days of the same kind, working or weekend, plus the
+series' usual offset at that hour. Every step takes medians, so faults do not become normal.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
-from loadloom.operators.hourly import HOUR, LOAD, hour_of_day, hourly_loads, load_date
-from loadloom.operators.lookup import lookup_join
+from loadloom.functions.values import median_of_sorted
+from loadloom.operators.hourly import HOUR, LOAD, hourly_loads
+from loadloom.operators.lookup import Lookup, lookup_join
 from loadloom.operators.readings import measurements
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import pin
@@ -20,48 +25,51 @@ _MAD_TO_SIGMA = 1.4826
 # No series is taken to be steadier than this share of its size.
 _MIN_SPREAD = 0.005
 
+_DAY = [CODE, "day"]
+_SLOT = [CODE, "hour", "is_weekend"]
 
-def learn_expectations(readings: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """The ``expected`` load and its usual ``spread`` for each hour of the series with enough days.
 
-    An expectation is the level of nearby days of the same kind, working or weekend, plus the
-    series' usual offset at that hour. Every step takes medians, so faults do not become normal.
-    """
-    calendar = {"day": F.unix_date(load_date()), "hour": hour_of_day(), "is_weekend": clock.is_weekend(load_date())}
-    hours = pin(hourly_loads(readings).withColumns(calendar))
-    hours = hours.join(_daily_levels(hours, min_days), [CODE, "day"]).repartition(CODE, "hour")
-    offset = (F.col(LOAD) - F.col("level")) / F.col("size")
-    hours = hours.withColumn("usual", F.median(offset).over(Window.partitionBy(CODE, "hour", "is_weekend")))
-    miss = F.median(F.abs(offset - F.col("usual"))).over(Window.partitionBy(CODE, "hour"))
-    hours = pin(hours.withColumn("miss", miss))
-    # A few days say little about one hour's noise, so it is never put below that of the whole series.
-    noise = hours.groupBy(CODE).agg(F.percentile_approx("miss", 0.5).alias("series_miss"))
-    spread = F.greatest(_MAD_TO_SIGMA * F.greatest("miss", "series_miss"), F.lit(_MIN_SPREAD))
-    return hours.join(noise, CODE).select(
-        CODE,
-        HOUR,
-        (F.col("level") + F.col("size") * F.col("usual")).alias("expected"),
-        (F.col("size") * spread).alias("spread"),
-    )
+def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT, min_days: int = MIN_DAYS) -> DataFrame:
+    """Each measurement's signed distance from its ``expected`` value, in usual spreads.
 
+    ``is_anomaly`` marks scores beyond ``limit``. Series with fewer than ``min_days`` get no score.
+    """
+    hours = pin(hourly_loads(readings)).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
+    levels = Lookup(_daily_levels(hours, min_days), _DAY)
+    rows = levels.join(measurements(readings).withColumns(_calendar(F.col(TIME))), "left")
+    rows = lookup_join(rows, _hourly_habits(levels.join(hours)), _SLOT, "left")
+    expected = F.col("level") + F.col("size") * F.col("usual")
+    score = F.try_divide(F.col(VALUE) - expected, F.col("size") * F.col("spread"))
+    is_anomaly = F.coalesce(F.abs(score) > limit, F.lit(False)).alias("is_anomaly")
+    return rows.select(ROW_ID, CODE, TIME, VALUE, expected.alias("expected"), score.alias("score"), is_anomaly)
 
-def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
-    """Each measurement's signed distance from its expectation, in usual spreads.
 
-    ``is_anomaly`` marks scores beyond ``limit``. Series too short to learn from get no score.
-    """
-    rows = measurements(readings).withColumn(HOUR, clock.hour_number(F.col(TIME)))
-    score = (F.col(VALUE) - F.col("expected")) / F.col("spread")
-    is_anomaly = F.coalesce(F.abs(score) > limit, F.lit(False))
-    scored = lookup_join(rows, learn_expectations(readings), [CODE, HOUR], "left")
-    return scored.select(ROW_ID, CODE, TIME, VALUE, "expected", score.alias("score"), is_anomaly.alias("is_anomaly"))
+def _calendar(time: Column) -> dict[str, Column]:
+    return {"day": clock.day_number(time), "hour": F.hour(time), "is_weekend": clock.is_weekend(time)}
 
 
 def _daily_levels(hours: DataFrame, min_days: int) -> DataFrame:
     """The typical load (``level``) and absolute load (``size``) around each day."""
-    days = hours.groupBy(CODE, "day", "is_weekend")
-    days = days.agg(F.median(LOAD).alias("level"), F.median(F.abs(LOAD)).alias("size"))
+    measures = {"level": F.col(LOAD), "size": F.abs(LOAD)}
+    medians = {name: median_of_sorted(F.col(name)) for name in measures}
+    within_day = [F.sort_array(F.collect_list(measure)).alias(name) for name, measure in measures.items()]
+    days = hours.groupBy(*_DAY, "is_weekend").agg(*within_day).withColumns(medians)
     days = days.withColumn("days", F.count("*").over(Window.partitionBy(CODE))).where(F.col("days") >= min_days)
     nearby = Window.partitionBy(CODE, "is_weekend").orderBy("day").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
-    smoothed = [F.percentile(name, 0.5).over(nearby).alias(name) for name in ("level", "size")]
-    return days.select(CODE, "day", *smoothed).where(F.col("size") > 0)
+    days = days.withColumns({name: F.sort_array(F.collect_list(name).over(nearby)) for name in measures})
+    return days.withColumns(medians).select(*_DAY, *measures).where(F.col("size") > 0)
+
+
+def _hourly_habits(hours: DataFrame) -> DataFrame:
+    """The ``usual`` offset from the level at each hour, and the ``spread`` around it, as shares of the size."""
+    offsets = F.sort_array(F.collect_list((F.col(LOAD) - F.col("level")) / F.col("size")))
+    slots = (
+        hours.groupBy(*_SLOT)
+        .agg(offsets.alias("offsets"))
+        .withColumn("usual", median_of_sorted(F.col("offsets")))
+        .withColumn("misses", F.sort_array(F.transform("offsets", lambda offset: F.abs(offset - F.col("usual")))))
+        .select(*_SLOT, "usual", median_of_sorted(F.col("misses")).alias("miss"))
+    )
+    # A few days say little about one hour's noise, so it is never put below that of a typical hour.
+    miss = F.greatest("miss", F.median("miss").over(Window.partitionBy(CODE)))
+    return slots.select(*_SLOT, "usual", F.greatest(_MAD_TO_SIGMA * miss, F.lit(_MIN_SPREAD)).alias("spread"))

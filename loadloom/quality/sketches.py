@@ -16,8 +16,8 @@ from loadloom.session import pin
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 # Ranks are off by at most one part in this many.
 _RANK_ACCURACY = 5_000
-# 2**14 registers give distinct counts a standard error of 0.8%.
-_HLL_BITS = 14
+# Keeping the 2**14 least hashes gives distinct counts a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def load_quantiles(readings: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
@@ -32,17 +32,19 @@ def load_quantiles(readings: DataFrame, percents: Sequence[int] = QUANTILE_PERCE
 def feed_coverage(readings: DataFrame) -> DataFrame:
     """Estimated numbers of series and series-hours per month, per year and overall.
 
-    Years and the total are unions of the monthly sketches, so the rows are read once.
+    Years and the total are unions of the monthly sketches, so the rows are read once. A union of
+    theta sketches depends only on the set of hashes, not on the rows' order or repeats.
     """
     months = readings.groupBy(clock.month_start(F.col(TIME)).alias("month")).agg(
         F.count("*").alias("rows"),
-        F.hll_sketch_agg(F.xxhash64(CODE), _HLL_BITS).alias("series"),
-        F.hll_sketch_agg(F.xxhash64(CODE, clock.hour_number(F.col(TIME))), _HLL_BITS).alias("series_hours"),
+        F.theta_sketch_agg(F.xxhash64(CODE), _SKETCH_BITS).alias("series"),
+        F.theta_sketch_agg(F.xxhash64(CODE, clock.hour_number(F.col(TIME))), _SKETCH_BITS).alias("series_hours"),
     )
     first_day = F.col("month").cast("string")
     periods = F.array(F.substring(first_day, 1, 7), F.substring(first_day, 1, 4), F.lit("all"))
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("series", "series_hours")
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(f"{name}_estimate")
+        for name in ("series", "series_hours")
     ]
     by_period = months.withColumn("period", F.explode(periods)).groupBy("period")
     return by_period.agg(F.sum("rows").alias("row_count"), *estimates)

@@ -9,6 +9,7 @@ from loadloom.functions.text import blank_to_null, iso_time
 from loadloom.functions.values import finite
 from loadloom.operators.lookup import lookup_join
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
+from loadloom.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,6 @@ def split_feed(feed: DataFrame, target: str) -> dict[str, int]:
     counts = [F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS]
     verdict = F.when(F.size("reasons") > 0, "quarantined").otherwise("passed")
     judged = with_reasons(feed).withColumn("verdict", verdict).observe(seen, *counts)
-    judged.write.mode("overwrite").partitionBy("verdict").parquet(target)
+    files.overwriting(judged, target, divided_by="verdict").parquet(target)
     log.info("Rows per broken rule: %s", seen.get)
     return seen.get

@@ -10,14 +10,14 @@ from loadloom.operators.readings import keyed
 from loadloom.plans import publishing
 from loadloom.plans.auditing import VERIFY_TOLERANCE, audit_files
 from loadloom.plans.cleaning import clean_files
-from loadloom.plans.feature_files import build_feature_files, clean_into_feature_files, write_sheet
+from loadloom.plans.feature_files import build_feature_files, clean_into_feature_files, feature_headings, write_sheet
 from loadloom.plans.incremental import IncrementalCleaner, RevisedFeatures
 from loadloom.plans.revising import RevisedReadings
 from loadloom.plans.stages import run_stages
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
-from loadloom.sources.csv_files import SHEET, STORED, read_csv
+from loadloom.sources.csv_files import HEADINGS, SHEET, STORED, read_csv
 from loadloom.sources.replay import export_csv, in_deliveries
 
 _FEATURES = (
@@ -46,7 +46,8 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "features")
     form = export_csv(tables.sheet(spark, data_dir), f"{folder}/sheet", SHEET)
     build_feature_files(spark, f"{folder}/sheet", f"{folder}/features", f"{folder}/rejected", form=form)
-    return read_csv(spark, f"{folder}/features", f"{tables.TYPED_SHEET_SCHEMA}, {_FEATURES}", form)
+    schema = f"{tables.TYPED_SHEET_SCHEMA}, {_FEATURES}"
+    return read_csv(spark, f"{folder}/features", schema, form, feature_headings())
 
 
 def raw_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def raw_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     form = export_csv(tables.feed(spark, data_dir), f"{folder}/raw")
     clean_into_feature_files(spark, f"{folder}/raw", f"{folder}/features", f"{folder}/rejected", form=form)
     schema = f"{tables.TYPED_FEED_SCHEMA}, year int, {_FEATURES}"
-    return read_csv(spark, f"{folder}/features", schema, replace(form, separator=";"))
+    return read_csv(spark, f"{folder}/features", schema, replace(form, separator=";"), feature_headings())
 
 
 def clean_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def convert_to_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = f"{scratch_folder(spark, 'sheet')}/sheet"
     write_sheet(tables.history(spark, data_dir), sheet)
     schema = "row_id bigint, date_text string, country_code string, load_value double"
-    written = read_csv(spark, sheet, schema, replace(SHEET, multiline=True))
+    written = read_csv(spark, sheet, schema, replace(SHEET, multiline=True), {**HEADINGS, "date_text": HEADINGS[TIME]})
     return written.select(ROW_ID, "date_text", day_first_time(F.col("date_text")).alias(TIME), CODE, VALUE)
 
 
@@ -110,7 +111,7 @@ def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored features after a refresh of only the rows that corrections affect."""
-    features = RevisedFeatures(spark, scratch_folder(spark, "incremental-features"))
-    features.start(tables.history(spark, data_dir))
-    features.merge(tables.revisions(spark, data_dir))
-    return features.read()
+    store = RevisedFeatures(spark, scratch_folder(spark, "incremental-features"))
+    store.start(tables.history(spark, data_dir))
+    store.merge(tables.revisions(spark, data_dir))
+    return store.features.read()

@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,13 +72,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few local rows as a one-partition DataFrame. Going through Arrow starts no Python workers."""
+    """A few local rows as a DataFrame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(table, struct)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where a lost executor cannot change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``pin`` rows, and compute small ``aggregates`` over them in the same pass."""
+    seen = Observation()
+    pinned = pin(rows.observe(seen, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
+    return pinned, seen.get

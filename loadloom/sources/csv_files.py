@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadloom.functions import text
@@ -12,6 +13,7 @@ from loadloom.operators.positions import number_scan, tag_scan
 from loadloom.operators.readings import blanks_to_null, convert_text
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, named
 from loadloom.session import pin
+from loadloom.sources import files
 
 # How the three required columns are headed in files.
 HEADINGS = {TIME: "DateUTC", CODE: "CountryCode", VALUE: "Value"}
@@ -58,16 +60,16 @@ class Scan:
     series: Series
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, form: CsvFormat = COMMA) -> DataFrame:
-    """Read files whose columns are known, by position. A field of the wrong type is an error."""
-    return spark.read.options(**form.options, mode="FAILFAST").schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: str, form: CsvFormat = COMMA, headings: Mapping[str, str] = HEADINGS
+) -> DataFrame:
+    """Read files with exactly the columns of ``schema``. Another header, or a field of another type, is an error."""
+    return _read_declared(spark.read.option("mode", "FAILFAST"), path, schema, form, headings)
 
 
 def stream_csv(spark: SparkSession, inbox: str, schema: str, form: CsvFormat = COMMA) -> DataFrame:
     """Stream the files that arrive in ``inbox``. Their headers must list the columns of ``schema``."""
-    fields = [StructField(HEADINGS.get(field.name, field.name), field.dataType) for field in StructType.fromDDL(schema)]
-    reader = spark.readStream.options(**form.options, enforceSchema=False).schema(StructType(fields))
-    return reader.csv(inbox).withColumnsRenamed(_NAMES)
+    return _read_declared(spark.readStream, inbox, schema, form, HEADINGS)
 
 
 def scan_readings(spark: SparkSession, path: str, form: CsvFormat = COMMA, numbered: bool = False) -> Scan:
@@ -101,9 +103,8 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", headings: Mappin
     where they have one.
     """
     times = {name: named(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.drop(FILE_POSITION).withColumns(times).withColumnsRenamed(dict(headings)).write.csv(
+    files.overwriting(rows.drop(FILE_POSITION).withColumns(times).withColumnsRenamed(dict(headings)), path).csv(
         path,
-        mode="overwrite",
         header=True,
         sep=separator,
         escape='"',
@@ -113,6 +114,14 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", headings: Mappin
     )
 
 
+def _read_declared(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: str, form: CsvFormat, headings: Mapping[str, str]
+) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    headed = StructType([StructField(headings.get(field.name, field.name), field.dataType) for field in columns])
+    return reader.options(**form.options, enforceSchema=False).schema(headed).csv(path).toDF(*columns.names)
+
+
 def _file_schema(spark: SparkSession, path: str, form: CsvFormat) -> StructType:
     """The header's columns with their declared types. Times and values are read as text."""
     header = spark.read.options(**form.options).csv(path).columns

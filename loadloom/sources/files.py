@@ -2,7 +2,10 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the names in a folder written by Spark begin.
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -72,3 +75,14 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     for outer, inner in zip(paths, paths[1:]):
         if inner.startswith(outer):
             raise ValueError(f"Input and output folders must not overlap, but {outer} holds {inner}.")
+
+
+def overwriting(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces the output of an earlier run, after checking that ``path`` holds nothing else."""
+    system, location = _locate(rows.sparkSession, path)
+    own = (*_SPARK_OUTPUT, f"{divided_by}=") if divided_by else _SPARK_OUTPUT
+    for entry in system.listStatus(location) if system.exists(location) else []:
+        if not entry.getPath().getName().startswith(own):
+            raise ValueError(f"Refusing to overwrite {path}: {entry.getPath().getName()} is not a Spark output file.")
+    writer = rows.write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(divided_by) if divided_by else writer

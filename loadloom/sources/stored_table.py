@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.clock import month_start
 from loadloom.operators.lookup import Lookup
+from loadloom.session import small_table
 from loadloom.sources import files
 
 # Where rows without a time are filed, after all others.
 NO_DATE = date(9999, 12, 1)
+# Small tables that every update reads are folded into a snapshot after so many commits.
+STATE_COMMITS = 16
 
 _MONTH = "stored_month"
 _DELETED = "_deleted"
@@ -35,17 +37,16 @@ class Selection:
     """
 
     lookup: Lookup
-    months: Sequence[date] | None = None
+    months: Sequence[str] | None = None
     derived: dict[str, Column] | None = None
 
     @classmethod
     def of(cls, wanted: DataFrame, on: Sequence[str], *dates: Column, **derived: Column) -> "Selection":
         """Select the keys in ``wanted``, reading only the months in which any of ``dates`` fall."""
-        lookup = Lookup(wanted, on)
-        if not dates:
-            return cls(lookup, None, derived)
-        months = lookup.table.select(F.explode(F.array(*map(month_start, dates)))).distinct()
-        return cls(lookup, [month for (month,) in months.collect()], derived)
+        months = {f"months_{index}": F.concat_ws(" ", F.collect_set(_month(day))) for index, day in enumerate(dates)}
+        lookup = Lookup(wanted, on, **months)
+        listed = " ".join(lookup.facts[name] for name in months).split()
+        return cls(lookup, sorted(set(listed)) if dates else None, derived)
 
 
 @dataclass(frozen=True)
@@ -122,12 +123,12 @@ class StoredTable:
         return commits[max((at for at, name in enumerate(commits) if "-snapshot-" in name), default=0) :]
 
     def _scan(self, commits: Sequence[str], only: Selection | None = None) -> DataFrame:
-        schema = f"{self.schema}, {_DELETED} boolean, commit string" + (f", {_MONTH} date" if self.dated_by else "")
+        schema = f"{self.schema}, {_DELETED} boolean, commit string" + (f", {_MONTH} string" if self.dated_by else "")
         if commits:
             folders = [f"{self.path}/{name}" for name in commits]
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
+            rows = small_table(self.spark, [], schema)
         if only is None:
             return rows
         if self.dated_by and only.months is not None:
@@ -147,12 +148,35 @@ class StoredTable:
         rows = rows.select(*self.columns, _DELETED).to(StructType.fromDDL(f"{self.schema}, {_DELETED} boolean"))
         writer = rows.write
         if self.dated_by:
-            month = F.coalesce(month_start(F.col(self.dated_by)), F.lit(NO_DATE))
             # Rebalancing gives few files per month, and still splits a month that is too large.
-            writer = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+            by_month = rows.withColumn(_MONTH, _month(F.col(self.dated_by))).hint("rebalance", _MONTH)
+            writer = by_month.write.partitionBy(_MONTH)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
 
+class Store:
+    """The stored tables that one job keeps in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._tables: list[StoredTable] = []
+
+    def declare(self, name: str, schema: str, keys: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
+        """The table in the subfolder ``name``, which need not exist yet."""
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by))
+        return self._tables[-1]
+
+    def compact(self) -> None:
+        """Fold each table into one snapshot. Run it now and then, between updates."""
+        for table in self._tables:
+            table.compact()
+
+
+def _month(time: Column) -> Column:
+    return F.substring_index(F.coalesce(time.cast("date"), F.lit(NO_DATE)).cast("string"), "-", 2)
+
+
 def _number(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])

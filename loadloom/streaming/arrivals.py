@@ -1,6 +1,6 @@
 """Live jobs that judge a feed row by the rows that arrived before it.
 
-Arrival order is ``row_id`` order, so every batch must hold higher ids than the batches before it.
+Arrival order is the order of the batches, and within a batch that of ``row_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,49 +15,69 @@ from loadloom.operators.repair import KEPT, REPAIRED, trace_repair
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.series import CODE, READINGS, ROW_ID, TIME, VALUE
 from loadloom.session import pin
+from loadloom.sources.stored_table import STATE_COMMITS, Store
 from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA
-from loadloom.streaming.job import STATE_COMMITS, StreamJob
+from loadloom.streaming.job import StreamJob
 
 LATE_HOURS = 72
 
 _READING = (ROW_ID, TIME, CODE, VALUE)
+_ARRIVAL = ("is_new", ROW_ID)
 # The commit that ends a stream is numbered above every batch.
 _LAST_COMMIT = 9_999_999_999
 
 
+def _arrivals(batch: DataFrame) -> DataFrame:
+    return keyed_feed(batch).select(*_READING, F.lit(True).alias("is_new"))
+
+
 def _after_state(state: DataFrame, new: DataFrame) -> DataFrame:
-    """The new rows and the state rows of their series, told apart by ``is_new``."""
+    """The new rows, and the state rows that stand for the earlier arrivals of their series."""
     earlier = state.join(new.select(CODE).distinct(), CODE, "left_semi").withColumn("is_new", F.lit(False))
-    return new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return new.unionByName(earlier, allowMissingColumns=True)
 
 
-class LateRows(StreamJob):
-    """A backlog of the rows more than ``hours`` older than an earlier arrival of their own series."""
+class Backlog:
+    """The rows that are more than ``hours`` older than an earlier arrival of their own series."""
 
-    def __init__(self, spark: SparkSession, folder: str, hours: int = LATE_HOURS):
-        super().__init__(spark, folder)
+    def __init__(self, store: Store, hours: int):
         self.hours = hours
-        self.backlog = self._table("backlog", f"{HISTORY_SCHEMA}, newest_time timestamp_ntz")
-        self.newest = self._table("newest", "country_code string, row_id bigint, date_utc timestamp_ntz", (CODE,))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside(batch, batch_id)
+        self.table = store.declare("backlog", f"{HISTORY_SCHEMA}, newest_time timestamp_ntz")
+        self.newest = store.declare("newest", "country_code string, date_utc timestamp_ntz", (CODE,))
 
     def set_aside(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's late rows to the backlog, and return its punctual ones."""
-        new = pin(keyed_feed(batch).select(*_READING))
+        new = pin(_arrivals(batch))
         rows = _after_state(self.newest.read(before=batch_id), new)
-        judged = Blocks.of(new, [CODE], [ROW_ID]).with_earlier_max(rows, "newest_time", F.col(TIME))
-        judged = judged.where("is_new").select(self.backlog.columns)
+        judged = Blocks.of(new, [CODE], _ARRIVAL).with_earlier_max(rows, "newest_time", F.col(TIME)).where("is_new")
         is_late = F.coalesce(F.col(TIME) < F.col("newest_time") - clock.hours(self.hours), F.lit(False))
-        self.backlog.upsert(judged.where(is_late), batch_id)
-        self.newest.upsert(rows.groupBy(CODE).agg(F.max(ROW_ID).alias(ROW_ID), F.max(TIME).alias(TIME)), batch_id)
+        self.table.upsert(judged.where(is_late), batch_id)
+        self.newest.upsert(rows.groupBy(CODE).agg(F.max(TIME).alias(TIME)), batch_id)
         self.newest.compact(STATE_COMMITS)
         return judged.where(~is_late).select(*_READING)
 
+    def horizons(self, batch_id: int) -> DataFrame:
+        """Each series' ``horizon`` after a batch: the earliest time that can still arrive punctually."""
+        horizon = F.col(TIME) - clock.hours(self.hours)
+        return self.newest.read(before=batch_id + 1).select(CODE, horizon.alias("horizon"))
+
     def read(self) -> DataFrame:
         behind = clock.seconds_between(F.col(TIME), F.col("newest_time")).cast("long").alias("seconds_behind")
-        return self.backlog.read().select(ROW_ID, CODE, TIME, "newest_time", behind)
+        return self.table.read().select(ROW_ID, CODE, TIME, "newest_time", behind)
+
+
+class LateRows(StreamJob):
+    """A backlog of the rows that arrive too late for live cleaning, to be repaired by a batch run."""
+
+    def __init__(self, spark: SparkSession, folder: str, hours: int = LATE_HOURS):
+        super().__init__(spark, folder)
+        self.backlog = Backlog(self, hours)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.backlog.set_aside(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.backlog.read()
 
 
 class FaultAlerts(StreamJob):
@@ -70,42 +90,48 @@ class FaultAlerts(StreamJob):
             "row_id bigint, country_code string, date_utc timestamp_ntz, "
             "alert_type string, load_value double, baseline double"
         )
-        self.alerts = self._table("alerts", schema)
-        recent = "country_code string, recent array<struct<row_id: bigint, load_value: double>>"
-        self.recent = self._table("recent", recent, (CODE,))
+        self.alerts = self.declare("alerts", schema)
+        self.recent = self.declare("recent", "country_code string, recent array<double>", (CODE,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = pin(keyed_feed(batch).withColumn(VALUE, measured(F.col(VALUE))).select(*_READING))
-        rows = _after_state(self.recent.read(before=batch_id).select(CODE, F.inline("recent")), new)
+        new = pin(_arrivals(batch).withColumn(VALUE, measured(F.col(VALUE))))
+        recent = self.recent.read(before=batch_id).select(CODE, F.posexplode("recent").alias(ROW_ID, VALUE))
+        rows = _after_state(recent, new)
+        self.alerts.upsert(self._find_alerts(rows, new), batch_id)
+        self.recent.upsert(self._last_values(rows), batch_id)
+        self.recent.compact(STATE_COMMITS)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _find_alerts(self, rows: DataFrame, new: DataFrame) -> DataFrame:
+        """Each valid row gets the median that it leaves behind, and each row looks up the last of those."""
         value, width = F.col(VALUE), self.rule.window
         valid = rows.where(value.isNotNull())
-
-        # Each valid row gets the median that it leaves behind, and each row looks up the last one.
-        blocks = Blocks.of(new.where(value.isNotNull()), [CODE], [ROW_ID], before=width - 1)
+        blocks = Blocks.of(new.where(value.isNotNull()), [CODE], _ARRIVAL, before=width - 1)
         latest = F.sort_array(F.collect_list(value).over(blocks.window.rowsBetween(1 - width, 0)))
         median = F.when(F.size("latest") == width, median_of_sorted(F.col("latest")))
         medians = Blocks.release(blocks.with_frames(valid, {"latest": latest})).withColumn("median", median)
         rows = medians.drop("latest").unionByName(rows.where(value.isNull()), allowMissingColumns=True)
-        rows = Blocks.of(new, [CODE], [ROW_ID]).with_anchors(rows, value.isNotNull(), median=F.col("median"))
+        rows = Blocks.of(new, [CODE], _ARRIVAL).with_anchors(rows, value.isNotNull(), median=F.col("median"))
 
         baseline = F.col(BEFORE)["median"]
         alert = F.when(value.isNull(), "dropout").when(is_spike(value, baseline, self.rule.threshold), "spike")
         alerts = rows.where(F.col("is_new") & alert.isNotNull())
-        self.alerts.upsert(alerts.withColumns({"alert_type": alert, "baseline": baseline}), batch_id)
+        return alerts.withColumns({"alert_type": alert, "baseline": baseline})
 
-        aged = valid.withColumn("age", F.row_number().over(Window.partitionBy(CODE).orderBy(F.desc(ROW_ID))))
-        recent = aged.where(F.col("age") <= width).groupBy(CODE)
-        self.recent.upsert(recent.agg(F.collect_list(F.struct(ROW_ID, VALUE)).alias("recent")), batch_id)
-        self.recent.compact(STATE_COMMITS)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+    def _last_values(self, rows: DataFrame) -> DataFrame:
+        """Each series' last valid values, oldest first. Spark applies the limit before the shuffle."""
+        age = F.row_number().over(Window.partitionBy(CODE).orderBy(*map(F.desc, _ARRIVAL)))
+        last = rows.where(F.isnotnull(VALUE)).withColumn("age", age).where(F.col("age") <= self.rule.window)
+        oldest_first = F.sort_array(F.collect_list(F.struct("age", VALUE)), asc=False)
+        return last.groupBy(CODE).agg(oldest_first[VALUE].alias("recent"))
 
 
 class LiveCleaner(StreamJob):
     """Cleaned readings, each written once, as soon as no punctual arrival can change it.
 
-    Nothing can be inserted before a row that is ``hours`` behind its series' newest. A kept value
+    Nothing can be inserted before a row over ``hours`` behind its series' newest. A kept value
     whose whole median window lies that far back is therefore final, and so is every row up to it.
     Later rows wait, along with the few written ones that they need as neighbours.
     """
@@ -113,23 +139,22 @@ class LiveCleaner(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = CLEANING, hours: int = LATE_HOURS):
         super().__init__(spark, folder)
         self.rule = rule
-        self.late = LateRows(spark, folder, hours)
+        self.backlog = Backlog(self, hours)
         schema = "row_id bigint, country_code string, date_utc timestamp_ntz, load_value double, was_replaced boolean"
-        self.cleaned = self._table("cleaned", schema)
-        self.waiting = self._table("waiting", f"{HISTORY_SCHEMA}, is_written boolean")
-        self.quarantine = self._table("quarantine", f"{FEED_SCHEMA}, reason string")
+        self.cleaned = self.declare("cleaned", schema)
+        self.waiting = self.declare("waiting", f"{HISTORY_SCHEMA}, is_written boolean")
+        self.quarantine = self.declare("quarantine", f"{FEED_SCHEMA}, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.cleaned.next_number() > _LAST_COMMIT:
             raise RuntimeError(f"The stream in {self.folder} was finished; its rows cannot take new neighbours.")
         self.quarantine.upsert(unkeyed_feed(batch), batch_id)
-        punctual = self.late.set_aside(batch, batch_id).withColumn("is_written", F.lit(False))
+        punctual = self.backlog.set_aside(batch, batch_id).withColumn("is_written", F.lit(False))
         rows = pin(self._repair(pin(self.waiting.read(before=batch_id).unionByName(punctual))))
 
         position, reach = F.col(POSITION), self.rule.reach
-        horizons = rows.groupBy(CODE).agg((F.max(TIME) - clock.hours(self.late.hours)).alias("horizon"))
-        kept = lookup_join(rows.where(~F.col("was_replaced")), horizons, [CODE])
-        firm = kept.where(F.col("sees_until") <= F.col("horizon"))
+        kept = lookup_join(rows.where(~F.col("was_replaced")), self.backlog.horizons(batch_id), [CODE])
+        firm = kept.where(F.col("sees_until") < F.col("horizon"))
         rows = lookup_join(rows, firm.groupBy(CODE).agg(F.max(position).alias("last_firm")), [CODE], "left")
         last_firm = F.zeroifnull("last_firm")
         self._write(rows.where(position <= last_firm), batch_id)

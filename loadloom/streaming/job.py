@@ -2,28 +2,21 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.sources.csv_files import COMMA, stream_csv
 from loadloom.sources.replay import DELIVERIES, export_csv, in_deliveries
-from loadloom.sources.stored_table import StoredTable
+from loadloom.sources.stored_table import Store
 
-# Per-series state is folded into a snapshot after so many batches.
-STATE_COMMITS = 16
 
-
-class StreamJob(ABC):
+class StreamJob(Store, ABC):
     """A job that keeps its tables and its stream checkpoint in ``folder``.
 
     Each table commits a batch under the batch's id and ignores an id it has seen. A job reads its
     state as it was before the batch, so replaying a batch after a stop loses and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
@@ -40,9 +33,6 @@ class StreamJob(ABC):
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def _table(self, name: str, schema: str, keys: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by)
-
 
 def replay(
     job: StreamJob, table: DataFrame, arrival: str, deliveries: int = DELIVERIES, as_csv: bool = False

@@ -11,9 +11,9 @@ from loadloom.operators.revisions import KEY, deciding, latest_readings, message
 from loadloom.plans.incremental import FeatureTable
 from loadloom.series import CODE, READINGS, TIME, VALUE
 from loadloom.session import pin
-from loadloom.sources.stored_table import Selection
+from loadloom.sources.stored_table import STATE_COMMITS, Selection
 from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA, REVISIONS_SCHEMA
-from loadloom.streaming.job import STATE_COMMITS, StreamJob
+from loadloom.streaming.job import StreamJob
 
 SILENCE_HOURS = 3
 
@@ -27,8 +27,8 @@ class LatestReadings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "country_code string, date_utc timestamp_ntz, row_id bigint, load_value double, deliveries bigint"
-        self.readings = self._table("readings", schema, KEY, dated_by=TIME)
-        self.quarantine = self._table("quarantine", f"{FEED_SCHEMA}, reason string")
+        self.readings = self.declare("readings", schema, KEY, dated_by=TIME)
+        self.quarantine = self.declare("quarantine", f"{FEED_SCHEMA}, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(unkeyed_feed(batch), batch_id)
@@ -54,7 +54,7 @@ class DailyTotals(StreamJob):
             "country_code string, load_date date, row_count bigint, missing_count bigint, "
             "total_load double, min_load double, max_load double"
         )
-        self.days = self._table("days", schema, _DAY, dated_by=_DATE)
+        self.days = self.declare("days", schema, _DAY, dated_by=_DATE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         value = measured(F.col(VALUE))
@@ -85,7 +85,7 @@ class FeedSilences(StreamJob):
         super().__init__(spark, folder)
         self.hours = hours
         schema = "country_code string, active_from timestamp_ntz, last_seen timestamp_ntz, resumed_at timestamp_ntz"
-        self.spells = self._table("silences", schema, (CODE, "last_seen"))
+        self.spells = self.declare("silences", schema, (CODE, "last_seen"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits into a period of `hours`, so its first and last reading stand for all.
@@ -118,8 +118,8 @@ class ForecastErrors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "country_code string, load_date date, pairs bigint, mae double, max_error double"
-        self.measurements = self._table("measurements", HISTORY_SCHEMA, dated_by=TIME)
-        self.errors = self._table("errors", schema, _DAY, dated_by=_DATE)
+        self.measurements = self.declare("measurements", HISTORY_SCHEMA, dated_by=TIME)
+        self.errors = self.declare("errors", schema, _DAY, dated_by=_DATE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = pin(measurements(keyed_feed(batch)).select(self.measurements.columns))
@@ -148,15 +148,15 @@ class LiveFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: History = DAY_HISTORY):
         super().__init__(spark, folder)
-        self.readings = self._table("readings", HISTORY_SCHEMA, dated_by=TIME)
-        self.features = FeatureTable(spark, folder, READINGS, history)
+        self.readings = self.declare("readings", HISTORY_SCHEMA, dated_by=TIME)
+        self.features = FeatureTable(self, READINGS, history)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.upsert(keyed(batch), batch_id)
         self.features.refresh(keyed(batch), self.readings.read)
 
     def read(self) -> DataFrame:
-        return self.features.table.read()
+        return self.features.read()
 
 
 class CorrectionsInForce(StreamJob):
@@ -165,9 +165,9 @@ class CorrectionsInForce(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "country_code string, date_utc timestamp_ntz, revision_id bigint, issued_at timestamp_ntz"
-        self.messages = self._table("messages", f"{columns}, load_value double, withdrawn boolean", dated_by=TIME)
-        self.in_force = self._table("corrections", f"{columns}, load_value double, revisions bigint", KEY)
-        self.quarantine = self._table("quarantine", REVISIONS_SCHEMA)
+        self.messages = self.declare("messages", f"{columns}, load_value double, withdrawn boolean", dated_by=TIME)
+        self.in_force = self.declare("corrections", f"{columns}, load_value double, revisions bigint", KEY)
+        self.quarantine = self.declare("quarantine", REVISIONS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(batch.where(~has_key()), batch_id)

@@ -84,6 +84,15 @@ def test_the_input_is_never_overwritten(spark, ramp, tmp_path):
     assert ramp.exists()
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, ramp, tmp_path):
+    notes = tmp_path / "home" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        clean_files(spark, str(ramp), str(notes.parent), str(tmp_path / "bad"))
+    assert notes.exists()
+
+
 def test_features_from_a_spreadsheet(spark, tmp_path):
     lines = [f"{hours_after(n):%d.%m.%Y %H:%M};DE;1.{100 + n}.5" for n in reversed(range(26))]
     (tmp_path / "sheet.csv").write_text("\n".join(["DateUTC;CountryCode;Value", *lines, "1.1.2019 0:00;DE;1,5"]))
@@ -136,15 +145,15 @@ def test_stages_resume_and_redo_only_what_is_out_of_date(spark, ramp, tmp_path,
         raise InterruptedError
 
     assert redone() == ["cleaned", "audit", "features"]
-    ledger = spark.read.parquet(str(folder / "ledger")).collect()
-    assert ledger == [("clean", 30, 0, 30), ("audit", 30, 0, 0), ("features", 30, 0, 6)]
+    ledger = set(spark.read.parquet(str(folder / "ledger")).collect())
+    assert ledger == {("clean", 30, 0, 30), ("audit", 30, 0, 0), ("features", 30, 0, 6)}
     assert redone() == []
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stages, "build_feature_files", stop_after_writing)
         redone(history=History(lags=(2,)))
     assert redone() == ["features"]
-    assert spark.read.parquet(str(folder / "ledger")).collect() == ledger
+    assert set(spark.read.parquet(str(folder / "ledger")).collect()) == ledger
 
     assert redone(auditing=SpikeRule(0.5)) == ["audit"]
     ramp.write_text(ramp.read_text() + "\n2019-02-01 00:00:00,DE,140")

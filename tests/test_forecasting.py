@@ -89,8 +89,8 @@ def test_predictions_use_nothing_younger_than_a_day(spark, small_tables, tmp_pat
     series = hourly_series(small_tables)
     last_day = max(loads.index[-1] for loads in series.values()) - pd.Timedelta(hours=24)
     changed = {code: loads.mask(loads.index > last_day, 1.1 * loads) for code, loads in series.items()}
-    path = str(tmp_path / "model")
-    tests = [day_ahead.evaluate_pooled_model(as_hourly(spark, each), path) for each in (series, changed)]
+    runs = {str(tmp_path / "before"): series, str(tmp_path / "after"): changed}
+    tests = [day_ahead.evaluate_pooled_model(as_hourly(spark, loads), path) for path, loads in runs.items()]
     before, after = ({row[:2]: row.predicted for row in test.predictions.collect()} for test in tests)
     assert after == pytest.approx(before)
     assert tests[0].mae != tests[1].mae

@@ -34,6 +34,14 @@ def test_coverage_is_within_five_percent(spark, any_tables):
         assert row[2:] == pytest.approx((exact["series"], exact["hours"]), rel=0.05, abs=2)
 
 
+def test_coverage_estimates_ignore_repeats_and_order(spark):
+    time = "TIMESTAMP_NTZ '2019-01-01' + make_dt_interval(0, int(id % 1400)) AS date_utc"
+    rows = spark.range(0, 140_000, numPartitions=1).selectExpr(time, "string(id DIV 1400) AS country_code")
+    once, twice = (sketches.feed_coverage(each).drop("row_count") for each in (rows, rows.union(rows).repartition(5)))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert max(once.collect()) == ("all", 100, pytest.approx(140_000, rel=0.05))
+
+
 def check_frequent(found: dict, exact: dict):
     total = sum(exact.values())
     threshold = max(5, total / 5_000)

@@ -49,7 +49,7 @@ def test_a_selection_reads_only_its_keys(spark, table):
 
 def test_replayed_and_unfinished_commits_do_not_count(spark, table, tmp_path):
     table.upsert(small_table(spark, [(1, MAY, "replayed")], SCHEMA), number=1)
-    unfinished = tmp_path / "table" / "commit=0000000002-changes-00000000" / "stored_month=2019-05-01"
+    unfinished = tmp_path / "table" / "commit=0000000002-changes-00000000" / "stored_month=2019-05"
     unfinished.mkdir(parents=True)
     (unfinished / "part-00000.parquet").write_text("cut off")
     assert sorted(row.value for row in table.read().collect()) == ["c", "new"]
@@ -104,7 +104,7 @@ def test_a_withdrawal_rewrites_only_the_features_that_it_reaches(spark, tmp_path
     store.merge(withdrawal)
     assert last_commit(spark, store.features.table).isEmpty()
     rebuilt = build_features(rows.where("row_id <> 1070"), series=Series(tiebreak=None))
-    assert_same_rows(store.read(), rebuilt.select(store.read().columns))
+    assert_same_rows(store.features.read(), rebuilt.select(store.features.table.columns))
 
 
 def test_no_delivery_is_loaded_twice(spark, tmp_path, stopped_at):

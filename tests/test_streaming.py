@@ -20,7 +20,7 @@ JOBS = {
     live.ForecastErrors: (tables.feed, streams_sql.STREAM_FORECAST_ERRORS, lambda job: job.errors),
     live.LiveFeatures: (tables.history, streams_sql.STREAM_LOAD_FEATURES, lambda job: job.features.index.table),
     live.CorrectionsInForce: (tables.revisions, streams_sql.STREAM_APPLY_REVISIONS, lambda job: job.in_force),
-    arrivals.LateRows: (tables.feed, streams_sql.STREAM_LATE_ROWS, lambda job: job.newest),
+    arrivals.LateRows: (tables.feed, streams_sql.STREAM_LATE_ROWS, lambda job: job.backlog.newest),
     arrivals.FaultAlerts: (tables.feed, streams_sql.STREAM_FAULT_ALERTS, lambda job: job.recent),
     arrivals.LiveCleaner: (tables.feed, streams_sql.STREAM_CLEAN_LOAD, lambda job: job.waiting),
 }
@@ -52,8 +52,10 @@ def test_cleaned_rows_are_written_as_soon_as_they_are_final(spark, tmp_path):
     job.process(feed(spark, [(n, n, 0 if 4 <= n < 9 else 100) for n in range(12)]), 0)
     assert column(job.read(), "row_id") == [0, 1, 2, 3]
     job.process(feed(spark, [(12, 1, 100), (13, 8.5, 106), *[(n, n, 100) for n in range(14, 18)]]), 1)
-    assert column(job.late.read(), "row_id") == [12]
-    assert column(job.read(), "load_value") == [100, 100, 100, 100, 101, 102, 103, 104, 105, 100, 100, 106]
+    assert column(job.backlog.read(), "row_id") == [12]
+    # Hour 10 waits: its median reaches hour 14, at which a punctual row can still arrive.
+    assert column(job.read(), "row_id") == [*range(10), 13]
+    assert column(job.read(), "load_value") == [100, 100, 100, 100, 101, 102, 103, 104, 105, 100, 106]
     job.finish()
     job.finish()
     assert job.read().count() == 17
