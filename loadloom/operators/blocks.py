@@ -139,6 +139,23 @@ class Blocks:
         rows = self._with_earlier(rows, name, column, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
         return rows.withColumn(name, F.zeroifnull(name))
 
+    def with_last_values(self, rows: DataFrame, name: str, column: Column, count: int) -> DataFrame:
+        """Add an array of the last ``count`` non-null values among the series' earlier rows, newest first."""
+
+        def newest(*arrays: Column) -> Column:
+            return F.slice(F.concat(*[F.coalesce(values, F.array()) for values in arrays]), 1, count)
+
+        def earlier_values(window: WindowSpec) -> Column:
+            return newest(*[F.expr(f"lag(_values, {back}) IGNORE NULLS").over(window) for back in range(1, count + 1)])
+
+        rows = self._placed(rows).withColumn("_values", F.when(column.isNotNull(), F.array(column)))
+        rows = rows.withColumn(name, earlier_values(self.window))
+        if not self.is_split:
+            return rows.drop("_values")
+        tail = F.max_by(newest(F.col("_values"), F.col(name)), F.when(column.isNotNull(), F.col(_SLOT)))
+        rows = self._carry(rows, [tail.alias("_values")], {"_earlier": earlier_values(self._across)})
+        return rows.withColumn(name, newest(F.col(name), F.col("_earlier"))).drop("_values", "_shift", "_earlier")
+
     @staticmethod
     def release(rows: DataFrame) -> DataFrame:
         """Drop the bookkeeping columns that let consecutive steps share one shuffle."""

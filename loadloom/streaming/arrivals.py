@@ -13,7 +13,7 @@ from loadloom.operators.lookup import lookup_join
 from loadloom.operators.readings import keyed_feed, unkeyed_feed
 from loadloom.operators.repair import KEPT, REPAIRED, trace_repair
 from loadloom.operators.spikes import CLEANING, SpikeRule
-from loadloom.series import CODE, READINGS, ROW_ID, TIME, VALUE
+from loadloom.series import CODE, ROW_ID, TIME, VALUE, add_costly_columns
 from loadloom.session import pin
 from loadloom.sources.stored_table import STATE_COMMITS, Store
 from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA
@@ -105,17 +105,10 @@ class FaultAlerts(StreamJob):
         return self.alerts.read()
 
     def _find_alerts(self, rows: DataFrame, new: DataFrame) -> DataFrame:
-        """Each valid row gets the median that it leaves behind, and each row looks up the last of those."""
         value, width = F.col(VALUE), self.rule.window
-        valid = rows.where(value.isNotNull())
-        blocks = Blocks.of(new.where(value.isNotNull()), [CODE], _ARRIVAL, before=width - 1)
-        latest = F.sort_array(F.collect_list(value).over(blocks.window.rowsBetween(1 - width, 0)))
-        median = F.when(F.size("latest") == width, median_of_sorted(F.col("latest")))
-        medians = Blocks.release(blocks.with_frames(valid, {"latest": latest})).withColumn("median", median)
-        rows = medians.drop("latest").unionByName(rows.where(value.isNull()), allowMissingColumns=True)
-        rows = Blocks.of(new, [CODE], _ARRIVAL).with_anchors(rows, value.isNotNull(), median=F.col("median"))
-
-        baseline = F.col(BEFORE)["median"]
+        rows = Blocks.of(new, [CODE], _ARRIVAL).with_last_values(rows, "latest", value, width)
+        rows = add_costly_columns(rows, {"in_order": F.sort_array("latest")})
+        baseline = F.when(F.size("in_order") == width, median_of_sorted(F.col("in_order")))
         alert = F.when(value.isNull(), "dropout").when(is_spike(value, baseline, self.rule.threshold), "spike")
         alerts = rows.where(F.col("is_new") & alert.isNotNull())
         return alerts.withColumns({"alert_type": alert, "baseline": baseline})
@@ -152,10 +145,12 @@ class LiveCleaner(StreamJob):
         punctual = self.backlog.set_aside(batch, batch_id).withColumn("is_written", F.lit(False))
         rows = pin(self._repair(pin(self.waiting.read(before=batch_id).unionByName(punctual))))
 
+        # The last row whose whole median window lies before the horizon points to the last firm value.
         position, reach = F.col(POSITION), self.rule.reach
-        kept = lookup_join(rows.where(~F.col("was_replaced")), self.backlog.horizons(batch_id), [CODE])
-        firm = kept.where(F.col("sees_until") < F.col("horizon"))
-        rows = lookup_join(rows, firm.groupBy(CODE).agg(F.max(position).alias("last_firm")), [CODE], "left")
+        placed = lookup_join(rows, self.backlog.horizons(batch_id), [CODE]).where(F.col(TIME) < F.col("horizon"))
+        placed = placed.withColumn("from_end", F.row_number().over(Window.partitionBy(CODE).orderBy(position.desc())))
+        firm = placed.where(F.col("from_end") == reach + 1).select(CODE, F.col("last_kept").alias("last_firm"))
+        rows = lookup_join(rows, firm, [CODE], "left")
         last_firm = F.zeroifnull("last_firm")
         self._write(rows.where(position <= last_firm), batch_id)
         waiting = rows.where(position >= last_firm - reach).withColumn("is_written", position <= last_firm)
@@ -168,11 +163,10 @@ class LiveCleaner(StreamJob):
         return self.cleaned.read()
 
     def _repair(self, rows: DataFrame) -> DataFrame:
-        reach = self.rule.reach
-        blocks = Blocks.of(rows, READINGS.keys, READINGS.order, reach, reach)
-        seen = {"sees_until": F.lead(TIME, reach).over(blocks.window)}
-        traced = trace_repair(blocks.with_frames(rows, seen), self.rule, blocks=blocks)
-        return traced.select(*self.waiting.columns, *seen, POSITION, REPAIRED, F.isnull(KEPT).alias("was_replaced"))
+        was_replaced = F.isnull(KEPT)
+        last_kept = F.when(was_replaced, F.col(BEFORE)["position"]).otherwise(F.col(POSITION))
+        outcome = [POSITION, REPAIRED, was_replaced.alias("was_replaced"), last_kept.alias("last_kept")]
+        return trace_repair(rows, self.rule).select(*self.waiting.columns, *outcome)
 
     def _write(self, rows: DataFrame, number: int) -> None:
         self.cleaned.upsert(rows.where(~F.col("is_written")).withColumn(VALUE, F.col(REPAIRED)), number)

@@ -31,7 +31,8 @@ def test_blockwise_results_equal_one_window_per_series(spark, as_if_huge, skewed
     rows = blocks.with_frames(skewed, {"near": F.sum("id").over(blocks.window.rowsBetween(-7, 3))})
     rows = blocks.with_anchors(rows, value.isNotNull(), id=F.col("id"))
     rows = blocks.with_earlier_sum(blocks.with_earlier_max(rows, "top", value), "total", value)
-    found = rows.select("id", "near", POSITION, LENGTH, f"{BEFORE}.position", f"{AFTER}.id", "top", "total")
+    rows = blocks.with_last_values(rows, "latest", F.when(value > 800, value), 4)
+    found = rows.select("id", "near", POSITION, LENGTH, f"{BEFORE}.position", f"{AFTER}.id", "top", "total", "latest")
 
     series = Window.partitionBy("key").orderBy(*nulls_last(*ORDER))
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
@@ -44,10 +45,12 @@ def test_blockwise_results_equal_one_window_per_series(spark, as_if_huge, skewed
         F.expr("lead(IF(value IS NULL, NULL, id)) IGNORE NULLS").over(series),
         F.max(value).over(earlier),
         F.zeroifnull(F.sum(value).over(earlier)),
+        F.slice(F.reverse(F.collect_list(F.when(value > 800, value)).over(earlier)), 1, 4),
     )
-    names = ["id", "near", "position", "length", "before", "after", "top", "total"]
+    names = ["id", "near", "position", "length", "before", "after", "top", "total", "latest"]
+    as_text = {"latest": F.col("latest").cast("string")}
     assert blocks.is_split
-    assert_same_rows(found.toDF(*names), expected.toDF(*names))
+    assert_same_rows(found.toDF(*names).withColumns(as_text), expected.toDF(*names).withColumns(as_text))
 
 
 def test_no_block_holds_much_of_a_hot_series(spark, as_if_huge, skewed):
