@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.analytics.moments import MOMENTS, MOMENTS_SCHEMA, PIECE_HOURS, in_pieces, merge_moments, paired_moments
 from loadloom.functions import clock
 from loadloom.functions.values import ratio_to_positive, reaches_peak
-from loadloom.operators.hourly import HOUR, LOAD, absent_hours, hour_start, load_date
+from loadloom.operators.hourly import HOUR, LOAD, absent_runs, hour_start, load_date
 from loadloom.operators.tiles import compare_in_tiles
 from loadloom.series import CODE
 from loadloom.session import TILE_ROWS, pin
@@ -67,7 +67,7 @@ def fill_from_neighbours(
         best = F.min(F.struct("rank", "donor_code", estimate.alias("estimate")))
         return offers.groupBy(CODE, HOUR).agg(best.alias("best"))
 
-    gaps = absent_hours(loads.join(donors, CODE, "left_semi"))
+    gaps = _gap_hours(loads, donors.select(CODE, REGION).distinct())
     tried, most_donors = _WAVE_GROWTH, donors.agg(F.zeroifnull(F.max("rank"))).first()[0]
     filled = fill(gaps, 0, tried)
     while tried < most_donors:
@@ -81,6 +81,20 @@ def _with_region(hourly: DataFrame, areas: DataFrame) -> DataFrame:
     return hourly.join(areas.where(F.isnotnull(REGION)).select(CODE, REGION), CODE)
 
 
+def _gap_hours(loads: DataFrame, series: DataFrame) -> DataFrame:
+    """The gap hours of these series, leaving out weeks in which their whole region is silent."""
+
+    def week(hour: str) -> Column:
+        return clock.floor_div(F.col(hour), clock.WEEK_HOURS)
+
+    weeks = F.explode(F.sequence(week("first_hour"), week("last_hour")))
+    gaps = absent_runs(loads).join(series, CODE).withColumn("week", weeks)
+    gaps = gaps.join(loads.select(REGION, week(HOUR).alias("week")).distinct(), [REGION, "week"])
+    start = F.col("week") * clock.WEEK_HOURS
+    hours = F.sequence(F.greatest("first_hour", start), F.least("last_hour", start + clock.WEEK_HOURS - 1))
+    return gaps.select(CODE, F.explode(hours).alias(HOUR))
+
+
 def _ranked_donors(pairs: DataFrame) -> DataFrame:
     """Both directions of each pair as a regression line, ranked per series by correlation."""
 
@@ -95,7 +109,7 @@ def _ranked_donors(pairs: DataFrame) -> DataFrame:
 
     # Rounding lets equally good donors tie, whatever order their sums were taken in.
     best_first = Window.partitionBy(CODE).orderBy(F.round("correlation", 12).desc(), "donor_code")
-    donors = pairs.select("correlation", F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    donors = pairs.select(REGION, "correlation", F.inline(F.array(direction("a", "b"), direction("b", "a"))))
     return donors.withColumn("rank", F.row_number().over(best_first))
 
 

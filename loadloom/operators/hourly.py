@@ -97,11 +97,3 @@ def absent_runs(rows: DataFrame) -> DataFrame:
     previous_stop = F.lag("stop").over(Window.partitionBy(CODE).orderBy("start"))
     runs = present.select(CODE, (previous_stop + 1).alias("first_hour"), (F.col("start") - 1).alias("last_hour"))
     return runs.where(F.col("first_hour") <= F.col("last_hour"))
-
-
-def absent_hours(rows: DataFrame) -> DataFrame:
-    """One (code, ``HOUR``) row for every hour in ``absent_runs``."""
-    last = F.col("last_hour")
-    pieces = absent_runs(rows).withColumn("start", F.explode(F.sequence("first_hour", last, F.lit(_STRETCH_HOURS))))
-    hours = F.sequence("start", F.least(last, F.col("start") + _STRETCH_HOURS - 1))
-    return pieces.select(CODE, F.explode(hours).alias(HOUR))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.series import ROW_ID
 from loadloom.session import BROADCAST_ROWS, pin, pin_and_measure
 
 
@@ -26,7 +27,8 @@ class Lookup:
         salts = F.broadcast(pin(self._salts(rows)))
         ways = F.coalesce("_salts", F.lit(1))
         # The salt is a hash of the row, so a retried task sends each row where it went before.
-        salted = rows.withColumn("_salt", F.xxhash64("*")).join(salts, self.on, "left")
+        identity = ROW_ID if ROW_ID in rows.columns else "*"
+        salted = rows.withColumn("_salt", F.xxhash64(identity)).join(salts, self.on, "left")
         salted = salted.withColumn("_salt", F.pmod("_salt", ways)).drop("_salts")
         copies = self.table.join(salts, self.on, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_salts")

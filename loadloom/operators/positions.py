@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.blocks import POSITION, Blocks
 from loadloom.operators.lookup import lookup_join
-from loadloom.session import pin, pin_and_measure
+from loadloom.session import pin_and_measure
 
 PATH = "_path"
 _SPLIT = [PATH, "_split_start"]
@@ -45,10 +45,9 @@ def number_scan(tagged: DataFrame, name: str, within: Mapping[str, Column] | Non
 
     ``within`` adds columns derived from ``PATH``, and starts counting anew for each of their values.
     Scan ids are consecutive within a split, so a count per split is enough and no row is sorted.
-    The rows are pinned, since another scan might hand out other ids.
+    The rows must be pinned, since another scan might hand out other ids.
     """
     within = dict(within or {})
-    tagged = pin(tagged)
     splits = tagged.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.min("_scan_id").alias("first_id"))
     splits = with_offsets(splits.withColumns(within), _SPLIT, "rows", list(within))
     shifts = splits.select(*_SPLIT, *within, (F.col("offset") - F.col("first_id")).alias("_shift"))

@@ -30,6 +30,7 @@ class SpikeRule:
         return self.window // 2
 
 
+# Cleaning removes jumps of over 60%; the audit only looks for extreme ones.
 CLEANING = SpikeRule(threshold=0.60)
 AUDITING = SpikeRule(threshold=0.95)
 

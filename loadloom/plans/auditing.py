@@ -62,7 +62,7 @@ def audit_files(
     changes = pin(audit.changed(compared.observe(seen, *audit.finding_counts())).select(*columns))
     counts = seen.get
     report = AuditReport(
-        counts["row_count"], scan.rejected.count(), counts["anomaly_count"], counts["change_count"], changes
+        counts["row_count"], scan.rejected_count, counts["anomaly_count"], counts["change_count"], changes
     )
     log.info("Audited %s: %d spikes and %d changes in %d rows", source, report.spikes, report.changed, report.rows)
     return report

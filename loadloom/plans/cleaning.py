@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordering import by_year_series_time
@@ -37,18 +37,11 @@ def clean_files(
     files.require_apart(spark, source, target, quarantine)
     scan = scan_readings(spark, source, form)
     cleaned = by_year_series_time(clean(scan.readings, rule, scan.series, flag="_was_spike"), scan.series)
-    rejected = write_quarantine(scan.rejected, quarantine)
+    scan.quarantine(quarantine)
     # Counting after the sort keeps its sampling pass out of the numbers.
     seen = Observation()
     counted = cleaned.observe(seen, F.count("*").alias("rows"), F.count_if("_was_spike").alias("spikes"))
     write_csv(counted.drop("_was_spike"), target)
-    report = CleaningReport(rejected=rejected, **seen.get)
+    report = CleaningReport(rejected=scan.rejected_count, **seen.get)
     log.info("Cleaned %s: %s", source, report)
     return report
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> int:
-    """Overwrite a comma CSV folder with rejected rows, and return their number."""
-    seen = Observation()
-    write_csv(rejected.hint("rebalance").observe(seen, F.count("*").alias("rows")), path)
-    return seen.get["rows"]

@@ -11,7 +11,6 @@ from loadloom.functions.values import finite
 from loadloom.operators.features import DAY_HISTORY, History, build_features, clean_features
 from loadloom.operators.ordering import by_time_series
 from loadloom.operators.spikes import CLEANING, SpikeRule
-from loadloom.plans.cleaning import write_quarantine
 from loadloom.series import TIME, VALUE
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, HEADINGS, SHEET, STORED, CsvFormat, Scan, scan_readings, write_csv
@@ -77,7 +76,8 @@ def convert_to_sheet_files(
     files.require_apart(spark, source, target, quarantine)
     scan = scan_readings(spark, source, form)
     write_sheet(scan.readings, target)
-    return write_quarantine(scan.rejected, quarantine)
+    scan.quarantine(quarantine)
+    return scan.rejected_count
 
 
 def _without_features(scan: Scan, history: History) -> DataFrame:
@@ -86,10 +86,10 @@ def _without_features(scan: Scan, history: History) -> DataFrame:
 
 
 def _write(features: DataFrame, scan: Scan, history: History, target: str, quarantine: str) -> FeatureReport:
-    rejected = write_quarantine(scan.rejected, quarantine)
+    scan.quarantine(quarantine)
     seen = Observation()
     ordered = by_time_series(features, scan.series).observe(seen, F.count("*").alias("rows"))
     write_csv(ordered, target, ";", feature_headings(history))
-    report = FeatureReport(seen.get["rows"], rejected)
+    report = FeatureReport(seen.get["rows"], scan.rejected_count)
     log.info("Wrote features to %s: %s", target, report)
     return report

@@ -1,5 +1,6 @@
 """Readings in CSV files that all have the same header. For mixed files, see ``deliveries``."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from loadloom.functions import text
 from loadloom.operators.positions import number_scan, tag_scan
 from loadloom.operators.readings import blanks_to_null, convert_text
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, named
-from loadloom.session import pin
+from loadloom.session import pin_and_measure
 from loadloom.sources import files
 
 # How the three required columns are headed in files.
@@ -57,8 +58,13 @@ class Scan:
 
     readings: DataFrame
     rejected: DataFrame
+    rejected_count: int
     series: Series
 
+    def quarantine(self, path: str) -> None:
+        """Overwrite a comma CSV folder with the rejected rows. If there are none, nothing is scanned."""
+        write_csv(self.rejected.hint("rebalance") if self.rejected_count else self.rejected.limit(0), path)
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str, form: CsvFormat = COMMA, headings: Mapping[str, str] = HEADINGS
@@ -80,18 +86,21 @@ def scan_readings(spark: SparkSession, path: str, form: CsvFormat = COMMA, numbe
     then added as ``FILE_POSITION``. ``numbered`` asks for that column in any case.
     """
     schema = _file_schema(spark, path, form)
-    scan = spark.read.options(**form.options, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
-    scan = scan.schema(StructType([*schema, StructField(_MALFORMED, StringType())])).csv(path)
+    # Spark names a column without a heading itself, and could then not match the files' headers.
+    all_headed = not any(re.fullmatch(r"_c\d+", name) for name in schema.names)
+    reader = spark.read.options(**form.options, enforceSchema=not all_headed, columnNameOfCorruptRecord=_MALFORMED)
+    scan = reader.schema(StructType([*schema, StructField(_MALFORMED, StringType())])).csv(path)
     has_ids = ROW_ID in schema.names
-    if numbered or not has_ids:
-        rows = number_scan(_convert(tag_scan(scan), form, len(schema)), FILE_POSITION)
-    else:
-        rows = pin(_convert(scan, form, len(schema)))
+    numbered = numbered or not has_ids
+    rows = _convert(tag_scan(scan) if numbered else scan, form, len(schema))
+    rows, facts = pin_and_measure(rows, rejected=F.count("_fault"))
+    rows = number_scan(rows, FILE_POSITION) if numbered else rows
     fault = F.col("_fault")
     evidence = {TIME: fault[TIME], VALUE: fault[VALUE], "reject_reason": fault["reason"], "reject_line": fault["line"]}
     return Scan(
         readings=rows.where(fault.isNull()).drop("_fault"),
         rejected=rows.where(fault.isNotNull()).withColumns(evidence).drop("_fault"),
+        rejected_count=facts["rejected"],
         series=Series(tiebreak=ROW_ID if has_ids else FILE_POSITION),
     )
 

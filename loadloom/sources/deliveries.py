@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, inbox: str) -> DataFrame:
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of delivered files as (``FILE``, ``LINE_NO`` from 1, ``LINE``). Large files are split."""
     scan = spark.read.text(paths, recursiveFileLookup=True)
-    numbered = number_scan(tag_scan(scan), "index", within={FILE: _delivery_name(F.col(PATH))})
+    numbered = number_scan(pin(tag_scan(scan)), "index", within={FILE: _delivery_name(F.col(PATH))})
     return numbered.select(FILE, (F.col("index") + 1).alias(LINE_NO), F.col("value").alias(LINE))
 
 

@@ -21,7 +21,7 @@ from loadloom.session import small_table
 from loadloom.sources import files
 
 # Where rows without a time are filed, after all others.
-NO_DATE = date(9999, 12, 1)
+NO_DATE = date.max
 # Small tables that every update reads are folded into a snapshot after so many commits.
 STATE_COMMITS = 16
 

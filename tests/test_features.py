@@ -1,9 +1,15 @@
-"""Worked cases of the row-based features. All readings are made up."""
+"""Worked cases of the features. All readings are made up."""
+
+from datetime import UTC
+from zoneinfo import ZoneInfo, available_timezones
 
 import pytest
 
+from loadloom.analytics.local_time import local_calendar
 from loadloom.operators.features import History, build_features
-from tests.made_up import NAN, column, readings
+from loadloom.session import small_table
+from loadloom.sources import tables
+from tests.made_up import NAN, START, column, readings
 
 
 def test_a_ramp_from_friday_into_saturday(spark):
@@ -30,3 +36,13 @@ def test_other_lags_and_means(spark):
 def test_a_lag_into_the_future_is_refused():
     with pytest.raises(ValueError):
         History(lags=(-1,))
+
+
+def test_local_time_in_every_zone(spark):
+    zones = available_timezones() - {"localtime"}
+    expected = {zone: START.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None) for zone in zones}
+    expected |= dict.fromkeys(["+02:00", "PST", "europe/berlin", "Mars/Olympus"], START)
+    areas = small_table(spark, [(zone, None, None, zone, None) for zone in expected], tables.AREAS_SCHEMA)
+    rows = readings(spark, dict.fromkeys(expected, [1]))
+    found = local_calendar(rows, areas, small_table(spark, [], tables.HOLIDAYS_SCHEMA))
+    assert dict(found.select("country_code", "local_time").collect()) == expected

@@ -72,6 +72,13 @@ def test_cleaning_orders_rows_passes_columns_through_and_quarantines(spark, tmp_
     ]
 
 
+def test_a_column_without_a_heading_passes_through(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(",DateUTC,CountryCode,Value\n0,2019-01-01 00:00:00,DE,5\n")
+    clean_files(spark, *(str(tmp_path / name) for name in ("raw.csv", "out", "bad")))
+    assert written_lines(tmp_path / "out")[1:] == ["0,2019-01-01 00:00:00,DE,5.0,2019"]
+    assert len(written_lines(tmp_path / "bad")) == 1
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("DateUTC,Area,Value\n")
     with pytest.raises(ValueError, match=r"lacks the column\(s\) CountryCode"):

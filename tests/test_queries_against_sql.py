@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must agree with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadloom.queries.catalog import all_queries, all_statements
@@ -10,6 +12,10 @@ QUERIES, STATEMENTS = all_queries(), all_statements()
 SORTED = [name for name in STATEMENTS if name.startswith("sort_")]
 # One query for each way in which an operator cuts series, salts joins or tiles comparisons.
 SIZE_DEPENDENT = [
+    "stream_clean_load",
+    "stream_fault_alerts",
+    "incremental_clean",
+    "incremental_features",
     "raw_to_features",
     "audit_load",
     "change_report",
@@ -26,8 +32,6 @@ SIZE_DEPENDENT = [
     "series_profile",
     "local_calendar_features",
     "neighbour_regression_fill",
-    "stream_fault_alerts",
-    "stream_clean_load",
 ]
 # The main jobs, one report per table, and whatever needs longer series than the made-up tables have.
 ON_DELIVERED_DATA = [
@@ -50,28 +54,38 @@ ON_DELIVERED_DATA = [
 ON_NO_DATA = ["run_all_stages", "audit_counts", "threshold_sweep", "ingest_delivered_files", "publish_by_year"]
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture
+def check(spark, subtests):
+    """Compare queries with their SQL, several at a time: on small tables Spark mostly waits."""
+
+    def compare(name, data_dir):
+        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+
+    def compare_all(names, data_dir):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            outcomes = {name: pool.submit(compare, name, data_dir) for name in names}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return compare_all
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+@pytest.mark.parametrize("module", sorted({query.__module__ for query in QUERIES.values()}))
+def test_on_odd_tables(check, odd_tables, module):
+    check([name for name in STATEMENTS if QUERIES[name].__module__ == module], odd_tables)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_work_divided_as_at_scale(spark, odd_tables, as_if_huge, name):
-    check(spark, name, odd_tables)
+def test_with_work_divided_as_at_scale(check, odd_tables, as_if_huge):
+    check(SIZE_DEPENDENT, odd_tables)
 
 
-@pytest.mark.parametrize("name", ON_DELIVERED_DATA)
-def test_on_delivered_tables(spark, medium_tables, name):
-    check(spark, name, medium_tables)
+def test_on_delivered_tables(check, medium_tables):
+    check(ON_DELIVERED_DATA, medium_tables)
 
 
-@pytest.mark.parametrize("name", ON_NO_DATA)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(check, empty_tables):
+    check(ON_NO_DATA, empty_tables)
 
 
 @pytest.mark.parametrize("name", SORTED)
