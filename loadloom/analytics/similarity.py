@@ -5,13 +5,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.analytics.shapes import SHAPE, daily_shapes, weekly_shapes
 from loadloom.functions.clock import WEEK_HOURS
 from loadloom.operators.components import connected_components, label_bipartite
 from loadloom.operators.lookup import lookup_join
+from loadloom.operators.ordering import first_rows
 from loadloom.operators.tiles import CELL, Cells, compare_in_tiles, squared_distances
 from loadloom.series import CODE
 from loadloom.session import TILE_ROWS, pin, small_table
@@ -24,14 +25,16 @@ _MATCH_SCHEMA = "country_code string, load_date date, match_code string, match_d
 _GROUP_SCHEMA = "country_code string, group_code string, group_size bigint"
 # Series are linked at a short distance, so cells much smaller than a tile pay off.
 _CELLS_PER_TILE = 8
+# Each wave of the day search considers so many times more cells than the last.
+_WAVE_GROWTH = 8
 
 
 def similar_days(hourly: DataFrame, matches: int = MATCHES, slack: float = DISTANCE_SLACK) -> DataFrame:
     """For each series' latest complete day, the nearest earlier days of any series.
 
-    A day first searches its own cell. It then visits every other cell that could hold a day more
-    than ``slack`` times nearer than its worst match, so no match is over ``slack`` times as far as
-    the true one of its rank. A slack of 1 gives the exact answer.
+    A day searches its own cell, and then the others in widening waves, nearest first. It skips only
+    cells that cannot hold a day more than ``slack`` times nearer than its worst match so far, so no
+    match is over ``slack`` times as far as the true one of its rank. A slack of 1 is exact.
     """
     days = pin(daily_shapes(hourly))
     tile_rows = TILE_ROWS.of(days)
@@ -39,22 +42,23 @@ def similar_days(hourly: DataFrame, matches: int = MATCHES, slack: float = DISTA
     if cells is None:
         return _best(small_table(days.sparkSession, [], _MATCH_SCHEMA), matches)
     members = cells.members.select(CELL, CODE, "load_date", SHAPE)
-    latest = pin(_first_rows(members, Window.partitionBy(CODE).orderBy(F.desc("load_date")), 1))
+    latest = pin(first_rows(members, [CODE], [F.desc("load_date")], 1, "age").drop("age"))
     # Among copies of one shape, the earliest few serve every search that the later ones could.
-    copies = Window.partitionBy(F.transform(SHAPE, lambda value: F.rint(value * 1e12))).orderBy("load_date", CODE)
-    candidates = pin(_first_rows(members, copies, matches))
+    same_shape = F.transform(SHAPE, lambda value: F.rint(value * 1e12).cast("long"))
+    candidates = pin(first_rows(members, [same_shape], ["load_date", CODE], matches, "copy").drop("copy"))
 
     def search(visits: DataFrame) -> DataFrame:
         return compare_in_tiles(visits, candidates, [CELL], tile_rows, partial(_nearest, count=matches), _MATCH_SCHEMA)
 
-    if len(cells.pivots) == 1:
-        return _best(search(latest), matches)
-    near = pin(_best(search(latest), matches))
-    worst = near.where(F.col("match_rank") == matches).select(CODE, "distance")
-    reach = F.coalesce(F.col("distance") / slack, F.lit(math.inf))
-    other_cells = F.explode(F.array_remove(cells.within(reach), F.col(CELL))).alias(CELL)
-    visits = latest.join(worst, CODE, "left").select(other_cells, CODE, "load_date", SHAPE)
-    return _best(near.drop("match_rank").unionByName(search(pin(visits))), matches)
+    found, searched = _best(search(latest), matches), 0
+    while max(searched, 1) < len(cells.pivots):
+        found, wave = pin(found), slice(searched, max(searched, 1) * _WAVE_GROWTH)
+        worst = found.where(F.col("match_rank") == matches).select(CODE, "distance")
+        reach = F.coalesce(F.col("distance") / slack, F.lit(math.inf))
+        other_cells = F.explode(F.array_remove(cells.within(reach, wave), F.col(CELL))).alias(CELL)
+        visits = pin(latest.join(worst, CODE, "left").select(other_cells, CODE, "load_date", SHAPE))
+        found, searched = _best(found.drop("match_rank").unionByName(search(visits)), matches), wave.stop
+    return found
 
 
 def similar_series_groups(hourly: DataFrame, correlation: float = LINK_CORRELATION) -> DataFrame:
@@ -92,14 +96,9 @@ def similar_series_groups(hourly: DataFrame, correlation: float = LINK_CORRELATI
     return lookup_join(rooted, groups, ["root"]).drop("root")
 
 
-def _first_rows(rows: DataFrame, window: Window, count: int) -> DataFrame:
-    return rows.withColumn("_place", F.row_number().over(window)).where(F.col("_place") <= count).drop("_place")
-
-
 def _best(found: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(CODE).orderBy("distance", "match_date", "match_code"))
-    ranked = found.select(CODE, rank.alias("match_rank"), "load_date", "match_code", "match_date", "distance")
-    return ranked.where(F.col("match_rank") <= count)
+    ranked = first_rows(found, [CODE], ["distance", "match_date", "match_code"], count, "match_rank")
+    return ranked.select(CODE, "match_rank", "load_date", "match_code", "match_date", "distance")
 
 
 def _nearest(days: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:

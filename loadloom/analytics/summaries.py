@@ -11,6 +11,7 @@ from loadloom.functions.values import median_of_sorted, ratio_to_positive, reach
 from loadloom.operators.blocks import LENGTH, POSITION, Blocks
 from loadloom.operators.hourly import LOAD, hour_of_day, load_date, with_lags
 from loadloom.operators.lookup import lookup_join
+from loadloom.operators.ordering import first_rows
 from loadloom.operators.readings import measurements
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 
@@ -49,9 +50,8 @@ def annual_peak_days(readings: DataFrame, days: int = PEAK_DAYS) -> DataFrame:
     """The peak reading of each of the highest ``days`` per series and year. Earlier readings win ties."""
     highest_first = F.struct((-F.col(VALUE)).alias("depth"), TIME, ROW_ID)
     peaks = measurements(readings).groupBy(CODE, F.col(TIME).cast("date")).agg(F.min(highest_first).alias("peak"))
-    rank = F.row_number().over(Window.partitionBy(CODE, "year").orderBy("peak"))
-    ranked = peaks.withColumn("year", F.year(f"peak.{TIME}")).withColumn("peak_rank", rank)
-    return ranked.where(F.col("peak_rank") <= days).select(
+    peaks = peaks.withColumn("year", F.year(f"peak.{TIME}"))
+    return first_rows(peaks, [CODE, "year"], ["peak"], days, "peak_rank").select(
         CODE, "year", "peak_rank", f"peak.{ROW_ID}", f"peak.{TIME}", (-F.col("peak.depth")).alias(VALUE)
     )
 

@@ -1,6 +1,8 @@
-"""The orders in which readings are written. Nulls come last, and ties are always settled."""
+"""The orders in which readings are written, with nulls last and ties settled, and top rows per group."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.series import READINGS, Series, nulls_last
@@ -24,3 +26,14 @@ def by_series_time(rows: DataFrame, series: Series = READINGS) -> DataFrame:
 def by_year_series_time(rows: DataFrame, series: Series = READINGS) -> DataFrame:
     """One calendar year after the other, each by series and time."""
     return rows.orderBy(F.year(series.time).asc_nulls_last(), *nulls_last(*series.keys, *series.order))
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark also applies the limit in every task ahead of the shuffle, so a hot group arrives small.
+    """
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= count)

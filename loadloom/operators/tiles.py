@@ -6,10 +6,12 @@ No row is ever made for a pair of vectors: a tile returns only what its comparis
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadloom.operators.lookup import Lookup
@@ -44,7 +46,7 @@ def compare_in_tiles(
 
     grid = Lookup(parts(left, "_row").join(parts(right, "_column"), list(keys)), keys)
 
-    def spread(rows: DataFrame, own: str, other: str):
+    def spread(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = grid.join(rows.withColumn(own, F.xxhash64("*"))).withColumn(own, F.pmod(own, f"{own}s").cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         columns = [F.col(name).alias(name) for name in (*rows.columns, "_row", "_column")]
@@ -98,28 +100,40 @@ class Cells:
         schema = f"{rows.schema.toNullable().toDDL()}, {CELL} int, pivot_distance double"
         return cls(pin(rows.mapInPandas(assign, schema)), pivots, vector)
 
-    def within(self, reach: Column) -> Column:
-        """The cells that may hold a member at most ``reach`` from a row's vector. None is missed."""
-        radii = np.full(len(self.pivots), -np.inf)
-        for cell, radius in self.members.groupBy(CELL).agg(F.max("pivot_distance")).collect():
-            radii[cell] = radius
-        shared = self.members.sparkSession.sparkContext.broadcast((np.stack(self.pivots[self.vector]), radii))
+    def within(self, reach: Column, among: slice = slice(None)) -> Column:
+        """The cells that may hold a member at most ``reach`` from a row's vector. None is missed.
+
+        ``among`` picks a range of the cells, ordered by their pivots' distance from the vector.
+        """
+        outlines = self._outlines
 
         @F.pandas_udf("array<int>")
         def reachable(vectors: pd.Series, reaches: pd.Series) -> pd.Series:
-            points, limits = np.stack(vectors), reaches.to_numpy()[:, None] + _SLACK
-            in_reach = (_lower_bounds(points[part], *shared.value) <= limits[part] for part in _parts(points))
-            return pd.Series([np.flatnonzero(row) for rows in in_reach for row in rows])
+            points, limits = np.stack(vectors), reaches.to_numpy() + _SLACK
+            found = []
+            for part in _parts(points):
+                nearest_first, bounds = _measure_cells(points[part], *outlines.value)
+                for cells, bound, limit in zip(nearest_first[:, among], bounds, limits[part]):
+                    found.append(cells[bound[cells] <= limit])
+            return pd.Series(found)
 
         return reachable(self.vector, reach)
 
+    @cached_property
+    def _outlines(self) -> Broadcast:
+        """The cells' pivots and radii."""
+        radii = np.full(len(self.pivots), -np.inf)
+        for cell, radius in self.members.groupBy(CELL).agg(F.max("pivot_distance")).collect():
+            radii[cell] = radius
+        return self.members.sparkSession.sparkContext.broadcast((np.stack(self.pivots[self.vector]), radii))
+
 
 def _parts(points: np.ndarray) -> list[slice]:
     return [slice(start, start + _POINTS_AT_ONCE) for start in range(0, len(points), _POINTS_AT_ONCE)]
 
 
-def _lower_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """The least distance that each point can have from any member of each cell.
+def _measure_cells(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the cells by their pivots' distance, and its least distance from any member of each.
 
     A member lies within its cell's radius, and beyond the plane halfway between its pivot and the
     pivot nearest to the point.
@@ -127,4 +141,4 @@ def _lower_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) ->
     squared = squared_distances(points, centres)
     pivot_gaps = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres))
     to_plane = (squared - squared.min(axis=1, keepdims=True)) / (2 * (pivot_gaps + _SLACK))
-    return np.maximum(np.sqrt(squared) - radii, to_plane)
+    return squared.round(6).argsort(axis=1, kind="stable"), np.maximum(np.sqrt(squared) - radii, to_plane)

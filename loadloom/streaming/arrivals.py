@@ -3,13 +3,14 @@
 Arrival order is the order of the batches, and within a batch that of ``row_id``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
 from loadloom.functions.values import is_spike, measured, median_of_sorted
 from loadloom.operators.blocks import BEFORE, POSITION, Blocks
 from loadloom.operators.lookup import lookup_join
+from loadloom.operators.ordering import first_rows
 from loadloom.operators.readings import keyed_feed, unkeyed_feed
 from loadloom.operators.repair import KEPT, REPAIRED, trace_repair
 from loadloom.operators.spikes import CLEANING, SpikeRule
@@ -114,9 +115,9 @@ class FaultAlerts(StreamJob):
         return alerts.withColumns({"alert_type": alert, "baseline": baseline})
 
     def _last_values(self, rows: DataFrame) -> DataFrame:
-        """Each series' last valid values, oldest first. Spark applies the limit before the shuffle."""
-        age = F.row_number().over(Window.partitionBy(CODE).orderBy(*map(F.desc, _ARRIVAL)))
-        last = rows.where(F.isnotnull(VALUE)).withColumn("age", age).where(F.col("age") <= self.rule.window)
+        """Each series' last valid values, oldest first."""
+        newest_first = [F.desc(name) for name in _ARRIVAL]
+        last = first_rows(rows.where(F.isnotnull(VALUE)), [CODE], newest_first, self.rule.window, "age")
         oldest_first = F.sort_array(F.collect_list(F.struct("age", VALUE)), asc=False)
         return last.groupBy(CODE).agg(oldest_first[VALUE].alias("recent"))
 
@@ -144,17 +145,10 @@ class LiveCleaner(StreamJob):
         self.quarantine.upsert(unkeyed_feed(batch), batch_id)
         punctual = self.backlog.set_aside(batch, batch_id).withColumn("is_written", F.lit(False))
         rows = pin(self._repair(pin(self.waiting.read(before=batch_id).unionByName(punctual))))
-
-        # The last row whose whole median window lies before the horizon points to the last firm value.
-        position, reach = F.col(POSITION), self.rule.reach
-        placed = lookup_join(rows, self.backlog.horizons(batch_id), [CODE]).where(F.col(TIME) < F.col("horizon"))
-        placed = placed.withColumn("from_end", F.row_number().over(Window.partitionBy(CODE).orderBy(position.desc())))
-        firm = placed.where(F.col("from_end") == reach + 1).select(CODE, F.col("last_kept").alias("last_firm"))
-        rows = lookup_join(rows, firm, [CODE], "left")
-        last_firm = F.zeroifnull("last_firm")
-        self._write(rows.where(position <= last_firm), batch_id)
-        waiting = rows.where(position >= last_firm - reach).withColumn("is_written", position <= last_firm)
-        self.waiting.overwrite(waiting, batch_id)
+        rows = lookup_join(rows, self._last_final(rows, batch_id), [CODE], "left")
+        beyond = F.col(POSITION) - F.zeroifnull("last_final")
+        self._write(rows.where(beyond <= 0), batch_id)
+        self.waiting.overwrite(rows.where(beyond >= -self.rule.reach).withColumn("is_written", beyond <= 0), batch_id)
 
     def finish(self) -> None:
         self._write(self._repair(self.waiting.read()), _LAST_COMMIT)
@@ -168,5 +162,11 @@ class LiveCleaner(StreamJob):
         outcome = [POSITION, REPAIRED, was_replaced.alias("was_replaced"), last_kept.alias("last_kept")]
         return trace_repair(rows, self.rule).select(*self.waiting.columns, *outcome)
 
+    def _last_final(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The position of each series' last kept value whose median window lies before the horizon."""
+        placed = lookup_join(rows, self.backlog.horizons(batch_id), [CODE]).where(F.col(TIME) < F.col("horizon"))
+        last = first_rows(placed, [CODE], [F.desc(POSITION)], self.rule.reach + 1, "from_end")
+        return last.where(F.col("from_end") > self.rule.reach).select(CODE, F.col("last_kept").alias("last_final"))
+
     def _write(self, rows: DataFrame, number: int) -> None:
         self.cleaned.upsert(rows.where(~F.col("is_written")).withColumn(VALUE, F.col(REPAIRED)), number)

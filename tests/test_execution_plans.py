@@ -5,6 +5,7 @@ import re
 import pytest
 
 from loadloom.operators.features import clean_features
+from loadloom.operators.ordering import first_rows
 from loadloom.operators.readings import feed_readings
 from loadloom.operators.repair import repair
 from loadloom.queries import analytics, quality
@@ -39,3 +40,8 @@ def test_scans_read_only_what_a_query_needs(spark, small_tables, plan):
     text = plan(analytics.daily_load_summary(spark, small_tables))
     assert "row_id" not in text
     assert "PushedFilters: [IsNotNull(" in text and "partial_avg" in text
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, small_tables, plan):
+    text = plan(first_rows(tables.history(spark, small_tables), ["country_code"], ["row_id"], 3, "rank"))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", text)
