@@ -41,6 +41,7 @@ _SAMPLES_PER_MARGIN_ROW = 10
 _BLOCK = "_block"
 _OWN = "_own"
 _SLOT = "_slot"
+_BOUNDS = ("_low", "_start", "_end", "_high")
 
 
 @dataclass(frozen=True)
@@ -180,20 +181,36 @@ class Blocks:
 
     def _place(self, rows: DataFrame) -> DataFrame:
         """Give each row its block (null in uncut series), and copy it to blocks that overlap it."""
-        rows = rows.withColumns({_BLOCK: F.lit(0), "_sort_key": sort_key(self.order)})
-        key = F.col("_sort_key")
+        rows = rows.withColumn(_BLOCK, F.lit(0))
         for level in reversed(range(self.levels)):
-            spans = self.ranges.groupBy(*self.keys, floor_div(F.col(_BLOCK), _FAN_OUT**level).alias("_span")).agg(
-                *[F.min_by(bound, _BLOCK).alias(bound) for bound in ("_low", "_start")],
-                *[F.max_by(bound, _BLOCK).alias(bound) for bound in ("_end", "_high")],
-            )
-            matches = _within(key, "_low", "_high")
+            spans = self._spans(_FAN_OUT**level)
+            matches = self._within("_low", "_high")
             if level < self.levels - 1:
                 matches &= F.col(_BLOCK) == floor_div(F.col("_span"), _FAN_OUT)
-            rows = self._join(rows, spans, matches)
-            rows = rows.withColumns({_BLOCK: F.col("_span"), _OWN: _within(key, "_start", "_end")})
-            rows = rows.drop("_span", "_low", "_start", "_end", "_high")
-        return rows.drop("_sort_key")
+            placed = {_BLOCK: F.col("_span"), _OWN: self._within("_start", "_end")}
+            rows = self._join(rows, spans, matches).withColumns(placed).drop(*spans.drop(*self.keys).columns)
+        return rows
+
+    def _spans(self, blocks: int) -> DataFrame:
+        """The ranges of so many consecutive blocks, each bound as its parts and a mark that is null if it is open."""
+        spans = self.ranges.groupBy(*self.keys, floor_div(F.col(_BLOCK), blocks).alias("_span")).agg(
+            *[F.min_by(bound, _BLOCK).alias(bound) for bound in ("_low", "_start")],
+            *[F.max_by(bound, _BLOCK).alias(bound) for bound in ("_end", "_high")],
+        )
+        parts = {f"{bound}_{name}": F.col(bound)[name] for bound in _BOUNDS for name in self.order}
+        return spans.withColumns({**parts, **{bound: F.when(F.isnotnull(bound), True) for bound in _BOUNDS}})
+
+    def _within(self, low: str, high: str) -> Column:
+        """Whether a row sorts at or after one bound of its span and before another; true without a span."""
+
+        def precedes(bound: str) -> Column:
+            result = F.lit(False)
+            for name in reversed(self.order):
+                own, limit = F.col(name), F.col(f"{bound}_{name}")
+                result = F.when(own.eqNullSafe(limit), result).otherwise(F.coalesce(own < limit, limit.isNull()))
+            return result
+
+        return (F.isnull(low) | ~precedes(low)) & (F.isnull(high) | precedes(high))
 
     def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
         """Summarise each block, derive ``carried`` across blocks and attach it to the block's rows.
@@ -243,10 +260,6 @@ def _ranges(sample: DataFrame, keys: Sequence[str], stride: int, before: int, af
     )
 
 
-def _within(key: Column, low: str, high: str) -> Column:
-    return (F.isnull(low) | (key >= F.col(low))) & (F.isnull(high) | (key < F.col(high)))
-
-
 def _shifted(anchor: str) -> Column:
     return F.col(anchor).withField("position", F.col(anchor)["position"] + F.col("_shift"))
 

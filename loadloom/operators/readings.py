@@ -48,7 +48,9 @@ def has_bad_time() -> Column:
 
 def feed_readings(feed: DataFrame) -> DataFrame:
     """The feed's rows whose time is absent or real, with that time typed."""
-    return blanks_to_null(feed.where(~has_bad_time()).withColumn(TIME, iso_time(F.col(TIME))))
+    rows = add_costly_columns(feed, {"_time": iso_time(F.col(TIME))})
+    readable = rows.where(F.isnotnull("_time") | blank_to_null(F.col(TIME)).isNull())
+    return blanks_to_null(readable.withColumn(TIME, F.col("_time")).drop("_time"))
 
 
 def has_key() -> Column:
@@ -63,7 +65,7 @@ def keyed(readings: DataFrame) -> DataFrame:
 
 def keyed_feed(feed: DataFrame) -> DataFrame:
     """The feed's rows that have a code and a real time, with that time typed."""
-    return keyed(feed.withColumn(TIME, iso_time(F.col(TIME))))
+    return feed_readings(feed.where(F.col(CODE) != "")).where(F.isnotnull(TIME))
 
 
 def unkeyed_feed(feed: DataFrame) -> DataFrame:
