@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.series import ROW_ID
+from loadloom.series import ROW_ID, is_complete
 from loadloom.session import BROADCAST_ROWS, pin, pin_and_measure
 
 
@@ -24,19 +24,20 @@ class Lookup:
         """Broadcast the table if it is small enough; otherwise shuffle, salting the hot keys."""
         if self.size <= BROADCAST_ROWS.of(rows):
             return rows.join(F.broadcast(self.table), self.on, how)
-        salts = F.broadcast(pin(self._salts(rows)))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.broadcast(pin(self._salts(rows, partitions)))
         ways = F.coalesce("_salts", F.lit(1))
-        # The salt is a hash of the row, so a retried task sends each row where it went before.
-        identity = ROW_ID if ROW_ID in rows.columns else "*"
-        salted = rows.withColumn("_salt", F.xxhash64(identity)).join(salts, self.on, "left")
-        salted = salted.withColumn("_salt", F.pmod("_salt", ways)).drop("_salts")
         copies = self.table.join(salts, self.on, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_salts")
-        return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
+        # The salt is a hash of the row, so a retried task sends each row where it went before.
+        # Rows with a null key match nothing, so they can go anywhere.
+        identity = ROW_ID if ROW_ID in rows.columns else "*"
+        salt = F.pmod("_salt", F.when(is_complete(self.on), ways).otherwise(partitions * partitions))
+        salted = rows.withColumn("_salt", F.xxhash64(identity)).join(salts, self.on, "left").withColumn("_salt", salt)
+        return salted.drop("_salts").join(copies, [*self.on, "_salt"], how).drop("_salt")
 
-    def _salts(self, rows: DataFrame) -> DataFrame:
-        """The keys that exceed one shuffle partition's fair share; there are fewer than partitions."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def _salts(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """The keys that exceed one shuffle partition's fair share; there are fewer than ``partitions``."""
         sizes = rows.groupBy(*self.on).agg(F.count("*").alias("_rows"))
         share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
         return sizes.select(*self.on, F.ceil(share * partitions).alias("_salts")).where(F.col("_salts") > 1)

@@ -105,7 +105,7 @@ class IncrementalCleaner(Store):
 
     def read(self) -> DataFrame:
         """The cleaned readings, with ``was_spike``."""
-        return self.table.read().drop("delivered_value")
+        return self.table.read().select(ROW_ID, CODE, TIME, VALUE, "was_spike")
 
 
 class FeatureTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.values import is_measured
 from loadloom.operators.readings import has_key, keyed
-from loadloom.series import CODE, TIME, VALUE
+from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.sources import files
 from loadloom.sources.tables import HISTORY_SCHEMA
 
@@ -37,5 +37,5 @@ def describe(published: DataFrame) -> DataFrame:
 
 
 def _write_years(readings: DataFrame, table: str) -> None:
-    ordered = readings.withColumn("year", F.year(TIME)).orderBy("year", CODE, TIME)
+    ordered = readings.withColumn("year", F.year(TIME)).orderBy("year", CODE, TIME, ROW_ID)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table)

@@ -13,37 +13,48 @@ FATES = ("rejected", "warm_up", "own_null", "lag_null", "kept")
 
 
 def monthly_completeness(readings: DataFrame) -> DataFrame:
-    """Per series and month, the share of hours with a measurement and the usual time step.
+    """Per series and month, the share of hours with a measurement and the usual time step."""
+    days = _steps_within_days(readings).withColumn("month_start", clock.month_start(F.date_from_unix_date("day")))
+    days_before = Window.partitionBy(CODE, "month_start").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    overnight = F.col("last_second") - F.max("last_second").over(days_before)
+    totals = [F.sum(name).alias(name) for name in ("row_count", "off_hour_rows", "valid_hours")]
+    steps = days.withColumn("step", F.coalesce("step", overnight)).groupBy(CODE, "month_start", "step")
+    steps = steps.agg(F.sum("times").alias("times"), *totals)
+    month_hours = F.dayofmonth(F.last_day("month_start")) * clock.DAY_HOURS
+    return steps.groupBy(CODE, "month_start").agg(
+        *totals,
+        (F.sum("valid_hours") / month_hours).alias("completeness"),
+        F.max_by("step", F.struct(F.isnotnull("step"), "times", -F.col("step"))).alias("usual_step_seconds"),
+    )
+
 
-    Repeated times are merged before the window, so no month holds more rows than it has seconds.
+def _steps_within_days(readings: DataFrame) -> DataFrame:
+    """Counts per series, day and ``step`` from the previous distinct time, which is null for a day's first.
+
+    Repeated times are merged before the window, so no day holds more rows than it has seconds.
     """
     times = readings.groupBy(CODE, clock.second_number(F.col(TIME)).alias("second")).agg(
         F.count("*").alias("rows"), F.count(measured(F.col(VALUE))).alias("measured")
     )
     hour = clock.floor_div(F.col("second"), 3600)
     times = times.withColumns(
-        {"month_start": clock.month_start(clock.date_of_hour(hour)), "valid_hour": F.when(F.col("measured") > 0, hour)}
+        {"day": clock.floor_div(hour, clock.DAY_HOURS), "valid_hour": F.when(F.col("measured") > 0, hour)}
     )
-    month = Window.partitionBy(CODE, "month_start").orderBy("second")
-    previous_valid_hour = F.expr("lag(valid_hour) IGNORE NULLS").over(month)
+    day = Window.partitionBy(CODE, "day").orderBy("second")
+    previous_valid_hour = F.expr("lag(valid_hour) IGNORE NULLS").over(day)
     times = times.withColumns(
         {
-            "step": F.col("second") - F.lag("second").over(month),
+            "step": F.col("second") - F.lag("second").over(day),
             "opens_hour": F.isnotnull("valid_hour") & ~F.col("valid_hour").eqNullSafe(previous_valid_hour),
         }
     )
-    steps = times.groupBy(CODE, "month_start", "step").agg(
-        F.count("step").alias("uses"),
+    return times.groupBy(CODE, "day", "step").agg(
+        F.count("*").alias("times"),
+        F.max("second").alias("last_second"),
         F.sum("rows").alias("row_count"),
         F.sum(F.when(F.col("second") % 3600 != 0, F.col("rows")).otherwise(0)).alias("off_hour_rows"),
         F.count_if("opens_hour").alias("valid_hours"),
     )
-    month_hours = F.dayofmonth(F.last_day("month_start")) * clock.DAY_HOURS
-    return steps.groupBy(CODE, "month_start").agg(
-        *[F.sum(name).alias(name) for name in ("row_count", "off_hour_rows", "valid_hours")],
-        (F.sum("valid_hours") / month_hours).alias("completeness"),
-        F.max_by("step", F.struct("uses", -F.col("step"))).alias("usual_step_seconds"),
-    )
 
 
 def duplicate_times(readings: DataFrame) -> DataFrame:

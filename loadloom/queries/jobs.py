@@ -106,7 +106,7 @@ def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaner = IncrementalCleaner(spark, scratch_folder(spark, "incremental-clean"))
     for delivery in in_deliveries(tables.feed(spark, data_dir), ROW_ID):
         cleaner.apply(delivery)
-    return cleaner.read().select(ROW_ID, CODE, TIME, VALUE, "was_spike")
+    return cleaner.read()
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders to which a Spark write ran to its end."""
-    system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
+    system, pattern = _locate(spark, f"{escape_glob(folder)}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
 
 

@@ -125,7 +125,7 @@ class StoredTable:
     def _scan(self, commits: Sequence[str], only: Selection | None = None) -> DataFrame:
         schema = f"{self.schema}, {_DELETED} boolean, commit string" + (f", {_MONTH} string" if self.dated_by else "")
         if commits:
-            folders = [f"{self.path}/{name}" for name in commits]
+            folders = [f"{files.escape_glob(self.path)}/{name}" for name in commits]
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
             rows = small_table(self.spark, [], schema)

@@ -72,11 +72,24 @@ def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+def with_settings(spark: SparkSession) -> Iterator[Callable]:
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(with_settings: Callable) -> None:
     """Shrink the size limits, so that small tables get cut into blocks, salted and tiled."""
-    limits = {BLOCK_ROWS: 20, BROADCAST_ROWS: 0, TILE_ROWS: 16}
-    for setting, rows in limits.items():
-        spark.conf.set(setting.name, rows)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting.name)
+    with_settings({BLOCK_ROWS.name: 20, BROADCAST_ROWS.name: 0, TILE_ROWS.name: 16})

@@ -25,8 +25,8 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("block_rows", [10, 400])
-def test_blockwise_results_equal_one_window_per_series(spark, as_if_huge, skewed, block_rows):
-    spark.conf.set(BLOCK_ROWS.name, block_rows)
+def test_blockwise_results_equal_one_window_per_series(with_settings, skewed, block_rows):
+    with_settings({BLOCK_ROWS.name: block_rows})
     blocks, value = Blocks.of(skewed, ["key"], ORDER, before=7, after=3), F.col("value")
     rows = blocks.with_frames(skewed, {"near": F.sum("id").over(blocks.window.rowsBetween(-7, 3))})
     rows = blocks.with_anchors(rows, value.isNotNull(), id=F.col("id"))
@@ -53,8 +53,8 @@ def test_blockwise_results_equal_one_window_per_series(spark, as_if_huge, skewed
     assert_same_rows(found.toDF(*names).withColumns(as_text), expected.toDF(*names).withColumns(as_text))
 
 
-def test_no_block_holds_much_of_a_hot_series(spark, as_if_huge, skewed):
-    spark.conf.set(BLOCK_ROWS.name, 300)
+def test_no_block_holds_much_of_a_hot_series(with_settings, skewed):
+    with_settings({BLOCK_ROWS.name: 300})
     blocks = Blocks.of(skewed, ["key"], ORDER, before=2, after=2)
     rows = blocks.with_frames(skewed, {"depth": F.row_number().over(blocks.window)})
     assert rows.agg(F.max("depth")).first()[0] < 600
@@ -68,3 +68,10 @@ def test_short_series_are_not_cut(skewed):
 def test_salted_lookup_equals_a_plain_join(as_if_huge, skewed, how):
     table = skewed.where("key = 'hot' OR key LIKE '1%'").groupBy("key").count()
     assert_same_rows(lookup_join(skewed, table, ["key"], how), skewed.join(table, "key", how))
+
+
+def test_salting_spreads_hot_and_null_keys(as_if_huge, with_settings, skewed):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    with_settings({"spark.sql.shuffle.partitions": 64})
+    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], "left")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 900

@@ -112,15 +112,12 @@ def test_features_from_a_spreadsheet(spark, tmp_path):
     ]
 
 
-def test_the_audit_finds_file_positions_across_splits(spark, tmp_path):
+def test_the_audit_finds_file_positions_across_splits(spark, tmp_path, with_settings):
     lines = [f"{hours_after(-n)},DE,{0 if n % 37 == 5 else 100}" for n in range(4_000)]
     for name, part in (("b.csv", lines[500:]), ("a.csv", lines[:500])):
         (tmp_path / name).write_text("\n".join(["DateUTC,CountryCode,Value", *part]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 9_000)
-    try:
-        report = audit_files(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with_settings({"spark.sql.files.maxPartitionBytes": 9_000})
+    report = audit_files(spark, str(tmp_path))
     dropouts = list(range(5, 4_000, 37))
     assert (report.rows, report.spikes, report.changed) == (4_000, 0, len(dropouts))
     assert sorted(row.original_index for row in report.changes.collect()) == dropouts

@@ -43,8 +43,8 @@ def test_similar_days_across_many_cells_and_copies(spark, small_tables, as_if_hu
 
 
 @pytest.mark.parametrize("tile_rows", [16, 128])
-def test_groups_follow_chains_of_links_across_cells(spark, as_if_huge, tile_rows):
-    spark.conf.set(TILE_ROWS.name, tile_rows)
+def test_groups_follow_chains_of_links_across_cells(spark, as_if_huge, with_settings, tile_rows):
+    with_settings({TILE_ROWS.name: tile_rows})
     angle = np.arange(168) * 2 * np.pi / 24
     # Waves 0.3 apart correlate by 0.955 and waves 0.33 apart by 0.946.
     phases = [0.3 * n for n in range(8)] + [2.43 + 0.3 * n for n in range(8)] + [5.2] * 20

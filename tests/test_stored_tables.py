@@ -26,7 +26,7 @@ MAY, JUNE = date(2019, 5, 2), date(2019, 6, 2)
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ("key",), dated_by="day")
+    table = StoredTable(spark, str(tmp_path / "table [1]"), SCHEMA, ("key",), dated_by="day")
     table.upsert(small_table(spark, [(1, MAY, "a"), (2, JUNE, "b"), (3, None, "c")], SCHEMA))
     table.upsert(small_table(spark, [(1, MAY, "new"), (2, JUNE, None)], SCHEMA), delete=F.isnull("value"))
     return table
@@ -49,7 +49,7 @@ def test_a_selection_reads_only_its_keys(spark, table):
 
 def test_replayed_and_unfinished_commits_do_not_count(spark, table, tmp_path):
     table.upsert(small_table(spark, [(1, MAY, "replayed")], SCHEMA), number=1)
-    unfinished = tmp_path / "table" / "commit=0000000002-changes-00000000" / "stored_month=2019-05"
+    unfinished = tmp_path / "table [1]" / "commit=0000000002-changes-00000000" / "stored_month=2019-05"
     unfinished.mkdir(parents=True)
     (unfinished / "part-00000.parquet").write_text("cut off")
     assert sorted(row.value for row in table.read().collect()) == ["c", "new"]
