@@ -1,21 +1,28 @@
-"""Typical daily load shapes, learned by k-means across all series."""
+"""Typical daily load shapes, learned across all series.
+
+K-means with few centres easily settles badly when faulty days form small, distant groups. So the
+days are first cut into many fine clusters, those are merged, and the merged ones are refined.
+"""
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadloom.analytics.shapes import SHAPE, daily_shapes, distance
 from loadloom.functions.clock import DAY_HOURS
 from loadloom.series import CODE
-from loadloom.session import pin
+from loadloom.session import pin, small_table
 
 CLUSTERS = 6
-RESTARTS = 3
-# Shapes closer than this are the same shape.
-_SAME = 1e-9
+
+_FINE_PER_CLUSTER = 10
+# Refining ends once no more than this share of the days is nearer to another centre.
+_SETTLED = 0.005
+_MAX_REFINEMENTS = 50
 
 
 @dataclass(frozen=True)
@@ -26,31 +33,56 @@ class Clustering:
     days: DataFrame
 
 
-def cluster_days(hourly: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS) -> Clustering:
-    """Cluster all complete days by shape, keeping the tightest of ``restarts`` k-means runs."""
-    days = pin(daily_shapes(hourly))
-    labelled = days.withColumn("cluster", F.lit(0)) if days.isEmpty() else _k_means(days, clusters, restarts)
-    centres, placed = _around_centres(labelled)
-    # Among many copies k-means can overlook a rare shape; the farthest day then opens a free cluster.
-    for free in sorted(set(range(clusters)) - {cluster for (cluster,) in centres.select("cluster").collect()}):
-        farthest = placed.where(F.col("distance") > _SAME).orderBy(F.desc("distance"), CODE, "load_date").first()
-        if farthest is None:
-            break
-        moves = distance(F.col(SHAPE), F.lit(farthest[SHAPE])) <= _SAME
-        labelled = labelled.withColumn("cluster", F.when(moves, free).otherwise(F.col("cluster")))
-        centres, placed = _around_centres(labelled)
-    return Clustering(centres, placed.select(CODE, "load_date", "cluster", "distance"))
+def cluster_days(hourly: DataFrame, clusters: int = CLUSTERS) -> Clustering:
+    """Cluster all complete days by shape. A centre is the mean shape of its days."""
+    days = pin(daily_shapes(hourly)).withColumn("features", array_to_vector(F.col(SHAPE)))
+    label, centres = F.lit(0), []
+    if not days.isEmpty():
+        # Unlike the block solver, the row solver copes with fewer distinct shapes than k.
+        trainer = KMeans(k=clusters * _FINE_PER_CLUSTER, maxIter=8, solver="row", predictionCol="fine", seed=0)
+        days = trainer.fit(days).transform(days)
+        fine = _centres(days, F.col("fine"))
+        merged = _merge(np.array([row.centre for row in fine]), np.array([row.days for row in fine], float), clusters)
+        label = F.map_from_arrays(F.lit([row.cluster for row in fine]), F.lit(merged))[F.col("fine")]
+        label, centres = _refine(days, label)
+    table = small_table(days.sparkSession, centres, "cluster int, days bigint, centre array<double>")
+    placed = days.withColumn("cluster", label).join(F.broadcast(table), "cluster")
+    apart = distance(F.col(SHAPE), F.col("centre")).alias("distance")
+    return Clustering(table, placed.select(CODE, "load_date", "cluster", apart))
 
 
-def _k_means(days: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    points = days.withColumn("features", array_to_vector(F.col(SHAPE)))
-    trainer = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=0.01)
-    models = [trainer.setSeed(seed).fit(points) for seed in range(restarts)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+def _centres(days: DataFrame, label: Column) -> list[Row]:
+    """The size and mean shape of each of the few clusters."""
+    mean_shape = F.array(*[F.avg(F.col(SHAPE)[hour]) for hour in range(DAY_HOURS)])
+    return days.groupBy(label.alias("cluster")).agg(F.count("*").alias("days"), mean_shape.alias("centre")).collect()
 
 
-def _around_centres(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    mean_shape = F.array(*[F.avg(F.col(SHAPE)[hour]) for hour in range(DAY_HOURS)])
-    centres = pin(labelled.groupBy("cluster").agg(F.count("*").alias("days"), mean_shape.alias("centre")))
-    placed = labelled.join(F.broadcast(centres), "cluster")
-    return centres, placed.withColumn("distance", distance(F.col(SHAPE), F.col("centre")))
+def _merge(centres: np.ndarray, sizes: np.ndarray, clusters: int) -> list[int]:
+    """Ward's method: keep joining the two clusters whose union adds least to the squared distances."""
+    labels = np.arange(len(sizes))
+    while len(sizes) > clusters:
+        costs = ((centres[:, None] - centres) ** 2).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        kept, gone = pair = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        centres[kept], sizes[kept] = np.average(centres[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        centres, sizes = np.delete(centres, gone, axis=0), np.delete(sizes, gone)
+        labels = np.where(labels == gone, kept, labels - (labels > gone))
+    return labels.tolist()
+
+
+def _refine(days: DataFrame, label: Column) -> tuple[Column, list[Row]]:
+    """Move days to their nearest centres until hardly any would move, or a cluster would empty."""
+    centres = _centres(days, label)
+    for _ in range(_MAX_REFINEMENTS):
+        nearest = _nearest(centres)
+        moves = days.groupBy(label.alias("old"), nearest.alias("new")).count().collect()
+        moving = sum(count for old, new, count in moves if old != new) / sum(row.days for row in centres)
+        if moving <= _SETTLED or len({move.new for move in moves}) < len(centres):
+            break
+        label, centres = nearest, _centres(days, nearest)
+    return label, centres
+
+
+def _nearest(centres: list[Row]) -> Column:
+    options = [F.struct(distance(F.col(SHAPE), F.lit(row.centre)), F.lit(row.cluster).alias("id")) for row in centres]
+    return F.array_min(F.array(*options))["id"]

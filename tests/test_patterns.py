@@ -72,6 +72,21 @@ def test_a_gap_that_only_the_worst_of_many_neighbours_covers(spark):
     assert [row.donor_code for row in found] == ["far"] * 20
 
 
+def least_cost_of_many_k_means(points: np.ndarray) -> float:
+    dice, costs = np.random.default_rng(0), []
+    for _ in range(25):
+        centres = dice.choice(points, 1)
+        for step in range(20):
+            squared = ((points[:, None] - centres) ** 2).sum(axis=2)
+            least, labels = squared.min(axis=1), squared.argmin(axis=1)
+            if step < 5:
+                centres = np.vstack([centres, dice.choice(points, p=least / least.sum())])
+            else:
+                centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
+        costs.append(least.sum())
+    return min(costs)
+
+
 def test_days_lie_nearest_to_their_own_centres(spark, any_tables):
     shapes = daily_shapes(hourly_series(any_tables))
     found = analytics.daily_shape_clusters(spark, any_tables).collect()
@@ -80,6 +95,7 @@ def test_days_lie_nearest_to_their_own_centres(spark, any_tables):
     apart = np.linalg.norm(points[:, None] - [points[labels == label].mean(axis=0) for label in range(6)], axis=2)
     assert [row.distance for row in found] == pytest.approx(apart[np.arange(len(found)), labels], abs=1e-9)
     assert (apart.argmin(axis=1) == labels).mean() >= 0.95
+    assert sum(row.distance**2 for row in found) <= 1.15 * least_cost_of_many_k_means(points)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])

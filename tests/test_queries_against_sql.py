@@ -88,6 +88,13 @@ def test_on_empty_tables(check, empty_tables):
     check(ON_NO_DATA, empty_tables)
 
 
+def test_queries_without_a_statement_return_nothing_for_empty_tables(spark, empty_tables):
+    names = [name for name in QUERIES if name not in STATEMENTS]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        counts = pool.map(lambda name: QUERIES[name](spark, empty_tables).count(), names)
+    assert dict(zip(names, counts)) == dict.fromkeys(names, 0)
+
+
 @pytest.mark.parametrize("name", SORTED)
 def test_sorts_return_their_order(spark, odd_tables, name):
     found = QUERIES[name](spark, odd_tables).toArrow()
