@@ -26,7 +26,6 @@ from loadloom.queries.catalog import all_queries
 from loadloom.session import build_session
 from loadloom.sources import files, tables
 from loadloom.sources.csv_files import COMMA, NUMBER_STYLES, SHEET, STORED, TIME_STYLES, CsvFormat, stream_csv
-from loadloom.sources.stored_table import Store
 from loadloom.streaming import arrivals
 from loadloom.streaming import tables as live
 
@@ -85,7 +84,9 @@ def to_sheet(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the new CSV deliveries of an inbox, of any dialect, into one table."""
-    DeliveryStore(spark, args.folder).ingest(args.inbox).show(truncate=False)
+    store = DeliveryStore(spark, args.folder)
+    store.ingest(args.inbox).show(truncate=False)
+    _deliver(store.readings.read(), args.output)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +105,7 @@ def clean_delivery(spark: SparkSession, args: Namespace) -> None:
     """Add one Parquet delivery of the feed to a cleaned table."""
     cleaner = IncrementalCleaner(spark, args.folder, _rule(args))
     cleaner.apply(spark.read.schema(tables.FEED_SCHEMA).parquet(args.source))
-    _wrap_up(cleaner, cleaner.read, args)
+    _deliver(cleaner.read(), args.output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -113,12 +114,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     if args.start_from:
         store.start(spark.read.parquet(args.start_from))
     store.merge(spark.read.schema(tables.REVISIONS_SCHEMA).parquet(args.revisions))
-    _wrap_up(store, store.features.read if args.with_features else store.read, args)
+    _deliver(store.features.read() if args.with_features else store.read(), args.output)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Learn from Parquet readings and publish every series' next 24 hours."""
-    publish_next_day(hourly_loads(spark.read.parquet(args.source)), args.folder).show(truncate=False)
+    _deliver(publish_next_day(hourly_loads(spark.read.parquet(args.source)), args.folder), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +129,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(stream_csv(spark, args.inbox, schema), args.every).awaitTermination()
     if args.finish:
         job.finish()
-    _wrap_up(job, job.read, args)
+    _deliver(job.read(), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -155,10 +156,10 @@ def build_parser() -> ArgumentParser:
     _add_options(command(raw_to_features, *conversion), CLEANING, COMMA, DAY_HISTORY)
     _add_options(command(to_sheet, *conversion), None, STORED)
     cleaner = _add_options(command(clean_delivery, "source", "folder"), CLEANING)
-    command(ingest, "inbox", "folder")
+    loader = command(ingest, "inbox", "folder")
     command(validate, "source", "target")
     command(publish, *conversion)
-    command(forecast, "source", "folder")
+    forecaster = command(forecast, "source", "folder")
 
     auditor = _add_options(command(audit, "source"), AUDITING, STORED)
     auditor.add_argument("--tolerance", type=float, default=0.0, help="ignore changes up to this size")
@@ -183,9 +184,7 @@ def build_parser() -> ArgumentParser:
     asker.add_argument("name", choices=all_queries(), metavar="name")
     asker.add_argument("data_dir")
 
-    for with_tables in (cleaner, merger, streamer):
-        with_tables.add_argument("--compact", action="store_true", help="afterwards, fold each table into a snapshot")
-    for with_result in (cleaner, merger, streamer, asker):
+    for with_result in (cleaner, loader, forecaster, merger, streamer, asker):
         with_result.add_argument("--output", help="new Parquet folder for the result, instead of showing a few rows")
     return parser
 
@@ -230,12 +229,6 @@ def _format(args: Namespace) -> CsvFormat:
     return CsvFormat(args.separator, args.times, args.numbers, args.schema, tuple(args.missing_tokens), args.multiline)
 
 
-def _wrap_up(store: Store, read: Callable[[], DataFrame], args: Namespace) -> None:
-    if args.compact:
-        store.compact()
-    _deliver(read(), args.output)
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -20,7 +20,7 @@ from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.plans.revising import RevisedReadings
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series
 from loadloom.session import pin
-from loadloom.sources.stored_table import NO_DATE, STATE_COMMITS, Selection, Store
+from loadloom.sources.stored_table import NO_DATE, Selection, Store
 from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA
 
 WEEK = "week"
@@ -55,7 +55,6 @@ class WeekIndex:
         """Store, for the rewritten ``weeks``, how many of the ``counted`` rows lie in each."""
         counts = counted.groupBy(CODE, _week().alias(WEEK)).agg(F.count("*").alias("rows"))
         self.table.upsert(weeks.lookup.table.where(REWRITE).join(counts, [CODE, WEEK], "left").fillna(0, "rows"))
-        self.table.compact(STATE_COMMITS)
 
 
 def _spread(weeks: DataFrame, mark: str, before: int, after: int) -> DataFrame:

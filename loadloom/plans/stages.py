@@ -75,7 +75,8 @@ def run_stages(
 
     table = small_table(spark, [(name, *astuple(counts)) for name, counts in ledger.items()], LEDGER_SCHEMA)
     files.overwriting(table, f"{folder}/ledger").parquet(f"{folder}/ledger")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
+    return stored.orderBy(F.array_position(F.lit(list(ledger)), F.col("stage")))
 
 
 def _describe_files(spark: SparkSession, path: str) -> tuple:

@@ -1,29 +1,31 @@
-"""Parquet tables that can be updated safely by jobs that may stop at any point.
+"""Upserts into plain Parquet, for jobs that may be stopped at any point.
 
 Every write goes to a new ``commit=...`` folder and counts only once Spark has marked it complete.
-Nothing is ever overwritten, so a write costs as much as its changes, readers never see half of
-one, and a stopped job leaves the table as it was. Reading takes each key's newest row. One job at
-a time may write to a table.
+Nothing is overwritten, so a write costs as much as its changes, readers never see half of one, and
+a stopped job leaves the table as it was. Reading takes each key's newest row. One job at a time
+may write to a table.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.operators.lookup import Lookup
+from loadloom.operators.ordering import first_rows
 from loadloom.session import small_table
 from loadloom.sources import files
 
 # Where rows without a time are filed, after all others.
 NO_DATE = date.max
-# Small tables that every update reads are folded into a snapshot after so many commits.
-STATE_COMMITS = 16
+# When a read would have to merge more commits than this, the newer ones are folded into one.
+MAX_COMMITS = 16
 
 _MONTH = "stored_month"
 _DELETED = "_deleted"
@@ -37,8 +39,8 @@ class Selection:
     """
 
     lookup: Lookup
-    months: Sequence[str] | None = None
-    derived: dict[str, Column] | None = None
+    months: Sequence[str] | None
+    derived: Mapping[str, Column]
 
     @classmethod
     def of(cls, wanted: DataFrame, on: Sequence[str], *dates: Column, **derived: Column) -> "Selection":
@@ -49,6 +51,20 @@ class Selection:
         return cls(lookup, sorted(set(listed)) if dates else None, derived)
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A finished folder that stands for the writes numbered ``first`` to ``last``."""
+
+    folder: str
+    last: int
+    first: int
+
+    @classmethod
+    def named(cls, folder: str) -> "_Commit":
+        last, first, _ = folder.removeprefix("commit=").split("-")
+        return cls(folder, int(last), int(first))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of commits with the columns in ``schema``.
@@ -68,33 +84,35 @@ class StoredTable:
         return StructType.fromDDL(self.schema).names
 
     def next_number(self) -> int:
-        """The number that follows the last finished commit."""
-        commits = self._commits()
-        return _number(commits[-1]) + 1 if commits else 0
+        """The number that follows the last finished write."""
+        return max((commit.last + 1 for commit in self._commits()), default=0)
 
-    def read(self, only: Selection | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a commit.
+    def read(self, only: Selection | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` a numbered write.
 
         With ``only``, other keys are dropped ahead of any shuffle and the selection's columns are added.
         """
-        commits = self._live(before)
+        commits = self._commits(before)
         if only is None and self.keys and len(commits) > 1:
-            # The first commit usually holds most rows, and this way it is not sorted.
-            later = self._scan(commits[1:])
-            unchanged = self._scan(commits[:1]).join(later.select(*self.keys), list(self.keys), "left_anti")
-            rows = unchanged.unionByName(self._newest(later))
+            # The oldest commit usually holds most rows, and this way it need not be sorted.
+            changed = self._scan(commits[1:]).select(*self.keys)
+            rows = self._scan(commits[:1]).join(changed, list(self.keys), "left_anti")
+            rows = rows.unionByName(self._newest(commits[1:]))
         else:
-            rows = self._scan(commits, only)
-            rows = self._newest(rows) if self.keys and len(commits) > 1 else rows
+            rows = self._newest(commits, only)
         added = [name for name in only.lookup.table.columns if name not in self.columns] if only else []
         return rows.where(~F.col(_DELETED)).select(*self.columns, *added)
 
     def upsert(self, rows: DataFrame, number: int | None = None, delete: Column | None = None) -> None:
-        """Commit ``rows``, at most one per key; those for which ``delete`` holds remove their key.
+        """Write ``rows``, at most one per key; those for which ``delete`` holds remove their key.
 
-        A ``number`` that is already committed is skipped, which makes a replayed batch harmless.
+        A ``number`` that has been written is skipped, which makes a replayed batch harmless.
         """
-        self._write(rows.withColumn(_DELETED, F.lit(False) if delete is None else delete), number, "changes")
+        expected = self.next_number()
+        number = expected if number is None else number
+        if number >= expected:
+            self._save(rows.withColumn(_DELETED, F.lit(False) if delete is None else delete), number, number)
+            self._fold()
 
     def replace(self, old: DataFrame, new: DataFrame, number: int | None = None) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
@@ -104,47 +122,48 @@ class StoredTable:
         rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
         self.upsert(rows.select("row.*", "gone"), number, delete=F.col("gone"))
 
-    def overwrite(self, rows: DataFrame, number: int | None = None) -> None:
-        """Commit ``rows`` as the table's whole content."""
-        self._write(rows.withColumn(_DELETED, F.lit(False)), number, "snapshot")
-
-    def compact(self, min_commits: int = 2) -> None:
-        """Fold the commits into one snapshot, if there are that many, so that reads merge nothing."""
-        commits = self._live()
-        if len(commits) >= max(min_commits, 2):
-            self._save(self.read().withColumn(_DELETED, F.lit(False)), _number(commits[-1]), "snapshot")
-
-    def _commits(self) -> list[str]:
-        return files.complete_subfolders(self.spark, self.path)
-
-    def _live(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the commits after it."""
-        commits = [name for name in self._commits() if before is None or _number(name) < before]
-        return commits[max((at for at, name in enumerate(commits) if "-snapshot-" in name), default=0) :]
+    def overwrite(self, rows: DataFrame, number: int) -> None:
+        """Make ``rows`` the table's whole content, unless ``number`` has been written."""
+        if number >= self.next_number():
+            self._save(rows.withColumn(_DELETED, F.lit(False)), 0, number)
+
+    def _commits(self, before: float = math.inf) -> list[_Commit]:
+        """The fewest commits that stand for all writes ``before`` a number, oldest first."""
+        found = map(_Commit.named, files.complete_subfolders(self.spark, self.path))
+        needed = []
+        for commit in sorted(found, key=lambda commit: (-commit.last, commit.first)):
+            if commit.last < before:
+                needed.insert(0, commit)
+                before = commit.first
+        return needed
+
+    def _fold(self) -> None:
+        """Leave out commits that outweigh all later ones, so a row is rewritten only log(n) times."""
+        commits = self._commits()
+        if len(commits) > MAX_COMMITS:
+            last = commits[-1].last
+            while len(commits) > 2 and commits[0].last - commits[0].first >= last - commits[0].last:
+                commits = commits[1:]
+            self._save(self._newest(commits), commits[0].first, last)
 
-    def _scan(self, commits: Sequence[str], only: Selection | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = f"{self.schema}, {_DELETED} boolean, commit string" + (f", {_MONTH} string" if self.dated_by else "")
-        if commits:
-            folders = [f"{files.escape_glob(self.path)}/{name}" for name in commits]
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = small_table(self.spark, [], schema)
-        if only is None:
-            return rows
-        if self.dated_by and only.months is not None:
-            rows = rows.where(F.col(_MONTH).isin(list(only.months)))
-        return only.lookup.join(rows.withColumns(only.derived or {}))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-    def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
-        expected = self.next_number()
-        if number is None or number >= expected:
-            self._save(rows, expected if number is None else number, kind)
-
-    def _save(self, rows: DataFrame, number: int, kind: str) -> None:
+        if not commits:
+            return small_table(self.spark, [], schema)
+        folders = [f"{files.escape_glob(self.path)}/{commit.folder}" for commit in commits]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, commits: Sequence[_Commit], only: Selection | None = None) -> DataFrame:
+        rows = self._scan(commits)
+        if only:
+            if self.dated_by and only.months is not None:
+                rows = rows.where(F.col(_MONTH).isin(list(only.months)))
+            rows = only.lookup.join(rows.withColumns(dict(only.derived)))
+        if self.keys and len(commits) > 1:
+            rows = first_rows(rows, self.keys, [F.desc("commit")], 1, "_age").drop("_age")
+        return rows
+
+    def _save(self, rows: DataFrame, first: int, last: int) -> None:
         rows = rows.select(*self.columns, _DELETED).to(StructType.fromDDL(f"{self.schema}, {_DELETED} boolean"))
         writer = rows.write
         if self.dated_by:
@@ -152,31 +171,20 @@ class StoredTable:
             by_month = rows.withColumn(_MONTH, _month(F.col(self.dated_by))).hint("rebalance", _MONTH)
             writer = by_month.write.partitionBy(_MONTH)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer.parquet(f"{self.path}/commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}")
 
 
 class Store:
-    """The stored tables that one job keeps in ``folder``."""
+    """A job that keeps its stored tables in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._tables: list[StoredTable] = []
 
     def declare(self, name: str, schema: str, keys: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
         """The table in the subfolder ``name``, which need not exist yet."""
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by))
-        return self._tables[-1]
-
-    def compact(self) -> None:
-        """Fold each table into one snapshot. Run it now and then, between updates."""
-        for table in self._tables:
-            table.compact()
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by)
 
 
 def _month(time: Column) -> Column:
     return F.substring_index(F.coalesce(time.cast("date"), F.lit(NO_DATE)).cast("string"), "-", 2)
-
-
-def _number(commit: str) -> int:
-    return int(commit.removeprefix("commit=").split("-")[0])

@@ -30,16 +30,16 @@ _ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[u
 _ODD_CODES = [None, "", " A", "a", "A ", "NA", 'Q"1;2,3', "two\nlines", "\uff21", "\U0001f50c"]
 _ODD_NOTES = [None, "", " padded ", "a,b;c", 'say "hi"', "back\\slash", "None", "line\r\nbreak", "μ" * 3000]
 _BAD_ISO = [
-    *(None, "", "NA", "2019-02-30 01:00:00", "2019-03-01 24:00:00", "2019-03-01 1", "2019-3-1 01:00:00"),
-    *("2019-03-01T01:00:00", " 2019-03-01 01:00:00", "2019-03-01 01:00:0Z", "2019-03-01 01:00:00\n"),
+    None, "", "NA", "2019-02-30 01:00:00", "2019-03-01 24:00:00", "2019-03-01 1", "2019-3-1 01:00:00",
+    "2019-03-01T01:00:00", " 2019-03-01 01:00:00", "2019-03-01 01:00:0Z", "2019-03-01 01:00:00\n",
 ]
 _BAD_DAY_FIRST = [
-    *(None, "", "31.02.2019 00:00", "1.13.2019 3:00"),
-    *("1.2.19 3:00", "2019-02-01 03:00:00", "1.2.2019 3:00 "),
+    None, "", "31.02.2019 00:00", "1.13.2019 3:00",
+    "1.2.19 3:00", "2019-02-01 03:00:00", "1.2.2019 3:00 ",
 ]
 _ODD_NUMBERS = [
-    *(None, "", " ", "nan", "NAN", "NA", "inf", "1.234,56", "12d"),
-    *("1..5", " 7.5 ", "1.2E+03", "-.5", "5.", "."),
+    None, "", " ", "nan", "NAN", "NA", "inf", "1.234,56", "12d",
+    "1..5", " 7.5 ", "1.2E+03", "-.5", "5.", ".",
 ]
 
 
@@ -109,9 +109,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             ("old", None, 2, "America/New_York", "south"),
         ],
         "holiday_dates": [
-            *[("north", date(2019, 3, 25), "Twice Day")] * 2,
-            *[("north", date(2019, 4, 1), None), ("south", date(2019, 3, 20), "Sun Day")],
-            *[(None, date(2019, 3, 26), "Nobody's Day"), ("south", None, "No Day")],
+            ("north", date(2019, 3, 25), "Twice Day"),
+            ("north", date(2019, 3, 25), "Twice Day"),
+            ("north", date(2019, 4, 1), None),
+            ("south", date(2019, 3, 20), "Sun Day"),
+            (None, date(2019, 3, 26), "Nobody's Day"),
+            ("south", None, "No Day"),
         ],
     }
     return {name: dice.sample(table, len(table)) for name, table in made.items()}
@@ -169,13 +172,13 @@ def _delivered_lines(dice: random.Random) -> list[tuple]:
     files = {
         "plain.csv": ["DateUTC,CountryCode,Value", *comma],
         "odd name+%20[1].csv": [
-            *("", '\ufeffNote,"Value",CountryCode,DateUTC', '"a, ""b""", 12.5 , A ,2019-03-31 02:30:00', "", " "),
-            *('"",1e3,NA,', "x,inf,A,", "x,1,A,2019-02-30 00:00:00", "x,1,A,,", "Note,Value,CountryCode,DateUTC"),
-            *("x;y,1.2.3,A,", "short", 'back\\,"NaN",None,"2019-01-01 00:00:00"'),
+            "", '\ufeffNote,"Value",CountryCode,DateUTC', '"a, ""b""", 12.5 , A ,2019-03-31 02:30:00', "", " ",
+            '"",1e3,NA,', "x,inf,A,", "x,1,A,2019-02-30 00:00:00", "x,1,A,,", "Note,Value,CountryCode,DateUTC",
+            "x;y,1.2.3,A,", "short", 'back\\,"NaN",None,"2019-01-01 00:00:00"',
         ],
         "2019/sheet:1.csv": [
-            *("CountryCode;Value;DateUTC;Spare", "A;1.234.567;1.2.2019 3:00;", '"B;C";1..5;31.03.2019 02:30'),
-            *("A;1,5;01.02.2019 03:00;", "A;NAN;01.02.2019 03:00;", "A;#N/A;2019-02-01 03:00:00;", ";;;", ";;;;"),
+            "CountryCode;Value;DateUTC;Spare", "A;1.234.567;1.2.2019 3:00;", '"B;C";1..5;31.03.2019 02:30',
+            "A;1,5;01.02.2019 03:00;", "A;NAN;01.02.2019 03:00;", "A;#N/A;2019-02-01 03:00:00;", ";;;", ";;;;",
         ],
         "_header_only": ["DateUTC;CountryCode;Value"],
         "007": ["DateUTC,countrycode,Value,Big,,Value", "2019-01-01 00:00:00,A, +7 ,9223372036854775808,x,1"],

@@ -21,7 +21,7 @@ def run(spark, odd_tables, tmp_path):
     [
         ("query missing_hours {data}", quality_sql.MISSING_HOURS),
         (
-            "merge {data}/load_revisions.parquet {work}/store --start-from {data}/load_history.parquet --compact",
+            "merge {data}/load_revisions.parquet {work}/store --start-from {data}/load_history.parquet",
             jobs_sql.MERGE_REVISIONS,
         ),
         ("clean-delivery {data}/load_raw.parquet {work}/store", jobs_sql.INCREMENTAL_CLEAN),

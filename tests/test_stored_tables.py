@@ -15,7 +15,7 @@ from loadloom.plans.revising import RevisedReadings
 from loadloom.queries import jobs_sql
 from loadloom.series import Series
 from loadloom.session import small_table
-from loadloom.sources import tables
+from loadloom.sources import stored_table, tables
 from loadloom.sources.stored_table import Selection, StoredTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import hours_after, readings
@@ -49,7 +49,7 @@ def test_a_selection_reads_only_its_keys(spark, table):
 
 def test_replayed_and_unfinished_commits_do_not_count(spark, table, tmp_path):
     table.upsert(small_table(spark, [(1, MAY, "replayed")], SCHEMA), number=1)
-    unfinished = tmp_path / "table [1]" / "commit=0000000002-changes-00000000" / "stored_month=2019-05"
+    unfinished = tmp_path / "table [1]" / "commit=0000000002-0000000002-00000000" / "stored_month=2019-05"
     unfinished.mkdir(parents=True)
     (unfinished / "part-00000.parquet").write_text("cut off")
     assert sorted(row.value for row in table.read().collect()) == ["c", "new"]
@@ -57,11 +57,17 @@ def test_replayed_and_unfinished_commits_do_not_count(spark, table, tmp_path):
     assert sorted(row.value for row in table.read().collect()) == ["c", "retried"]
 
 
-def test_compaction_keeps_the_content(spark, table):
-    table.compact()
-    assert all("snapshot" in path for path in table.read().inputFiles())
-    table.upsert(small_table(spark, [(3, None, "later")], SCHEMA), number=2)
-    assert sorted(table.read().collect()) == [(1, MAY, "new"), (3, None, "later")]
+def test_folding_keeps_the_content_and_bounds_the_commits_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_COMMITS", 2)
+    table, dice, expected = StoredTable(spark, str(tmp_path), SCHEMA, ("key",)), random.Random(0), {}
+    for number in range(12):
+        previous = sorted(row for row in expected.values() if row[2])
+        changes = {key: (key, MAY, dice.choice([None, str(number)])) for key in dice.sample(range(12), 4)}
+        table.upsert(small_table(spark, list(changes.values()), SCHEMA), delete=F.isnull("value"))
+        expected |= changes
+        assert sorted(table.read().collect()) == sorted(row for row in expected.values() if row[2])
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
+    assert sorted(table.read(before=11).collect()) == previous
 
 
 def test_merges_give_one_result_in_any_order_and_when_repeated(spark, odd_tables, tmp_path):
@@ -90,7 +96,8 @@ def test_late_rows_correct_a_gap_that_spans_weeks(spark, tmp_path, stopped_at):
     assert last_commit(spark, cleaner.table).isEmpty()
     cleaner.apply(feed.where("row_id % 45 = 1"))
     assert last_commit(spark, cleaner.table).count() < 200
-    assert_same_rows(cleaner.read(), repair(rows, flag="was_spike"))
+    at_once = repair(rows, flag="was_spike").select("row_id", "country_code", "date_utc", "load_value", "was_spike")
+    assert_same_rows(cleaner.read(), at_once)
 
 
 def test_a_withdrawal_rewrites_only_the_features_that_it_reaches(spark, tmp_path):

@@ -64,8 +64,13 @@ def test_day_first_text_is_not_moved_by_clock_changes(spark):
 
 def test_sheet_number_keeps_only_the_last_dot(spark):
     expected = {
-        **{"1.234.567": 1234.567, "12.345.678.9": 12345678.9, "-1.234.5": -1234.5, "1..5": 1.5},
-        **{"1.234": 1.234, " 1234 ": 1234.0, "1.2345E+03": 1234.5},
+        "1.234.567": 1234.567,
+        "12.345.678.9": 12345678.9,
+        "-1.234.5": -1234.5,
+        "1..5": 1.5,
+        "1.234": 1.234,
+        " 1234 ": 1234.0,
+        "1.2345E+03": 1234.5,
         **dict.fromkeys(["1.234,56", "12d", "inf", "0x1p3", "-", ".", "1 234", "\t1"]),
     }
     assert convert(spark, text.sheet_number, expected) == expected
