@@ -32,8 +32,10 @@ AFTER = "_after"
 
 # Blocks grow rather than exceed this number, which bounds every table broadcast here.
 MAX_BLOCKS = 65_536
-# A row finds its block through joins that each compare it with at most this many ranges.
+# A row finds its block through a few joins, each comparing it with about this many ranges. With
+# more joins than that, the generated method would be too long for the JIT compiler.
 _FAN_OUT = 16
+_MAX_LEVELS = 3
 # Sampled rows per block: enough for even blocks, and to keep the overlap below a tenth.
 _MIN_SAMPLES = 64
 _SAMPLES_PER_MARGIN_ROW = 10
@@ -52,6 +54,7 @@ class Blocks:
     order: tuple[str, ...]
     ranges: DataFrame | None = None
     levels: int = 0
+    fan_out: int = _FAN_OUT
 
     @classmethod
     def of(
@@ -78,8 +81,9 @@ class Blocks:
             return cls(keys, order)
         stride = min(size, max(_MIN_SAMPLES, _SAMPLES_PER_MARGIN_ROW * (before + after)))
         sample = rows.sample(fraction=stride / size, seed=0).select(*keys, sort_key(order).alias("_start"))
-        levels = math.ceil(math.log(longest / size, _FAN_OUT))
-        return cls(keys, order, pin(_ranges(sample, keys, stride, before, after)), levels)
+        levels = min(math.ceil(math.log(longest / size, _FAN_OUT)), _MAX_LEVELS)
+        fan_out = math.ceil((longest / size) ** (1 / levels))
+        return cls(keys, order, pin(_ranges(sample, keys, stride, before, after)), levels, fan_out)
 
     @property
     def is_split(self) -> bool:
@@ -183,10 +187,10 @@ class Blocks:
         """Give each row its block (null in uncut series), and copy it to blocks that overlap it."""
         rows = rows.withColumn(_BLOCK, F.lit(0))
         for level in reversed(range(self.levels)):
-            spans = self._spans(_FAN_OUT**level)
+            spans = self._spans(self.fan_out**level)
             matches = self._within("_low", "_high")
             if level < self.levels - 1:
-                matches &= F.col(_BLOCK) == floor_div(F.col("_span"), _FAN_OUT)
+                matches &= F.col(_BLOCK) == floor_div(F.col("_span"), self.fan_out)
             placed = {_BLOCK: F.col("_span"), _OWN: self._within("_start", "_end")}
             rows = self._join(rows, spans, matches).withColumns(placed).drop(*spans.drop(*self.keys).columns)
         return rows

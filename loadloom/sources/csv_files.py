@@ -74,7 +74,10 @@ def read_csv(
 
 
 def stream_csv(spark: SparkSession, inbox: str, schema: str, form: CsvFormat = COMMA) -> DataFrame:
-    """Stream the files that arrive in ``inbox``. Their headers must list the columns of ``schema``."""
+    """Stream the files that arrive in ``inbox``. Their headers must list the columns of ``schema``.
+
+    A field of the wrong type becomes null, so that one bad line cannot stop the stream for good.
+    """
     return _read_declared(spark.readStream, inbox, schema, form, HEADINGS)
 
 

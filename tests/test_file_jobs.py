@@ -114,7 +114,7 @@ def test_features_from_a_spreadsheet(spark, tmp_path):
 
 def test_the_audit_finds_file_positions_across_splits(spark, tmp_path, with_settings):
     lines = [f"{hours_after(-n)},DE,{0 if n % 37 == 5 else 100}" for n in range(4_000)]
-    for name, part in (("b.csv", lines[500:]), ("a.csv", lines[:500])):
+    for name, part in (("part-100000-a.csv", lines[500:]), ("part-99999-b.csv", lines[90:500]), ("a.csv", lines[:90])):
         (tmp_path / name).write_text("\n".join(["DateUTC,CountryCode,Value", *part]))
     with_settings({"spark.sql.files.maxPartitionBytes": 9_000})
     report = audit_files(spark, str(tmp_path))
