@@ -90,3 +90,11 @@ def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     seen = Observation()
     pinned = pin(rows.observe(seen, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
     return pinned, seen.get
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``pin``, but as Parquet: compressed, and later scans read only the columns that they need."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
