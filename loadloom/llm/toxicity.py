@@ -40,7 +40,10 @@ class Training:
     max_features: int = 512
     steps: int = 400
     learning_rate: float = 0.1
-    decay: float = 1e-5
+    # The ridge penalty, which a feature pays over the fourth power of the evidence for it.
+    decay: float = 0.01
+    # How many clean texts it is worth losing to catch one toxic text.
+    miss_cost: float = 5
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training
         raise ValueError("prior must lie between 0 and 1.")
     sample = stage(_sample(docs, confirmed, training), "toxicity-sample")
     n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
-    features = _telling_features(sample, n_toxic, n_unlabelled, training) if n_toxic else np.zeros(0, int)
+    features, evidence = _telling_features(sample, n_toxic, n_unlabelled, training) if n_toxic else np.zeros((2, 0), int)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), float(np.log(prior)))
     measure = per_worker(docs.sparkSession, lambda: Densities(features))
@@ -94,10 +97,10 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training
         return [lists(columns.astype(np.int32), offsets), lists(values.astype(np.float32), offsets)]
 
     examples = with_computed(sample, F.col("text"), sparse_rows, "columns array<int>, values array<float>", _PART_SIZE)
-    return ToxicityModel(features, *fit(examples.drop("text").toArrow().sort_by("doc_id"), len(features), prior, training))
+    return ToxicityModel(features, *fit(examples.drop("text").toArrow().sort_by("doc_id"), evidence, prior, training))
 
 
-def fit(examples: pa.Table, n_features: int, prior: float, training: Training) -> tuple[np.ndarray, float]:
+def fit(examples: pa.Table, evidence: np.ndarray, prior: float, training: Training) -> tuple[np.ndarray, float]:
     """Minimise the non-negative risk with Adam, and return the weights and the bias.
 
     Weights stay at or above zero: no word makes a text less toxic, so padding cannot hide an insult.
@@ -106,12 +109,13 @@ def fit(examples: pa.Table, n_features: int, prior: float, training: Training) -
     rows, columns = rows_of(sparse.offsets.to_numpy()), sparse.flatten().to_numpy().astype(int)
     values = examples["values"].combine_chunks().flatten().to_numpy()
     toxic, unlabelled = examples["toxic"].to_numpy(), examples["unlabelled"].to_numpy()
+    n_features, penalties = len(evidence), training.decay / evidence**4
     parameters = np.append(np.zeros(n_features), np.log(prior))
     momentum, energy = np.zeros((2, n_features + 1))
     for step in range(1, training.steps + 1):
         margins = parameters[-1] + np.bincount(rows, values * parameters[columns], len(examples))
-        slopes = risk_slopes(margins, toxic, unlabelled, prior)
-        by_weight = np.bincount(columns, values * slopes[rows], n_features) + training.decay * parameters[:-1]
+        slopes = risk_slopes(margins, toxic, unlabelled, prior, training.miss_cost)
+        by_weight = np.bincount(columns, values * slopes[rows], n_features) + penalties * parameters[:-1]
         gradient = np.append(by_weight, slopes.sum())
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-12
@@ -120,7 +124,9 @@ def fit(examples: pa.Table, n_features: int, prior: float, training: Training) -
     return parameters[:-1], float(parameters[-1])
 
 
-def risk_slopes(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def risk_slopes(
+    margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float, miss_cost: float = 1
+) -> np.ndarray:
     """The derivative by each margin of the prior-corrected risk under the sigmoid loss.
 
     While the estimated risk on clean texts is negative, it is the derivative of minus that estimate.
@@ -128,7 +134,7 @@ def risk_slopes(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray,
     scores = _sigmoid(margins)
     as_toxic = prior * toxic / toxic.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
-    shares = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
+    shares = as_clean - miss_cost * as_toxic if as_clean @ scores >= 0 else -as_clean
     return shares * scores * (1 - scores)
 
 
@@ -185,8 +191,8 @@ def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFr
     return texts.groupBy("doc_id").agg(F.min("text").alias("text"), *marks)
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int, training: Training) -> np.ndarray:
-    """The features whose mean density in toxic texts exceeds that in the corpus by the most standard errors."""
+def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int, training: Training) -> list[np.ndarray]:
+    """The best features and their evidence: by how many standard errors they are denser in toxic texts than in all."""
     measure = per_worker(sample.sparkSession, Densities)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +208,8 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int, traini
     evidence = F.round(F.try_divide(F.sum("excess"), F.sqrt(F.sum("variance"))), 6)
     sums = sample.mapInArrow(partial_sums, "feature bigint, excess double, variance double")
     features = sums.groupBy("feature").agg(evidence.alias("evidence")).where("evidence > 1")
-    return features.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow()["feature"].to_numpy()
+    best = features.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow()
+    return [column.to_numpy() for column in best.columns]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
