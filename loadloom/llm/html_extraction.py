@@ -17,12 +17,13 @@ from loadloom.llm.html_tree import HEADINGS, Element, Page
 
 # Element names, ARIA roles, and words of class names and ids that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot "
-    "footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notification pager "
-    "pagination paywall popup promo promotion recommended related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe subscription toolbar topbar trending widget widgets".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login masthead menu "
+    "menubar modal nav navbar navigation newsletter notice notification pager pagination paywall popup promo promotion "
+    "recommended related search share sharing side sidebar signup social sponsor sponsored subscribe subscription "
+    "toolbar topbar trending widget widgets".split()
 )
 # Element names, roles and words that mark the article itself.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -101,7 +102,7 @@ def _furniture(page: Page, words: dict[Element, set[str]]) -> set[Element]:
     An article's own header keeps its headings. A wrapper around the article is spared whatever its name.
     """
     marked = {element for element in page.elements if element.tag in _FURNITURE_TAGS or words[element] & _FURNITURE_WORDS}
-    marked -= _wrappers(page, marked)
+    marked -= {element for element in _wrappers(page, marked) if not words[element] & _COMMENT_WORDS}
     furniture, in_article, in_own_header = set(), set(), set()
     for element in page.elements:
         if element.parent in in_article or words[element] & _ARTICLE_WORDS:
