@@ -101,7 +101,7 @@ def _furniture(page: Page, words: dict[Element, set[str]]) -> set[Element]:
 
     An article's own header keeps its headings. A wrapper around the article is spared whatever its name.
     """
-    marked = {element for element in page.elements if element.tag in _FURNITURE_TAGS or words[element] & _FURNITURE_WORDS}
+    marked = {element for element, own in words.items() if element.tag in _FURNITURE_TAGS or own & _FURNITURE_WORDS}
     marked -= {element for element in _wrappers(page, marked) if not words[element] & _COMMENT_WORDS}
     furniture, in_article, in_own_header = set(), set(), set()
     for element in page.elements:

@@ -142,11 +142,13 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.as_integer_ratio()
     reach = F.call_function("div", (F.col("size") - lost) * (above + below), F.lit(above)) - F.col("size")
     entries = entries.withColumn("reach", F.least(reach, F.lit(2**31 - 1)))
-    related = entries.where("head IS NOT NULL").groupBy("token", "family").agg(F.min("size"), F.min("needed"), F.max("reach"))
+    most_lenient = [F.min("size"), F.min("needed"), F.max("reach")]
+    related = entries.where("head IS NOT NULL").groupBy("token", "family").agg(*most_lenient)
     entries = entries.where("head IS NULL").select("token", "family", "size", "needed", "reach").union(related)
 
     lengths = entries.where(F.col("token") >= FIRST_RECURRING).groupBy("token").count()
-    long_lists = lengths.select("token", F.ceil(F.col("count") / _half_tile(sets)).alias("stripes")).where("stripes > 1")
+    stripes = F.ceil(F.col("count") / _half_tile(sets)).alias("stripes")
+    long_lists = lengths.select("token", stripes).where("stripes > 1")
     entries = lookup_join(entries, long_lists, ["token"], "left").fillna({"stripes": 1})
     entries = entries.withColumn("stripe", F.pmod(F.xxhash64("family"), "stripes"))
     stripe, other = F.col("stripe"), F.col("other")
@@ -181,7 +183,9 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _family_parts(docs: DataFrame, sets: DataFrame, candidates: DataFrame, shingler: Callable[[], Shingler]) -> DataFrame:
+def _family_parts(
+    docs: DataFrame, sets: DataFrame, candidates: DataFrame, shingler: Callable[[], Shingler]
+) -> DataFrame:
     """The whole sets of the candidate families, as one ``Family`` per ``part`` of bounded size.
 
     They are shingled again, which costs less than storing the sets of all documents.
@@ -193,7 +197,7 @@ def _family_parts(docs: DataFrame, sets: DataFrame, candidates: DataFrame, shing
     members = lookup_join(docs, members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["doc_id"])
     members = with_computed(members, F.col("text"), lambda texts: [pack(*shingler()(texts))], "tokens binary")
     gathered = members.groupBy("family", "part", "parts").agg(F.collect_list(F.struct("doc_id", "copies", "tokens")))
-    schema = ", ".join(["family bigint, part bigint, parts bigint", *(f"{name} array<bigint>" for name in _PART_COLUMNS)])
+    schema = "family bigint, part bigint, parts bigint" + "".join(f", {name} array<bigint>" for name in _PART_COLUMNS)
     return stage(gathered.toDF("family", "part", "parts", "members").mapInArrow(_as_families, schema), "families")
 
 

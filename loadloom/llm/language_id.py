@@ -71,7 +71,7 @@ def learn_languages(examples: DataFrame, dimensions: int = 2_048, texts_per_lang
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} distinct values.")
-    rates = small_table(spark, [(lang, texts_per_language / count) for lang, count in counts], "lang string, rate double")
+    rates = small_table(spark, [(lang, texts_per_language / n) for lang, n in counts], "lang string, rate double")
     sample = labelled.join(F.broadcast(rates), "lang").where(lot("doc_id") < F.col("rate"))
     alphabet = per_worker(spark, Alphabet)
 

@@ -33,7 +33,8 @@ def summarise_tile(
         nodes, labels = np.append(row_ids, column_ids), np.append(row_labels, column_labels)
         counts = np.append(counts, np.sum(np.broadcast_to(row_weights, linked.T.shape), axis=1, where=linked.T))
     has_link = counts > 0
-    return pa.record_batch([nodes[has_link], column_ids[labels[has_link]], counts[has_link]], ["node", "root", "n_links"])
+    roots = column_ids[labels[has_link]]
+    return pa.record_batch({"node": nodes[has_link], "root": roots, "n_links": counts[has_link]})
 
 
 def merge_tiles(tile_links: DataFrame) -> DataFrame:
@@ -41,4 +42,5 @@ def merge_tiles(tile_links: DataFrame) -> DataFrame:
     tile_links = stage(tile_links, "links")
     counts = tile_links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(tile_links.select("node", "root"))
-    return counts.join(roots, "node", "left").select("node", "n_links", F.coalesce("root", "node").alias("component_id"))
+    component = F.coalesce("root", "node").alias("component_id")
+    return counts.join(roots, "node", "left").select("node", "n_links", component)

@@ -63,7 +63,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``ids`` padded to ``capacity``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each sequence's ``ids``, padded to ``capacity``, its ``n_tokens``, and its ``doc_ids`` and their ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

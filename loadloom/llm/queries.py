@@ -29,7 +29,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = learn_toxicity(docs.where(~held_out), labels.where("toxic = 1"), toxic_share(labels))
-    return model.predict(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = model.predict(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def read_model(path: str) -> PieceModel:
         "no byte fallback": not trainer.byte_fallback,
         "a character map": normaliser.precompiled_charsmap or proto.denormalizer_spec.precompiled_charsmap,
         "no leading word marks": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
-        "user-defined or unused pieces": any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces),
+        "user-defined or unused pieces": {piece.type for piece in proto.pieces} & {kinds.USER_DEFINED, kinds.UNUSED},
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"Cannot compile {path}: it has {', '.join(reasons)}.")

@@ -16,7 +16,7 @@ _PROBES_AT_ONCE = 512
 _TOKENS_AT_ONCE = 2_048
 
 
-def probe_lists(starts_list: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def probe_lists(starts_list: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield the pairs of entries of one index list whose sets can still be similar, each pair once.
 
     An entry has its set's size, and a reach: the largest size of a partner, given the tokens that are
@@ -31,7 +31,8 @@ def probe_lists(starts_list: np.ndarray, sizes: np.ndarray, reaches: np.ndarray)
     has_successor = np.flatnonzero(~starts_list[1:])
     for start in range(0, len(has_successor), _PROBES_AT_ONCE):
         probes = has_successor[start : start + _PROBES_AT_ONCE]
-        which, visited = ranges(blocks[probes], np.searchsorted(block_keys, list_keys[probes] + reaches[probes], "right"))
+        out_of_reach = np.searchsorted(block_keys, list_keys[probes] + reaches[probes], "right")
+        which, visited = ranges(blocks[probes], out_of_reach)
         probes = probes[which]
         skip_from = np.searchsorted(entry_keys, (visited << 32) - sizes[probes], "right")
         which, partners = ranges(np.maximum(block_starts[visited], probes + 1), skip_from)

@@ -42,7 +42,8 @@ class Shingler:
         vocabulary, words, word_offsets = _words(texts, self._width)
         hashes, starts, offsets = _shingles(vocabulary[words], word_offsets, self._width)
         running = offsets_of(self._levels[_slots(vocabulary)][words])
-        commonness = np.minimum((running[starts + self._width] - running[starts]) * 3 // self._width, _RECURRING_RANK - 1)
+        word_levels = running[starts + self._width] - running[starts]
+        commonness = np.minimum(word_levels * 3 // self._width, _RECURRING_RANK - 1)
         levels = self._levels[_slots(hashes)]
         ranks = np.where(levels > 0, _RECURRING_RANK + levels, commonness)
         tokens = ranks << _HASH_BITS | (hashes >> (64 - _HASH_BITS)).view(np.int64)

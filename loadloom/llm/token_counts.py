@@ -36,7 +36,7 @@ class TokenLedger:
     path: str
 
     def totals(self) -> DataFrame:
-        """``n_docs`` and ``n_tokens`` of every group that has documents. Null is a source or language like any other."""
+        """``n_docs`` and ``n_tokens`` of every group that has documents. A null source or language is a group too."""
         return self._read("totals", self._commits()[-1:], _TOTALS)
 
     def apply(self, batch_id: int, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
@@ -70,7 +70,8 @@ class TokenLedger:
         typed = deltas.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_DELTAS)])
         _net(typed, ["doc_id", *_GROUP]).sortWithinPartitions("doc_id").write.parquet(f"{self.path}/deltas/{name}")
         changes = self._read("deltas", [name], _TOTALS)
-        _net(self._read("totals", commits[-1:], _TOTALS).union(changes), _GROUP).write.parquet(f"{self.path}/totals/{name}")
+        previous = self._read("totals", commits[-1:], _TOTALS)
+        _net(previous.union(changes), _GROUP).write.parquet(f"{self.path}/totals/{name}")
         return True
 
     def _commits(self) -> list[str]:
@@ -79,7 +80,8 @@ class TokenLedger:
     def _read(self, table: str, commits: list[str], schema: str) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[files.escape_glob(f"{self.path}/{table}/{name}") for name in commits])
+        folders = [files.escape_glob(f"{self.path}/{table}/{name}") for name in commits]
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def _negated(deltas: DataFrame) -> DataFrame:

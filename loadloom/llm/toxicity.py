@@ -75,7 +75,9 @@ def toxic_share(labels: DataFrame) -> float:
     return (toxic + 0.5) / (reviewed + 1)
 
 
-def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()
+) -> ToxicityModel:
     """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``confirmed`` as toxic.
 
     ``prior`` is the share of toxic texts in ``docs``. Both kinds are sampled by a hash of the id, within the
@@ -86,7 +88,9 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training
         raise ValueError("prior must lie between 0 and 1.")
     sample = stage(_sample(docs, confirmed, training), "toxicity-sample")
     n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
-    features, evidence = _telling_features(sample, n_toxic, n_unlabelled, training) if n_toxic else np.zeros((2, 0), int)
+    features, evidence = np.zeros((2, 0), int)
+    if n_toxic:
+        features, evidence = _telling_features(sample, n_toxic, n_unlabelled, training)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), float(np.log(prior)))
     measure = per_worker(docs.sparkSession, lambda: Densities(features))

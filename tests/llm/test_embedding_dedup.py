@@ -20,7 +20,8 @@ def brute_force(rows: list, threshold: float = 0.98) -> dict:
     ]
     links = {vec_id: [] for vec_id, _, _ in rows}
     for vec_id, unit, group in usable:
-        links[vec_id] = [other for other, its, same in usable if other != vec_id and same == group and unit @ its >= threshold]
+        peers = [(other, its) for other, its, same in usable if other != vec_id and same == group]
+        links[vec_id] = [other for other, its in peers if unit @ its >= threshold]
     return {vec_id: (len(links[vec_id]), root, root == vec_id) for vec_id, root in least_reachable(links).items()}
 
 

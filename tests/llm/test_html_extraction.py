@@ -36,6 +36,7 @@ LAYOUTS = {
     "never closed": f"<html><head><title>T</title><body><article><p><b>{FIRST}<br><p>Short.</i></div><p>{SECOND}",
     "deeply nested": "<div>" * 5_000 + STORY,
 }
+TAGS = sorted(set(re.findall(r"<[^>]*>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -55,7 +56,8 @@ def test_the_headline_stays(page):
 
 
 def test_blocks_are_decoded_and_nothing_in_them_is_lost():
-    page = "<article><h2>A&amp;lt;</h2><p> un<b>bold</b>ed\n\t&#233;&nbsp;x </p><ul><li>1<li>1</ul><p><a href=/>Source</a>"
+    page = "<article><h2>A&amp;lt;</h2><p> un<b>bold</b>ed\n\t&#233;&nbsp;x </p>"
+    page += "<ul><li>1<li>1</ul><p><a href=/>Source</a>"
     assert main_text(page) == "A&lt;\n\nunbolded é x\n\n1\n\n1\n\nSource"
 
 
@@ -65,7 +67,7 @@ def test_pages_without_an_article_are_empty(page):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values()))[:150] + [*"<>&x ", "<![y", "&#" + "9" * 5_000])))
+@given(st.lists(st.sampled_from([*TAGS, *"<>&x ", "<![y", "&#" + "9" * 5_000])))
 def test_any_tag_soup_gives_tidy_blocks(fragments):
     text = main_text("".join(fragments))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -51,7 +51,8 @@ def test_probing_skips_only_entries_out_of_reach(entries):
     tokens, sizes, reaches = np.array(entries).T
     found = [pair for sides in probe_lists(run_starts(tokens), sizes, reaches) for pair in zip(*sides)]
     pairs = combinations(range(len(entries)), 2)
-    assert found == [(a, b) for a, b in pairs if tokens[a] == tokens[b] and sizes[a] <= reaches[b] and sizes[b] <= reaches[a]]
+    in_reach = (tokens[:, None] == tokens) & (sizes[:, None] <= reaches)
+    assert found == [(a, b) for a, b in pairs if in_reach[a, b] and in_reach[b, a]]
 
 
 @settings(deadline=None, database=None)

@@ -68,7 +68,8 @@ def test_the_shortest_path_is_a_likeliest_unigram_segmentation(unigram, texts):
     ours, library = unigram
     for text, ids in zip(texts, ours.encode(pa.array(texts)).to_pylist()):
         assert library.decode(ids) == library.decode(library.encode(text))
-        assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, library.encode(text))), 1e-5)
+        best = sum(map(library.get_score, library.encode(text)))
+        assert sum(map(library.get_score, ids)) == pytest.approx(best, rel=1e-5)
 
 
 def test_odd_rows_make_the_round_trip(spark):
@@ -101,5 +102,7 @@ def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
 
 def test_the_query_encodes_every_document(spark, small_tables):
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
-    ids = {doc.doc_id: library.encode(doc.text) for doc in queries.read_table(spark, small_tables, "documents").collect()}
-    assert by_id(queries.sentence_pieces(spark, small_tables)) == {key: (own, len(own), True) for key, own in ids.items()}
+    docs = queries.read_table(spark, small_tables, "documents").collect()
+    ids = {doc.doc_id: library.encode(doc.text) for doc in docs}
+    expected = {doc_id: (own, len(own), True) for doc_id, own in ids.items()}
+    assert by_id(queries.sentence_pieces(spark, small_tables)) == expected

@@ -48,7 +48,8 @@ def stored(ledger: TokenLedger) -> Counter:
 def test_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     ours, library = encoders
     assert ours.by_words
-    assert ours.encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ours.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
@@ -89,7 +90,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     for batch_id in (3, 1, 20, -4):
         deleted = draw.choices(range(30), k=8)
         counts = {
-            (draw.randrange(30), draw.choice("vw")): (draw.choice(["a", "b", None]), draw.choice("xy"), draw.randrange(9))
+            (draw.randrange(30), draw.choice("vw")): (draw.choice([*"ab", None]), draw.choice("xy"), draw.randrange(9))
             for _ in range(25)
         }
         live = {key: row for key, row in live.items() if key[0] not in deleted} | counts
