@@ -24,8 +24,8 @@ ODD_TEXTS = [
     " \t\n",
     "12345 !!! 6.7",
     "x",
-    "Tabs\tand\r\nbreaks,\x0b form\x0cfeeds and wide  spaces. ",
-    "İstanbul ΟΔΟΣ é \U0001f600 你好，世界 \x00 it's <|endoftext|> <s>",
+    "Tabs\tand\r\nbreaks,\x0b form\x0cfeeds\u00a0and\u2003wide  spaces. ",
+    "İstanbul ΟΔΟΣ e\u0301 \U0001f600 你好，世界 \x00 it's <|endoftext|> <s>",
     "a" * 3_000,
     " ".join(f"word{number % 9_973}" for number in range(30_000)),
 ]

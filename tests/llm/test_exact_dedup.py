@@ -27,7 +27,7 @@ def test_texts_that_differ_in_one_block_or_its_place_stay_apart(spark):
 
 def test_odd_rows(spark):
     long = ODD_TEXTS[-1]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long.replace(" ", "\r\n\x0b\x0c"), long[:-1] + "!", "a b", "a b", " a b", " "]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long.replace(" ", "\r\n\x0b\x0c"), long[:-1] + "!", "a b", "a\u00a0b", " a b", " "]
     assert by_id(exact_duplicates(with_clashing_columns(documents(spark, texts)), 32_768)) == brute_force(texts)
 
 

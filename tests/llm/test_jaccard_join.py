@@ -40,7 +40,7 @@ def texts() -> dict:
     made += [" ".join(counted[start : start + 40]) for start in range(0, 100, 2)]
     made += [" ".join(counted[:length]) for length in range(1, 35)]
     made += [f"{originals[2]} {prose(draw, draw.randint(1, 12))}" for _ in range(120)]
-    made += [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\x0b\nwords ", "two words", "É", "é", *[originals[1]] * 40]
+    made += [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\x0b\nwords ", "two\u00a0words", "É", "é", *[originals[1]] * 40]
     return dict(zip(draw.sample(range(-50, 2**40), len(made)), made))
 
 

@@ -89,7 +89,7 @@ def test_ids_that_no_text_gives_are_decoded_too(spark):
     byte = {value: 3 + value for value in (0x41, 0xFF)}
     rows = list(enumerate([None, [1, byte[0x41], 2], [byte[0x41], None, -1, 10**6], [byte[0xFF]]]))
     decoded = decode_pieces(small_table(spark, rows, "id int, ids array<int>"), tokenizer_file(queries.PIECE_MODEL))
-    assert [row.text for row in decoded.orderBy("id").collect()] == ["", "A", "A" + " ⁇ " * 3, "�"]
+    assert [row.text for row in decoded.orderBy("id").collect()] == ["", "A", "A" + " ⁇ " * 3, "\ufffd"]
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):

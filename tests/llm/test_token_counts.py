@@ -19,7 +19,7 @@ from loadloom.session import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 
 TOKENIZERS = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
-FRAGMENTS = [*"aZs.,' \n\t\r\x0b\x1c1é́ \u0085 　Σ你!", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZs.,' \n\t\r\x0b\x1c1é\u0301\u00a0\u0085\u2003\u3000Σ你!", "  ", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=5)
 COUNTS = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint"
 
