@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import DAY_HOURS, WEEK_HOURS
-from loadloom.operators.hourly import HOUR, LOAD, hour_start, with_lags
+from loadloom.functions.clock import DAY_HOURS, WEEK_HOURS, floor_div
+from loadloom.operators.hourly import HOUR, LOAD, hour_of_week, hour_start, with_lags
 from loadloom.series import CODE
 
 NAIVE_LAGS = (1, DAY_HOURS, WEEK_HOURS)
@@ -18,6 +19,8 @@ MIN_HISTORY_HOURS = 2 * WEEK_HOURS
 LEVEL_GAIN = 0.02
 OFFSET_GAIN = 0.3
 
+_STATES_PER_BATCH = 1_024
+
 
 def backtest_naive(hourly: DataFrame, lags: Sequence[int] = NAIVE_LAGS) -> DataFrame:
     """Per series and lag, the errors of repeating the load that many hours earlier, over the same hours."""
@@ -50,28 +53,36 @@ def smoothing_forecast(
 ) -> DataFrame:
     """Each series' next 24 hours, by exponential smoothing of a level and 168 weekly offsets.
 
-    Every step needs the one before, so a series' hourly loads flow through one task in order. They
-    are streamed, not gathered: the task holds only the 169 numbers of the current series.
+    Every week needs the one before, so a series' weeks flow through one task in order, as one row each.
+    They are streamed, not gathered: the task holds only the 169 numbers of the current series.
     """
     smooth = partial(_smooth, level_gain=level_gain, offset_gain=offset_gain, min_hours=min_hours)
-    ordered = hourly.select(CODE, HOUR, LOAD).repartition(CODE).sortWithinPartitions(CODE, HOUR)
-    states = ordered.mapInPandas(smooth, f"{CODE} string, last_hour int, level double, offsets array<double>")
-    forecast = F.col("level") + F.get("offsets", F.pmod(HOUR, F.lit(WEEK_HOURS)))
+    weeks = hourly.repartition(CODE).groupBy(CODE, floor_div(F.col(HOUR), WEEK_HOURS).alias("week"))
+    weeks = weeks.agg(F.sort_array(F.collect_list(F.struct(HOUR, LOAD))).alias("hours"))
+    ordered = weeks.sortWithinPartitions(CODE, "week").select(CODE, f"hours.{HOUR}", f"hours.{LOAD}")
+    states = ordered.mapInArrow(smooth, f"{CODE} string, last_hour int, level double, offsets array<double>")
+    forecast = F.col("level") + F.get("offsets", hour_of_week())
     return next_hours(states).select(CODE, "horizon", hour_start(), forecast.alias("forecast"))
 
 
 def _smooth(
-    batches: Iterator[pd.DataFrame], level_gain: float, offset_gain: float, min_hours: int
-) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in zip(*(batch[name].tolist() for name in (CODE, HOUR, LOAD))))
-    for code, series in groupby(rows, itemgetter(0)):
-        offsets = [0.0] * WEEK_HOURS
-        _, hour, level = next(series)
-        seen = 1
-        for _, hour, load in series:
-            error = load - level - offsets[hour % WEEK_HOURS]
-            level += level_gain * error
-            offsets[hour % WEEK_HOURS] += offset_gain * error
-            seen += 1
-        if seen >= min_hours:
-            yield pd.DataFrame({CODE: [code], "last_hour": [hour], "level": [level], "offsets": [offsets]})
+    batches: Iterator[pa.RecordBatch], level_gain: float, offset_gain: float, min_hours: int
+) -> Iterator[pa.RecordBatch]:
+    """A week uses each offset at most once, so all its levels are one convolution of the loads less the offsets."""
+    decay = (1 - level_gain) ** np.arange(WEEK_HOURS + 1)
+
+    def final_states() -> Iterator[tuple]:
+        for code, weeks in groupby((week for batch in batches for week in zip(*batch.columns)), itemgetter(0)):
+            offsets, level, seen = np.zeros(WEEK_HOURS), None, 0
+            for _, hours, loads in weeks:
+                hours, loads = hours.values.to_numpy(), loads.values.to_numpy()
+                adjusted = loads - offsets[hours % WEEK_HOURS]
+                levels = np.convolve(np.append(level if seen else loads[0], level_gain * adjusted), decay)
+                offsets[hours % WEEK_HOURS] += offset_gain * (adjusted - levels[: len(loads)])
+                level, seen = levels[len(loads)], seen + len(loads)
+            if seen >= min_hours:
+                yield code.as_py(), hours[-1], level, offsets
+
+    states = final_states()
+    while some := list(islice(states, _STATES_PER_BATCH)):
+        yield pa.record_batch([pa.array(column) for column in zip(*some)], [CODE, "last_hour", "level", "offsets"])

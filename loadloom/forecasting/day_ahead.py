@@ -1,8 +1,10 @@
 """One day-ahead model for all series: its test, its prediction intervals and its forecasts."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.regression import GeneralizedLinearRegressionModel as Model
@@ -13,15 +15,19 @@ from loadloom.forecasting.baselines import MIN_HISTORY_HOURS, next_hours
 from loadloom.forecasting.examples import decode, encode, examples_and_cutoffs, is_example, with_inputs
 from loadloom.functions import clock
 from loadloom.functions.values import finite
-from loadloom.operators.hourly import HOUR, LOAD, hour_start
+from loadloom.operators.hourly import HOUR, LOAD, hour_of_week, hour_start
+from loadloom.operators.lookup import Lookup
 from loadloom.series import CODE
 from loadloom.session import pin
 from loadloom.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Adds the `predicted` load to rows that have the models' inputs.
+Forecaster = Callable[[DataFrame], DataFrame]
+
 TRAIN_PERCENT = 80
-PENALTY = 1e-4
+PENALTY = 2e-3
 INTERVAL = (0.1, 0.9)
 # With this many training examples, a series' own errors count as much as those of all series.
 _OWN_ERRORS_FROM = clock.WEEK_HOURS
@@ -80,7 +86,8 @@ def prediction_intervals(hourly: DataFrame, interval: tuple[float, float] = INTE
     """
     earlier, later = split_examples(hourly)
     model = train(earlier)
-    errors = pin(predict(model, earlier).select(CODE, (F.col("label") - F.col("prediction")).alias("error")))
+    error = (F.col(LOAD) - F.col("predicted")) / F.col("scale")
+    errors = pin(predict(model, earlier).select(CODE, error.alias("error")))
     pooled = errors.approxQuantile("error", list(interval), 0.001) or [0.0, 0.0]
     own = errors.groupBy(CODE).agg(
         F.percentile_approx("error", list(interval), 1_000).alias("quantiles"),
@@ -94,25 +101,33 @@ def prediction_intervals(hourly: DataFrame, interval: tuple[float, float] = INTE
     return predict(model, later).join(own, CODE, "left").select(*_test_columns(), lower, upper)
 
 
-def forecast_next_day(hourly: DataFrame, model_path: str, min_hours: int = MIN_HISTORY_HOURS) -> DataFrame:
-    """Train on all history, store the model, and forecast the 24 hours after each series' ``origin``.
+def forecast_next_day(hourly: DataFrame, forecaster: Forecaster | str, min_hours: int = MIN_HISTORY_HOURS) -> DataFrame:
+    """Forecast the 24 hours after each series' ``origin``.
 
-    Series with fewer than ``min_hours`` loads repeat their last one.
+    ``forecaster`` may also be a new folder, in which a model trained on all history is then stored. Hours that
+    a long pause leaves without any input follow the series' own weekly profile. Series with fewer than
+    ``min_hours`` loads repeat their last one.
     """
     ends = hourly.groupBy(CODE).agg(
         F.count("*").alias("history_hours"), F.max(HOUR).alias("last_hour"), F.max_by(LOAD, HOUR).alias("last_load")
     )
     rows = pin(with_inputs(hourly.unionByName(next_hours(ends), allowMissingColumns=True)))
-    model = _stored(train(rows.where(is_example())), model_path)
+    if isinstance(forecaster, str):
+        forecaster = partial(predict, _stored(train(rows.where(is_example())), forecaster))
     is_modelled = F.col("history_hours") >= min_hours
-    return predict(model, rows.where(F.isnotnull("horizon"))).select(
+    ahead = forecaster(rows.where(F.isnotnull("horizon"))).withColumn("predicted", finite(F.col("predicted")))
+    ahead = pin(ahead.select(*ends.columns, HOUR, "horizon", "predicted"))
+    paused = Lookup(ahead.where(is_modelled & F.isnull("predicted")).select(CODE, "last_hour").distinct(), [CODE])
+    profiles = _weekly_profiles(paused.join(rows.where(F.isnull("horizon")).select(CODE, HOUR, LOAD)))
+    by_profile = F.coalesce(F.try_element_at("profile", hour_of_week()), "profile_mean") + F.col("offset")
+    return ahead.join(profiles, CODE, "left").select(
         CODE,
         clock.hour_start(F.col("last_hour")).alias("origin"),
         "horizon",
         hour_start(),
         "history_hours",
         F.when(is_modelled, "model").otherwise("last_value").alias("method"),
-        F.coalesce(F.when(is_modelled, finite(F.col("predicted"))), "last_load").alias("forecast"),
+        F.when(is_modelled, F.coalesce("predicted", by_profile)).otherwise(F.col("last_load")).alias("forecast"),
     )
 
 
@@ -121,13 +136,29 @@ def forecast_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _FORECASTS, keys=(CODE, "origin", "horizon"))
 
 
-def publish_next_day(hourly: DataFrame, folder: str) -> DataFrame:
-    """Forecast the next day, add to the ``models`` and ``forecasts`` in ``folder``, and return this run's rows."""
-    forecasts = pin(forecast_next_day(hourly, f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+def publish_next_day(hourly: DataFrame, folder: str, forecaster: Forecaster | None = None) -> DataFrame:
+    """Forecast the next day, add to the ``forecasts`` in ``folder``, and return this run's rows.
+
+    Without a ``forecaster``, a new model is trained and added to the folder's ``models``.
+    """
+    forecasts = pin(forecast_next_day(hourly, forecaster or f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
     forecast_table(hourly.sparkSession, f"{folder}/forecasts").upsert(forecasts)
     return forecasts
 
 
+def _weekly_profiles(hourly: DataFrame) -> DataFrame:
+    """Each series' median load by hour of the week, and the ``offset`` from it in the week up to ``last_hour``."""
+    is_recent = F.col(HOUR) > F.col("last_hour") - clock.WEEK_HOURS
+    slots = hourly.groupBy(CODE, hour_of_week().alias("slot")).agg(
+        F.median(LOAD).alias("usual"), F.max(F.when(is_recent, F.col(LOAD))).alias("recent")
+    )
+    return slots.groupBy(CODE).agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "usual"))).alias("profile"),
+        F.avg("usual").alias("profile_mean"),
+        F.median(F.col("recent") - F.col("usual")).alias("offset"),
+    )
+
+
 def _stored(model: Model, path: str) -> Model:
     model.save(path)
     return Model.load(path)

@@ -1,8 +1,9 @@
 """Day-ahead examples that all series can share, whatever their size.
 
 A forecast starts from ``typical``, the median of several naive guesses, which a single faulty load
-cannot move far. Models learn a correction to it in units of the series' own ``scale``. Inputs and
-corrections are clipped, so spikes in the history distort neither training nor prediction.
+cannot move far. Models learn a correction to it in units of ``scale``, which is how much the series
+has lately differed from one week to the next. What a model sees of a deviation of many such units is
+limited, so spikes distort neither training nor prediction, while a volatile series keeps its swings.
 """
 
 import math
@@ -27,20 +28,26 @@ INPUTS = {
     "rolling": ("last_day_mean", "week_ago_day_mean"),
 }
 
-# The largest deviation from `typical`, in units of `scale`, that a model sees.
-_CLIP = 0.3
+# A deviation of more units of `scale` than this is taken for a fault.
+_FAULT_SCALES = 8
+# No series is taken to be steadier than this share of its size.
+_MIN_VOLATILITY = 0.002
 # Days whose load relates to the day before in a way of their own: Monday, Saturday and Sunday.
 _TURNING_DAYS = (0, 5, 6)
 
 
 def with_inputs(hourly: DataFrame) -> DataFrame:
-    """Add all ``INPUTS`` to every hour. Hours to be forecast may be included, with a null load."""
+    """Add all ``INPUTS`` and ``volatility`` to every hour. Hours to be forecast may be included, with a null load."""
     frames = {
         **{f"lag_{lag}h": load_at(-lag) for lag in LAGS},
         "last_day_mean": F.avg(LOAD).over(hours_between(-47, -24)),
         "week_ago_day_mean": F.avg(LOAD).over(hours_between(-215, -192)),
     }
-    rows = with_clock_frames(hourly, frames, before=max(LAGS))
+    # A change over the mean size of its two loads is at most 2, so a spike hardly moves the average.
+    before = F.coalesce("lag_168h", "lag_24h")
+    change = F.try_divide(F.abs(F.col(LOAD) - before), (F.abs(LOAD) + F.abs(before)) / 2)
+    volatility = {"volatility": F.avg(change).over(hours_between(-95, -24))}
+    rows = with_clock_frames(hourly, frames, before=max(LAGS), then=volatility)
     return rows.withColumns({"hour": hour_of_day(), "day_of_week": F.weekday(load_date())})
 
 
@@ -65,14 +72,16 @@ def encode(rows: DataFrame) -> DataFrame:
     moved = [lag[168] + lag[24] - lag[192], lag[336] + lag[24] - lag[360]]
     guesses = [lag[24], lag[168], lag[336], lag[504], *moved]
     rows = rows.withColumns({"_guesses": _sorted(guesses), "_sizes": _sorted([F.abs(load) for load in lag.values()])})
-    scale = F.coalesce(F.nullif(median_of_sorted(F.col("_sizes")), F.lit(0.0)), F.lit(1.0))
+    size = F.coalesce(F.nullif(median_of_sorted(F.col("_sizes")), F.lit(0.0)), F.lit(1.0))
+    scale = size * F.greatest("volatility", F.lit(_MIN_VOLATILITY))
     rows = rows.withColumns({"typical": median_of_sorted(F.col("_guesses")), "scale": scale})
 
     def relative(difference: Column) -> Column:
-        return F.least(F.greatest(F.zeroifnull(difference / F.col("scale")), F.lit(-_CLIP)), F.lit(_CLIP))
+        limit = F.lit(_FAULT_SCALES)
+        return F.least(F.greatest(F.zeroifnull(difference / F.col("scale")), -limit), limit)
 
     typical, weekday = F.col("typical"), F.col("day_of_week")
-    differences = [guess - typical for guess in (*guesses, lag[48], lag[192])]
+    differences = [guess - typical for guess in (*guesses, lag[48], *map(F.col, INPUTS["rolling"]))]
     differences.append(F.col("last_day_mean") - F.col("week_ago_day_mean"))
     deviations = {f"_deviation_{index}": relative(difference) for index, difference in enumerate(differences)}
     days = {f"_is_day_{day}": F.when(weekday == day, 1.0).otherwise(0.0) for day in _TURNING_DAYS}

@@ -1,5 +1,7 @@
 """Monthly energy and peak load for the years ahead, as level times growth times season."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,23 +11,28 @@ from loadloom.series import CODE
 from loadloom.session import pin
 
 HORIZON_MONTHS = 24
+# A month with fewer loads says too little about growth or seasons.
 MIN_MONTH_HOURS = clock.WEEK_HOURS
-# Yearly growth beyond this is taken for a change in metering rather than in demand.
-MAX_GROWTH = 0.10
 # Growth seen in this many year-on-year comparisons is believed by half.
 _GROWTH_DOUBT = 2
 # Loads more than so many interquartile ranges outside a month's quartiles are faults.
 _FENCE = 3
+# A step between two months is a change in metering if it is this large, and so many times the usual step.
+_SHIFT, _SHIFT_STEPS = math.log(1.15), 3
 
 
 def demand_outlook(hourly: DataFrame, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
-    """Project each series that has a month with a week of positive load, from its last such month on.
+    """Project every series from its last month on. ``basis`` says from what:
+
+    - ``trend``: its months with a week of loads. Growth is the median change between equal months of
+      consecutive years, leaving out those with one of its ``level_shifts`` between them.
+    - ``short_history``: its last year has no such month, so the loads that it has are carried on without growth.
+    - ``signed_level``: a month of its last year is not positive, so neither growth nor seasons apply.
 
-    Growth is the median change between equal months of consecutive years. Seasons are the series'
-    own if it has seen all twelve months, else the median of the series that have, else flat.
+    ``seasons`` are the series' own if it has seen all twelve months, else the median of those that have, else flat.
     """
-    months = pin(_with_trend(_monthly_levels(hourly)))
-    own = months.groupBy(CODE, "month").agg(F.median("untrended").alias("untrended"))
+    months = pin(_with_trend(_with_shifts(_telling(_monthly_levels(hourly)))))
+    own = months.where("basis = 'trend'").groupBy(CODE, "month").agg(F.median("untrended").alias("untrended"))
     year = Window.partitionBy(CODE)
     own_season = F.when(F.count("*").over(year) == 12, F.col("untrended") / F.avg("untrended").over(year))
     own = own.select(CODE, "month", own_season.alias("own_season")).where(F.isnotnull("own_season"))
@@ -33,18 +40,19 @@ def demand_outlook(hourly: DataFrame, horizon_months: int = HORIZON_MONTHS) -> D
 
     def with_season(rows: DataFrame) -> DataFrame:
         rows = rows.join(own, [CODE, "month"], "left").join(twelve_shared, "month", "left")
+        rows = rows.withColumn("shared_season", F.when(F.col("basis") != "signed_level", F.col("shared_season")))
         return rows.withColumn("season", F.coalesce("own_season", "shared_season", F.lit(1.0)))
 
-    last_year = with_season(months.where(F.col("age") < 12))
-    now = last_year.groupBy(CODE, "annual_growth", "history_months").agg(
-        F.max("month_start").alias("last_month"),
+    last_year = with_season(months.where("age < 12 AND later_shifts = 0"))
+    now = last_year.groupBy(CODE, "last_month", "basis", "annual_growth", "level_shifts", "history_months").agg(
         F.median(F.col("untrended") / F.col("season")).alias("level"),
-        F.median(F.col("peak") / F.col("level")).alias("peak_ratio"),
+        F.median(F.col("untrended_peak") / F.col("season")).alias("peak"),
     )
     ahead = now.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_months))))
     month_start = F.add_months("last_month", "months_ahead")
     ahead = with_season(ahead.withColumns({"month_start": month_start, "month": F.month(month_start)}))
-    mean_load = F.col("level") * _growth_over(F.col("months_ahead")) * F.col("season")
+    factor = _growth_over(F.col("months_ahead")) * F.col("season")
+    mean_load = F.col("level") * factor
     seasons = F.when(F.isnotnull("own_season"), "own").when(F.isnotnull("shared_season"), "shared").otherwise("flat")
     return ahead.select(
         CODE,
@@ -52,10 +60,12 @@ def demand_outlook(hourly: DataFrame, horizon_months: int = HORIZON_MONTHS) -> D
         "months_ahead",
         mean_load.alias("mean_load"),
         (mean_load * F.dayofmonth(F.last_day("month_start")) * clock.DAY_HOURS).alias("energy_mwh"),
-        (mean_load * F.col("peak_ratio")).alias("peak_load"),
+        (F.col("peak") * factor).alias("peak_load"),
         "annual_growth",
         seasons.alias("seasons"),
         "history_months",
+        "basis",
+        "level_shifts",
     )
 
 
@@ -65,29 +75,58 @@ def _monthly_levels(hourly: DataFrame) -> DataFrame:
     rows = rows.withColumn("quartiles", F.percentile(LOAD, [0.25, 0.75]).over(Window.partitionBy(CODE, "month_start")))
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     sound = rows.where(F.col(LOAD).between(low - _FENCE * (high - low), high + _FENCE * (high - low)))
-    months = sound.groupBy(CODE, "month_start").agg(
+    return sound.groupBy(CODE, "month_start").agg(
         F.count("*").alias("hours"), F.avg(LOAD).alias("level"), F.max(LOAD).alias("peak")
     )
-    return months.where((F.col("hours") >= MIN_MONTH_HOURS) & (F.col("level") > 0))
 
 
-def _with_trend(months: DataFrame) -> DataFrame:
-    """Add the series' ``annual_growth``, and each level as it would be in the series' last month."""
+def _telling(months: DataFrame) -> DataFrame:
+    """The months that each series' ``basis`` rests on, with their ``age``. At least one is from its last year."""
     series = Window.partitionBy(CODE)
-    number = F.year("month_start") * 12 + F.month("month_start")
-    year_before = F.max("level").over(series.orderBy(number).rangeBetween(-12, -12))
-    months = months.withColumn("change", F.col("level") / year_before - 1)
-    comparisons = F.count("change").over(series)
-    growth = F.zeroifnull(F.median("change").over(series)) * comparisons / (comparisons + _GROWTH_DOUBT)
-    months = months.withColumns(
+    months = months.withColumn("last_month", F.max("month_start").over(series))
+    months = months.withColumn("age", F.months_between("last_month", "month_start").cast("int"))
+    is_recent, is_full, is_positive = F.col("age") < 12, F.col("hours") >= MIN_MONTH_HOURS, F.col("level") > 0
+    months = months.withColumn("has_full", F.bool_or(is_recent & is_full).over(series))
+    months = months.where(F.when(F.col("has_full"), is_full).otherwise(is_recent))
+    basis = F.when(F.bool_or(is_recent & ~is_positive).over(series), "signed_level")
+    months = months.withColumn("basis", basis.when(F.col("has_full"), "trend").otherwise("short_history"))
+    return months.where(is_recent | (is_positive & (F.col("basis") == "trend")))
+
+
+def _with_shifts(months: DataFrame) -> DataFrame:
+    """Find sudden steps that no adjoining year repeats. Add their number and total ``shift`` after each month."""
+    series = Window.partitionBy(CODE)
+    by_age = series.orderBy("age")
+    months = months.withColumn("height", F.when(F.col("basis") == "trend", F.log("level")))
+    apart = F.lead("age").over(by_age) - F.col("age")
+    months = months.withColumns({"step": F.col("height") - F.lead("height").over(by_age), "apart": apart})
+    step, pace = F.col("step"), F.abs("step") / F.col("apart")
+    limit = F.greatest(F.lit(_SHIFT), _SHIFT_STEPS * F.median(pace).over(series) * F.col("apart"))
+    beyond_season = [F.abs(step - F.max(step).over(by_age.rangeBetween(years, years))) for years in (-12, 12)]
+    months = months.withColumn("jump", F.when(F.least(F.abs(step), *beyond_season) > limit, step))
+    later = by_age.rowsBetween(Window.unboundedPreceding, -1)
+    return months.withColumns(
         {
-            "annual_growth": F.least(F.greatest(growth, F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH)),
-            "age": F.max(number).over(series) - number,
-            "history_months": F.count("*").over(series),
-            "month": F.month("month_start"),
+            "later_shifts": F.count("jump").over(later),
+            "shift": F.zeroifnull(F.sum("jump").over(later)),
+            "level_shifts": F.count("jump").over(series),
         }
     )
-    return months.withColumn("untrended", F.col("level") * _growth_over(F.col("age")))
+
+
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Add the series' ``annual_growth``, and each level and peak as it would be in the series' last month."""
+    series = Window.partitionBy(CODE)
+    year_before = F.max(F.struct("height", "later_shifts")).over(series.orderBy("age").rangeBetween(12, 12))
+    is_comparable = year_before["later_shifts"] == F.col("later_shifts")
+    months = months.withColumn("change", F.when(is_comparable, F.col("height") - year_before["height"]))
+    evidence = F.count("change").over(series) ** 2
+    growth = F.expm1(F.zeroifnull(F.median("change").over(series)) * evidence / (evidence + _GROWTH_DOUBT**2))
+    months = months.withColumns(
+        {"annual_growth": growth, "history_months": F.count("*").over(series), "month": F.month("month_start")}
+    )
+    to_now = _growth_over(F.col("age")) * F.exp("shift")
+    return months.withColumns({"untrended": F.col("level") * to_now, "untrended_peak": F.col("peak") * to_now})
 
 
 def _growth_over(months: Column) -> Column:

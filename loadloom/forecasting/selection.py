@@ -2,20 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.day_ahead import PENALTY, predict, split_examples, train, training_set
+from loadloom.forecasting.day_ahead import PENALTY, Forecaster, predict, split_examples, train, training_set
 from loadloom.forecasting.examples import INPUTS, decode, encode, examples_and_cutoffs
+from loadloom.functions.clock import WEEK_HOURS, floor_div
 from loadloom.operators.hourly import HOUR, LOAD
+from loadloom.operators.lookup import Lookup
 from loadloom.series import CODE
 from loadloom.session import pin
 
 # Models train up to the first share of the examples and are chosen up to the second. The rest tests them.
 SPLIT_PERCENTS = (60, 80)
 
+# An input is shuffled among the examples of one series within so many hours.
+_SHUFFLE_HOURS = 52 * WEEK_HOURS
 # Forecasters that need no training, and the columns that hold their forecasts.
 _UNTRAINED = {"same_hour_yesterday": "lag_24h", "same_hour_last_week": "lag_168h", "median_of_guesses": "typical"}
 
@@ -23,7 +27,7 @@ _UNTRAINED = {"same_hour_yesterday": "lag_24h", "same_hour_last_week": "lag_168h
 def default_candidates() -> dict[str, Estimator]:
     return {
         "ridge_light": GeneralizedLinearRegression(regParam=PENALTY),
-        "ridge_heavy": GeneralizedLinearRegression(regParam=0.02),
+        "ridge_heavy": GeneralizedLinearRegression(regParam=0.4),
         "tree_depth_8": DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=50, seed=0),
         "forest_depth_6": RandomForestRegressor(numTrees=10, maxDepth=6, minInstancesPerNode=20, seed=0),
     }
@@ -32,18 +36,17 @@ def default_candidates() -> dict[str, Estimator]:
 def search_models(hourly: DataFrame, folder: str, candidates: Mapping[str, Estimator] | None = None) -> DataFrame:
     """Choose each series' day-ahead forecaster by its error on hours that came after all training.
 
-    Trained candidates are stored by name in the new ``folder``. A series without validation hours
-    takes the forecaster that is best overall. ``test_mae`` comes from still later hours, so it is
-    not flattered by the choice.
+    A series without validation hours takes the forecaster that is best overall. ``test_mae`` comes from
+    still later hours, so it is not flattered by the choice. The winners are then trained again on all
+    hours and stored by name in the new ``folder``, beside the ``choices``, for ``chosen_forecasters``.
     """
     examples, (train_end, validation_end) = examples_and_cutoffs(hourly, *SPLIT_PERCENTS)
     training = pin(training_set(examples.where(F.col(HOUR) <= train_end)))
     scored = encode(examples.where(F.col(HOUR) > train_end))
     forecasts = {name: F.col(column) for name, column in _UNTRAINED.items()}
-    for name, estimator in (candidates or default_candidates()).items():
-        model = estimator.fit(training)
-        model.save(f"{folder}/{name}")
-        scored = model.transform(scored).withColumnRenamed("prediction", name)
+    candidates = candidates or default_candidates()
+    for name, estimator in candidates.items():
+        scored = estimator.fit(training).transform(scored).withColumnRenamed("prediction", name)
         forecasts[name] = decode(F.col(name))
 
     def mae(forecast: Column, during: Column) -> Column:
@@ -64,8 +67,33 @@ def search_models(hourly: DataFrame, folder: str, candidates: Mapping[str, Estim
         F.count_if(~validates).alias("test_hours"),
         mae(F.col("lag_24h"), ~validates).alias("baseline_test_mae"),
     )
-    per_series = pin(examples.select(CODE).distinct().join(per_series, CODE, "left"))
-    return _choose(per_series.fillna(0, ["validation_hours", "test_hours"]))
+    per_series = pin(hourly.select(CODE).distinct().join(per_series, CODE, "left"))
+    choices = _choose(per_series.fillna(0, ["validation_hours", "test_hours"]))
+    everything = pin(training_set(examples))
+    for name in _trained_winners(choices):
+        PipelineModel([candidates[name].fit(everything)]).save(f"{folder}/{name}")
+    choices.write.parquet(f"{folder}/choices")
+    return hourly.sparkSession.read.parquet(f"{folder}/choices")
+
+
+def chosen_forecasters(spark: SparkSession, folder: str) -> Forecaster:
+    """Forecast each series with the winner that ``search_models`` stored; a new one with the median of guesses."""
+    choices = Lookup(spark.read.parquet(f"{folder}/choices").select(CODE, "model"), [CODE])
+    models = {name: PipelineModel.load(f"{folder}/{name}") for name in _trained_winners(choices.table)}
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        rows = encode(choices.join(rows, "left"))
+        forecasts = {name: F.col(column) for name, column in _UNTRAINED.items()}
+        for name, model in models.items():
+            rows, forecasts[name] = model.transform(rows).withColumnRenamed("prediction", name), decode(F.col(name))
+        chosen = [F.when(F.col("model") == name, load) for name, load in forecasts.items()]
+        return rows.withColumn("predicted", F.coalesce(*chosen, "typical"))
+
+    return forecast
+
+
+def _trained_winners(choices: DataFrame) -> list[str]:
+    return [row.model for row in choices.select("model").distinct().collect() if row.model not in _UNTRAINED]
 
 
 def _choose(per_series: DataFrame) -> DataFrame:
@@ -88,11 +116,18 @@ def _choose(per_series: DataFrame) -> DataFrame:
 
 
 def rank_inputs(hourly: DataFrame) -> DataFrame:
-    """Rank the pooled model's inputs by how much its error on later hours grows when each is hidden."""
+    """Rank the pooled model's inputs by how much its error on later hours grows when each is hidden.
+
+    An input is hidden by giving every example the value of another one of its series. Unless it is the hour
+    itself, that one is from the same hour of the day, so the value stays plausible.
+    """
     earlier, later = split_examples(hourly)
     kinds = {name: kind for kind, names in INPUTS.items() for name in names}
-    trials = later.withColumn("hidden", F.explode(F.lit(["", *kinds])))
-    trials = trials.withColumns({name: F.when(F.col("hidden") != name, F.col(name)) for name in kinds})
+    same_hour = [name for name in kinds if name != "hour"]
+    trials = later.withColumn("donor", _shuffled(same_hour, "hour").withField("hour", _shuffled(["hour"])["hour"]))
+    trials = trials.withColumn("hidden", F.explode(F.lit(["", *kinds])))
+    swapped = {name: F.when(F.col("hidden") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in kinds}
+    trials = trials.withColumns(swapped)
     errors = predict(train(earlier), trials).select("hidden", F.abs(F.col("predicted") - F.col(LOAD)).alias("error"))
 
     def mae(hidden: str) -> Column:
@@ -112,3 +147,10 @@ def rank_inputs(hourly: DataFrame) -> DataFrame:
         "outcome.mae_without",
         (F.try_divide("outcome.mae_without", "mae") - 1).alias("importance"),
     )
+
+
+def _shuffled(names: list[str], *within: str) -> Column:
+    """A struct of the named inputs of another example of the series, each example being drawn once."""
+    stretch = floor_div(F.col(HOUR), _SHUFFLE_HOURS)
+    at_random = Window.partitionBy(CODE, stretch, *within).orderBy(F.xxhash64(HOUR), HOUR)
+    return F.coalesce(F.lead(F.struct(*names)).over(at_random), F.first(F.struct(*names)).over(at_random))

@@ -43,6 +43,11 @@ def hour_of_day() -> Column:
     return F.pmod(HOUR, F.lit(clock.DAY_HOURS))
 
 
+def hour_of_week() -> Column:
+    """The place, 0 to 167, of an hourly row in its week."""
+    return F.pmod(HOUR, F.lit(clock.WEEK_HOURS))
+
+
 def in_hour_order() -> WindowSpec:
     """The window over which the columns given to ``with_clock_frames`` are computed."""
     return Window.partitionBy(CODE, "_stretch").orderBy(HOUR)
@@ -58,9 +63,16 @@ def load_at(offset: int) -> Column:
     return F.max(LOAD).over(hours_between(offset, offset))
 
 
-def with_clock_frames(hourly: DataFrame, columns: Mapping[str, Column], before: int, after: int = 0) -> DataFrame:
+def with_clock_frames(
+    hourly: DataFrame,
+    columns: Mapping[str, Column],
+    before: int,
+    after: int = 0,
+    then: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add window columns whose frames reach at most ``before`` hours back and ``after`` hours ahead.
 
+    The columns of ``then`` may use them, as long as both together stay within that reach.
     Rows near the end of a year-long stretch are copied to the adjoining one to serve as neighbours.
     """
 
@@ -68,7 +80,8 @@ def with_clock_frames(hourly: DataFrame, columns: Mapping[str, Column], before:
         return clock.floor_div(F.col(HOUR) + offset, _STRETCH_HOURS)
 
     spread = hourly.withColumn("_stretch", F.explode(F.sequence(stretch(-after), stretch(before))))
-    return spread.withColumns(dict(columns)).where(F.col("_stretch") == stretch(0)).drop("_stretch")
+    framed = spread.withColumns(dict(columns)).withColumns(dict(then or {}))
+    return framed.where(F.col("_stretch") == stretch(0)).drop("_stretch")
 
 
 def with_lags(hourly: DataFrame, *lags: int) -> DataFrame:

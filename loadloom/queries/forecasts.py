@@ -52,9 +52,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of several day-ahead forecasters for each series, with its validation and test errors."""
-    folder = scratch_folder(spark, "search")
-    selection.search_models(_hourly(spark, data_dir), f"{folder}/models").write.parquet(f"{folder}/choices")
-    return spark.read.parquet(f"{folder}/choices")
+    return selection.search_models(_hourly(spark, data_dir), scratch_folder(spark, "search"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

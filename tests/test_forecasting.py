@@ -104,6 +104,25 @@ def test_intervals_cover_about_eighty_percent_without_being_wide(spark, medium_t
     assert (found.upper_bound - found.lower_bound).sum() <= 3 * (found.baseline - found.actual).abs().sum()
 
 
+def test_intervals_cover_volatile_series_too(spark):
+    dice, hours = np.random.default_rng(0), pd.date_range(START, periods=8_000, freq="h")
+    sigmas = {"calm": 0.01, "lively": 0.1, "volatile": 0.4, "wild": 1.0}
+    series = {code: pd.Series(1_000 * dice.lognormal(0, sigma, len(hours)), hours) for code, sigma in sigmas.items()}
+    found = day_ahead.prediction_intervals(as_hourly(spark, series)).toArrow().to_pandas()
+    coverage = found.actual.between(found.lower_bound, found.upper_bound).groupby(found.country_code).mean()
+    assert coverage.tolist() == pytest.approx([0.8] * 4, abs=0.05)
+
+
+def test_a_series_back_from_a_long_pause_gets_its_daily_shape(spark, tmp_path):
+    hours = pd.date_range(START, periods=24 * 70, freq="h")
+    pattern = pd.Series([demand(hour) for hour in hours], hours)
+    hourly = as_hourly(spark, {"paused": pattern.drop(hours[24 * 28 : -26])[:-24]})
+    found = sorted(day_ahead.forecast_next_day(hourly, str(tmp_path / "model")).collect())
+    assert {row.method for row in found} == {"model"}
+    assert [row.forecast for row in found] == pytest.approx(pattern[-24:].tolist(), rel=0.2)
+    assert [row.forecast for row in found[:22]] == pytest.approx(pattern[-24:-2].tolist())
+
+
 def test_next_day_forecasts_beat_the_last_value_and_are_kept_by_origin(spark, medium_tables, tmp_path):
     series = hourly_series(medium_tables)
     known = {code: loads[: loads.index[-1] - pd.Timedelta(hours=24)] for code, loads in series.items()}
@@ -129,12 +148,18 @@ def test_the_search_picks_what_suits_each_series(spark, tmp_path):
     dice, hours = np.random.default_rng(0), pd.date_range(START, periods=24 * 120, freq="h")
     pattern = pd.Series([demand(hour) for hour in hours], hours)
     series = {"noisy": pattern * dice.normal(1, 0.03, len(hours)), "exact": pattern, "ended": pattern.iloc[:400]}
+    series["no examples"] = pattern.iloc[:3]
     choices = selection.search_models(as_hourly(spark, series), str(tmp_path))
     found = {row.country_code: row for row in choices.collect()}
     assert found["exact"].test_mae == pytest.approx(0, abs=1e-9)
     assert (tmp_path / found["noisy"].model).is_dir()
     assert found["noisy"].test_mae < 0.6 * found["noisy"].baseline_test_mae
     assert (found["ended"].chosen_on, found["ended"].test_mae) == ("all_series", None)
+    assert found["no examples"].model == found["ended"].model
+
+    forecaster = selection.chosen_forecasters(spark, str(tmp_path))
+    for row in day_ahead.forecast_next_day(as_hourly(spark, series), forecaster).where("method = 'model'").collect():
+        assert row.forecast == pytest.approx(demand(row.hour_start), rel=1e-9 if row.country_code == "exact" else 0.1)
 
 
 def test_importance_finds_the_input_that_carries_the_signal(spark):
@@ -147,6 +172,38 @@ def test_importance_finds_the_input_that_carries_the_signal(spark):
     assert {row.kind for row in ranked} == {"calendar", "lag", "rolling"}
 
 
+def test_importance_finds_a_rolling_signal(spark):
+    # The level wanders from day to day under much hourly noise, so only the last day's mean tells it.
+    dice = np.random.default_rng(0)
+    loads = 2_000 + np.repeat(dice.normal(0, 40, 400).cumsum(), 24) + dice.normal(0, 150, 400 * 24)
+    hourly = as_hourly(spark, {"A": pd.Series(loads, pd.date_range(START, periods=len(loads), freq="h"))})
+    ranked = sorted(selection.rank_inputs(hourly).collect())
+    assert ranked[0][:3] == (1, "last_day_mean", "rolling") and ranked[0].importance > 3 * ranked[1].importance
+
+
+def test_the_outlook_recovers_fast_growth_sees_through_shifts_and_leaves_no_series_out(spark):
+    hours = pd.date_range("2015-01-01", "2016-12-31 23:00", freq="h")
+    steady = pd.Series([demand(hour) for hour in hours], hours)
+    series = {
+        "growing": steady * 1.25 ** (np.arange(len(hours)) / 8_766),
+        "remetered": steady.mask(hours >= "2016-03-01", 1.6 * steady),
+        "brief": steady[:5],
+        "exporting": steady - 2_000,
+    }
+    found = outlook.demand_outlook(as_hourly(spark, series)).toArrow().to_pandas().groupby("country_code")
+    facts = found[["basis", "level_shifts", "annual_growth"]].first().T.to_dict("list")
+    assert facts == {
+        "growing": ["trend", 0, pytest.approx(0.25, abs=0.01)],
+        "remetered": ["trend", 1, pytest.approx(0, abs=0.01)],
+        "brief": ["short_history", 0, 0],
+        "exporting": ["signed_level", 0, 0],
+    }
+    mean = steady.mean()
+    expected = {"growing": mean * 1.25**3, "remetered": 1.6 * mean, "exporting": mean - 2_000}
+    expected["brief"] = steady[:5].mean()
+    assert found.mean_load.mean().to_dict() == pytest.approx(expected, rel=0.03) and set(found.size()) == {24}
+
+
 def test_the_outlook_predicts_a_held_out_year(spark):
     hours = pd.date_range("2015-01-01", "2018-12-31 23:00", freq="h")
     seasons = 1 + 0.2 * np.cos(hours.dayofyear.to_numpy() / 365 * 2 * np.pi)
