@@ -22,6 +22,8 @@ CLUSTERS = 6
 _FINE_PER_CLUSTER = 10
 # Refining ends once no more than this share of the days is nearer to another centre.
 _SETTLED = 0.005
+# If it cannot get that far, this share is still accepted.
+_TOLERATED = 0.05
 _MAX_REFINEMENTS = 50
 
 
@@ -34,7 +36,7 @@ class Clustering:
 
 
 def cluster_days(hourly: DataFrame, clusters: int = CLUSTERS) -> Clustering:
-    """Cluster all complete days by shape. A centre is the mean shape of its days."""
+    """Cluster all complete days by shape. A centre is the mean shape of its days. Raises if they do not settle."""
     days = pin(daily_shapes(hourly)).withColumn("features", array_to_vector(F.col(SHAPE)))
     label, centres = F.lit(0), []
     if not days.isEmpty():
@@ -71,15 +73,17 @@ def _merge(centres: np.ndarray, sizes: np.ndarray, clusters: int) -> list[int]:
 
 
 def _refine(days: DataFrame, label: Column) -> tuple[Column, list[Row]]:
-    """Move days to their nearest centres until hardly any would move, or a cluster would empty."""
+    """Move days to their nearest centres until hardly any would move. Stop before a cluster would empty."""
     centres = _centres(days, label)
-    for _ in range(_MAX_REFINEMENTS):
+    for refinements in range(_MAX_REFINEMENTS + 1):
         nearest = _nearest(centres)
         moves = days.groupBy(label.alias("old"), nearest.alias("new")).count().collect()
         moving = sum(count for old, new, count in moves if old != new) / sum(row.days for row in centres)
-        if moving <= _SETTLED or len({move.new for move in moves}) < len(centres):
+        if moving <= _SETTLED or len({move.new for move in moves}) < len(centres) or refinements == _MAX_REFINEMENTS:
             break
         label, centres = nearest, _centres(days, nearest)
+    if moving > _TOLERATED:
+        raise RuntimeError(f"The clusters do not settle: {moving:.1%} of the days are nearer to another centre.")
     return label, centres
 
 

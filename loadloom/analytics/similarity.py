@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.analytics.shapes import SHAPE, daily_shapes, weekly_shapes
@@ -15,50 +15,57 @@ from loadloom.operators.lookup import lookup_join
 from loadloom.operators.ordering import first_rows
 from loadloom.operators.tiles import CELL, Cells, compare_in_tiles, squared_distances
 from loadloom.series import CODE
-from loadloom.session import TILE_ROWS, pin, small_table
+from loadloom.session import TILE_ROWS, pin, pin_and_measure, small_table
 
 MATCHES = 5
-DISTANCE_SLACK = 1.1
 LINK_CORRELATION = 0.95
 
 _MATCH_SCHEMA = "country_code string, load_date date, match_code string, match_date date, distance double"
 _GROUP_SCHEMA = "country_code string, group_code string, group_size bigint"
-# Series are linked at a short distance, so cells much smaller than a tile pay off.
+# Both searches look at a short distance, so cells much smaller than a tile pay off.
 _CELLS_PER_TILE = 8
-# Each wave of the day search considers so many times more cells than the last.
-_WAVE_GROWTH = 8
+# A day is compared with so many times the root of the number of days, and at least with a tile of them.
+_SEARCH_WIDTH = 8
 
 
-def similar_days(hourly: DataFrame, matches: int = MATCHES, slack: float = DISTANCE_SLACK) -> DataFrame:
-    """For each series' latest complete day, the nearest earlier days of any series.
+def similar_days(hourly: DataFrame, matches: int = MATCHES, slack: float | None = None) -> DataFrame:
+    """For each series' latest complete day, near earlier days of any series.
 
-    A day searches its own cell, and then the others in widening waves, nearest first. It skips only
-    cells that cannot hold a day more than ``slack`` times nearer than its worst match so far, so no
-    match is over ``slack`` times as far as the true one of its rank. A slack of 1 is exact.
+    A day searches its nearest cells, so its work grows with the root of the number of days, and nearly
+    all matches are within a tenth of the true distance of their rank. ``slack`` makes that certain, at a
+    cost that grows with the days: every cell that could hold a match over ``slack`` times nearer is
+    searched as well. A slack of 1 is exact.
     """
-    days = pin(daily_shapes(hourly))
+    return nearest_earlier_days(daily_shapes(hourly), matches, slack)
+
+
+def nearest_earlier_days(shapes: DataFrame, matches: int = MATCHES, slack: float | None = None) -> DataFrame:
+    """``similar_days`` for days that have their shapes."""
+    days, facts = pin_and_measure(shapes, days=F.count("*"))
     tile_rows = TILE_ROWS.of(days)
-    cells = Cells.of(days, SHAPE, tile_rows)
+    cells = Cells.of(days, SHAPE, max(1, tile_rows // _CELLS_PER_TILE))
     if cells is None:
         return _best(small_table(days.sparkSession, [], _MATCH_SCHEMA), matches)
     members = cells.members.select(CELL, CODE, "load_date", SHAPE)
-    latest = pin(first_rows(members, [CODE], [F.desc("load_date")], 1, "age").drop("age"))
     # Among copies of one shape, the earliest few serve every search that the later ones could.
     same_shape = F.transform(SHAPE, lambda value: F.rint(value * 1e12).cast("long"))
     candidates = pin(first_rows(members, [same_shape], ["load_date", CODE], matches, "copy").drop("copy"))
+    wanted = max(matches, tile_rows, _SEARCH_WIDTH * math.isqrt(facts["days"]))
+    latest = first_rows(members, [CODE], [F.desc("load_date")], 1, "age")
+    latest = pin(latest.withColumn("nearest", cells.nearest(candidates, F.unix_date("load_date"), wanted)))
 
-    def search(visits: DataFrame) -> DataFrame:
+    def search(searchers: DataFrame, visited: Column) -> DataFrame:
+        visits = searchers.select(F.explode(visited).alias(CELL), CODE, "load_date", SHAPE)
         return compare_in_tiles(visits, candidates, [CELL], tile_rows, partial(_nearest, count=matches), _MATCH_SCHEMA)
 
-    found, searched = _best(search(latest), matches), 0
-    while max(searched, 1) < len(cells.pivots):
-        found, wave = pin(found), slice(searched, max(searched, 1) * _WAVE_GROWTH)
-        worst = found.where(F.col("match_rank") == matches).select(CODE, "distance")
-        reach = F.coalesce(F.col("distance") / slack, F.lit(math.inf))
-        other_cells = F.explode(F.array_remove(cells.within(reach, wave), F.col(CELL))).alias(CELL)
-        visits = pin(latest.join(worst, CODE, "left").select(other_cells, CODE, "load_date", SHAPE))
-        found, searched = _best(found.drop("match_rank").unionByName(search(visits)), matches), wave.stop
-    return found
+    found = _best(search(latest, F.col("nearest")), matches)
+    if slack is None:
+        return found
+    found = pin(found)
+    worst = found.where(F.col("match_rank") == matches).select(CODE, "distance")
+    reach = F.coalesce(F.col("distance") / slack, F.lit(math.inf))
+    unsure = pin(latest.join(worst, CODE, "left").withColumn("reachable", cells.within(reach)))
+    return _best(found.drop("match_rank").unionByName(search(unsure, F.array_except("reachable", "nearest"))), matches)
 
 
 def similar_series_groups(hourly: DataFrame, correlation: float = LINK_CORRELATION) -> DataFrame:

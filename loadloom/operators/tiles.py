@@ -19,10 +19,10 @@ from loadloom.session import pin
 
 CELL = "cell"
 
-# Bounds the pivot matrix that is collected and broadcast. Cells that then grow large are tiled.
-MAX_CELLS = 4_096
-# Points that are measured against all pivots at a time, which bounds a task's memory.
-_POINTS_AT_ONCE = 512
+# Distances from points to pivots that a task holds at a time.
+_DISTANCES_AT_ONCE = 1 << 21
+# Quantiles that describe the order of a cell's members.
+_ORDER_STEPS = 8
 # Covers the error of distances computed from dot products.
 _SLACK = 1e-6
 
@@ -80,9 +80,12 @@ class Cells:
     def of(cls, rows: DataFrame, vector: str, cell_rows: int) -> "Cells | None":
         """Divide pinned ``rows`` into cells of about ``cell_rows``; None if there are no rows.
 
-        Pivots are picked by hash, so dense regions get more and smaller cells.
+        Pivots are picked by hash, so dense regions get more and smaller cells. There are at most twice the
+        root of the rows, which balances finding a cell against searching it, and bounds what is
+        broadcast: 400,000 pivots for 40 billion rows.
         """
-        count = min(math.ceil(rows.count() / cell_rows), MAX_CELLS)
+        total = rows.count()
+        count = math.ceil(min(total / cell_rows, 2 * math.sqrt(total)))
         if not count:
             return None
         pivots = rows.orderBy(F.xxhash64(*rows.columns)).limit(count).toArrow().to_pandas()
@@ -93,28 +96,41 @@ class Cells:
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 points = np.stack(batch[vector])
-                nearest = [squared_distances(points[part], centres.value).argmin(axis=1) for part in _parts(points)]
-                cell = np.concatenate(nearest)
+                parts = _parts(points, count)
+                cell = np.concatenate([squared_distances(points[part], centres.value).argmin(axis=1) for part in parts])
                 yield batch.assign(cell=cell, pivot_distance=np.linalg.norm(points - centres.value[cell], axis=1))
 
         schema = f"{rows.schema.toNullable().toDDL()}, {CELL} int, pivot_distance double"
         return cls(pin(rows.mapInPandas(assign, schema)), pivots, vector)
 
-    def within(self, reach: Column, among: slice = slice(None)) -> Column:
-        """The cells that may hold a member at most ``reach`` from a row's vector. None is missed.
+    def nearest(self, candidates: DataFrame, order: Column, wanted: int) -> Column:
+        """The nearest cells that together hold ``wanted`` candidates of lower ``order`` than a row, or all such."""
+        shares = np.arange(_ORDER_STEPS) / _ORDER_STEPS
+        summary = [F.count("*").alias("size"), F.percentile_approx(order, shares.tolist(), 1_000).alias("steps")]
+        found = candidates.groupBy(CELL).agg(*summary).toArrow().sort_by(CELL).to_pandas()
+        cells, sizes, steps = found[CELL].to_numpy(), found["size"].to_numpy(), np.stack(found["steps"], axis=1)
+        centres = np.stack(self.pivots[self.vector])[cells]
+        index = candidates.sparkSession.sparkContext.broadcast((cells, centres, sizes, steps))
 
-        ``among`` picks a range of the cells, ordered by their pivots' distance from the vector.
-        """
+        @F.pandas_udf("array<int>")
+        def nearest_cells(vectors: pd.Series, orders: pd.Series) -> pd.Series:
+            points, limits = np.stack(vectors), orders.to_numpy()
+            parts = _parts(points, len(index.value[0]))
+            probed = (_probe(points[part], limits[part], wanted, *index.value) for part in parts)
+            return pd.Series([own for some in probed for own in some])
+
+        return nearest_cells(self.vector, order)
+
+    def within(self, reach: Column) -> Column:
+        """The cells that may hold a member at most ``reach`` from a row's vector. None is missed."""
         outlines = self._outlines
 
         @F.pandas_udf("array<int>")
         def reachable(vectors: pd.Series, reaches: pd.Series) -> pd.Series:
             points, limits = np.stack(vectors), reaches.to_numpy() + _SLACK
             found = []
-            for part in _parts(points):
-                nearest_first, bounds = _measure_cells(points[part], *outlines.value)
-                for cells, bound, limit in zip(nearest_first[:, among], bounds, limits[part]):
-                    found.append(cells[bound[cells] <= limit])
+            for part in _parts(points, len(outlines.value[0])):
+                found += map(np.flatnonzero, _least_distances(points[part], *outlines.value) <= limits[part, None])
             return pd.Series(found)
 
         return reachable(self.vector, reach)
@@ -128,12 +144,23 @@ class Cells:
         return self.members.sparkSession.sparkContext.broadcast((np.stack(self.pivots[self.vector]), radii))
 
 
-def _parts(points: np.ndarray) -> list[slice]:
-    return [slice(start, start + _POINTS_AT_ONCE) for start in range(0, len(points), _POINTS_AT_ONCE)]
+def _parts(points: np.ndarray, pivots: int) -> list[slice]:
+    step = _DISTANCES_AT_ONCE // pivots + 1
+    return [slice(start, start + step) for start in range(0, len(points), step)]
+
+
+def _probe(points: np.ndarray, limits: np.ndarray, wanted: int, *index: np.ndarray) -> Iterator[np.ndarray]:
+    """Each point's nearest cells. A cell's candidates below the point's limit are counted low, from its quantiles."""
+    cells, centres, sizes, steps = index
+    passed = sum(step < limits[:, None] for step in steps)
+    counts = np.where(passed > 0, np.maximum((passed - 1) * sizes // _ORDER_STEPS, 1), 0)
+    for count, nearest_first in zip(counts, squared_distances(points, centres).round(6).argsort(axis=1, kind="stable")):
+        useful = nearest_first[count[nearest_first] > 0]
+        yield cells[useful[: np.searchsorted(count[useful].cumsum(), wanted) + 1]]
 
 
-def _measure_cells(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the cells by their pivots' distance, and its least distance from any member of each.
+def _least_distances(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each point and cell, a distance that no member of the cell is within.
 
     A member lies within its cell's radius, and beyond the plane halfway between its pivot and the
     pivot nearest to the point.
@@ -141,4 +168,4 @@ def _measure_cells(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -
     squared = squared_distances(points, centres)
     pivot_gaps = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres))
     to_plane = (squared - squared.min(axis=1, keepdims=True)) / (2 * (pivot_gaps + _SLACK))
-    return squared.round(6).argsort(axis=1, kind="stable"), np.maximum(np.sqrt(squared) - radii, to_plane)
+    return np.maximum(np.sqrt(squared) - radii, to_plane)

@@ -1,22 +1,23 @@
 """Scoring readings against what their own series usually does at that time.
 
 A reading is expected at the level of nearby days of the same kind, working or weekend, plus the
-series' usual offset at that hour. Every step takes medians, so faults do not become normal.
+series' usual offset at that hour. A series that is too short to have habits of its own borrows those
+of all series. Every step takes medians, so faults do not become normal.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
-from loadloom.functions.values import median_of_sorted
+from loadloom.functions.values import measured, median_of_sorted
 from loadloom.operators.hourly import HOUR, LOAD, hourly_loads
 from loadloom.operators.lookup import Lookup, lookup_join
-from loadloom.operators.readings import measurements
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import pin
 
 SCORE_LIMIT = 6.0
-MIN_DAYS = 7
+# A series with fewer days borrows its habits. With fewer hours it has no level either, as no majority can form.
+MIN_DAYS, MIN_HOURS = 7, 3
 
 # A day's level is judged from so many days of its kind either side.
 _LEVEL_DAYS = 2
@@ -24,24 +25,40 @@ _LEVEL_DAYS = 2
 _MAD_TO_SIGMA = 1.4826
 # No series is taken to be steadier than this share of its size.
 _MIN_SPREAD = 0.005
+# A value is a placeholder if it stands out at least so often, and in this share of the series' own scores.
+_PLACEHOLDER_COUNT, _PLACEHOLDER_SHARE = 3, 0.8
 
 _DAY = [CODE, "day"]
-_SLOT = [CODE, "hour", "is_weekend"]
+_HOUR_KIND = ["hour", "is_weekend"]
+_SLOT = [CODE, *_HOUR_KIND]
 
 
 def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT, min_days: int = MIN_DAYS) -> DataFrame:
-    """Each measurement's signed distance from its ``expected`` value, in usual spreads.
+    """Every reading's ``score``, its signed distance from its ``expected`` value in usual spreads.
 
-    ``is_anomaly`` marks scores beyond ``limit``. Series with fewer than ``min_days`` get no score.
+    ``is_anomaly`` marks scores beyond ``limit``, and ``basis`` says what the verdict rests on: the series' ``own``
+    habits or, with fewer than ``min_days``, the ``pooled`` ones. Always anomalies are a ``missing`` value
+    (zero, null or not finite) and a ``placeholder``, a value that nearly always stands out where it occurs.
+    If there is nothing to judge a reading by, all four columns are null.
     """
     hours = pin(hourly_loads(readings)).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
     levels = Lookup(_daily_levels(hours, min_days), _DAY)
-    rows = levels.join(measurements(readings).withColumns(_calendar(F.col(TIME))), "left")
-    rows = lookup_join(rows, _hourly_habits(levels.join(hours)), _SLOT, "left")
-    expected = F.col("level") + F.col("size") * F.col("usual")
-    score = F.try_divide(F.col(VALUE) - expected, F.col("size") * F.col("spread"))
-    is_anomaly = F.coalesce(F.abs(score) > limit, F.lit(False)).alias("is_anomaly")
-    return rows.select(ROW_ID, CODE, TIME, VALUE, expected.alias("expected"), score.alias("score"), is_anomaly)
+    offsets = levels.join(hours).withColumn("offset", (F.col(LOAD) - F.col("level")) / F.col("size"))
+    rows = levels.join(readings.withColumns(_calendar(F.col(TIME))), "left")
+    rows = lookup_join(rows, _hourly_habits(offsets.where("is_long")), _SLOT, "left")
+    rows = rows.join(F.broadcast(_pooled_habits(offsets)), _HOUR_KIND, "left")
+    expected = F.col("level") + F.col("size") * F.coalesce("usual", "pooled_usual")
+    score = (measured(F.col(VALUE)) - expected) / (F.col("size") * F.coalesce("spread", "pooled_spread"))
+    scored = pin(rows.select(ROW_ID, CODE, TIME, VALUE, expected.alias("expected"), score.alias("score"), "is_long"))
+
+    basis = (
+        F.when(measured(F.col(VALUE)).isNull(), "missing")
+        .when(F.col("is_placeholder"), "placeholder")
+        .when(F.isnotnull("score"), F.when(F.col("is_long"), "own").otherwise("pooled"))
+    )
+    judged = lookup_join(scored, _placeholders(scored, limit), [VALUE], "left").withColumn("basis", basis)
+    is_anomaly = F.col("basis").isin("missing", "placeholder") | (F.abs("score") > limit)
+    return judged.select(ROW_ID, CODE, TIME, VALUE, "expected", "score", is_anomaly.alias("is_anomaly"), "basis")
 
 
 def _calendar(time: Column) -> dict[str, Column]:
@@ -49,20 +66,46 @@ def _calendar(time: Column) -> dict[str, Column]:
 
 
 def _daily_levels(hours: DataFrame, min_days: int) -> DataFrame:
-    """The typical load (``level``) and absolute load (``size``) around each day."""
+    """The typical load (``level``) and absolute load (``size``) around each day, or over all of a short series."""
     measures = {"level": F.col(LOAD), "size": F.abs(LOAD)}
-    medians = {name: median_of_sorted(F.col(name)) for name in measures}
     within_day = [F.sort_array(F.collect_list(measure)).alias(name) for name, measure in measures.items()]
-    days = hours.groupBy(*_DAY, "is_weekend").agg(*within_day).withColumns(medians)
-    days = days.withColumn("days", F.count("*").over(Window.partitionBy(CODE))).where(F.col("days") >= min_days)
+    series = Window.partitionBy(CODE)
+    days = hours.groupBy(*_DAY, "is_weekend").agg(*within_day)
+    days = days.withColumn("is_long", F.count("*").over(series) >= min_days)
     nearby = Window.partitionBy(CODE, "is_weekend").orderBy("day").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
-    days = days.withColumns({name: F.sort_array(F.collect_list(name).over(nearby)) for name in measures})
-    return days.withColumns(medians).select(*_DAY, *measures).where(F.col("size") > 0)
+
+    def around(name: str) -> Column:
+        of_nearby_days = F.collect_list(median_of_sorted(F.col(name))).over(nearby)
+        of_all_hours = F.flatten(F.collect_list(F.when(~F.col("is_long"), F.col(name))).over(series))
+        return F.sort_array(F.when(F.col("is_long"), of_nearby_days).otherwise(of_all_hours))
+
+    days = days.withColumns({name: around(name) for name in measures}).where(f"is_long OR size(level) >= {MIN_HOURS}")
+    days = days.withColumns({name: median_of_sorted(F.col(name)) for name in measures})
+    return days.select(*_DAY, "is_long", *measures).where(F.col("size") > 0)
+
+
+def _pooled_habits(offsets: DataFrame) -> DataFrame:
+    """The usual offset of all series at each of the 48 kinds of hour, and the spread of all their offsets.
+
+    That spread includes the daily swing, since a few hours do not tell where in it a series' level lies.
+    """
+    typical_offset = offsets.where("offset != 0").agg(F.percentile_approx(F.abs("offset"), 0.5)).scalar()
+    usual = F.zeroifnull(F.percentile_approx(F.when(F.col("is_long"), F.col("offset")), 0.5))
+    slots = offsets.groupBy(*_HOUR_KIND).agg(usual.alias("pooled_usual"))
+    return slots.withColumn("pooled_spread", F.greatest(_MAD_TO_SIGMA * typical_offset, F.lit(_MIN_SPREAD)))
+
+
+def _placeholders(scored: DataFrame, limit: float) -> DataFrame:
+    """The values that nearly always stand out, such as -9999. Only those that ever do are counted."""
+    own, stands_out = scored.where("is_long AND score IS NOT NULL"), F.abs("score") > limit
+    suspects = own.where(stands_out).groupBy(VALUE).count().where(F.col("count") >= _PLACEHOLDER_COUNT)
+    uses = lookup_join(own, suspects, [VALUE]).groupBy(VALUE)
+    return uses.agg((F.max("count") >= _PLACEHOLDER_SHARE * F.count("*")).alias("is_placeholder"))
 
 
 def _hourly_habits(hours: DataFrame) -> DataFrame:
     """The ``usual`` offset from the level at each hour, and the ``spread`` around it, as shares of the size."""
-    offsets = F.sort_array(F.collect_list((F.col(LOAD) - F.col("level")) / F.col("size")))
+    offsets = F.sort_array(F.collect_list("offset"))
     slots = (
         hours.groupBy(*_SLOT)
         .agg(offsets.alias("offsets"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from loadloom.analytics import clusters, level_shifts, regions, similarity
@@ -42,6 +43,28 @@ def test_similar_days_across_many_cells_and_copies(spark, small_tables, as_if_hu
     check_matches(found, daily_shapes(series), slack)
 
 
+def test_a_search_grows_far_slower_than_the_days_and_stays_near(spark, with_settings, monkeypatch):
+    with_settings({TILE_ROWS.name: 256})
+    dice, compare, work = np.random.default_rng(0), similarity.compare_in_tiles, []
+
+    def counting(visits, candidates, *rest):
+        work.append(visits.join(candidates.groupBy("cell").count(), "cell").groupBy().sum("count").first()[0] / 100)
+        return compare(visits, candidates, *rest)
+
+    monkeypatch.setattr(similarity, "compare_in_tiles", counting)
+    for days in (2_500, 10_000, 40_000):
+        shapes = np.sin(np.arange(24) * np.pi / 12 + dice.normal(0, 0.5, (days, 1))) + dice.normal(0, 0.1, (days, 24))
+        dates = np.datetime64("2015-01-01") + np.arange(days) // 100 + np.arange(days) % 100 * 3
+        codes = (np.arange(days) % 100).astype(str)
+        table = pa.table({"country_code": codes, "load_date": dates, "shape": list(shapes)})
+        found = similarity.nearest_earlier_days(spark.createDataFrame(table)).collect()
+        latest = range(days - 100, days)
+        best = [np.sort(np.linalg.norm(shapes[dates < dates[day]] - shapes[day], axis=1))[:5] for day in latest]
+        is_near = [row.distance <= 1.1 * best[int(row.country_code)][row.match_rank - 1] for row in found]
+        assert len(found) == 500 and np.mean(is_near) >= 0.95
+    assert work[2] < 5 * work[0] and work[2] < 0.07 * days
+
+
 @pytest.mark.parametrize("tile_rows", [16, 128])
 def test_groups_follow_chains_of_links_across_cells(spark, as_if_huge, with_settings, tile_rows):
     with_settings({TILE_ROWS.name: tile_rows})
@@ -106,6 +129,13 @@ def test_rare_shapes_among_many_copies_get_their_own_clusters(spark, distinct):
     assert max(row.distance for row in clustering.days.collect()) < 1e-9
 
 
+def test_clusters_that_do_not_settle_are_refused(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_REFINEMENTS", 0)
+    monkeypatch.setattr(clusters, "_merge", lambda centres, sizes, count: (np.arange(len(sizes)) % count).tolist())
+    with pytest.raises(RuntimeError, match="do not settle"):
+        analytics.daily_shape_clusters(spark, small_tables)
+
+
 def segments(levels: pd.Series) -> list[pd.Series]:
     def cost(part):
         return ((part - part.mean()) ** 2).sum()
@@ -142,3 +172,17 @@ def test_learned_scores_catch_what_the_fixed_threshold_misses(spark):
     scored = score_readings(readings(spark, {"A": values, "short": [1, 500], "flat": [7] * 240})).collect()
     assert {row.row_id for row in scored if row.is_anomaly} == set(faults)
     assert {row.country_code for row in scored if row.score is None} == {"short"}
+
+
+def test_short_series_are_judged_by_the_pooled_habits_and_the_unknown_is_null(spark):
+    dice = random.Random(0)
+    long = [-9999 if n % 100 == 50 else demand(hours_after(n)) * dice.gauss(1, 0.01) for n in range(24 * 21)]
+    series = {"short": [80, 81, 99_999, 83, 0, None], "single": [-9999], "pair": [5, 6], "long": long}
+    scored = sorted(score_readings(readings(spark, series)).collect())
+    assert [(row.basis, row.is_anomaly) for row in scored[:10]] == [
+        *[("pooled", is_anomaly) for is_anomaly in (False, False, True, False)],
+        *[("missing", True)] * 2,
+        ("placeholder", True),
+        *[(None, None)] * 2,
+        ("own", False),
+    ]
