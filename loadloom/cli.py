@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.forecasting.day_ahead import publish_next_day
+from loadloom.forecasting.day_ratios import DayRatios
+from loadloom.forecasting.selection import chosen_forecasters, search_models
 from loadloom.operators.audit import PREVIEW_ROWS
 from loadloom.operators.features import DAY_HISTORY, History
 from loadloom.operators.hourly import hourly_loads
@@ -16,8 +18,9 @@ from loadloom.operators.spikes import AUDITING, CLEANING, SpikeRule
 from loadloom.plans import publishing
 from loadloom.plans.auditing import audit_files
 from loadloom.plans.cleaning import clean_files
+from loadloom.plans.delivery_cleaning import CleanedDeliveries, clean_parquet_delivery
 from loadloom.plans.feature_files import build_feature_files, clean_into_feature_files, convert_to_sheet_files
-from loadloom.plans.incremental import IncrementalCleaner, RevisedFeatures
+from loadloom.plans.incremental import RevisedFeatures
 from loadloom.plans.ingestion import DeliveryStore
 from loadloom.plans.revising import RevisedReadings
 from loadloom.plans.stages import run_stages
@@ -25,19 +28,22 @@ from loadloom.quality.validation import split_feed
 from loadloom.queries.catalog import all_queries
 from loadloom.session import build_session
 from loadloom.sources import files, tables
-from loadloom.sources.csv_files import COMMA, NUMBER_STYLES, SHEET, STORED, TIME_STYLES, CsvFormat, stream_csv
+from loadloom.sources.csv_files import COMMA, NUMBER_STYLES, SHEET, STORED, TIME_STYLES, CsvFormat
+from loadloom.sources.inbox import BATCH_BYTES
 from loadloom.streaming import arrivals
 from loadloom.streaming import tables as live
+from loadloom.streaming.forecasts import MODEL_FOLDER, LiveForecasts
 
-# Each streaming job with the columns of the files that it takes.
+# Each streaming job with the columns that it uses.
 STREAMS = {
-    "latest-readings": (live.LatestReadings, tables.FEED_SCHEMA),
-    "daily-totals": (live.DailyTotals, tables.FEED_SCHEMA),
-    "silences": (live.FeedSilences, tables.FEED_SCHEMA),
-    "forecast-errors": (live.ForecastErrors, tables.FEED_SCHEMA),
-    "late-rows": (arrivals.LateRows, tables.FEED_SCHEMA),
-    "alerts": (arrivals.FaultAlerts, tables.FEED_SCHEMA),
-    "clean": (arrivals.LiveCleaner, tables.FEED_SCHEMA),
+    "latest-readings": (live.LatestReadings, tables.BARE_FEED_SCHEMA),
+    "daily-totals": (live.DailyTotals, tables.BARE_FEED_SCHEMA),
+    "silences": (live.FeedSilences, tables.BARE_FEED_SCHEMA),
+    "forecast-errors": (live.ForecastErrors, tables.BARE_FEED_SCHEMA),
+    "late-rows": (arrivals.LateRows, tables.BARE_FEED_SCHEMA),
+    "alerts": (arrivals.FaultAlerts, tables.BARE_FEED_SCHEMA),
+    "clean": (arrivals.LiveCleaner, tables.BARE_FEED_SCHEMA),
+    "forecasts": (LiveForecasts, tables.BARE_FEED_SCHEMA),
     "features": (live.LiveFeatures, tables.HISTORY_SCHEMA),
     "corrections": (live.CorrectionsInForce, tables.REVISIONS_SCHEMA),
 }
@@ -102,10 +108,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def clean_delivery(spark: SparkSession, args: Namespace) -> None:
-    """Add one Parquet delivery of the feed to a cleaned table."""
-    cleaner = IncrementalCleaner(spark, args.folder, _rule(args))
-    cleaner.apply(spark.read.schema(tables.FEED_SCHEMA).parquet(args.source))
-    _deliver(cleaner.read(), args.output)
+    """Add one Parquet delivery, with any further columns, to a cleaned table."""
+    _deliver(clean_parquet_delivery(spark, args.source, args.folder, _rule(args)), args.output)
+
+
+def clean_inbox(spark: SparkSession, args: Namespace) -> None:
+    """Add one CSV delivery, or the new ones of an inbox, with any further columns to a cleaned table."""
+    store = CleanedDeliveries(spark, args.folder, _rule(args))
+    if args.stream or args.every:
+        store.follow(args.inbox, args.every).awaitTermination()
+    else:
+        store.ingest(args.inbox)
+    _deliver(store.read(args.infer_types), args.output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -119,17 +133,28 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Learn from Parquet readings and publish every series' next 24 hours."""
-    _deliver(publish_next_day(hourly_loads(spark.read.parquet(args.source)), args.folder), args.output)
+    forecaster = chosen_forecasters(spark, args.chosen) if args.chosen else None
+    _deliver(publish_next_day(hourly_loads(spark.read.parquet(args.source)), args.folder, forecaster), args.output)
+
+
+def choose_models(spark: SparkSession, args: Namespace) -> None:
+    """Find and store the best day-ahead forecaster for each series of Parquet readings."""
+    search_models(hourly_loads(spark.read.parquet(args.source)), args.folder).show(truncate=False)
+
+
+def train_live_model(spark: SparkSession, args: Namespace) -> None:
+    """Learn from Parquet readings the model that "stream forecasts" serves from the same folder."""
+    DayRatios.train(hourly_loads(spark.read.parquet(args.source)), f"{args.folder}/{MODEL_FOLDER}")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job on an inbox of comma CSV files."""
+    """Start or resume a streaming job on an inbox of comma CSV files with any further columns."""
     job_type, schema = STREAMS[args.job]
     job = job_type(spark, args.folder)
-    job.start(stream_csv(spark, args.inbox, schema), args.every).awaitTermination()
+    job.follow(args.inbox, schema, args.every, args.batch_bytes).awaitTermination()
     if args.finish:
         job.finish()
-    _deliver(job.read(), args.output)
+    _deliver(job.read_with_further_fields(), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +184,15 @@ def build_parser() -> ArgumentParser:
     loader = command(ingest, "inbox", "folder")
     command(validate, "source", "target")
     command(publish, *conversion)
+    command(choose_models, "source", "folder")
+    command(train_live_model, "source", "folder")
+
     forecaster = command(forecast, "source", "folder")
+    forecaster.add_argument("--chosen", help="folder of choose-models, to forecast each series with its own winner")
+
+    inbox_cleaner = _add_options(command(clean_inbox, "inbox", "folder"), CLEANING)
+    inbox_cleaner.add_argument("--infer-types", action="store_true", help="type the further columns by their values")
+    inbox_cleaner.add_argument("--stream", action="store_true", help="read the inbox as a stream until it is drained")
 
     auditor = _add_options(command(audit, "source"), AUDITING, STORED)
     auditor.add_argument("--tolerance", type=float, default=0.0, help="ignore changes up to this size")
@@ -176,7 +209,7 @@ def build_parser() -> ArgumentParser:
     streamer.add_argument("job", choices=STREAMS)
     streamer.add_argument("inbox")
     streamer.add_argument("folder")
-    streamer.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    streamer.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of the batches of a backlog")
     streamer.add_argument("--finish", action="store_true", help="end the stream for good and settle waiting rows")
 
     listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in all_queries().items())
@@ -184,7 +217,9 @@ def build_parser() -> ArgumentParser:
     asker.add_argument("name", choices=all_queries(), metavar="name")
     asker.add_argument("data_dir")
 
-    for with_result in (cleaner, loader, forecaster, merger, streamer, asker):
+    for continuous in (streamer, inbox_cleaner):
+        continuous.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    for with_result in (cleaner, inbox_cleaner, loader, forecaster, merger, streamer, asker):
         with_result.add_argument("--output", help="new Parquet folder for the result, instead of showing a few rows")
     return parser
 
@@ -210,7 +245,8 @@ def _add_options(
         add("--numbers", choices=NUMBER_STYLES, default=form.numbers)
         add("--schema", default=form.schema, help='types of other columns, such as "coverage_pct int"')
         add("--missing-tokens", nargs="*", default=form.missing_tokens, help="text that stands for no value")
-        add("--multiline", action="store_true", help="allow line breaks in quoted fields")
+        add("--infer-types", action="store_true", help="type the other columns by their values")
+        add("--no-line-breaks", action="store_true", help="save the pass that looks for line breaks in quoted fields")
     if history:
         add("--lags", type=int, nargs="+", default=history.lags, help="rows to look back")
         add("--mean-rows", type=int, default=history.mean_rows, help="rows in the rolling mean")
@@ -226,7 +262,8 @@ def _history(args: Namespace) -> History:
 
 
 def _format(args: Namespace) -> CsvFormat:
-    return CsvFormat(args.separator, args.times, args.numbers, args.schema, tuple(args.missing_tokens), args.multiline)
+    styles = args.separator, args.times, args.numbers, args.schema, tuple(args.missing_tokens)
+    return CsvFormat(*styles, line_breaks=not args.no_line_breaks, infer_types=args.infer_types)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 # What exporting tools write in place of a missing value.
 MISSING_TOKENS = ("NA", "N/A", "#N/A", "NULL", "null", "None", "nan", "NaN")
+INFERRED_TYPES = ("bigint", "double", "string")
 
 _ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-_ANY_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+_CLOCK = r"\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
+_ANY_ISO_TIME = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d)(?:[ T]({_CLOCK})(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
 _DAY_FIRST_TIME = r"\A(\d\d?)\.(\d\d?)\.(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -35,8 +37,16 @@ def iso_time(text: Column) -> Column:
 
 
 def any_iso_time(text: Column) -> Column:
-    """A zoneless ISO 8601 date or time of any precision. Day and month are never guessed."""
-    return F.when(text.rlike(_ANY_ISO_TIME), text.try_cast("timestamp_ntz"))
+    """An ISO 8601 date or time of any precision, in UTC if it has a zone. Day and month are never guessed."""
+    local = F.regexp_replace(text, _ANY_ISO_TIME, "$1 $2").try_cast("timestamp_ntz")
+    hours, minutes = (F.regexp_replace(text, _ANY_ISO_TIME, rf"$3\0${group}").try_cast("int") for group in (4, 5))
+    in_utc = local - F.make_dt_interval(hours=hours, mins=minutes)
+    return F.coalesce(iso_time(text), F.when(text.rlike(_ANY_ISO_TIME), in_utc))
+
+
+def zoned_iso_time(text: Column) -> Column:
+    """``any_iso_time`` for text that has at least the hour, and no zone but ``Z`` or one like ``+01:00``."""
+    return F.when(text.rlike(rf"[ T]{_CLOCK}(?:Z|[+-]\d\d:\d\d)?\z"), any_iso_time(text))
 
 
 def day_first_time(text: Column) -> Column:
@@ -64,6 +74,12 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A *+[+-]?\d++ *+\z"), text.try_cast("bigint"))
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of ``INFERRED_TYPES`` that can hold a field, as an index. Only a double or a string can be null."""
+    of_text = F.when(decimal_number(text).isNull(), 2).when(whole_number(text).isNull(), 1).otherwise(0)
+    return F.when(text.isNull(), 1).otherwise(of_text)
+
+
 def float_number(text: Column) -> Column:
     """A number as programs print it: a decimal, ``NaN`` or an infinity."""
     return _number(text, rf"{_DECIMAL}|(?i:nan|[+-]?inf(?:inity)?)")
@@ -87,6 +103,12 @@ def csv_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, divider))
 
 
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line ends within a quoted field, which then goes on in the next line."""
+    divider, opened = re.escape(separator), r'"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{opened}"|(?!"))[^{divider}]*+{divider})*+{opened}\z')
+
+
 def unquote(field: Column) -> Column:
     """The text of a CSV field, without enclosing quotes and with doubled quotes made single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.clock import floor_div
 from loadloom.series import add_columns, nulls_last, sort_key
-from loadloom.session import BLOCK_ROWS, pin
+from loadloom.session import BLOCK_ROWS, pin, stage
 
 POSITION = "_position"
 LENGTH = "_length"
 BEFORE = "_before"
 AFTER = "_after"
 
-# Blocks grow rather than exceed this number, which bounds every table broadcast here.
-MAX_BLOCKS = 65_536
+# The blocks of cut series grow rather than exceed this number, which bounds every table broadcast
+# here. Even if 100 TB lie in cut series, a block has only about 200 MB.
+MAX_BLOCKS = 1 << 19
 # A row finds its block through a few joins, each comparing it with about this many ranges. With
 # more joins than that, the generated method would be too long for the JIT compiler.
 _FAN_OUT = 16
@@ -39,6 +40,8 @@ _MAX_LEVELS = 3
 # Sampled rows per block: enough for even blocks, and to keep the overlap below a tenth.
 _MIN_SAMPLES = 64
 _SAMPLES_PER_MARGIN_ROW = 10
+# At most one row in so many is sampled. A series' sample is itself cut once it would fill so many blocks.
+_THINNING, _SAMPLE_BLOCKS = 4, 16
 
 _BLOCK = "_block"
 _OWN = "_own"
@@ -75,15 +78,19 @@ class Blocks:
         if at_most <= BLOCK_ROWS.of(rows):
             return cls(keys, order)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, longest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-        size = max(BLOCK_ROWS.of(rows), math.ceil((total or 0) / MAX_BLOCKS), before, after)
+        total, longest = sizes.where(F.col("_rows") > BLOCK_ROWS.of(rows)).agg(F.sum("_rows"), F.max("_rows")).first()
+        size = max(BLOCK_ROWS.of(rows), math.ceil((total or 0) / MAX_BLOCKS), _THINNING * max(before, after, 1))
         if (longest or 0) <= size:
             return cls(keys, order)
-        stride = min(size, max(_MIN_SAMPLES, _SAMPLES_PER_MARGIN_ROW * (before + after)))
-        sample = rows.sample(fraction=stride / size, seed=0).select(*keys, sort_key(order).alias("_start"))
+        stride = min(size // _THINNING, max(_MIN_SAMPLES, _SAMPLES_PER_MARGIN_ROW * (before + after)))
+        sample = rows.select(*keys, *order).sample(fraction=stride / size, seed=longest)
+        sample_blocks = cls(keys, order)
+        if longest * stride / size > _SAMPLE_BLOCKS * size:
+            sample = pin(sample)
+            sample_blocks = cls.of(sample, keys, order, before, after)
         levels = min(math.ceil(math.log(longest / size, _FAN_OUT)), _MAX_LEVELS)
         fan_out = math.ceil((longest / size) ** (1 / levels))
-        return cls(keys, order, pin(_ranges(sample, keys, stride, before, after)), levels, fan_out)
+        return cls(keys, order, pin(_ranges(sample, sample_blocks, stride, before, after)), levels, fan_out)
 
     @property
     def is_split(self) -> bool:
@@ -219,8 +226,10 @@ class Blocks:
     def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
         """Summarise each block, derive ``carried`` across blocks and attach it to the block's rows.
 
-        Also sets ``POSITION`` and ``LENGTH``, and attaches the ``_shift`` from slots to positions.
+        Also sets ``POSITION`` and ``LENGTH``, and attaches the ``_shift`` from slots to positions. The rows are
+        staged, so that the summaries do not shuffle and window them a second time.
         """
+        rows = stage(rows, "blocks")
         blocks = (
             rows.where(F.col(_BLOCK).isNotNull())
             .groupBy(*self.keys, _BLOCK)
@@ -242,16 +251,13 @@ class Blocks:
         return rows.join(per_block, [*same_series, condition], "left").drop(*renamed.values())
 
 
-def _ranges(sample: DataFrame, keys: Sequence[str], stride: int, before: int, after: int) -> DataFrame:
+def _ranges(sample: DataFrame, cut: Blocks, stride: int, before: int, after: int) -> DataFrame:
     """One row per block: it owns [_start, _end) and sees [_low, _high). Null bounds are open."""
+    keys, start = cut.keys, sort_key(cut.order)
+    margins = {"_low": F.lag(start, before).over(cut.window), "_beyond": F.lead(start, after).over(cut.window)}
+    marked = cut.with_position(cut.with_frames(sample, margins))
+    marked = marked.select(*keys, start.alias("_start"), *margins, (F.col(POSITION) - 1).alias("_index"))
     series = Window.partitionBy(*keys).orderBy("_start")
-    marked = sample.withColumns(
-        {
-            "_index": F.row_number().over(series) - 1,
-            "_low": F.lag("_start", before).over(series),
-            "_beyond": F.lead("_start", after).over(series),
-        }
-    )
     starts = marked.where((F.col("_index") % stride == 0) & F.col("_beyond").isNotNull())
     blocks = starts.withColumns({"_end": F.lead("_start").over(series), "_high": F.lead("_beyond").over(series)})
     is_later = F.col("_index") > 0

@@ -5,24 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.series import ROW_ID, is_complete
-from loadloom.session import BROADCAST_ROWS, pin, pin_and_measure
+from loadloom.series import ROW_ID, is_complete, named
+from loadloom.session import BROADCAST_BYTES, BROADCAST_ROWS, pin, pin_and_measure
 
 
 class Lookup:
     """A table with one row per key, computed once and counted, to be joined to much larger ones.
 
-    Further ``aggregates`` are computed along with the count, and kept in ``facts``.
+    Further ``aggregates`` are computed along with the count, and kept in ``facts``. If the column ``matches``
+    says how many rows have each key, the hot keys are found without counting those rows again.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], **aggregates: Column):
-        self.table, self.facts = pin_and_measure(table, size=F.count("*"), **aggregates)
-        self.on = list(on)
+    def __init__(self, table: DataFrame, on: Sequence[str], matches: str | None = None, **aggregates: Column):
+        self.table, self.facts = pin_and_measure(table, size=F.count("*"), bytes=_total_bytes(table), **aggregates)
+        self.on, self.matches = list(on), matches
         self.size = self.facts["size"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Broadcast the table if it is small enough; otherwise shuffle, salting the hot keys."""
-        if self.size <= BROADCAST_ROWS.of(rows):
+        if self.size <= BROADCAST_ROWS.of(rows) and self.facts["bytes"] <= BROADCAST_BYTES.of(rows):
             return rows.join(F.broadcast(self.table), self.on, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.broadcast(pin(self._salts(rows, partitions)))
@@ -38,7 +39,10 @@ class Lookup:
 
     def _salts(self, rows: DataFrame, partitions: int) -> DataFrame:
         """The keys that exceed one shuffle partition's fair share; there are fewer than ``partitions``."""
-        sizes = rows.groupBy(*self.on).agg(F.count("*").alias("_rows"))
+        if self.matches:
+            sizes = self.table.select(*self.on, F.col(self.matches).alias("_rows"))
+        else:
+            sizes = rows.groupBy(*self.on).agg(F.count("*").alias("_rows"))
         share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
         return sizes.select(*self.on, F.ceil(share * partitions).alias("_salts")).where(F.col("_salts") > 1)
 
@@ -46,3 +50,10 @@ class Lookup:
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key."""
     return Lookup(table, on).join(rows, how)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """An aggregate for a table's size. Text, binary and nested values count by their length, others as one word."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    lengths = [F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in varying]
+    return F.zeroifnull(F.sum(sum(lengths, F.lit(8 * len(table.columns)).cast("bigint"))))

@@ -1,12 +1,17 @@
 """The orders in which readings are written, with nulls last and ties settled, and top rows per group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loadloom.series import READINGS, Series, nulls_last
 
+_MIN_RANGE_ROWS = 10_000
+_SAMPLES_PER_RANGE, _MAX_SAMPLES = 200, 2_000_000
+
 
 def by_time(rows: DataFrame, series: Series = READINGS) -> DataFrame:
     """By time, and within one time in arrival order."""
@@ -28,6 +33,36 @@ def by_year_series_time(rows: DataFrame, series: Series = READINGS) -> DataFrame
     return rows.orderBy(F.year(series.time).asc_nulls_last(), *nulls_last(*series.keys, *series.order))
 
 
+def sort_once(rows: DataFrame, order: Sequence[Column], like: DataFrame, size: int) -> DataFrame:
+    """Sort rows that are costly to compute, ascending with nulls last.
+
+    ``orderBy`` would compute them twice, first to sample the bounds of its ranges. Here the bounds
+    come from the sort keys of ``like``, a table of ``size`` rows whose keys are spread much the same.
+    """
+    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / _MIN_RANGE_ROWS))
+    ascending = [column.asc_nulls_last() for column in order]
+    if ranges <= 1:
+        return rows.repartition(1).sortWithinPartitions(*ascending)
+    parts = [part for column in order for part in (column.isNull(), column)]
+    key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
+    sample = like.select(key.alias("key")).sample(min(_SAMPLES_PER_RANGE * ranges, _MAX_SAMPLES) / size, seed=0)
+    bounds = _even_bounds(sample, ranges)
+
+    def search(low: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, low + step - 1) <= key, low + step).otherwise(low)
+
+    halvings = F.lit([1 << bit for bit in reversed(range((ranges - 1).bit_length()))])
+    return rows.repartitionById(ranges, F.aggregate(halvings, F.lit(0), search)).sortWithinPartitions(*ascending)
+
+
+def _even_bounds(sample: DataFrame, ranges: int) -> Column:
+    """An array of the values of ``key`` that divide a sample evenly. As JSON, any number of them is one literal."""
+    shares = F.transform(F.sequence(F.lit(1), F.lit(ranges - 1)), lambda bound: bound / ranges)
+    picked = F.transform(shares, lambda share: F.get("keys", (share * F.size("keys")).cast("int")))
+    (listed,) = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.to_json(picked)).first()
+    return F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema["key"].dataType)))
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from loadloom.operators.lookup import lookup_join
 from loadloom.session import pin_and_measure
 
 PATH = "_path"
+# The tags that order the rows of one file.
+SCAN_ORDER = ("_split_start", "_scan_id")
 _SPLIT = [PATH, "_split_start"]
 
 
@@ -49,14 +51,14 @@ def number_scan(tagged: DataFrame, name: str, within: Mapping[str, Column] | Non
     """
     within = dict(within or {})
     splits = tagged.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.min("_scan_id").alias("first_id"))
-    splits = splits.withColumns({**within, "name": _sortable(F.col(PATH))})
+    splits = splits.withColumns({**within, "name": sortable(F.col(PATH))})
     splits = with_offsets(splits, ["name", *_SPLIT], "rows", list(within))
     shifts = splits.select(*_SPLIT, *within, (F.col("offset") - F.col("first_id")).alias("_shift"))
     numbered = lookup_join(tagged, shifts, _SPLIT).withColumn(name, F.col("_scan_id") + F.col("_shift"))
     return numbered.drop(*_SPLIT, "_scan_id", "_shift")
 
 
-def _sortable(path: Column) -> Column:
+def sortable(path: Column) -> Column:
     """Spark pads part numbers to five digits only, which would sort part 100000 before part 99999."""
     part_number = r"(?<=/part-)\d+(?=-[^/]*\z)"
     return F.regexp_replace(path, F.lit(part_number), F.lpad(F.regexp_extract(path, part_number, 0), 20, "0"))

@@ -1,6 +1,6 @@
 """From delivered text to typed readings."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from loadloom.series import CODE, TIME, VALUE, add_costly_columns, named
 Converter = Callable[[Column], Column]
 
 
-def blanks_to_null(rows: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
-    """Make empty text, and any of ``tokens``, null in every text column."""
+def blanks_to_null(rows: DataFrame) -> DataFrame:
+    """Make empty text null in every text column."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: blank_to_null(named(name), tokens) for name in texts})
+    return rows.withColumns({name: blank_to_null(named(name)) for name in texts})
 
 
 def convert_text(rows: DataFrame, to_time: Converter, to_number: Converter) -> DataFrame:

@@ -55,7 +55,7 @@ def audit_files(
 
     ``original_index`` is a row's 0-based position in the files, taken in name order.
     """
-    scan = scan_readings(spark, source, form, numbered=True)
+    scan = scan_readings(spark, source, form, numbered=True, pass_through=False)
     compared = compare_repair(scan.readings, rule, scan.series, tolerance)
     columns = [F.col(FILE_POSITION).alias("original_index"), CODE, TIME, "original_value", "new_interpolated_value"]
     seen = Observation()

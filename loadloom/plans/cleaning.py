@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.ordering import by_year_series_time
+from loadloom.operators.ordering import sort_once
 from loadloom.operators.repair import clean
 from loadloom.operators.spikes import CLEANING, SpikeRule
+from loadloom.series import CODE, TIME
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, CsvFormat, scan_readings, write_csv
 
@@ -36,9 +37,9 @@ def clean_files(
     """
     files.require_apart(spark, source, target, quarantine)
     scan = scan_readings(spark, source, form)
-    cleaned = by_year_series_time(clean(scan.readings, rule, scan.series, flag="_was_spike"), scan.series)
+    order = [F.year(TIME), F.col(CODE), *map(F.col, scan.series.order)]
+    cleaned = sort_once(clean(scan.readings, rule, scan.series, flag="_was_spike"), order, scan.readings, scan.count)
     scan.quarantine(quarantine)
-    # Counting after the sort keeps its sampling pass out of the numbers.
     seen = Observation()
     counted = cleaned.observe(seen, F.count("*").alias("rows"), F.count_if("_was_spike").alias("spikes"))
     write_csv(counted.drop("_was_spike"), target)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from loadloom.functions.text import day_first_text
 from loadloom.functions.values import finite
 from loadloom.operators.features import DAY_HISTORY, History, build_features, clean_features
-from loadloom.operators.ordering import by_time_series
+from loadloom.operators.ordering import sort_once
 from loadloom.operators.spikes import CLEANING, SpikeRule
-from loadloom.series import TIME, VALUE
+from loadloom.series import CODE, TIME, VALUE
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, HEADINGS, SHEET, STORED, CsvFormat, Scan, scan_readings, write_csv
 
@@ -88,7 +88,8 @@ def _without_features(scan: Scan, history: History) -> DataFrame:
 def _write(features: DataFrame, scan: Scan, history: History, target: str, quarantine: str) -> FeatureReport:
     scan.quarantine(quarantine)
     seen = Observation()
-    ordered = by_time_series(features, scan.series).observe(seen, F.count("*").alias("rows"))
+    order = [F.col(name) for name in (TIME, CODE, scan.series.tiebreak)]
+    ordered = sort_once(features, order, scan.readings, scan.count).observe(seen, F.count("*").alias("rows"))
     write_csv(ordered, target, ";", feature_headings(history))
     report = FeatureReport(seen.get["rows"], scan.rejected_count)
     log.info("Wrote features to %s: %s", target, report)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.functions.clock import week_start
 from loadloom.functions.values import finite, is_measured
@@ -18,10 +19,10 @@ from loadloom.operators.repair import repair
 from loadloom.operators.revisions import KEY
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.plans.revising import RevisedReadings
-from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series
+from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, free_names, named
 from loadloom.session import pin
 from loadloom.sources.stored_table import NO_DATE, Selection, Store
-from loadloom.sources.tables import FEED_SCHEMA, HISTORY_SCHEMA
+from loadloom.sources.tables import FEED_SCHEMA
 
 WEEK = "week"
 REWRITE = "rewrite"
@@ -69,42 +70,57 @@ def _spread(weeks: DataFrame, mark: str, before: int, after: int) -> DataFrame:
 
 
 class IncrementalCleaner(Store):
-    """A cleaned table in ``folder`` that always equals cleaning all deliveries at once."""
+    """A cleaned table in ``folder`` that always equals cleaning all deliveries at once.
 
-    def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = CLEANING):
+    ``schema`` has the deliveries' id, of any type that sorts, their time as text, code, value and further columns.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = CLEANING, schema: str = FEED_SCHEMA):
         super().__init__(spark, folder)
-        schema = f"{HISTORY_SCHEMA}, was_spike boolean, delivered_value double"
-        self.rule = rule
-        self.table = self.declare("cleaned", schema, (ROW_ID,), dated_by=TIME)
+        fields = StructType.fromDDL(schema)
+        delivered = StructType([field for field in fields if field.name not in (ROW_ID, TIME, CODE)])
+        stored = (
+            f"{StructType([fields[ROW_ID]]).toDDL()}, date_utc timestamp_ntz, country_code string, "
+            f"load_value double, was_spike boolean, delivered struct<{delivered.toDDL()}>"
+        )
+        self.rule, self.delivered = rule, delivered
+        self.table = self.declare("cleaned", stored, (ROW_ID,), dated_by=TIME)
         self.index = WeekIndex(self, "kept_per_week")
-        self.quarantine = self.declare("quarantine", FEED_SCHEMA, (ROW_ID,))
+        self.quarantine = self.declare("quarantine", schema, (ROW_ID,))
 
     def apply(self, delivery: DataFrame) -> None:
-        """Add a delivery of feed rows, and correct the stored rows whose repair it changes.
+        """``add`` a delivery of feed rows, quarantining those whose time cannot be read."""
+        self.quarantine.upsert(delivery.where(has_bad_time()))
+        self.add(feed_readings(delivery))
+
+    def add(self, new: DataFrame) -> None:
+        """Add typed readings, and correct the stored rows whose repair they change.
 
-        Applying a delivery again changes nothing, so after a stop it is simply repeated.
+        Adding them again changes nothing, so after a stop it is simply repeated.
         """
-        self.quarantine.upsert(delivery.where(has_bad_time()))
-        new = feed_readings(delivery)
         # The index counts kept values. New rows can turn the nearest `reach` of them into spikes;
         # the next one stays an anchor, and no repair beyond it changes.
         kept = (self.rule.reach + 1,) * 2
         weeks = self.index.around(new, changes=kept, needs=kept)
 
-        outcome = F.struct(VALUE, "was_spike")
-        as_delivered = F.struct(TIME, CODE, F.col("delivered_value").alias(VALUE), REWRITE)
-        stored = self.table.read(weeks).select(ROW_ID, as_delivered.alias("stored"), outcome.alias("old_outcome"))
-        offered = new.select(ROW_ID, F.struct(TIME, CODE, VALUE, F.lit(True).alias(REWRITE)).alias("offered"))
+        outcome, delivered_value = F.struct(VALUE, "was_spike"), F.col("delivered")[VALUE]
+        as_stored = F.struct(TIME, CODE, "delivered", REWRITE).alias("stored")
+        stored = self.table.read(weeks).select(ROW_ID, as_stored, outcome.alias("old_outcome"))
+        delivered = F.struct(*map(named, self.delivered.names)).alias("delivered")
+        offered = new.select(ROW_ID, F.struct(TIME, CODE, delivered, F.lit(True).alias(REWRITE)).alias("offered"))
         rows = stored.join(offered, ROW_ID, "full").withColumn("row", F.coalesce("stored", "offered"))
-        rows = pin(rows.select(ROW_ID, "row.*", "old_outcome").withColumn("delivered_value", F.col(VALUE)))
+        rows = pin(rows.select(ROW_ID, "row.*", "old_outcome").withColumn(VALUE, delivered_value))
 
         repaired = pin(repair(rows, self.rule, flag="was_spike").where(REWRITE))
         self.table.upsert(repaired.where(~outcome.eqNullSafe(F.col("old_outcome"))))
-        self.index.recount(weeks, repaired.where(is_measured(F.col("delivered_value")) & ~F.col("was_spike")))
-
-    def read(self) -> DataFrame:
-        """The cleaned readings, with ``was_spike``."""
-        return self.table.read().select(ROW_ID, CODE, TIME, VALUE, "was_spike")
+        self.index.recount(weeks, repaired.where(is_measured(delivered_value) & ~F.col("was_spike")))
+
+    def read(self, pass_through: bool = False) -> DataFrame:
+        """The cleaned readings with ``was_spike``, and on request with the deliveries' further columns."""
+        own = [ROW_ID, CODE, TIME, VALUE, "was_spike"]
+        further = free_names([name for name in self.delivered.names if pass_through and name != VALUE], own)
+        passed = [F.col("delivered")[field].alias(name) for field, name in further.items()]
+        return self.table.read().select(*own, *passed)
 
 
 class FeatureTable:

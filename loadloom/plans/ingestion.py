@@ -1,16 +1,22 @@
 """Loading delivered CSV files into one typed table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.functions.clock import floor_div
 from loadloom.operators.positions import number_all
 from loadloom.series import TIME
-from loadloom.session import pin
 from loadloom.sources import deliveries, files
-from loadloom.sources.deliveries import FILE
+from loadloom.sources.deliveries import FILE, Parsed
+from loadloom.sources.inbox import watch
 from loadloom.sources.stored_table import Store
 
+log = logging.getLogger(__name__)
+
 # Deliveries per commit. It bounds the list of paths handed to one scan, and the work lost by a stop.
 DELIVERIES_PER_COMMIT = 10_000
 
@@ -28,11 +34,9 @@ _LEDGER = (
 def scan_deliveries(spark: SparkSession, inbox: str, separator: str, quarantine: str) -> DataFrame:
     """The readings in the usable files of one dialect. Their rejected lines overwrite ``quarantine``."""
     files.require_apart(spark, inbox, quarantine)
-    lines = deliveries.read_lines(spark, inbox)
-    wanted = deliveries.headers(lines).where(F.col("usable") & (F.col("separator") == separator))
-    parsed = pin(deliveries.parse_lines(lines, wanted))
-    files.overwriting(deliveries.rejected(parsed).hint("rebalance"), quarantine).parquet(quarantine)
-    return deliveries.accepted(parsed)
+    parsed = deliveries.parse_files(spark, inbox, wanted=F.col("usable") & (F.col("separator") == separator))
+    files.overwriting(parsed.rejected, quarantine).parquet(quarantine)
+    return parsed.accepted
 
 
 class DeliveryStore(Store):
@@ -49,26 +53,44 @@ class DeliveryStore(Store):
         self.rejected = self.declare("rejected", _REJECTED, line)
         self.ledger = self.declare("ledger", _LEDGER)
 
-    def ingest(self, inbox: str, per_commit: int = DELIVERIES_PER_COMMIT) -> DataFrame:
-        """Load the deliveries in ``inbox`` that the ledger does not list, and return the whole ledger."""
-        new = deliveries.list_files(self.spark, inbox).join(self.ledger.read(), FILE, "left_anti")
-        names = number_all(new.select(FILE).distinct(), [FILE], "number")
-        loads = new.join(names, FILE).groupBy(floor_div(F.col("number"), per_commit)).agg(F.collect_list("path"))
-        for _, paths in pin(loads).toLocalIterator():
-            self._load(deliveries.read_lines(self.spark, [files.escape_glob(path) for path in paths]))
+    def ingest(
+        self, inbox: str, per_commit: int = DELIVERIES_PER_COMMIT, paths: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Load the deliveries that the ledger does not list, and return the whole ledger.
+
+        ``inbox`` is a folder or a single file. With ``paths``, only those of its files are looked at.
+        """
+        new = deliveries.list_files(self.spark, inbox, paths).join(self.ledger.read(), FILE, "left_anti")
+        numbered = number_all(new.groupBy(FILE).agg(F.collect_list("path").alias("parts")), [FILE], "number")
+        loads = numbered.groupBy(floor_div(F.col("number"), per_commit)).agg(F.flatten(F.collect_list("parts")))
+        for _, load in loads.toLocalIterator():
+            self._load(self._parse(inbox, [files.escape_glob(path) for path in load]))
         return self.ledger.read()
 
-    def _load(self, lines: DataFrame) -> None:
-        headers = pin(deliveries.headers(lines))
-        parsed = pin(deliveries.parse_lines(lines, headers))
-        self.readings.upsert(deliveries.accepted(parsed))
-        self.rejected.upsert(deliveries.rejected(parsed).hint("rebalance"))
-        is_accepted = F.isnull("reason")
-        accepted_time = F.when(is_accepted, F.col(TIME))
-        counts = parsed.groupBy(FILE).agg(
-            F.count_if(is_accepted).alias("accepted"),
-            F.count_if(~is_accepted).alias("rejected"),
-            F.min(accepted_time).alias("first_time"),
-            F.max(accepted_time).alias("last_time"),
+    def follow(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Load the files that arrive in ``inbox``: at intervals such as "5 minutes", or until it is drained."""
+        checkpoint = f"{self.folder}/checkpoint"
+        return watch(self.spark, inbox, lambda paths, _: self.ingest(inbox, paths=paths), checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self.readings.read()
+
+    def _parse(self, inbox: str, paths: Sequence[str]) -> Parsed:
+        return deliveries.parse_files(self.spark, inbox, paths)
+
+    def _keep(self, parsed: Parsed) -> None:
+        self.readings.upsert(parsed.accepted)
+
+    def _load(self, parsed: Parsed) -> None:
+        self._keep(parsed)
+        self.rejected.upsert(parsed.rejected)
+        times = [F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")]
+        entries = (
+            parsed.headers.join(parsed.accepted.groupBy(FILE).agg(F.count("*").alias("accepted"), *times), FILE, "left")
+            .join(parsed.rejected.groupBy(FILE).agg(F.count("*").alias("rejected")), FILE, "left")
+            .fillna(0, ["accepted", "rejected"])
         )
-        self.ledger.upsert(headers.join(counts, FILE, "left").fillna(0, ["accepted", "rejected"]))
+        seen, lost = Observation(), F.when((F.col("accepted") == 0) & (F.col("rejected") > 0), F.col(FILE))
+        self.ledger.upsert(entries.observe(seen, F.count(lost).alias("files"), F.min(lost).alias("first")))
+        if seen.get["files"]:
+            log.warning("Every line was rejected in %(files)d file(s), such as %(first)r; see the ledger.", seen.get)

@@ -49,7 +49,7 @@ def run_stages(
     """
     files.require_apart(spark, source, folder)
     cleaned, rejected, changes, features = (f"{folder}/{name}" for name in ("cleaned", "rejected", "audit", "features"))
-    cleaned_form = replace(form, separator=",", times="any-iso", numbers="plain", missing_tokens=())
+    cleaned_form = replace(form, separator=",", times="any-iso", numbers="plain")
 
     def clean() -> StageCounts:
         report = clean_files(spark, source, cleaned, rejected, cleaning, form)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.text import blank_to_null, iso_time
 from loadloom.functions.values import finite
-from loadloom.operators.lookup import lookup_join
+from loadloom.operators.lookup import Lookup
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.sources import files
 
@@ -20,8 +20,8 @@ def with_reasons(feed: DataFrame) -> DataFrame:
     """Add ``reasons``, the list of the rules that each row breaks. Its other columns stay as delivered."""
     # A real time has only one spelling, so repeats can be found on the text, before parsing it.
     copies = feed.groupBy(CODE, TIME).agg(F.min(ROW_ID).alias("_first_id"), F.count("*").alias("_copies"))
-    repeated = copies.where((F.col("_copies") > 1) & (F.col(CODE) != "")).drop("_copies")
-    rows = lookup_join(feed, repeated, [CODE, TIME], "left").withColumn("_time", iso_time(F.col(TIME)))
+    repeated = Lookup(copies.where(F.col("_copies") > 1), [CODE, TIME], matches="_copies")
+    rows = repeated.join(feed, "left").withColumn("_time", iso_time(F.col(TIME)))
     no_time = blank_to_null(F.col(TIME)).isNull()
     broken = {
         "no_time": no_time,
@@ -29,7 +29,7 @@ def with_reasons(feed: DataFrame) -> DataFrame:
         "no_code": blank_to_null(F.col(CODE)).isNull(),
         "no_value": finite(F.col(VALUE)).isNull(),
         "zero_value": F.col(VALUE) == 0,
-        "repeated_key": F.isnotnull("_time") & (F.col(ROW_ID) > F.col("_first_id")),
+        "repeated_key": F.isnotnull("_time") & (F.col(CODE) != "") & (F.col(ROW_ID) > F.col("_first_id")),
     }
     reasons = F.array_remove(F.array(*[F.when(broken[reason], reason).otherwise("") for reason in REASONS]), "")
     return rows.select(*feed.columns, reasons.alias("reasons"))

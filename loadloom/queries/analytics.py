@@ -8,6 +8,7 @@ from loadloom.analytics import (
     gap_filling,
     level_shifts,
     local_time,
+    point_in_time,
     regions,
     similarity,
     summaries,
@@ -67,6 +68,11 @@ def clock_true_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_features.past_only_features(_hourly(spark, data_dir))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour of the feed with features from only the readings that had been delivered before it."""
+    return point_in_time.features_as_known(keyed_feed(tables.feed(spark, data_dir)))
+
+
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each lag says about a series' load."""
     return clock_features.autocorrelation(_hourly(spark, data_dir))

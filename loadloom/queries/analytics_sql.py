@@ -1,6 +1,6 @@
 """What the exact queries in ``analytics`` return, in DuckDB SQL."""
 
-from loadloom.queries.shared_sql import HOURLY, KEYED_FEED, MEASUREMENTS, scored
+from loadloom.queries.shared_sql import HOURLY, KEYED_FEED, MEASUREMENTS, latest, scored
 
 _BY_CLOCK = "PARTITION BY country_code ORDER BY hour_start RANGE BETWEEN"
 
@@ -192,3 +192,26 @@ links AS (
     GROUP BY ALL HAVING corr(a.y, b.y) >= 0.95),
 reached AS (SELECT one, other FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other)
 SELECT one AS country_code, min(other) AS group_code, count(*) AS group_size FROM reached GROUP BY ALL"""
+
+POINT_IN_TIME_FEATURES = f"""
+WITH counted AS (SELECT * FROM {KEYED_FEED} WHERE isfinite(load_value) AND load_value <> 0),
+hours AS (
+    SELECT country_code, date_trunc('hour', date_utc) AS hour_start, avg(load_value) AS actual
+    FROM {latest("counted")} GROUP BY ALL),
+last_day AS (
+    SELECT country_code, hour_start, date_utc, arg_max(load_value, row_id) AS v
+    FROM (SELECT *, date_trunc('hour', date_utc) + to_hours(unnest(range(1, 25))) AS hour_start FROM counted)
+    WHERE received_at < hour_start GROUP BY ALL),
+recent AS (
+    SELECT country_code, hour_start, count(*) AS known, avg(v) AS mean_24h,
+           max(v) FILTER (date_utc = hour_start - INTERVAL 24 HOURS) AS lag_24h
+    FROM last_day GROUP BY ALL),
+newest AS (
+    SELECT DISTINCT country_code, greatest(date_utc, received_at) AS known_at,
+           max({{'t': date_utc, 'id': row_id, 'v': load_value}}) OVER (
+               PARTITION BY country_code ORDER BY greatest(date_utc, received_at)) AS reading
+    FROM counted WHERE received_at IS NOT NULL)
+SELECT h.country_code, hour_start, actual, reading.t AS last_time, reading.v AS last_value, lag_24h,
+       coalesce(known, 0) AS known_24h, mean_24h
+FROM (SELECT * FROM hours LEFT JOIN recent USING (country_code, hour_start)) h
+ASOF LEFT JOIN newest n ON h.country_code = n.country_code AND h.hour_start > n.known_at"""

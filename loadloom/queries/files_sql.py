@@ -1,7 +1,15 @@
 """What the queries in ``files`` return, in DuckDB SQL."""
 
 from loadloom.functions.text import MISSING_TOKENS
-from loadloom.queries.shared_sql import CONVERTED_SHEET, HISTORY, day_first_time, decimal, iso_time, last_dot_only
+from loadloom.queries.shared_sql import (
+    CONVERTED_SHEET,
+    HISTORY,
+    any_iso_time,
+    day_first_time,
+    decimal,
+    iso_time,
+    last_dot_only,
+)
 
 _LINES = """
 lines AS (
@@ -24,18 +32,24 @@ data AS (
            list_transform(fields, lambda f: if(f IN {("", *MISSING_TOKENS)}, NULL, f)) AS cells
     FROM split JOIN headers h USING (file_name) WHERE place > 1)"""
 
-_PARSED = f"""{_FILES},
+
+def parsed_lines(comma_time: str) -> str:
+    """Subqueries that end in ``parsed``, the typed data lines. ``comma_time`` converts the text ``t``."""
+    return f"""{_FILES},
 picked AS (
     SELECT *, cells[list_position(names, 'DateUTC')] AS t, cells[list_position(names, 'Value')] AS n,
            cells[list_position(names, 'CountryCode')] AS country_code,
            cells[list_position(names, 'Note')] AS source_note
     FROM data),
 parsed AS (
-    SELECT *, if(separator = ',', {iso_time("t")}, {day_first_time("t")}) AS date_utc,
+    SELECT *, if(separator = ',', {comma_time}, {day_first_time("t")}) AS date_utc,
            if(separator = ',', {decimal("n")}, {decimal(last_dot_only("n"))}) AS load_value,
            usable AND NOT surplus AND (t IS NULL) = (date_utc IS NULL) AND (n IS NULL) = (load_value IS NULL) AS ok
     FROM picked)"""
 
+
+_PARSED = parsed_lines(iso_time("t"))
+
 _ACCEPTED = f"""
 WITH {_PARSED} SELECT file_name, line_no, date_utc, country_code, load_value, source_note FROM parsed WHERE ok"""
 
@@ -73,10 +87,7 @@ SINK_CSV_COMMA = SINK_CSV_SEMICOLON = f"SELECT * FROM {HISTORY}"
 
 NORMALIZE_SHEET = f"SELECT row_id, country_code, date_utc, load_value, bad_time, bad_value FROM {CONVERTED_SHEET}"
 
-TIMESTAMPS_INFERRED = r"""
-SELECT row_id, CASE WHEN regexp_full_match(date_utc, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?')
-                    THEN TRY_CAST(date_utc AS TIMESTAMP) END AS date_utc
-FROM load_raw"""
+TIMESTAMPS_INFERRED = f"SELECT row_id, {any_iso_time('r.date_utc')} AS date_utc FROM load_raw r"
 
 TIMESTAMPS_DAY_FIRST = f"SELECT row_id, date_utc, bad_time FROM {CONVERTED_SHEET}"
 

@@ -10,6 +10,7 @@ from loadloom.operators.readings import keyed
 from loadloom.plans import publishing
 from loadloom.plans.auditing import VERIFY_TOLERANCE, audit_files
 from loadloom.plans.cleaning import clean_files
+from loadloom.plans.delivery_cleaning import CleanedDeliveries
 from loadloom.plans.feature_files import build_feature_files, clean_into_feature_files, feature_headings, write_sheet
 from loadloom.plans.incremental import IncrementalCleaner, RevisedFeatures
 from loadloom.plans.revising import RevisedReadings
@@ -18,7 +19,8 @@ from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
 from loadloom.sources.csv_files import HEADINGS, SHEET, STORED, read_csv
-from loadloom.sources.replay import export_csv, in_deliveries
+from loadloom.sources.deliveries import CELLS, FILE, LINE_NO
+from loadloom.sources.replay import DELIVERIES, export_csv, export_lines, in_deliveries, with_archived_numbers
 
 _FEATURES = (
     "hour int, day_of_week int, month int, is_weekend int, "
@@ -79,7 +81,7 @@ def convert_to_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = f"{scratch_folder(spark, 'sheet')}/sheet"
     write_sheet(tables.history(spark, data_dir), sheet)
     schema = "row_id bigint, date_text string, country_code string, load_value double"
-    written = read_csv(spark, sheet, schema, replace(SHEET, multiline=True), {**HEADINGS, "date_text": HEADINGS[TIME]})
+    written = read_csv(spark, sheet, schema, SHEET, {**HEADINGS, "date_text": HEADINGS[TIME]})
     return written.select(ROW_ID, "date_text", day_first_time(F.col("date_text")).alias(TIME), CODE, VALUE)
 
 
@@ -109,6 +111,25 @@ def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaner.read()
 
 
+def clean_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table after all CSV deliveries have arrived, with each line's further columns and their types."""
+    folder, lines = scratch_folder(spark, "clean-deliveries"), tables.csv_lines(spark, data_dir)
+    store = CleanedDeliveries(spark, f"{folder}/store")
+    for batch in range(DELIVERIES):
+        export_lines(lines.where(F.pmod(F.xxhash64(FILE), F.lit(DELIVERIES)) == batch), f"{folder}/inbox-{batch}")
+        store.ingest(f"{folder}/inbox-{batch}")
+    types, cells = dict(store.column_types().collect()), F.col(CELLS)
+    labels = F.map_from_arrays(*[F.lit(side).cast("array<string>") for side in (list(types), list(types.values()))])
+    listed = F.transform(F.sort_array(F.map_keys(cells)), lambda heading: F.concat_ws(":", heading, labels[heading]))
+    is_text = {heading: F.lit(types.get(heading) == "string") for heading in ("Coverage", "Note")}
+    return with_archived_numbers(store.read_with_cells(), lines).select(
+        *[FILE, LINE_NO, TIME, CODE, VALUE, "year"],
+        F.array_join(listed, ",").alias("other_columns"),
+        F.when(~is_text["Coverage"], cells["Coverage"].cast("double")).alias("coverage"),
+        F.when(is_text["Note"], cells["Note"]).alias("source_note"),
+    )
+
+
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored features after a refresh of only the rows that corrections affect."""
     store = RevisedFeatures(spark, scratch_folder(spark, "incremental-features"))

@@ -1,12 +1,15 @@
 """What the queries in ``jobs`` return, in DuckDB SQL."""
 
+from loadloom.queries.files_sql import parsed_lines
 from loadloom.queries.shared_sql import (
     DECIDING,
     FEED,
     HISTORY,
     KEYED_HISTORY,
     SHEET,
+    any_iso_time,
     complete_features,
+    decimal,
     finite,
     latest,
     measured,
@@ -66,3 +69,29 @@ SELECT row_id, country_code, date_utc, fixed AS load_value, spike AS was_spike F
 
 _MERGED = f"(SELECT 0 AS row_id, country_code, date_utc, {finite('load_value')} AS load_value FROM ({MERGE_REVISIONS}))"
 INCREMENTAL_FEATURES = f"SELECT * EXCLUDE (row_id) FROM ({complete_features(_MERGED)})"
+
+_ZONED_TIME = rf"CASE WHEN regexp_matches(t, '[ T][\d:.]+(Z|[+-]\d\d:\d\d)?$') THEN {any_iso_time('t')} END"
+_DELIVERED = """(
+    SELECT {'file': file_name, 'line': line_no} AS row_id, file_name, line_no, date_utc, country_code, load_value
+    FROM parsed WHERE ok)"""
+
+CLEAN_DELIVERED_FILES = f"""
+WITH {parsed_lines(_ZONED_TIME)},
+headings AS (SELECT DISTINCT unnest(names) AS heading FROM headers),
+further AS (
+    SELECT file_name, line_no, heading, cells[list_position(names, heading)] AS cell
+    FROM parsed, headings WHERE ok AND heading NOT IN ('DateUTC', 'CountryCode', 'Value')),
+types AS (
+    SELECT heading,
+           CASE WHEN count(TRY_CAST(cell AS BIGINT)) FILTER (regexp_full_match(cell, ' *[+-]?[0-9]+ *')) = count(*)
+                    THEN 'bigint'
+                WHEN count({decimal("cell")}) = count(cell) THEN 'double' ELSE 'string' END AS kind
+    FROM further GROUP BY heading),
+described AS (
+    SELECT file_name, line_no, string_agg(heading || ':' || kind, ',' ORDER BY heading) AS listed,
+           max({decimal("cell")}) FILTER (heading = 'Coverage' AND kind <> 'string') AS coverage,
+           max(cell) FILTER (heading = 'Note' AND kind = 'string') AS source_note
+    FROM further JOIN types USING (heading) WHERE cell IS NOT NULL GROUP BY ALL)
+SELECT file_name, line_no, date_utc, country_code, fixed AS load_value, year(date_utc)::INT AS year,
+       coalesce(listed, '') AS other_columns, coverage, source_note
+FROM {repaired(_DELIVERED)} LEFT JOIN described USING (file_name, line_no)"""

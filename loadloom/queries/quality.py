@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators import revisions
+from loadloom.operators.hourly import hourly_loads
 from loadloom.operators.readings import convert_sheet, feed_readings, keyed, keyed_feed
-from loadloom.quality import anomaly_scores, clipping, regularity, repairs, runs, sketches, validation
+from loadloom.quality import anomaly_scores, clipping, fault_backtest, regularity, repairs, runs, sketches, validation
 from loadloom.series import ROW_ID
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
@@ -39,6 +40,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.sweep_thresholds(feed_readings(tables.feed(spark, data_dir)))
 
 
+def planted_fault_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning catches, replaces wrongly and leaves of faults planted in the history, by their size and length."""
+    return fault_backtest.backtest_cleaning(hourly_loads(tables.history(spark, data_dir)))
+
+
 def surviving_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's faults that last too long for the five-row spike test."""
     return repairs.surviving_bursts(feed_readings(tables.feed(spark, data_dir)))

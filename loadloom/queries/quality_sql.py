@@ -4,6 +4,7 @@ from loadloom.queries.shared_sql import (
     CONVERTED_SHEET,
     DECIDING,
     FEED,
+    HOURLY,
     KEYED_FEED,
     KEYED_HISTORY,
     MESSAGES,
@@ -175,3 +176,16 @@ SELECT country_code, month_start, count(*) FILTER (effect = 'inserted') AS inser
        count(*) FILTER (effect = 'unchanged') AS unchanged,
        coalesce(sum(abs(becomes - was)) FILTER (effect = 'updated'), 0) AS absolute_change
 FROM effects GROUP BY ALL"""
+
+_PLANTED = f"""(
+    SELECT 0 AS row_id, country_code, hour_start AS date_utc, y AS truth,
+           ((hour_start::DATE - DATE '1970-01-01') % 330 + 330) % 330 AS d,
+           hour(hour_start) BETWEEN d % 22 AND d % 22 + d % 3 AS is_hit,
+           if(is_hit, [0, 25, 150, 200, 1000][d % 5 + 1], 100) AS factor_pct,
+           if(is_hit, d % 3 + 1, 0)::INT AS run_hours, y * (factor_pct / 100) AS load_value
+    FROM {HOURLY})"""
+
+PLANTED_FAULT_BACKTEST = f"""
+SELECT factor_pct, run_hours, count(*) AS hours, count(*) FILTER (v IS NULL OR spike) AS replaced,
+       avg(abs(load_value - truth)) AS mae_before, avg(abs(fixed - truth)) AS mae_after
+FROM {repaired(_PLANTED)} GROUP BY ALL"""

@@ -11,6 +11,17 @@ def iso_time(text: str) -> str:
     return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} THEN {parsed} END"
 
 
+def any_iso_time(text: str) -> str:
+    shape = (
+        r"'^(\d{4}-\d\d-\d\d)(?:[ T]([01]\d|2[0-3])(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?"
+        r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?$'"
+    )
+    date, *numbers = (f"coalesce(nullif(regexp_extract({text}, {shape}, {n}), ''), '00')" for n in (1, 2, 3, 4, 6, 7))
+    local = f"TRY_CAST({date} || ' ' || concat_ws(':', {', '.join(numbers[:3])}) AS TIMESTAMP)"
+    sign = f"if(regexp_extract({text}, {shape}, 5) = '-', -1, 1)"
+    return f"({local} - to_minutes({sign} * (60 * {numbers[3]}::INT + {numbers[4]}::INT)))"
+
+
 def day_first_time(text: str) -> str:
     shape = r"'[0-9][0-9]?\.[0-9][0-9]?\.[0-9]{4} [0-9][0-9]?:[0-9][0-9]?'"
     return f"CASE WHEN regexp_full_match({text}, {shape}) THEN try_strptime({text}, '%d.%m.%Y %H:%M') END"

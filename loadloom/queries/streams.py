@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.forecasting.day_ratios import DayRatios
+from loadloom.operators.hourly import hourly_loads
 from loadloom.series import ROW_ID
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
 from loadloom.streaming.arrivals import FaultAlerts, LateRows, LiveCleaner
+from loadloom.streaming.forecasts import MODEL_FOLDER, LiveForecasts
 from loadloom.streaming.job import replay
 from loadloom.streaming.tables import (
     CorrectionsInForce,
@@ -58,6 +61,13 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(ForecastErrors(spark, scratch_folder(spark, "errors")), tables.feed(spark, data_dir), ROW_ID)
 
 
+def stream_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day-ahead forecast for each measurement of the feed as it arrives, by a model of the history."""
+    folder = scratch_folder(spark, "live-forecasts")
+    DayRatios.train(hourly_loads(tables.history(spark, data_dir)), f"{folder}/{MODEL_FOLDER}")
+    return replay(LiveForecasts(spark, folder), tables.feed(spark, data_dir), ROW_ID)
+
+
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections in force after all revision messages have arrived."""
     job = CorrectionsInForce(spark, scratch_folder(spark, "corrections"))

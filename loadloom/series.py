@@ -75,3 +75,15 @@ def add_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         if added.get(name.lower(), name) != name:
             raise ValueError(f"Column {name!r} clashes with the new column {added[name.lower()]!r}; rename it.")
     return rows.withColumns(dict(columns))
+
+
+def free_names(headings: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+    """A column name for each heading: its own, with underscores added as long as that is empty or taken in any case."""
+    used, names = {"", *map(str.lower, taken)}, {}
+    for heading in headings:
+        name = heading
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names[heading] = name
+    return names

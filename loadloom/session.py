@@ -39,6 +39,7 @@ class Setting:
 BLOCK_ROWS = Setting("spark.loadloom.blockRows", 65_536)
 # Largest lookup table that is broadcast.
 BROADCAST_ROWS = Setting("spark.loadloom.broadcastRows", 500_000)
+BROADCAST_BYTES = Setting("spark.loadloom.broadcastBytes", 32 << 20)
 # Vectors on each side of one matrix comparison.
 TILE_ROWS = Setting("spark.loadloom.tileRows", 2_048)
 
@@ -92,9 +93,9 @@ def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return pinned, seen.get
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``pin``, but as Parquet: compressed, and later scans read only the columns that they need."""
+def stage(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
+    """Like ``pin``, but as Parquet: later scans read only the columns, and values of ``divided_by``, that they need."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=divided_by)
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))

@@ -1,21 +1,24 @@
 """Readings in CSV files that all have the same header. For mixed files, see ``deliveries``."""
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadloom.functions import text
 from loadloom.operators.positions import number_scan, tag_scan
 from loadloom.operators.readings import blanks_to_null, convert_text
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, named
-from loadloom.session import pin_and_measure
+from loadloom.session import stage
 from loadloom.sources import files
 
+log = logging.getLogger(__name__)
+
 # How the three required columns are headed in files.
 HEADINGS = {TIME: "DateUTC", CODE: "CountryCode", VALUE: "Value"}
 FILE_POSITION = "_file_position"
@@ -31,8 +34,10 @@ _NAMES = {heading: name for name, heading in HEADINGS.items()}
 class CsvFormat:
     """How readings are written in CSV files.
 
-    ``schema`` declares the types of pass-through columns; those it does not name stay text.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
+    ``schema`` declares the types of pass-through columns. Those it does not name stay text, unless
+    ``infer_types`` is set. ``missing_tokens`` apply to the value only, so ``NA`` can be a code.
+    With ``line_breaks``, a first pass finds the files that have one in a quoted field. Only those are
+    read with one task per file.
     """
 
     separator: str = ","
@@ -40,16 +45,17 @@ class CsvFormat:
     numbers: str = "plain"
     schema: str = "row_id bigint"
     missing_tokens: tuple[str, ...] = text.MISSING_TOKENS
-    multiline: bool = False
+    line_breaks: bool = True
+    infer_types: bool = False
 
     @property
     def options(self) -> dict[str, object]:
-        return {"header": True, "sep": self.separator, "escape": '"', "multiLine": self.multiline}
+        return {"header": True, "sep": self.separator, "escape": '"'}
 
 
 COMMA = CsvFormat()
 STORED = CsvFormat(times="any-iso")
-SHEET = CsvFormat(separator=";", times="day-first", numbers="grouped")
+SHEET = CsvFormat(separator=";", times="day-first", numbers="grouped", missing_tokens=())
 
 
 @dataclass(frozen=True)
@@ -58,54 +64,63 @@ class Scan:
 
     readings: DataFrame
     rejected: DataFrame
+    count: int
     rejected_count: int
     series: Series
 
     def quarantine(self, path: str) -> None:
-        """Overwrite a comma CSV folder with the rejected rows. If there are none, nothing is scanned."""
-        write_csv(self.rejected.hint("rebalance") if self.rejected_count else self.rejected.limit(0), path)
+        """Overwrite a comma CSV folder with the rejected rows."""
+        write_csv(self.rejected, path)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: str, form: CsvFormat = COMMA, headings: Mapping[str, str] = HEADINGS
 ) -> DataFrame:
     """Read files with exactly the columns of ``schema``. Another header, or a field of another type, is an error."""
-    return _read_declared(spark.read.option("mode", "FAILFAST"), path, schema, form, headings)
-
-
-def stream_csv(spark: SparkSession, inbox: str, schema: str, form: CsvFormat = COMMA) -> DataFrame:
-    """Stream the files that arrive in ``inbox``. Their headers must list the columns of ``schema``.
-
-    A field of the wrong type becomes null, so that one bad line cannot stop the stream for good.
-    """
-    return _read_declared(spark.readStream, inbox, schema, form, HEADINGS)
+    columns = StructType.fromDDL(schema)
+    headed = StructType([StructField(headings.get(field.name, field.name), field.dataType) for field in columns])
+    scans = _scans(spark, path, headed, form, mode="FAILFAST", enforceSchema=False)
+    return reduce(DataFrame.union, scans).toDF(*columns.names)
 
 
-def scan_readings(spark: SparkSession, path: str, form: CsvFormat = COMMA, numbered: bool = False) -> Scan:
+def scan_readings(
+    spark: SparkSession, path: str, form: CsvFormat = COMMA, numbered: bool = False, pass_through: bool = True
+) -> Scan:
     """Read a file or folder of readings, finding the columns by their headings.
 
     Rejected rows keep their time and value text and get a ``reject_reason``. Rows with equal times
     are ordered by ``row_id`` if the files have one, else by their position in the files, which is
-    then added as ``FILE_POSITION``. ``numbered`` asks for that column in any case.
+    then added as ``FILE_POSITION``. ``numbered`` asks for that column in any case. Without ``pass_through``,
+    the readings lose their other columns. The rows are parsed once, and staged with the rejected ones apart.
     """
     schema = _file_schema(spark, path, form)
     # Spark names a column without a heading itself, and could then not match the files' headers.
     all_headed = not any(re.fullmatch(r"_c\d+", name) for name in schema.names)
-    reader = spark.read.options(**form.options, enforceSchema=not all_headed, columnNameOfCorruptRecord=_MALFORMED)
-    scan = reader.schema(StructType([*schema, StructField(_MALFORMED, StringType())])).csv(path)
+    options = {"enforceSchema": not all_headed, "columnNameOfCorruptRecord": _MALFORMED}
+    scans = _scans(spark, path, StructType([*schema, StructField(_MALFORMED, StringType())]), form, **options)
     has_ids = ROW_ID in schema.names
     numbered = numbered or not has_ids
-    rows = _convert(tag_scan(scan) if numbered else scan, form, len(schema))
-    rows, facts = pin_and_measure(rows, rejected=F.count("_fault"))
+    rows = _convert(reduce(DataFrame.union, map(tag_scan, scans) if numbered else scans), form, len(schema))
+
+    fault, seen = F.col("_fault"), Observation()
+    others = [name for name in schema.names if name not in (*_NAMES, ROW_ID)]
+    unwanted = [] if pass_through else others
+    rows = rows.withColumns({name: F.when(fault.isNotNull(), named(name)) for name in unwanted})
+    rows = rows.withColumn("_is_rejected", fault.isNotNull().cast("int"))
+    counted = rows.observe(seen, F.count("*").alias("rows"), F.count(fault).alias("rejected"))
+    rows = stage(counted, "scan", divided_by="_is_rejected")
+    count, rejected_count = seen.get["rows"] - seen.get["rejected"], seen.get["rejected"]
+    if rejected_count and not count:
+        log.error("All %d rows of %s were rejected. Are the separator, times and numbers right?", rejected_count, path)
+
     rows = number_scan(rows, FILE_POSITION) if numbered else rows
-    fault = F.col("_fault")
+    readings = rows.where("_is_rejected = 0").drop("_fault", "_is_rejected", *unwanted)
+    if form.infer_types and pass_through:
+        declared = StructType.fromDDL(form.schema).names
+        readings = _with_inferred_types(readings, [name for name in others if name not in declared])
     evidence = {TIME: fault[TIME], VALUE: fault[VALUE], "reject_reason": fault["reason"], "reject_line": fault["line"]}
-    return Scan(
-        readings=rows.where(fault.isNull()).drop("_fault"),
-        rejected=rows.where(fault.isNotNull()).withColumns(evidence).drop("_fault"),
-        rejected_count=facts["rejected"],
-        series=Series(tiebreak=ROW_ID if has_ids else FILE_POSITION),
-    )
+    rejected = rows.where("_is_rejected = 1").withColumns(evidence).drop("_fault", "_is_rejected")
+    return Scan(readings, rejected, count, rejected_count, Series(tiebreak=ROW_ID if has_ids else FILE_POSITION))
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", headings: Mapping[str, str] = HEADINGS) -> None:
@@ -126,12 +141,26 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", headings: Mappin
     )
 
 
-def _read_declared(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str, form: CsvFormat, headings: Mapping[str, str]
-) -> DataFrame:
-    columns = StructType.fromDDL(schema)
-    headed = StructType([StructField(headings.get(field.name, field.name), field.dataType) for field in columns])
-    return reader.options(**form.options, enforceSchema=False).schema(headed).csv(path).toDF(*columns.names)
+def _scans(spark: SparkSession, path: str, schema: StructType, form: CsvFormat, **options: object) -> list[DataFrame]:
+    """A splittable scan, and an unsplittable one if some files have a line break within a field."""
+
+    def scan(multiline: bool) -> DataFrame:
+        return spark.read.options(**form.options, **options, multiLine=multiline).schema(schema).csv(path)
+
+    file_path, broken = F.col("_metadata.file_path"), []
+    if form.line_breaks:
+        unfinished = spark.read.text(path).where(text.ends_in_quotes(F.col("value"), form.separator))
+        broken = [row[0] for row in unfinished.select(file_path).distinct().collect()]
+    if not broken:
+        return [scan(False)]
+    return [scan(False).where(~file_path.isin(broken)), scan(True).where(file_path.isin(broken))]
+
+
+def _with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each of the named text columns the narrowest type that holds all its values."""
+    found = rows.agg(*[F.max(text.narrowest_type(named(name))) for name in names]).first() if names else []
+    types = {name: text.INFERRED_TYPES[index] for name, index in zip(names, found) if index is not None}
+    return rows.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
 
 
 def _file_schema(spark: SparkSession, path: str, form: CsvFormat) -> StructType:
@@ -147,7 +176,8 @@ def _file_schema(spark: SparkSession, path: str, form: CsvFormat) -> StructType:
 
 def _convert(scan: DataFrame, form: CsvFormat, width: int) -> DataFrame:
     """Type the time and value, and describe what is wrong with a rejected row in ``_fault``."""
-    rows = blanks_to_null(scan.withColumnsRenamed(_NAMES), form.missing_tokens)
+    rows = blanks_to_null(scan.withColumnsRenamed(_NAMES))
+    rows = rows.withColumn(VALUE, text.blank_to_null(F.col(VALUE), form.missing_tokens))
     rows = rows.withColumn("_fault", F.struct(TIME, VALUE, F.col(_MALFORMED).alias("line")))
     rows = convert_text(rows, TIME_STYLES[form.times], NUMBER_STYLES[form.numbers])
     # Spark also marks short lines, but their absent fields are simply null.

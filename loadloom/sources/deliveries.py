@@ -5,22 +5,25 @@ need a scan per layout. Here all files are scanned once as text, and each line m
 header through a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import text
-from loadloom.operators.lookup import lookup_join
-from loadloom.operators.positions import PATH, number_scan, number_within, tag_scan, with_offsets
+from loadloom.operators.lookup import Lookup, lookup_join
+from loadloom.operators.positions import PATH, SCAN_ORDER, number_scan, number_within, sortable, tag_scan, with_offsets
 from loadloom.series import CODE, TIME, VALUE, add_costly_columns
-from loadloom.session import pin
+from loadloom.session import pin, stage
+from loadloom.sources import files
 from loadloom.sources.csv_files import HEADINGS
 
 FILE = "file_name"
 LINE_NO = "line_no"
 LINE = "line_text"
 NOTE = "source_note"
+CELLS = "cells"
 
 # A delivery that comes in parts is a folder `delivery=<name>`; its parts follow each other by name.
 PARTS_FOLDER = "delivery"
@@ -28,85 +31,79 @@ PARTS_FOLDER = "delivery"
 _FIELDS = {**HEADINGS, NOTE: "Note"}
 
 
-def list_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``path`` of every non-empty file under ``inbox``, with the name of its delivery."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
-    return listing.select(_delivery_name(F.col("_metadata.file_path")).alias(FILE), "path")
+@dataclass(frozen=True)
+class Parsed:
+    """Each delivery's header, the readings in its lines, and its other lines with the reason why."""
 
+    headers: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of delivered files as (``FILE``, ``LINE_NO`` from 1, ``LINE``). Large files are split."""
-    scan = spark.read.text(paths, recursiveFileLookup=True)
-    numbered = number_scan(pin(tag_scan(scan)), "index", within={FILE: _delivery_name(F.col(PATH))})
-    return numbered.select(FILE, (F.col("index") + 1).alias(LINE_NO), F.col("value").alias(LINE))
 
-
-def headers(lines: DataFrame) -> DataFrame:
-    """Each file's first non-empty line as ``header_no``, ``separator``, ``headings`` and ``usable``."""
-    first = _non_empty(lines).groupBy(FILE).agg(F.min(LINE_NO).alias("header_no"), F.min_by(LINE, LINE_NO).alias(LINE))
-    described = first.withColumn("separator", F.when(F.col(LINE).contains(";"), ";").otherwise(","))
-    headings = F.transform(_fields(F.regexp_replace(LINE, r"\A\ufeff", "")), text.unquote)
-    lacking = F.array_except(F.lit(list(HEADINGS.values())), "headings")
-    return described.withColumn("headings", headings).withColumn("usable", F.size(lacking) == 0).drop(LINE)
+def list_files(spark: SparkSession, inbox: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The ``path`` of every non-empty file under ``inbox``, or among ``paths``, with the name of its delivery."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths or inbox)
+    return listing.select(_delivery_name(F.col("_metadata.file_path"), files.depth(spark, inbox)).alias(FILE), "path")
 
 
-def parse_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
-    """Type the data lines of the files in ``file_headers``; ``reason`` says why a line is rejected.
+def parse_files(
+    spark: SparkSession,
+    inbox: str,
+    paths: Sequence[str] | None = None,
+    wanted: Column | None = None,
+    comma_time: Callable[[Column], Column] = text.iso_time,
+    with_cells: bool = False,
+) -> Parsed:
+    """Type the lines of the deliveries under ``inbox``, or of ``paths`` in it, whose header is ``wanted``.
 
-    Comma files have ISO times. Semicolon files come from spreadsheets, with day-first times and
-    multi-dot numbers.
+    A delivery is named by its path below the inbox, and its lines are numbered from 1. Comma files have
+    ISO times. Semicolon files come from spreadsheets, with day-first times and multi-dot numbers.
+    ``with_cells`` adds ``CELLS``, a line's non-null further fields by heading. Large files are split. One pass
+    finds the headers, and a second parses and stages the lines.
     """
+    lines = tag_scan(spark.read.text(paths or inbox, recursiveFileLookup=True)).withColumnRenamed("value", LINE)
+    name, line = _delivery_name(F.col(PATH), files.depth(spark, inbox)), F.col(LINE)
+    parts = lines.groupBy(PATH).agg(F.min_by(LINE, F.when(line != "", F.struct(*SCAN_ORDER))).alias(LINE))
+    header = F.min_by(LINE, F.when(line.isNotNull(), sortable(F.col(PATH)))).over(Window.partitionBy(FILE))
+    parts = _described(parts.withColumn(FILE, name).withColumn(LINE, header).dropna(subset=LINE))
     places = {f"_{name}_at": F.array_position("headings", heading).cast("int") - 1 for name, heading in _FIELDS.items()}
-    rows = _data_lines(lines, file_headers.withColumns(places))
-    rows = rows.withColumns({name: _field_text(F.get("fields", F.col(f"_{name}_at"))) for name in _FIELDS})
-    time, value = F.col(TIME), F.col(VALUE)
-    rows = rows.withColumns(
-        {
-            "_time": _by_dialect(text.iso_time(time), text.day_first_time(time)),
-            "_number": text.decimal_number(_by_dialect(value, text.drop_group_dots(value))),
-        }
+    layouts = Lookup((parts if wanted is None else parts.where(wanted)).withColumns(places), [PATH])
+
+    typed = _typed(add_costly_columns(layouts.join(lines), {"fields": _fields(line)}), comma_time)
+    verdict = F.when(line == "", "empty").when(line == F.col("header"), "header").when(F.isnull("reason"), "accepted")
+    content = [TIME, CODE, VALUE, _further_cells().alias(CELLS) if with_cells else NOTE]
+    evidence = ["reason", F.when(F.isnotnull("reason"), line).alias(LINE)]
+    evidence.append(verdict.otherwise("rejected").alias("verdict"))
+    staged = stage(typed.select(PATH, *SCAN_ORDER, *content, *evidence), "lines", divided_by="verdict")
+    rows = number_scan(staged, "index", within={FILE: name}).withColumn(LINE_NO, F.col("index") + 1)
+    copies = rows.where("verdict = 'header'").withColumn("first", F.min(LINE_NO).over(Window.partitionBy(FILE)))
+    rejected = rows.where("verdict = 'rejected'").union(copies.where(F.col(LINE_NO) > F.col("first")).drop("first"))
+    return Parsed(
+        layouts.table.select(FILE, "separator", "headings", "usable").distinct(),
+        rows.where("verdict = 'accepted'").select(FILE, LINE_NO, TIME, CODE, VALUE, CELLS if with_cells else NOTE),
+        rejected.select(FILE, LINE_NO, LINE, "reason"),
     )
-    reason = (
-        F.when(~F.col("usable"), "unusable_file")
-        .when(_has_surplus(), "surplus_fields")
-        .when(time.isNotNull() & F.isnull("_time"), "bad_time")
-        .when(value.isNotNull() & F.isnull("_number"), "bad_value")
-    )
-    typed = [F.col("_time").alias(TIME), CODE, F.col("_number").alias(VALUE), NOTE]
-    rejected_text = F.when(reason.isNotNull(), F.col(LINE)).alias(LINE)
-    return rows.select(FILE, LINE_NO, *typed, reason.alias("reason"), rejected_text)
-
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The readings among the rows of ``parse_lines``."""
-    return parsed.where(F.isnull("reason")).drop("reason", LINE)
 
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The other rows of ``parse_lines``, with their file, text and reason."""
-    return parsed.where(F.isnotnull("reason")).select(FILE, LINE_NO, LINE, "reason")
+def further_headings() -> Column:
+    """The distinct ``headings`` of a header but those of the time, the code and the value."""
+    return F.array_except("headings", F.lit(list(HEADINGS.values())))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Each file's columns with their null count and narrowest type, judged over all its lines."""
-    file_headers = pin(headers(lines))
+    first = _non_empty(lines).groupBy(FILE).agg(F.min(LINE_NO).alias("header_no"), F.min_by(LINE, LINE_NO).alias(LINE))
+    file_headers = pin(_described(first))
     rows = _data_lines(lines, file_headers).where(~_has_surplus())
     columns = rows.select(FILE, "fields", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("column_no"))
     cells = columns.select(FILE, "column_no", _field_text(F.get("fields", "column_no")).alias("cell"))
     cell = F.col("cell")
-    # An index into `types`. A column of whole numbers with a null among them has to be a double.
-    types = ["bigint", "double", "string"]
-    needs = (
-        F.when(cell.isNull(), 1)
-        .when(text.decimal_number(cell).isNull(), 2)
-        .when(text.whole_number(cell).isNull(), 1)
-        .otherwise(0)
-    )
+    needs = text.narrowest_type(cell)
     found = cells.groupBy(FILE, "column_no").agg(F.max(needs).alias("type"), F.count_if(cell.isNull()).alias("nulls"))
     declared = file_headers.select(FILE, F.posexplode("headings").alias("column_no", "column_name"))
     return declared.join(found, [FILE, "column_no"], "left").select(
         *declared.columns,
-        F.coalesce(F.get(F.lit(types), "type"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(F.get(F.lit(list(text.INFERRED_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
         F.zeroifnull("nulls").alias("null_count"),
     )
 
@@ -123,16 +120,55 @@ def index_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _delivery_name(uri: Column) -> Column:
-    """The name of the delivery that a scanned file is, or is a part of."""
+def _delivery_name(uri: Column, inbox_depth: int) -> Column:
+    """The name of the delivery that a scanned file is, or is a part of. An inbox that is one file gives its name."""
 
     def decoded(escaped: Column) -> Column:
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
-    folder = F.regexp_extract(uri, rf"/{PARTS_FOLDER}=([^/]+)/[^/]+\z", 1)
+    below = F.regexp_extract(uri, rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{0,{inbox_depth}}}/(.+)", 1)
+    above, folder = (F.regexp_extract(below, rf"\A(.*/)?{PARTS_FOLDER}=([^/]+)/[^/]+\z", group) for group in (1, 2))
     # Spark escapes a name once for the folder and once more for the URI, and has a stand-in for no name.
     name = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(decoded(decoded(folder)))
-    return F.when(folder != "", name).otherwise(decoded(F.substring_index(uri, "/", -1)))
+    return F.when(folder != "", F.concat(decoded(above), name)).otherwise(decoded(below))
+
+
+def _described(headers: DataFrame) -> DataFrame:
+    """Rename ``LINE`` to ``header``, and add its ``separator``, ``headings``, ``width`` and if it is ``usable``."""
+    headers = headers.withColumn("separator", F.when(F.col(LINE).contains(";"), ";").otherwise(","))
+    fields = _fields(F.regexp_replace(LINE, r"\A\ufeff", ""))
+    headers = headers.withColumn("headings", F.transform(fields, text.unquote)).withColumnRenamed(LINE, "header")
+    lacking = F.array_except(F.lit(list(HEADINGS.values())), "headings")
+    return headers.withColumns({"width": F.size("headings"), "usable": F.size(lacking) == 0})
+
+
+def _typed(rows: DataFrame, comma_time: Callable[[Column], Column]) -> DataFrame:
+    """From a line's ``fields`` and its header, the typed columns and the ``reason`` for rejecting it, if any."""
+    rows = rows.withColumns({name: _field_text(F.get("fields", F.col(f"_{name}_at"))) for name in _FIELDS})
+    time, value = F.col(TIME), F.col(VALUE)
+    rows = rows.withColumns(
+        {
+            "_time": _by_dialect(comma_time(time), text.day_first_time(time)),
+            "_number": text.decimal_number(_by_dialect(value, text.drop_group_dots(value))),
+        }
+    )
+    reason = (
+        F.when(~F.col("usable"), "unusable_file")
+        .when(_has_surplus(), "surplus_fields")
+        .when(time.isNotNull() & F.isnull("_time"), "bad_time")
+        .when(value.isNotNull() & F.isnull("_number"), "bad_value")
+    )
+    return rows.withColumns({"reason": reason, TIME: F.col("_time"), VALUE: F.col("_number")})
+
+
+def _further_cells() -> Column:
+    """A line's non-null further fields by heading. Of columns with one heading, the first counts."""
+
+    def field(heading: Column) -> Column:
+        return _field_text(F.get("fields", F.array_position("headings", heading).cast("int") - 1))
+
+    cells = F.map_from_arrays(further_headings(), F.transform(further_headings(), field))
+    return F.map_filter(cells, lambda _, cell: cell.isNotNull())
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
@@ -156,6 +192,5 @@ def _has_surplus() -> Column:
 
 
 def _data_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
-    layouts = file_headers.withColumn("width", F.size("headings")).drop("headings")
-    joined = lookup_join(_non_empty(lines), layouts, [FILE])
+    joined = lookup_join(_non_empty(lines), file_headers.drop("header", "headings"), [FILE])
     return add_costly_columns(joined.where(F.col(LINE_NO) > F.col("header_no")), {"fields": _fields(F.col(LINE))})

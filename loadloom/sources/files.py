@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, counted from the root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

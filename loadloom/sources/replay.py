@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.positions import number_within
@@ -14,14 +14,9 @@ DELIVERIES = 3
 
 
 def export_csv(table: DataFrame, path: str, form: CsvFormat = COMMA) -> CsvFormat:
-    """Write a table as CSV, and return the format that reads it back without losing anything."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    all_text = F.concat_ws("", *texts)
-    seen = Observation()
-    breaks = F.count_if(all_text.contains("\n") | all_text.contains("\r")).alias("line_breaks")
-    write_csv(table.observe(seen, breaks), path, form.separator)
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes)
-    return replace(form, schema=schema, missing_tokens=(), multiline=seen.get["line_breaks"] > 0)
+    """Write a table as CSV, and return ``form`` with the table's column types declared."""
+    write_csv(table, path, form.separator)
+    return replace(form, schema=table.schema.toNullable().toDDL())
 
 
 def export_lines(lines: DataFrame, inbox: str) -> None:

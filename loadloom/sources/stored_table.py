@@ -3,12 +3,13 @@
 Every write goes to a new ``commit=...`` folder and counts only once Spark has marked it complete.
 Nothing is overwritten, so a write costs as much as its changes, readers never see half of one, and
 a stopped job leaves the table as it was. Reading takes each key's newest row. One job at a time
-may write to a table.
+may write to a table. A manifest saves listing the folder, which has every commit ever written.
 """
 
+import json
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -104,7 +105,7 @@ class StoredTable:
         return rows.where(~F.col(_DELETED)).select(*self.columns, *added)
 
     def upsert(self, rows: DataFrame, number: int | None = None, delete: Column | None = None) -> None:
-        """Write ``rows``, at most one per key; those for which ``delete`` holds remove their key.
+        """Write ``rows``, at most one per key, absent columns as null. Where ``delete`` holds, the key is removed.
 
         A ``number`` that has been written is skipped, which makes a replayed batch harmless.
         """
@@ -129,13 +130,18 @@ class StoredTable:
 
     def _commits(self, before: float = math.inf) -> list[_Commit]:
         """The fewest commits that stand for all writes ``before`` a number, oldest first."""
-        found = map(_Commit.named, files.complete_subfolders(self.spark, self.path))
-        needed = []
-        for commit in sorted(found, key=lambda commit: (-commit.last, commit.first)):
-            if commit.last < before:
-                needed.insert(0, commit)
-                before = commit.first
-        return needed
+        try:
+            listed = [_Commit.named(folder) for folder in json.loads(files.read_text(self.spark, self._manifest) or "")]
+        except json.JSONDecodeError:
+            listed = []
+        if not listed or before < max(commit.last for commit in listed):
+            listed = map(_Commit.named, files.complete_subfolders(self.spark, self.path))
+        return _needed(listed, before)
+
+    @property
+    def _manifest(self) -> str:
+        """Lists the commits of the table as it is and as it was before its last write. It is blank during a write."""
+        return f"{self.path}/_manifest.json"
 
     def _fold(self) -> None:
         """Leave out commits that outweigh all later ones, so a row is rewritten only log(n) times."""
@@ -164,14 +170,18 @@ class StoredTable:
         return rows
 
     def _save(self, rows: DataFrame, first: int, last: int) -> None:
-        rows = rows.select(*self.columns, _DELETED).to(StructType.fromDDL(f"{self.schema}, {_DELETED} boolean"))
+        rows = rows.to(StructType.fromDDL(f"{self.schema}, {_DELETED} boolean"))
         writer = rows.write
         if self.dated_by:
             # Rebalancing gives few files per month, and still splits a month that is too large.
             by_month = rows.withColumn(_MONTH, _month(F.col(self.dated_by))).hint("rebalance", _MONTH)
             writer = by_month.write.partitionBy(_MONTH)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}")
+        folder = f"commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}"
+        earlier = [commit.folder for commit in self._commits(before=last)]
+        files.write_text(self.spark, self._manifest, "")
+        writer.parquet(f"{self.path}/{folder}")
+        files.write_text(self.spark, self._manifest, json.dumps([*earlier, folder]))
 
 
 class Store:
@@ -186,5 +196,14 @@ class Store:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by)
 
 
+def _needed(commits: Iterable[_Commit], before: float) -> list[_Commit]:
+    needed = []
+    for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+        if commit.last < before:
+            needed.insert(0, commit)
+            before = commit.first
+    return needed
+
+
 def _month(time: Column) -> Column:
     return F.substring_index(F.coalesce(time.cast("date"), F.lit(NO_DATE)).cast("string"), "-", 2)

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_SCHEMA = (
-    "row_id bigint, date_utc string, country_code string, load_value double, "
-    "coverage_pct int, source_note string, received_at timestamp_ntz"
-)
+BARE_FEED_SCHEMA = "row_id bigint, date_utc string, country_code string, load_value double"
+FEED_SCHEMA = f"{BARE_FEED_SCHEMA}, coverage_pct int, source_note string, received_at timestamp_ntz"
 HISTORY_SCHEMA = "row_id bigint, date_utc timestamp_ntz, country_code string, load_value double"
 SHEET_SCHEMA = (
     "row_id bigint, date_utc string, country_code string, load_value string, coverage_pct int, source_note string"

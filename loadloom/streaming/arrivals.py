@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import clock
 from loadloom.functions.values import is_spike, measured, median_of_sorted
 from loadloom.operators.blocks import BEFORE, POSITION, Blocks
-from loadloom.operators.lookup import lookup_join
+from loadloom.operators.lookup import Lookup, lookup_join
 from loadloom.operators.ordering import first_rows
 from loadloom.operators.readings import keyed_feed, unkeyed_feed
 from loadloom.operators.repair import KEPT, REPAIRED, trace_repair
@@ -38,6 +38,10 @@ def _after_state(state: DataFrame, new: DataFrame) -> DataFrame:
     return new.unionByName(earlier, allowMissingColumns=True)
 
 
+def _with_oldest_batch(progress: DataFrame) -> Lookup:
+    return Lookup(progress.select(CODE, "since"), [CODE], oldest=F.min("since"))
+
+
 class Backlog:
     """The rows that are more than ``hours`` older than an earlier arrival of their own series."""
 
@@ -126,6 +130,10 @@ class LiveCleaner(StreamJob):
     Nothing can be inserted before a row over ``hours`` behind its series' newest. A kept value
     whose whole median window lies that far back is therefore final, and so is every row up to it.
     Later rows wait, along with the few written ones that they need as neighbours.
+
+    A batch repairs only the series that it touches, and stores their waiting rows anew under its id.
+    A series is idle once all its values are settled. Further missing rows then change nothing and are
+    only appended, so a dead sensor costs no more per batch than a live one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = CLEANING, hours: int = LATE_HOURS):
@@ -134,37 +142,53 @@ class LiveCleaner(StreamJob):
         self.backlog = Backlog(self, hours)
         schema = "row_id bigint, country_code string, date_utc timestamp_ntz, load_value double, was_replaced boolean"
         self.cleaned = self.declare("cleaned", schema)
-        self.waiting = self.declare("waiting", f"{HISTORY_SCHEMA}, is_written boolean")
+        self.waiting = self.declare("waiting", f"{HISTORY_SCHEMA}, is_written boolean, batch bigint")
+        self.progress = self.declare("progress", "country_code string, since bigint, is_idle boolean", (CODE,))
         self.quarantine = self.declare("quarantine", f"{FEED_SCHEMA}, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.cleaned.next_number() > _LAST_COMMIT:
             raise RuntimeError(f"The stream in {self.folder} was finished; its rows cannot take new neighbours.")
         self.quarantine.upsert(unkeyed_feed(batch), batch_id)
-        punctual = self.backlog.set_aside(batch, batch_id).withColumn("is_written", F.lit(False))
-        rows = pin(self._repair(pin(self.waiting.read(before=batch_id).unionByName(punctual))))
+        punctual = pin(self.backlog.set_aside(batch, batch_id).withColumn("is_written", F.lit(False)))
+        touched = punctual.groupBy(CODE).agg(F.count(measured(F.col(VALUE))).alias("values"))
+        touched = touched.join(self.progress.read(before=batch_id), CODE, "left")
+        active = _with_oldest_batch(touched.where("values > 0 OR is_idle IS NOT TRUE"))
+        rows = pin(self._repair(self._waiting(active, batch_id).unionByName(active.join(punctual, "semi"))))
         rows = lookup_join(rows, self._last_final(rows, batch_id), [CODE], "left")
         beyond = F.col(POSITION) - F.zeroifnull("last_final")
         self._write(rows.where(beyond <= 0), batch_id)
-        self.waiting.overwrite(rows.where(beyond >= -self.rule.reach).withColumn("is_written", beyond <= 0), batch_id)
+        is_unsettled = measured(F.col(VALUE)).isNotNull() & (F.col(POSITION) > F.zeroifnull("last_settled"))
+        progress = rows.groupBy(CODE).agg(F.bool_and(~is_unsettled).alias("is_idle"))
+        self.progress.upsert(progress.withColumn("since", F.lit(batch_id)), batch_id)
+        left = rows.where(beyond >= -self.rule.reach).select(*_READING, (beyond <= 0).alias("is_written"))
+        waiting = left.unionByName(active.join(punctual, "anti"))
+        self.waiting.upsert(waiting.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def finish(self) -> None:
-        self._write(self._repair(self.waiting.read()), _LAST_COMMIT)
+        self._write(self._repair(self._waiting(_with_oldest_batch(self.progress.read()), _LAST_COMMIT)), _LAST_COMMIT)
 
     def read(self) -> DataFrame:
         return self.cleaned.read()
 
+    def _waiting(self, series: Lookup, before: int) -> DataFrame:
+        """The waiting rows of some series: those stored ``since`` each was last repaired."""
+        oldest = before if series.facts["oldest"] is None else series.facts["oldest"]
+        stored = self.waiting.read(before=before).where(F.col("batch") >= oldest)
+        return series.join(stored).where("batch >= since").select(*_READING, "is_written")
+
     def _repair(self, rows: DataFrame) -> DataFrame:
         was_replaced = F.isnull(KEPT)
         last_kept = F.when(was_replaced, F.col(BEFORE)["position"]).otherwise(F.col(POSITION))
         outcome = [POSITION, REPAIRED, was_replaced.alias("was_replaced"), last_kept.alias("last_kept")]
-        return trace_repair(rows, self.rule).select(*self.waiting.columns, *outcome)
+        return trace_repair(rows, self.rule).select(*rows.columns, *outcome)
 
     def _last_final(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The position of each series' last kept value whose median window lies before the horizon."""
+        """The position of each series' last row, and last kept value, whose median window lies before the horizon."""
         placed = lookup_join(rows, self.backlog.horizons(batch_id), [CODE]).where(F.col(TIME) < F.col("horizon"))
         last = first_rows(placed, [CODE], [F.desc(POSITION)], self.rule.reach + 1, "from_end")
-        return last.where(F.col("from_end") > self.rule.reach).select(CODE, F.col("last_kept").alias("last_final"))
+        positions = [F.col(POSITION).alias("last_settled"), F.col("last_kept").alias("last_final")]
+        return last.where(F.col("from_end") > self.rule.reach).select(CODE, *positions)
 
     def _write(self, rows: DataFrame, number: int) -> None:
         self.cleaned.upsert(rows.where(~F.col("is_written")).withColumn(VALUE, F.col(REPAIRED)), number)

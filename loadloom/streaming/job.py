@@ -2,11 +2,14 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.sources.csv_files import COMMA, stream_csv
-from loadloom.sources.replay import DELIVERIES, export_csv, in_deliveries
+from loadloom.series import ROW_ID, free_names
+from loadloom.sources.csv_files import write_csv
+from loadloom.sources.inbox import BATCH_BYTES, read_arrivals, start_batches, watch
+from loadloom.sources.replay import DELIVERIES, in_deliveries
 from loadloom.sources.stored_table import Store
 
 
@@ -17,6 +20,11 @@ class StreamJob(Store, ABC):
     state as it was before the batch, so replaying a batch after a stop loses and doubles nothing.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.malformed = self.declare("malformed", "file_name string, line_text string, reason string")
+        self.further_fields = self.declare("further_fields", "row_id bigint, cells map<string, string>")
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
@@ -30,8 +38,34 @@ class StreamJob(Store, ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume the job on a streaming ``source``: at intervals such as "5 minutes", or until it is drained."""
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return start_batches(source, self.process, f"{self.folder}/checkpoint", every)
+
+    def follow(
+        self, inbox: str, schema: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
+        """``start`` the job on an inbox of CSV files, which ``read_arrivals`` reads as rows of ``schema``.
+
+        Lines that cannot be read go to ``malformed``, and fields that the job does not use to ``further_fields``.
+        """
+
+        def process_files(paths: list[str], batch_id: int) -> None:
+            lines = read_arrivals(self.spark, paths, schema, batch_id)
+            rows = lines.where("fault IS NULL").drop("fault")
+            self.malformed.upsert(lines.where("fault IS NOT NULL").select("fault.*"), batch_id)
+            self.further_fields.upsert(rows.where("size(cells) > 0").withColumn(ROW_ID, rows[0]), batch_id)
+            self.process(rows.drop("cells"), batch_id)
+
+        return watch(self.spark, inbox, process_files, f"{self.folder}/checkpoint", every, batch_bytes)
+
+    def read_with_further_fields(self) -> DataFrame:
+        """The result, and if it has one row per input row, a text column for each further heading of the files."""
+        result, further = self.read(), self.further_fields.read()
+        if ROW_ID not in result.columns:
+            return result
+        headings = sorted(row[0] for row in further.select(F.explode(F.map_keys("cells"))).distinct().collect())
+        names = free_names(headings, result.columns)
+        columns = [F.col("cells")[heading].alias(name) for heading, name in names.items()]
+        return result.join(further, ROW_ID, "left").select(*result.columns, *columns) if columns else result
 
 
 def replay(
@@ -44,10 +78,10 @@ def replay(
     inbox, schema = f"{job.folder}/inbox", table.schema.toNullable().toDDL()
     for number, delivery in enumerate(in_deliveries(table, arrival, deliveries)):
         if as_csv:
-            source = stream_csv(job.spark, f"{inbox}/*", schema, export_csv(delivery, f"{inbox}/{number}", COMMA))
+            write_csv(delivery, f"{inbox}/{number}")
+            job.follow(inbox, schema).awaitTermination()
         else:
             delivery.write.parquet(f"{inbox}/{number}")
-            source = job.spark.readStream.schema(schema).parquet(f"{inbox}/*")
-        job.start(source).awaitTermination()
+            job.start(job.spark.readStream.schema(schema).parquet(f"{inbox}/*")).awaitTermination()
     job.finish()
     return job.read()

@@ -27,7 +27,7 @@ SCHEMAS = {
 }
 _ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[us]", "date": "date32"}
 
-_ODD_CODES = [None, "", " A", "a", "A ", "NA", 'Q"1;2,3', "two\nlines", "\uff21", "\U0001f50c"]
+_ODD_CODES = [None, "", " A", "a", "A\u00a0", "NA", 'Q"1;2,3', "two\nlines", "\uff21", "\U0001f50c"]
 _ODD_NOTES = [None, "", " padded ", "a,b;c", 'say "hi"', "back\\slash", "None", "line\r\nbreak", "μ" * 3000]
 _BAD_ISO = [
     None, "", "NA", "2019-02-30 01:00:00", "2019-03-01 24:00:00", "2019-03-01 1", "2019-3-1 01:00:00",
@@ -180,6 +180,10 @@ def _delivered_lines(dice: random.Random) -> list[tuple]:
             "CountryCode;Value;DateUTC;Spare", "A;1.234.567;1.2.2019 3:00;", '"B;C";1..5;31.03.2019 02:30',
             "A;1,5;01.02.2019 03:00;", "A;NAN;01.02.2019 03:00;", "A;#N/A;2019-02-01 03:00:00;", ";;;", ";;;;",
         ],
+        "zoned.csv": [
+            "DateUTC,Coverage,CountryCode,Value", "2019-01-04T03:00+02:00,98,A,0", "2019-01-04T02Z,,A,900",
+            "2019-01-03 23:30:00.25-05:30, 99.5 ,A,", "2019-01-04,1,A,5", "2019-01-04T02+0100,1,A,5",
+        ],
         "_header_only": ["DateUTC;CountryCode;Value"],
         "007": ["DateUTC,countrycode,Value,Big,,Value", "2019-01-01 00:00:00,A, +7 ,9223372036854775808,x,1"],
         "blank.csv": ["", ""],

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadloom import cli
-from loadloom.queries import jobs_sql, quality_sql
+from loadloom.queries import jobs_sql, quality_sql, shared_sql
 from loadloom.queries.catalog import all_queries
 from tests.comparing import assert_same_rows, run_sql
 
@@ -24,7 +24,11 @@ def run(spark, odd_tables, tmp_path):
             "merge {data}/load_revisions.parquet {work}/store --start-from {data}/load_history.parquet",
             jobs_sql.MERGE_REVISIONS,
         ),
-        ("clean-delivery {data}/load_raw.parquet {work}/store", jobs_sql.INCREMENTAL_CLEAN),
+        (
+            "clean-delivery {data}/load_raw.parquet {work}/store",
+            f"SELECT c.*, coverage_pct, source_note, received_at FROM ({jobs_sql.INCREMENTAL_CLEAN}) c "
+            f"JOIN {shared_sql.FEED} USING (row_id)",
+        ),
     ],
     ids=["query", "merge", "clean-delivery"],
 )

@@ -3,13 +3,42 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadloom.operators.blocks import Blocks
 from loadloom.operators.features import clean_features
-from loadloom.operators.ordering import first_rows
+from loadloom.operators.lookup import lookup_join
+from loadloom.operators.ordering import first_rows, sort_once
 from loadloom.operators.readings import feed_readings
 from loadloom.operators.repair import repair
+from loadloom.plans.cleaning import clean_files
+from loadloom.plans.feature_files import build_feature_files
+from loadloom.plans.ingestion import scan_deliveries
+from loadloom.quality.validation import with_reasons
 from loadloom.queries import analytics, quality
+from loadloom.session import BLOCK_ROWS, BROADCAST_BYTES, BROADCAST_ROWS
 from loadloom.sources import tables
+from loadloom.sources.csv_files import COMMA, write_csv
+from tests.event_log import recorded_stages
+
+ROWS = 30_000
+
+
+@pytest.fixture(scope="module")
+def feed(spark):
+    """A made-up feed in which one series has half of the rows."""
+    return spark.range(ROWS, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "string(timestampadd(HOUR, pmod(hash(id), 20000), TIMESTAMP_NTZ '2019-01-01')) AS date_utc",
+        "IF(id % 2 = 0, 'hot', string(id % 40)) AS country_code",
+        "IF(id % 9 = 0, 0, 100 + id % 7)::DOUBLE AS load_value",
+    )
+
+
+@pytest.fixture(scope="module")
+def feed_files(feed, tmp_path_factory) -> str:
+    write_csv(feed, path := str(tmp_path_factory.mktemp("feed") / "files"))
+    return path
 
 
 @pytest.fixture
@@ -28,11 +57,61 @@ def test_cleaning_and_features_share_one_shuffle_and_sort_in_the_jvm(spark, smal
     assert "currentrow$(), unboundedfollowing$()" not in text
 
 
-def test_cut_series_are_still_shuffled_once_and_by_block(spark, small_tables, as_if_huge, plan):
-    text = plan(repair(feed_readings(tables.feed(spark, small_tables))))
-    assert len(re.findall(r"Exchange hashpartitioning\(country_code#\d+, _block", text)) == 1
-    assert text.count("FileScan") == 1
-    assert "NestedLoop" not in text and "Cartesian" not in text and "SinglePartition" not in text
+def test_cut_series_are_still_shuffled_once_and_by_block(spark, feed, with_settings):
+    with_settings({BLOCK_ROWS.name: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    with recorded_stages(spark) as stages:
+        repair(feed_readings(feed)).write.format("noop").mode("overwrite").save()
+    (windows,) = [stage for stage in stages if stage.fetched > ROWS / 2]
+    assert windows.largest_task < ROWS / 3
+    assert not any("NestedLoop" in name or "Cartesian" in name for stage in stages for name in stage.operators)
+
+
+@pytest.mark.parametrize("block_rows", [BLOCK_ROWS.default, 3_000], ids=["uncut", "cut"])
+@pytest.mark.parametrize("job", [clean_files, build_feature_files])
+def test_a_whole_job_windows_once_and_shuffles_twice(spark, feed_files, tmp_path, with_settings, job, block_rows):
+    with_settings({BLOCK_ROWS.name: block_rows})
+    with recorded_stages(spark) as stages:
+        job(spark, feed_files, str(tmp_path / "out"), str(tmp_path / "bad"), form=COMMA)
+    assert sum("Window" in stage.operators and stage.fetched > ROWS / 3 for stage in stages) == 1
+    assert sum(stage.shuffled > ROWS / 3 for stage in stages) == 2
+
+
+def test_sorting_once_gives_the_order_of_a_plain_sort_in_even_ranges(feed):
+    rows = feed_readings(feed).withColumn("date_utc", F.when(F.col("row_id") % 3 > 0, F.col("date_utc")))
+    order = [F.year("date_utc"), F.nullif("country_code", F.lit("hot")), F.col("date_utc"), F.col("row_id")]
+    found = sort_once(rows, order, rows, ROWS).select("row_id", F.spark_partition_id().alias("range")).toArrow()
+    assert found["row_id"] == rows.orderBy(*[column.asc_nulls_last() for column in order]).toArrow()["row_id"]
+    assert found["range"].value_counts().field("counts").to_pylist() == pytest.approx([ROWS / 3] * 3, rel=0.25)
+
+
+def test_the_sample_for_long_lags_is_not_sorted_in_one_task(spark, with_settings):
+    with_settings({BLOCK_ROWS.name: 200, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(40_000).withColumn("key", F.col("id") < 0)
+    with recorded_stages(spark) as stages:
+        blocks = Blocks.of(rows, ["key"], ["id"], before=50)
+    assert max(stage.largest_task for stage in stages) < 5_000
+    lagged = blocks.with_frames(rows, {"back": F.col("id") - F.lag("id", 50).over(blocks.window)})
+    assert dict(lagged.groupBy("back").count().collect()) == {None: 50, 50: 39_950}
+
+
+def test_deliveries_are_written_once_and_never_shuffled(spark, feed_files, tmp_path):
+    with recorded_stages(spark) as stages:
+        assert scan_deliveries(spark, feed_files, ",", str(tmp_path / "bad")).count() == ROWS
+    assert sum(stage.written for stage in stages) < 1.1 * ROWS and sum(stage.shuffled for stage in stages) < 100
+
+
+def test_validation_without_a_broadcast_shuffles_the_feed_twice(spark, feed, with_settings):
+    with_settings({BROADCAST_ROWS.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    with recorded_stages(spark) as stages:
+        with_reasons(feed).write.format("noop").mode("overwrite").save()
+    assert sum(stage.shuffled > ROWS / 2 for stage in stages) == 2
+
+
+def test_a_lookup_of_few_but_long_keys_is_not_broadcast(spark, with_settings, plan):
+    with_settings({BROADCAST_BYTES.name: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    for length, is_shuffled in ((10, False), (10_000, True)):
+        keys = spark.range(5).select(F.repeat(F.col("id").cast("string"), length).alias("key"))
+        assert ("SortMergeJoin" in plan(lookup_join(keys, keys, ["key"]))) == is_shuffled
 
 
 def test_scans_read_only_what_a_query_needs(spark, small_tables, plan):

@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     "stream_fault_alerts",
     "incremental_clean",
     "incremental_features",
+    "point_in_time_features",
     "raw_to_features",
     "audit_load",
     "change_report",
@@ -43,6 +44,8 @@ ON_DELIVERED_DATA = [
     "merge_revisions",
     "monthly_year_over_year",
     "clock_true_features",
+    "point_in_time_features",
+    "clean_delivered_files",
     "autocorrelation",
     "seasonal_decomposition",
     "seasonal_gap_fill",
@@ -52,6 +55,7 @@ ON_DELIVERED_DATA = [
     "similar_area_groups",
 ]
 ON_NO_DATA = ["run_all_stages", "audit_counts", "threshold_sweep", "ingest_delivered_files", "publish_by_year"]
+ON_NO_DATA += ["clean_delivered_files", "scan_csv_comma", "stream_ingest_readings", "point_in_time_features"]
 
 
 @pytest.fixture

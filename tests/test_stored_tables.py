@@ -15,7 +15,7 @@ from loadloom.plans.revising import RevisedReadings
 from loadloom.queries import jobs_sql
 from loadloom.series import Series
 from loadloom.session import small_table
-from loadloom.sources import stored_table, tables
+from loadloom.sources import files, stored_table, tables
 from loadloom.sources.stored_table import Selection, StoredTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import hours_after, readings
@@ -70,6 +70,18 @@ def test_folding_keeps_the_content_and_bounds_the_commits_read(spark, tmp_path,
     assert sorted(table.read(before=11).collect()) == previous
 
 
+def test_only_a_stopped_write_makes_the_table_list_its_folder(spark, tmp_path, monkeypatch):
+    table, listings, list_folder = StoredTable(spark, str(tmp_path), "id bigint"), [], files.complete_subfolders
+    table.upsert(spark.range(1, numPartitions=1))
+    monkeypatch.setattr(files, "complete_subfolders", lambda *where: listings.append(where) or list_folder(*where))
+    for number in range(1, 50):
+        table.read(before=number)
+        table.upsert(spark.range(1, numPartitions=1), number)
+    assert (table.read().count(), table.read(before=49).count(), listings) == (50, 49, [])
+    (tmp_path / "_manifest.json").write_text("")
+    assert table.read().count() == 50 and listings
+
+
 def test_merges_give_one_result_in_any_order_and_when_repeated(spark, odd_tables, tmp_path):
     store, revisions = RevisedReadings(spark, str(tmp_path)), tables.revisions(spark, odd_tables)
     store.start(tables.history(spark, odd_tables))

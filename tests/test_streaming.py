@@ -1,16 +1,22 @@
 """Streaming jobs that are stopped in the middle of a batch, on made-up rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom import cli
-from loadloom.queries import streams_sql
+from loadloom.forecasting.day_ratios import DayRatios
+from loadloom.operators.hourly import hourly_loads
+from loadloom.operators.readings import keyed_feed, measurements
+from loadloom.queries import streams, streams_sql
 from loadloom.session import small_table
-from loadloom.sources import tables
+from loadloom.sources import files, tables
 from loadloom.sources.replay import in_deliveries
 from loadloom.streaming import arrivals
 from loadloom.streaming import tables as live
+from loadloom.streaming.forecasts import MODEL_FOLDER, LiveForecasts
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import column, hours_after
+from tests.event_log import recorded_stages
+from tests.made_up import column, demand, hours_after, readings
 
 # Each job with its input, its expected result, and the last table that a batch writes.
 JOBS = {
@@ -63,6 +69,39 @@ def test_cleaned_rows_are_written_as_soon_as_they_are_final(spark, tmp_path):
         job.process(feed(spark, [(18, 18, 100)]), 2)
 
 
+def test_a_dead_sensor_costs_the_same_in_every_batch_and_is_filled_when_it_returns(spark, tmp_path, monkeypatch):
+    job, written = arrivals.LiveCleaner(spark, str(tmp_path), hours=3), []
+    job.process(feed(spark, [(n, n, 100 * (n < 5)) for n in range(100)]), 0)
+    monkeypatch.setattr(files, "complete_subfolders", lambda *_: pytest.fail("A table's folder was listed."))
+    for batch_id in range(1, 4):
+        with recorded_stages(spark) as stages:
+            job.process(feed(spark, [(n, n, 0) for n in range(100 * batch_id, 100 * batch_id + 100)]), batch_id)
+        written.append(sum(stage.written for stage in stages))
+    assert written == [100 + 1] * 3
+    job.process(feed(spark, [(n, n, 496) for n in range(400, 410)]), 4)
+    assert column(job.read(), "load_value") == pytest.approx([100] * 4 + list(range(100, 497)) + [496] * 3)
+
+
+def test_live_forecasts_beat_yesterday(spark, medium_tables):
+    rows = measurements(keyed_feed(tables.feed(spark, medium_tables)))
+    actuals = rows.groupBy("country_code", F.col("date_utc").alias("target_time")).agg(F.max_by("load_value", "row_id"))
+    forecasts = streams.stream_model_forecast(spark, medium_tables)
+    assert forecasts.select("row_id").distinct().count() == forecasts.dropna().count() == rows.count()
+    scored = forecasts.join(actuals.toDF("country_code", "target_time", "actual"), ["country_code", "target_time"])
+    errors = [f"median(abs({name} / actual - 1))" for name in ("forecast", "baseline")]
+    error, baseline_error = scored.selectExpr(*errors).first()
+    assert error < 0.85 * baseline_error
+
+
+def test_live_forecasts_follow_the_learned_week_also_for_new_series(spark, tmp_path):
+    history = readings(spark, {"known": [demand(hours_after(n)) for n in range(24 * 21)]})
+    DayRatios.train(hourly_loads(history), str(tmp_path / MODEL_FOLDER))
+    for _ in range(2):
+        job = LiveForecasts(spark, str(tmp_path))
+        job.process(feed(spark, [(n, n, 3 * demand(hours_after(n))) for n in range(168)] + [(999, 0, 0)]), 0)
+    assert column(job.read(), "forecast") == pytest.approx([3 * demand(hours_after(n + 24)) for n in range(168)])
+
+
 def test_old_and_repeated_messages_revive_nothing(spark, tmp_path):
     def messages(*rows):
         full = [(number, code, hours_after(0), 5.0, gone, hours_after(at), None) for number, code, gone, at in rows]

@@ -41,7 +41,13 @@ def test_any_iso_time_takes_any_precision_but_never_guesses(spark):
         "2019-02-01T03:04": datetime(2019, 2, 1, 3, 4),
         "2019-02-01 03:04:05.25": datetime(2019, 2, 1, 3, 4, 5, 250_000),
         "01.02.2019 03:00": None,
-        "2019-02-01 03:04:05+02:00": None,
+        "2019-01-01T02": datetime(2019, 1, 1, 2),
+        "2019-03-31T02:30:00Z": datetime(2019, 3, 31, 2, 30),
+        "2019-02-01 03:04:05+02:00": datetime(2019, 2, 1, 1, 4, 5),
+        "2018-12-31T23:45-00:30": datetime(2019, 1, 1, 0, 15),
+        "2019-01-01T02+0530": datetime(2018, 12, 31, 20, 30),
+        "2019-01-01T02-08": datetime(2019, 1, 1, 10),
+        **dict.fromkeys(["2019-01-01T24Z", "2019-01-01T02+24:00", "2019-01-01Z", "2019-01-01T02 CET", "2019-01-01T"]),
         "2019": None,
     }
     assert convert(spark, text.any_iso_time, expected) == expected
