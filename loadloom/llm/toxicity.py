@@ -5,7 +5,8 @@ learns from confirmed toxic texts and from the corpus as it is. Its loss on clea
 as its loss on the corpus less the part that the toxic share, the class prior, accounts for. Where that
 estimate falls below zero the model is overfitting, and training steps back.
 
-The model is linear in how densely a text uses certain words and word stems.
+The model is linear in how densely a text uses certain words and word stems, each in the passage where
+it is densest. So a toxic passage counts the same however much clean text surrounds it.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import lists, parts, rows_of
+from loadloom.llm.arrays import lists, offsets_of, parts, rows_of, run_starts
 from loadloom.llm.frames import lot, or_empty, per_worker, with_computed
 from loadloom.llm.letters import BLANK, Alphabet
 from loadloom.session import stage
@@ -24,6 +25,7 @@ from loadloom.session import stage
 # A word's features are its beginnings of these lengths, counting the blank that ends it.
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 9)
 _FEATURE_BITS = 24
+_PASSAGE_WORDS = 200
 # From this code point on come scripts that write no blanks, so a word may start at any character.
 _UNSPACED = 0x2E80
 # An odd multiplier for hashing: 2 ** 64 over the golden ratio.
@@ -97,8 +99,8 @@ def learn_toxicity(
 
     def sparse_rows(texts: pa.Array) -> list:
         rows, columns, values = measure()(texts)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return [lists(columns.astype(np.int32), offsets), lists(values.astype(np.float32), offsets)]
+        by_row, offsets = np.argsort(rows, kind="stable"), offsets_of(np.bincount(rows, minlength=len(texts)))
+        return [lists(columns[by_row].astype(np.int32), offsets), lists(values[by_row].astype(np.float32), offsets)]
 
     examples = with_computed(sample, F.col("text"), sparse_rows, "columns array<int>, values array<float>", _PART_SIZE)
     return ToxicityModel(features, *fit(examples.drop("text").toArrow().sort_by("doc_id"), evidence, prior, training))
@@ -107,7 +109,7 @@ def learn_toxicity(
 def fit(examples: pa.Table, evidence: np.ndarray, prior: float, training: Training) -> tuple[np.ndarray, float]:
     """Minimise the non-negative risk with Adam, and return the weights and the bias.
 
-    Weights stay at or above zero: no word makes a text less toxic, so padding cannot hide an insult.
+    Weights stay at or above zero: no word makes a text less toxic.
     """
     sparse = examples["columns"].combine_chunks()
     rows, columns = rows_of(sparse.offsets.to_numpy()), sparse.flatten().to_numpy().astype(int)
@@ -157,28 +159,32 @@ class Densities:
         symbols, offsets = self._alphabet.spell(texts)
         starts = 1 + np.flatnonzero((symbols[1:] != BLANK) & ((symbols[:-1] == BLANK) | (symbols[1:] >= _UNSPACED)))
         word_offsets = np.searchsorted(starts, offsets)
-        cells = []
-        for rows, columns in _stems(symbols, starts, rows_of(word_offsets)):
+        word_rows = rows_of(word_offsets)
+        starts_passage = (np.arange(len(starts)) - word_offsets[word_rows]) % _PASSAGE_WORDS == 0
+        passage_rows, uses = word_rows[starts_passage], []
+        for passages, columns in _stems(symbols, starts, np.cumsum(starts_passage) - 1):
             if self._columns is not None:
                 columns = self._columns[columns]
                 used = np.flatnonzero(columns)
-                rows, columns = rows[used], columns[used] - 1
-            cells.append(rows << _FEATURE_BITS | columns)
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows, columns = np.divmod(cells, 1 << _FEATURE_BITS)
-        return rows, columns, np.minimum(counts / (2 + np.diff(word_offsets)[rows] / 100), 1)
+                passages, columns = passages[used], columns[used].astype(np.int64) - 1
+            uses.append(columns << 32 | passages)
+        uses, counts = np.unique(np.concatenate(uses), return_counts=True)
+        rows, columns = passage_rows[uses % (1 << 32)], uses >> 32
+        cells = np.flatnonzero(run_starts(rows, columns))
+        words = np.minimum(np.diff(word_offsets), _PASSAGE_WORDS)[rows[cells]]
+        return rows[cells], columns[cells], np.minimum(np.maximum.reduceat(counts, cells) / (2 + words / 100), 1)
 
 
-def _stems(symbols: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each stem length, the rows and feature ids of the words that are long enough."""
+def _stems(symbols: np.ndarray, starts: np.ndarray, passages: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stem length, the passages and feature ids of the words that are long enough."""
     hashes = np.zeros(len(starts), np.uint64)
     for length in range(1, max(_STEM_LENGTHS) + 1):
         symbol = symbols[starts + (length - 1)]
         hashes = (hashes ^ (hashes >> 32) ^ symbol) * _MULTIPLIER
         if length in _STEM_LENGTHS:
-            yield rows, (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
+            yield passages, (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
         goes_on = np.flatnonzero(symbol != BLANK)
-        starts, rows, hashes = starts[goes_on], rows[goes_on], hashes[goes_on]
+        starts, passages, hashes = starts[goes_on], passages[goes_on], hashes[goes_on]
 
 
 def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:

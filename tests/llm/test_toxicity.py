@@ -30,10 +30,10 @@ def test_new_texts_are_told_apart(spark, model):
     assert np.mean([row.predicted == (row.doc_id % 5 == 0) for row in rows]) > 0.98
 
 
-def test_insults_at_the_end_of_a_long_text_count(spark, model):
+def test_a_toxic_passage_at_the_end_of_a_long_text_counts(spark, model):
     draw = random.Random(3)
-    text = prose(draw, 200_000)
-    predicted = model.predict(documents(spark, [text, insulting(draw, text)])).select("doc_id", "predicted")
+    text, ending = prose(draw, 200_000), insulting(draw, prose(draw, 150))
+    predicted = model.predict(documents(spark, [text, f"{text} {ending}"])).select("doc_id", "predicted")
     assert by_id(predicted) == {0: (0,), 1: (1,)}
 
 
