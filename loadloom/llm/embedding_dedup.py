@@ -6,7 +6,8 @@ by at most ``error_x + error_y + error_x * error_y``. Tiles of codes, at one byt
 rule out nearly all pairs for certain. Only the vectors of the remaining pairs are fetched, and those
 pairs computed in double precision, so the result is that of comparing all pairs exactly.
 
-A group's tiles all meet each other. That work is spread evenly, but grows with the square of the group.
+Copies of a vector take part once. A group's tiles all meet each other; that work is spread evenly, but
+grows with the square of the group's distinct vectors.
 """
 
 import numpy as np
@@ -19,6 +20,7 @@ from loadloom.llm.arrays import offsets_of, pack, rows_of, unpack
 from loadloom.llm.frames import one_row_per_id, with_computed
 from loadloom.llm.links import TILE_LINKS, merge_tiles, summarise_tile
 from loadloom.operators.lookup import lookup_join
+from loadloom.series import ROW_ID
 from loadloom.session import TILE_ROWS
 
 _GROUP = ["group", "dimensions"]
@@ -27,6 +29,8 @@ _LARGEST_CODE = 127
 # Covers the rounding of the single-precision arithmetic in which the bounds are compared.
 _ROUNDING = 1e-5
 _COMPONENTS_AT_ONCE = 1 << 20
+# From this share of possible pairs on, one matrix product is cheaper than a product for each.
+_DENSE_SHARE = 1 / 64
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, within: str | None = "label") -> DataFrame:
@@ -37,10 +41,12 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, withi
     or non-finite component. Vectors of different lengths never link. Rows without an id are left out, and
     of rows that share one the least counts. With ``within=None``, all rows are one group.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("threshold must be a cosine.")
     group = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), group.alias("group"), "embedding")
-    rows = one_row_per_id(rows, "vec_id", "group", "embedding")
-    usable = rows.where(F.col("group").isNotNull() & _has_direction()).withColumn("dimensions", F.size("embedding"))
+    rows = _with_copies(one_row_per_id(rows, "vec_id", "group", "embedding"))
+    usable = rows.where(_can_link() & (F.col("vec_id") == F.col("node"))).withColumn("dimensions", F.size("embedding"))
 
     def screen(tiles: pa.Table) -> pa.Table:
         return _screen(tiles, threshold)
@@ -50,13 +56,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, withi
 
     tiled = _in_tile_pairs(usable)
     schema = f"{tiled.select(*_TILE_PAIR, 'tile', 'vec_id').schema.toNullable().toDDL()}, partners binary"
-    suspects = tiled.groupBy(*_TILE_PAIR).applyInArrow(screen, schema).join(rows.drop("group"), "vec_id")
+    suspects = tiled.groupBy(*_TILE_PAIR).applyInArrow(screen, schema)
+    suspects = suspects.join(rows.select("vec_id", "embedding", "copies"), "vec_id")
     links = merge_tiles(suspects.groupBy(*_TILE_PAIR).applyInArrow(confirm, TILE_LINKS))
 
-    component = F.coalesce("component_id", "vec_id")
-    return rows.join(links, F.col("vec_id") == F.col("node"), "left").select(
+    component = F.coalesce("component_id", "node")
+    return lookup_join(rows.select("vec_id", "node", "copies"), links, ["node"], "left").select(
         "vec_id",
-        F.zeroifnull("n_links").alias("n_links"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
@@ -83,9 +90,19 @@ def cosine_ceilings(left: pa.Table, right: pa.Table) -> np.ndarray:
     return ceilings
 
 
-def _has_direction() -> Column:
+def _can_link() -> Column:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return is_finite & F.exists("embedding", lambda value: value != 0)
+    return F.col("group").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` of each vector in its group, by a 128-bit hash, and their least id as ``node``."""
+    halves = {f"hash_{half}": F.xxhash64(F.lit(half), F.array_size("embedding"), "embedding") for half in (0, 1)}
+    rows = rows.withColumns({**halves, ROW_ID: F.col("vec_id")})
+    groups = rows.where(_can_link()).groupBy("group", *halves)
+    repeated = groups.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).where("copies > 1")
+    joined = lookup_join(rows, repeated, ["group", *halves], "left").drop(ROW_ID, *halves)
+    return joined.withColumns({"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))})
 
 
 def _in_tile_pairs(usable: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def _in_tile_pairs(usable: DataFrame) -> DataFrame:
     coded = coded.withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles"))
     paired = coded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     paired = paired.withColumns({"row_tile": F.least("tile", "other"), "column_tile": F.greatest("tile", "other")})
-    return paired.drop("embedding", "tiles", "other")
+    return paired.select(*_TILE_PAIR, "tile", "vec_id", "codes", "scale", "error")
 
 
 def _screen(tiles: pa.Table, threshold: float) -> pa.Table:
@@ -123,17 +140,19 @@ def _screen(tiles: pa.Table, threshold: float) -> pa.Table:
 def _confirm(tiles: pa.Table, threshold: float) -> pa.Table:
     """Compute the possible pairs of two tiles in double precision, and summarise those that link."""
     left, right = _sides(tiles)
-    rows, columns = np.nonzero(np.unpackbits(_matrix(left["partners"], np.uint8), axis=1, count=len(right)))
-    row_vectors, column_vectors = (
-        _directions(tile["embedding"].combine_chunks())[0].reshape(len(tile), -1) for tile in (left, right)
-    )
-    linked = np.zeros((len(left), len(right)), bool)
-    step = _COMPONENTS_AT_ONCE // row_vectors.shape[1] + 1
-    for start in range(0, len(rows), step):
-        some_rows, some_columns = rows[start : start + step], columns[start : start + step]
-        cosines = np.einsum("ij,ij->i", row_vectors[some_rows], column_vectors[some_columns])
-        linked[some_rows, some_columns] = cosines >= threshold
-    return pa.Table.from_batches([summarise_tile(linked, left["vec_id"].to_numpy(), right["vec_id"].to_numpy())])
+    possible = np.unpackbits(_matrix(left["partners"], np.uint8), axis=1, count=len(right)).view(bool)
+    directions = (_directions(tile["embedding"].combine_chunks())[0].reshape(len(tile), -1) for tile in (left, right))
+    linked = possible.copy()
+    linked[possible] = _cosines(possible, *directions) >= threshold
+    sides = (tile[name].to_numpy() for name in ("vec_id", "copies") for tile in (left, right))
+    return pa.Table.from_batches([summarise_tile(linked, *sides)])
+
+
+def _cosines(pairs: np.ndarray, row_vectors: np.ndarray, column_vectors: np.ndarray) -> np.ndarray:
+    """The products of the marked pairs of unit vectors, row by row."""
+    if pairs.mean() >= _DENSE_SHARE:
+        return (row_vectors @ column_vectors.T)[pairs]
+    return np.concatenate([column_vectors[partners] @ vector for vector, partners in zip(row_vectors, pairs)])
 
 
 def _sides(tiles: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -20,11 +20,11 @@ def summarise_tile(
 ) -> pa.RecordBatch:
     """One ``TILE_LINKS`` row per linked id: the weight of its partners, and a node of its component.
 
-    The ids of the two sides are either disjoint, or the same with a symmetric matrix.
+    The ids of the two sides are either disjoint, or the same, and then a link counts from either side.
     """
     is_diagonal = np.array_equal(row_ids, column_ids)
     if is_diagonal:
-        linked = linked | np.eye(len(row_ids), dtype=bool)
+        linked = linked | linked.T | np.eye(len(row_ids), dtype=bool)
     row_labels, column_labels = label_bipartite(linked)
     counts = np.sum(np.broadcast_to(column_weights, linked.shape), axis=1, where=linked)
     if is_diagonal:

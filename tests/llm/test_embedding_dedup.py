@@ -27,11 +27,13 @@ def brute_force(rows: list, threshold: float = 0.98) -> dict:
 
 @pytest.fixture(scope="module")
 def rows() -> list:
-    """Clouds whose cosines crowd around the threshold, a chain, copies, and vectors without a direction."""
+    """Clouds whose cosines crowd around the threshold, twins, a chain, copies, and vectors without a direction."""
     draw = np.random.default_rng(1)
     clouds = np.repeat(draw.normal(size=(6, 32)), 25, axis=0) + draw.normal(scale=0.15, size=(150, 32))
     labelled = [(vector.tolist(), int(draw.integers(2))) for vector in clouds * draw.uniform(0.01, 100, (150, 1))]
     labelled += [([math.cos(step / 6), math.sin(step / 6)], 0) for step in range(20)] + [([1.0, 2.0, 3.0], 0)] * 60
+    twins = np.repeat(draw.normal(size=(80, 32)), 2, axis=0) + draw.normal(scale=0.14, size=(160, 32))
+    labelled += [(vector.tolist(), 7) for vector in twins] + labelled[:10]
     unusable = [None, [], [0.0] * 3, [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, 2.0, math.inf]]
     labelled += [(vector, 0) for vector in unusable * 2] + [([1.0, 2.0, 3.0], None)] * 2
     labelled += [([1e300, 2e300, 3e300], 0), ([1e-300, 2e-300, 3e-300], 0), ([1.0, 2.0, 3.0], 5)]
