@@ -8,6 +8,7 @@ best container is kept, with those of its siblings that continue it.
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +30,14 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Class names that describe a page's layout or topic rather than the element, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The words of a name, as in "post-body", "postBody" or "ad2". Generated names such as "c3ad91" have none.
+_WORD = re.compile(r"(?:(?<![A-Za-z0-9])(?:[a-z]+|[A-Z]{2,})|(?<![0-9])[A-Z][a-z]+)(?=[A-Z]|\d{0,2}(?![A-Za-z0-9]))")
 
 # The share of a paragraph's points that its container and each further ancestor get.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_HEADLINE_POINTS = 5
-_ARTICLE_FACTOR = 1.5
+# How much more a container counts if it is named like an article, and if it has the headline or follows it.
+_ARTICLE_FACTOR, _HEADLINE_FACTOR = 1.5, 2
+_BYLINE_CHARACTERS = 80
 _SIBLING_SHARE, _SIBLING_POINTS = 0.3, 10
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.75
 _PARAGRAPHS = HEADINGS | {"p", "blockquote", "pre"}
@@ -64,7 +67,9 @@ def main_text(html: str) -> str:
         element: tally.points * (1 - tally.link_density) * (_ARTICLE_FACTOR if words[element] & _ARTICLE_WORDS else 1)
         for element, tally in tallies.items()
     }
-    kept = _with_siblings(_whole_article(max(scores, key=scores.get), tallies), tallies, scores)
+    if headed := _under_headline(tallies):
+        scores[headed] *= _HEADLINE_FACTOR
+    kept = _with_siblings(_before_comments(_whole_article(max(scores, key=scores.get), tallies), tallies), tallies)
     for element in page.elements:
         if element.parent in kept and element in tallies and not _is_menu(element, tallies[element]):
             kept.add(element)
@@ -82,11 +87,18 @@ class _Tally:
     linked: int = 0
     links: int = 0
     points: float = 0
+    # The points from its own paragraphs, and the most such points of any container at or below it.
+    own_points: float = 0
+    peak: float = 0
 
     @property
     def link_density(self) -> float:
         return min(self.linked / self.characters, 1)
 
+    @property
+    def prose_peak(self) -> float:
+        return self.peak * (1 - self.link_density)
+
 
 def _name_words(element: Element) -> set[str]:
     words = {element.tag} & {"article", "main"}
@@ -156,13 +168,17 @@ def _tallies(page: Page, paragraphs: list[tuple[Element, str, list[int]]]) -> di
             _add(tallies[element.parent], tallies[element])
     for owner, text, _ in paragraphs:
         commas = text.count(",") + text.count("\uff0c")
-        points = _HEADLINE_POINTS if owner.tag == "h1" else min(len(text) / 25, 1) + commas + min(len(text) / 100, 3)
+        points = min(len(text) / 25, 1) + commas + min(len(text) / 100, 3)
         container = owner.parent if owner.parent and tallies[owner].paragraphs == 1 else owner
+        tallies[container].peak = tallies[container].own_points = tallies[container].own_points + points
         for share in _SHARES:
             tallies[container].points += points * share
             if not (container := container.parent):
                 break
-    return {element: tallies[element] for element in page.elements if element in tallies}
+    holding_text = [element for element in page.elements if element in tallies]
+    for element in reversed(holding_text[1:]):
+        tallies[element.parent].peak = max(tallies[element.parent].peak, tallies[element].peak)
+    return {element: tallies[element] for element in holding_text}
 
 
 def _add(total: _Tally, part: _Tally) -> None:
@@ -172,6 +188,19 @@ def _add(total: _Tally, part: _Tally) -> None:
     total.links += part.links
 
 
+def _under_headline(tallies: dict[Element, _Tally]) -> Element | None:
+    """What the longest ``h1`` heads: its own container if paragraphs follow it there, else the next container."""
+    headlines = [element for element in tallies if element.tag == "h1"]
+    if not headlines:
+        return None
+    headline = max(headlines, key=lambda element: tallies[element].characters)
+    siblings = [element for element in tallies if element.parent is headline.parent]
+    for element in siblings[siblings.index(headline) + 1 :]:
+        if tallies[element].peak or tallies[element].characters > _BYLINE_CHARACTERS:
+            return element if tallies[element].peak else headline.parent
+    return None
+
+
 def _whole_article(best: Element, tallies: dict[Element, _Tally]) -> Element:
     """The ``article`` element around the best container, or else the outermost element with the same text.
 
@@ -188,19 +217,32 @@ def _whole_article(best: Element, tallies: dict[Element, _Tally]) -> Element:
     return around or best
 
 
-def _with_siblings(best: Element, tallies: dict[Element, _Tally], scores: dict[Element, float]) -> set[Element]:
-    """The best container, siblings of its kind, and unless it is an ``article`` also prose and high scorers."""
-    kept, enough = {best}, max(_SIBLING_POINTS, _SIBLING_SHARE * max(scores.values()))
+def _before_comments(best: Element, tallies: dict[Element, _Tally]) -> Element:
+    """Many small containers that add up to the best score, but follow a larger one, are the comments on that one."""
+    if best.tag == "article" or tallies[best].own_points >= tallies[best].peak:
+        return best
+    earlier = takewhile(lambda element: element is not best, tallies)
+    siblings = [element for element in earlier if element.parent is best.parent]
+    return max([best, *siblings], key=lambda element: tallies[element].prose_peak)
+
+
+def _with_siblings(best: Element, tallies: dict[Element, _Tally]) -> set[Element]:
+    """The best container, siblings of its kind, and unless it is an ``article`` also prose and high scorers.
+
+    A sibling scores by its best single container, so a long list of comments or teasers does not add up.
+    """
+    kept, enough = {best}, max(_SIBLING_POINTS, _SIBLING_SHARE * tallies[best].peak)
     kind = best.tag, best.attributes.get("class")
     for element, tally in tallies.items():
         if element.parent is not best.parent or tally.link_density > _PROSE_LINKS:
             continue
-        is_alike, scores_well = (element.tag, element.attributes.get("class")) == kind, scores[element] >= enough
+        is_alike, scores_well = (element.tag, element.attributes.get("class")) == kind, tally.prose_peak >= enough
         if best.tag == "article":
             continues = is_alike and scores_well
         else:
             is_prose = element.tag in _PARAGRAPHS or element.tag == "header"
-            continues = scores_well or is_prose or (is_alike and (kind[1] or best.tag == "section"))
+            is_part = kind[1] or best.tag == "section" or tally.paragraphs == tallies[best].paragraphs == 1
+            continues = scores_well or is_prose or (is_alike and is_part)
         if continues:
             kept.add(element)
     return kept
