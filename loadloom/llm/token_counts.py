@@ -12,9 +12,13 @@ from loadloom.llm.tokenizing import tokenizer_version, with_token_count
 from loadloom.session import small_table
 from loadloom.sources import files
 
+# Commits from one netting of all deltas to the next. It is part of the stored format.
+_COMMITS_PER_BALANCE = 64
+
 _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 _DELTAS = f"doc_id bigint, {_TOTALS}"
+_DOCUMENT = ["doc_id", *_GROUP]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -30,6 +34,9 @@ class TokenLedger:
     A batch writes its deltas, and then the previous totals plus those deltas. It is committed once
     the second write is complete. Every attempt writes to new folders, so one that was stopped has no
     effect and can simply be repeated. The ledger takes one writer at a time.
+
+    Now and then a commit also nets all deltas into one row per document, so that looking up
+    what is booked does not take longer with every batch.
     """
 
     spark: SparkSession
@@ -46,37 +53,45 @@ class TokenLedger:
         version, even under another source or language. Rows of a batch that share an id all count, and
         a row without an id can never be revised. Returns what ``commit`` returns.
         """
-        booked = self._read("deltas", self._commits(), _DELTAS)
+        booked = self._booked(self._commits())
         deltas = [booked.limit(0)]
         if deleted is not None:
             ids = deleted.select("doc_id").distinct()
-            deltas.append(_negated(booked.join(ids, "doc_id", "semi")))
+            deltas.append(_taken_back(booked, ids))
             booked = booked.join(ids, "doc_id", "anti")
         if counts is not None:
             deltas.append(counts.select("doc_id", *_GROUP, F.lit(1).alias("n_docs"), "n_tokens"))
-            revised = counts.select("doc_id", "tokenizer").distinct()
-            deltas.append(_negated(booked.join(revised, revised.columns, "semi")))
+            deltas.append(_taken_back(booked, counts.select("doc_id", "tokenizer").distinct()))
         return self.commit(batch_id, reduce(DataFrame.unionByName, deltas))
 
     def commit(self, batch_id: int, deltas: DataFrame) -> bool:
         """Add rows of signed ``n_docs`` and ``n_tokens``, such as a change feed with old and new values gives.
 
-        This reads no earlier deltas. Returns False, and changes nothing, if ``batch_id`` is already committed.
+        Returns False, and changes nothing, if ``batch_id`` is already committed.
         """
         commits = self._commits()
         if any(name.split("_")[1] == f"{batch_id:d}" for name in commits):
             return False
         name = f"{len(commits):012d}_{batch_id:d}_{uuid.uuid4().hex}"
         typed = deltas.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_DELTAS)])
-        _net(typed, ["doc_id", *_GROUP]).sortWithinPartitions("doc_id").write.parquet(f"{self.path}/deltas/{name}")
-        changes = self._read("deltas", [name], _TOTALS)
+        _net(typed, _DOCUMENT).sortWithinPartitions("doc_id").write.parquet(f"{self.path}/deltas/{name}")
+        changes = self._read("deltas", [name], _DELTAS)
+        if (len(commits) + 1) % _COMMITS_PER_BALANCE == 0:
+            balances = _net(self._booked(commits).union(changes), _DOCUMENT)
+            balances.sortWithinPartitions("doc_id").write.parquet(f"{self.path}/balances/{name}")
         previous = self._read("totals", commits[-1:], _TOTALS)
-        _net(previous.union(changes), _GROUP).write.parquet(f"{self.path}/totals/{name}")
+        _net(previous.union(changes.drop("doc_id")), _GROUP).write.parquet(f"{self.path}/totals/{name}")
         return True
 
     def _commits(self) -> list[str]:
         return files.complete_subfolders(self.spark, f"{self.path}/totals")
 
+    def _booked(self, commits: list[str]) -> DataFrame:
+        """Rows that add up to what is booked for each document: the last balances and the deltas since."""
+        balanced = len(commits) - len(commits) % _COMMITS_PER_BALANCE
+        balances = self._read("balances", commits[:balanced][-1:], _DELTAS)
+        return balances.union(self._read("deltas", commits[balanced:], _DELTAS))
+
     def _read(self, table: str, commits: list[str], schema: str) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], schema)
@@ -84,8 +99,11 @@ class TokenLedger:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-def _negated(deltas: DataFrame) -> DataFrame:
-    return deltas.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
+def _taken_back(booked: DataFrame, keys: DataFrame) -> DataFrame:
+    """The deltas that cancel what is booked for ``keys``. Files outside their range of ids are skipped."""
+    first, last = keys.agg(F.min("doc_id"), F.max("doc_id")).first()
+    found = booked.where(F.col("doc_id").between(first, last)).join(keys, keys.columns, "semi")
+    return found.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
 
 
 def _net(deltas: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
-from loadloom.llm import queries
+from loadloom.llm import queries, token_counts
 from loadloom.llm.arrays import unpack
 from loadloom.llm.token_counts import TokenLedger, count_tokens
 from loadloom.llm.tokenizing import WordEncoder, tokenizer_file, tokenizer_version
@@ -85,7 +85,8 @@ def test_odd_rows_are_counted(spark, tmp_path):
     assert stored(ledger) == totals_of((None, None, tokenizer_version(path), count) for count in counts)
 
 
-def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
+def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "_COMMITS_PER_BALANCE", 2)
     draw, ledger, live = random.Random(1), TokenLedger(spark, str(tmp_path / "a [ledger]")), {}
     for batch_id in (3, 1, 20, -4):
         deleted = draw.choices(range(30), k=8)
