@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loadloom.llm import queries
+from loadloom.llm.__main__ import main
 from loadloom.llm.html_extraction import extract_main_text, main_text
 from loadloom.session import small_table
 from tests.llm.made_up import by_id, with_clashing_columns
@@ -24,6 +25,7 @@ LAYOUTS = {
     "class names": f"<div class='cookieNotice'>{CHATTER}</div><div class='post'>{STORY}</div>"
     f"<div id='comments'><article>{CHATTER * 9}</article></div>",
     "no hints at all": f"<div>{MENU}</div><div><div>{STORY}</div><div>Made by us.</div></div><div><p>Hello.</p></div>",
+    "generated names": f"<div class='c3ad91'>{STORY}</div><div class='x7'>{f'<div>{CHATTER}</div>' * 3}</div>",
     "layout table": f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now<tr><td>Imprint</table>",
     "furniture within": f"<article><p>{FIRST}<div class='ad'>Buy</div><p>Short.<span class='share'>Like</span>"
     f"<script>var end = '</p>'</script>{MENU}<form><p>Join</p></form><p hidden>No<p>{SECOND}</article>",
@@ -49,6 +51,7 @@ def test_the_article_is_found(layout):
     [
         f"<article><header><h1>Flood</h1><p>By us</p></header><div>{STORY}</div><footer>Tags</footer></article>",
         f"<header><h1>Site</h1></header><div><h1>Flood</h1><div>{STORY}</div></div>",
+        f"<div><h1>Flood</h1>{STORY}</div><div>{f'<div>{CHATTER}</div>' * 5}</div>",
     ],
 )
 def test_the_headline_stays(page):
@@ -86,6 +89,11 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_the_command_writes_the_result(spark, small_tables, tmp_path):
+    main(["html_extraction", small_tables, str(tmp_path / "texts")])
+    assert by_id(spark.read.parquet(str(tmp_path / "texts"))) == by_id(queries.html_extraction(spark, small_tables))
+
+
 def test_the_query_finds_each_pages_article_element(spark, medium_tables):
     expected = {}
     for page_id, url, page in queries.read_table(spark, medium_tables, "pages").collect():
