@@ -56,7 +56,7 @@ def normalize_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamps_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row's time, read as ISO 8601 of any precision; null for other text."""
+    """Every feed row's time, read as ISO 8601 of any precision and turned into UTC; null for other text."""
     return tables.feed(spark, data_dir).select(ROW_ID, any_iso_time(F.col(TIME)).alias(TIME))
 
 

@@ -101,7 +101,7 @@ def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measurement of the feed, scored against its series' learned behaviour."""
+    """Every reading of the feed, scored against its series' learned behaviour."""
     return anomaly_scores.score_readings(keyed_feed(tables.feed(spark, data_dir)))
 
 
