@@ -58,9 +58,11 @@ class DeliveryStore(Store):
     ) -> DataFrame:
         """Load the deliveries that the ledger does not list, and return the whole ledger.
 
-        ``inbox`` is a folder or a single file. With ``paths``, only those of its files are looked at.
+        ``inbox`` is a folder or a single file. With ``paths``, only the deliveries of those files are loaded.
         """
-        new = deliveries.list_files(self.spark, inbox, paths).join(self.ledger.read(), FILE, "left_anti")
+        new = deliveries.list_files(self.spark, inbox).join(self.ledger.read(), FILE, "left_anti")
+        if paths:
+            new = new.join(deliveries.list_files(self.spark, inbox, paths), FILE, "left_semi")
         numbered = number_all(new.groupBy(FILE).agg(F.collect_list("path").alias("parts")), [FILE], "number")
         loads = numbered.groupBy(floor_div(F.col("number"), per_commit)).agg(F.flatten(F.collect_list("parts")))
         for _, load in loads.toLocalIterator():

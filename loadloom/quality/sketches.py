@@ -1,17 +1,14 @@
 """One-pass estimates over the whole feed, from mergeable sketches of fixed size."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
 from loadloom.functions.values import is_finite, is_measured
 from loadloom.series import CODE, TIME, VALUE
-from loadloom.session import pin
+from loadloom.session import pin_and_measure
 
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 # Ranks are off by at most one part in this many.
@@ -53,32 +50,15 @@ def feed_coverage(readings: DataFrame) -> DataFrame:
 def frequent_values(readings: DataFrame, one_in: int = 5_000, min_count: int = 5) -> DataFrame:
     """The finite values that make up at least one row ``one_in`` so many, and ``min_count`` rows.
 
-    Each task keeps a Misra-Gries summary of its rows, so only its few thousand commonest values are
-    shuffled. Counts fall short by less than a quarter of the reporting threshold, and no value that
-    reaches the threshold is missed.
+    Each task keeps a frequent-items sketch of its rows, so only its commonest values are shuffled.
+    Counts are off by less than a quarter of the reporting threshold, and no value that reaches the
+    threshold is missed.
     """
-    values = readings.where(is_finite(F.col(VALUE))).select((F.col(VALUE) + 0.0).alias(VALUE))
-    summarise = partial(_commonest, capacity=4 * one_in)
-    summaries = pin(values.mapInArrow(summarise, f"{VALUE} double, count bigint, slack bigint"))
-    total, slack = summaries.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("slack"))).first()
-    counts = summaries.where(F.isnotnull(VALUE)).groupBy(VALUE).agg(F.sum("count").alias("estimated_count"))
-    return counts.where(F.col("estimated_count") + slack >= max(min_count, total / one_in))
-
-
-def _commonest(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Lower bounds on the counts of at most ``capacity`` values.
-
-    A last row without a value holds the rows left uncounted and the ``slack``, which is the most
-    that any one count falls short.
-    """
-    values, counts = np.empty(0), np.empty(0, np.int64)
-    rows = slack = 0
-    for batch in batches:
-        rows += batch.num_rows
-        values, place = np.unique(np.concatenate([values, batch.column(0).to_numpy()]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, np.ones(batch.num_rows)])).astype(np.int64)
-        if len(values) > capacity:
-            cut = int(np.partition(counts, -capacity - 1)[-capacity - 1])
-            values, counts, slack = values[counts > cut], counts[counts > cut] - cut, slack + cut
-    yield pa.record_batch({VALUE: values, "count": counts, "slack": np.zeros_like(counts)})
-    yield pa.record_batch({VALUE: pa.nulls(1, pa.float64()), "count": [rows - int(counts.sum())], "slack": [slack]})
+    values = readings.where(is_finite(F.col(VALUE))).withColumn("task", F.spark_partition_id())
+    commonest = F.call_function("approx_top_k", F.col(VALUE) + 0.0, F.lit(8 * one_in), F.lit(32 * one_in))
+    by_task = values.groupBy("task").agg(F.count("*").alias("rows"), commonest.alias("commonest"))
+    summaries, facts = pin_and_measure(by_task, total=F.zeroifnull(F.sum("rows")))
+    counts = summaries.select(F.inline("commonest")).groupBy(F.col("item").alias(VALUE))
+    share = facts["total"] / one_in
+    frequent = F.col("estimated_count") + share // 4 >= max(min_count, share)
+    return counts.agg(F.sum("count").alias("estimated_count")).where(frequent)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,6 +45,8 @@ BROADCAST_BYTES = Setting("spark.loadloom.broadcastBytes", 32 << 20)
 # Vectors on each side of one matrix comparison.
 TILE_ROWS = Setting("spark.loadloom.tileRows", 2_048)
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Any other session gives the same results."""
@@ -67,12 +71,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    """Make a new, empty folder on shared storage that lasts until the application, or ``scratch_scope``, ends."""
     folder = f"{shared_folder(spark)}/loadloom-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that long-running jobs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,6 +1,7 @@
 """Small file operations on whatever storage Spark can reach, through Hadoop's file system API."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -40,14 +41,20 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist before, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Make a folder that did not exist. It goes when the returned function is called or the application ends."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loadloom.functions import text
 from loadloom.operators.positions import PATH, SCAN_ORDER, number_scan, tag_scan
-from loadloom.session import stage
+from loadloom.session import scratch_scope, stage
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, HEADINGS
 
@@ -27,7 +27,12 @@ def start_batches(
     source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Call ``process`` on each micro-batch: at intervals such as "5 minutes", or until the source is drained."""
-    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            process(batch, batch_id)
+
+    writer = source.writeStream.foreachBatch(process_and_tidy).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped in the middle of a batch, on made-up rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from loadloom.forecasting.day_ratios import DayRatios
 from loadloom.operators.hourly import hourly_loads
 from loadloom.operators.readings import keyed_feed, measurements
 from loadloom.queries import streams, streams_sql
-from loadloom.session import small_table
+from loadloom.session import shared_folder, small_table
 from loadloom.sources import files, tables
 from loadloom.sources.replay import in_deliveries
 from loadloom.streaming import arrivals
@@ -114,7 +116,8 @@ def test_old_and_repeated_messages_revive_nothing(spark, tmp_path):
     assert column(job.quarantine.read(), "revision_id", "revision_id") == [3]
 
 
-def test_the_stream_command_resumes_on_new_files(spark, tmp_path):
+def test_the_stream_command_resumes_on_new_files_and_leaves_no_scratch(spark, tmp_path):
+    scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("loadloom-*"))
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
     header = "row_id,DateUTC,CountryCode,Value,coverage_pct,source_note,received_at\n"
@@ -125,3 +128,4 @@ def test_the_stream_command_resumes_on_new_files(spark, tmp_path):
     job = live.LatestReadings(spark, folder)
     assert job.read().select("row_id", "load_value", "deliveries").collect() == [(3, 7.0, 2)]
     assert job.quarantine.read().select("date_utc", "reason").collect() == [("soon", "bad_time")]
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("loadloom-*")) == scratch
