@@ -107,9 +107,9 @@ def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return pinned, seen.get
 
 
-def stage(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, divided_by: str | None = None, **options: object) -> DataFrame:
     """Like ``pin``, but as Parquet: later scans read only the columns, and values of ``divided_by``, that they need."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder, partitionBy=divided_by)
+    rows.write.options(**options).parquet(folder, partitionBy=divided_by)
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))

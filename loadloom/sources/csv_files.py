@@ -26,6 +26,8 @@ FILE_POSITION = "_file_position"
 TIME_STYLES = {"iso": text.iso_time, "any-iso": text.any_iso_time, "day-first": text.day_first_time}
 NUMBER_STYLES = {"plain": text.float_number, "grouped": text.sheet_number}
 
+# Staged rows are written once and read only a few times, so they skip what makes writing slow.
+_QUICK_PARQUET = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
 _MALFORMED = "_malformed"
 _NAMES = {heading: name for name, heading in HEADINGS.items()}
 
@@ -91,7 +93,8 @@ def scan_readings(
     Rejected rows keep their time and value text and get a ``reject_reason``. Rows with equal times
     are ordered by ``row_id`` if the files have one, else by their position in the files, which is
     then added as ``FILE_POSITION``. ``numbered`` asks for that column in any case. Without ``pass_through``,
-    the readings lose their other columns. The rows are parsed once, and staged with the rejected ones apart.
+    the readings lose their other columns. The rows are parsed once and staged. Rejected ones have columns
+    of their own there, so quarantining them reads next to nothing.
     """
     schema = _file_schema(spark, path, form)
     # Spark names a column without a heading itself, and could then not match the files' headers.
@@ -100,26 +103,24 @@ def scan_readings(
     scans = _scans(spark, path, StructType([*schema, StructField(_MALFORMED, StringType())]), form, **options)
     has_ids = ROW_ID in schema.names
     numbered = numbered or not has_ids
-    rows = _convert(reduce(DataFrame.union, map(tag_scan, scans) if numbered else scans), form, len(schema))
+    scan = reduce(DataFrame.union, map(tag_scan, scans) if numbered else scans)
+    rows = _convert(scan, form, [_NAMES.get(name, name) for name in schema.names])
 
     fault, seen = F.col("_fault"), Observation()
     others = [name for name in schema.names if name not in (*_NAMES, ROW_ID)]
-    unwanted = [] if pass_through else others
-    rows = rows.withColumns({name: F.when(fault.isNotNull(), named(name)) for name in unwanted})
-    rows = rows.withColumn("_is_rejected", fault.isNotNull().cast("int"))
+    rows = rows if pass_through else rows.drop(*map(named, others))
     counted = rows.observe(seen, F.count("*").alias("rows"), F.count(fault).alias("rejected"))
-    rows = stage(counted, "scan", divided_by="_is_rejected")
+    rows = stage(counted.withColumn("_is_reading", fault.isNull()), "scan", **_QUICK_PARQUET)
     count, rejected_count = seen.get["rows"] - seen.get["rejected"], seen.get["rejected"]
     if rejected_count and not count:
         log.error("All %d rows of %s were rejected. Are the separator, times and numbers right?", rejected_count, path)
 
+    rejected = rows.where(fault.isNotNull() & F.lit(rejected_count > 0)).select("_fault.*")
     rows = number_scan(rows, FILE_POSITION) if numbered else rows
-    readings = rows.where("_is_rejected = 0").drop("_fault", "_is_rejected", *unwanted)
+    readings = rows.where("_is_reading").drop("_fault", "_is_reading")
     if form.infer_types and pass_through:
         declared = StructType.fromDDL(form.schema).names
         readings = _with_inferred_types(readings, [name for name in others if name not in declared])
-    evidence = {TIME: fault[TIME], VALUE: fault[VALUE], "reject_reason": fault["reason"], "reject_line": fault["line"]}
-    rejected = rows.where("_is_rejected = 1").withColumns(evidence).drop("_fault", "_is_rejected")
     return Scan(readings, rejected, count, rejected_count, Series(tiebreak=ROW_ID if has_ids else FILE_POSITION))
 
 
@@ -174,15 +175,16 @@ def _file_schema(spark: SparkSession, path: str, form: CsvFormat) -> StructType:
     return StructType([StructField(heading, declared.get(heading, StringType())) for heading in header])
 
 
-def _convert(scan: DataFrame, form: CsvFormat, width: int) -> DataFrame:
-    """Type the time and value, and describe what is wrong with a rejected row in ``_fault``."""
+def _convert(scan: DataFrame, form: CsvFormat, names: Sequence[str]) -> DataFrame:
+    """Type the time and value, and keep a rejected row as it came, with the reason, in ``_fault``."""
     rows = blanks_to_null(scan.withColumnsRenamed(_NAMES))
     rows = rows.withColumn(VALUE, text.blank_to_null(F.col(VALUE), form.missing_tokens))
-    rows = rows.withColumn("_fault", F.struct(TIME, VALUE, F.col(_MALFORMED).alias("line")))
+    rows = rows.withColumn("_fault", F.struct(*map(named, names)))
     rows = convert_text(rows, TIME_STYLES[form.times], NUMBER_STYLES[form.numbers])
     # Spark also marks short lines, but their absent fields are simply null.
-    malformed = F.isnotnull(_MALFORMED) & (F.size(text.csv_fields(F.col(_MALFORMED), form.separator)) >= width)
+    malformed = F.isnotnull(_MALFORMED) & (F.size(text.csv_fields(F.col(_MALFORMED), form.separator)) >= len(names))
     reason = F.when(malformed, "malformed").when(F.col("bad_time"), "bad_time").when(F.col("bad_value"), "bad_value")
-    fault = F.when(F.isnotnull("_reason"), F.col("_fault").withField("reason", F.col("_reason")))
+    evidence = F.col("_fault").withField("reject_reason", F.col("_reason")).withField("reject_line", F.col(_MALFORMED))
+    fault = F.when(F.isnotnull("_reason"), evidence)
     rows = rows.withColumn("_reason", reason).withColumn("_fault", fault)
     return rows.drop(_MALFORMED, "bad_time", "bad_value", "_reason")
