@@ -1,6 +1,8 @@
-"""What Spark did during a piece of work, over all of its jobs, as the session's event log has it."""
+"""What Spark did during a piece of work, over all of its jobs, as an event log has it."""
 
 import json
+import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,21 +26,27 @@ class Stage:
 @contextmanager
 def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     """A list that holds the stages of the block's work once it is left."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*")
-    wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-    wait_for_events()
-    start, stages, largest = log.stat().st_size, [], {}
-    yield stages
-    wait_for_events()
-    with log.open("rb") as lines:
-        lines.seek(start)
-        for line in lines:
-            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and "Task Metrics" in (task := json.loads(line)):
-                rows = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest[task["Stage ID"]] = max(rows, largest.get(task["Stage ID"], 0))
-            elif line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
-                info = json.loads(line)["Stage Info"]
-                stages.append(_stage(info, largest.get(info["Stage ID"], 0)))
+    context, java, stages = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        where = java.java.net.URI(Path(folder).as_uri())
+        logger = java.org.apache.spark.scheduler.EventLoggingListener("log", java.scala.Option.empty(), where, settings)
+        context.listenerBus().waitUntilEmpty()
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            yield stages
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = [json.loads(line) for line in Path(folder, "log").read_bytes().splitlines()]
+    largest = Counter()
+    for event in events:
+        if "Task Metrics" in event:
+            largest |= Counter({event["Stage ID"]: event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]})
+        elif event["Event"] == "SparkListenerStageCompleted":
+            stages.append(_stage(event["Stage Info"], largest[event["Stage Info"]["Stage ID"]]))
 
 
 def _stage(info: dict, largest_task: int) -> Stage:
