@@ -109,12 +109,14 @@ def learn_toxicity(
 def fit(examples: pa.Table, evidence: np.ndarray, prior: float, training: Training) -> tuple[np.ndarray, float]:
     """Minimise the non-negative risk with Adam, and return the weights and the bias.
 
-    Weights stay at or above zero: no word makes a text less toxic.
+    Weights stay at or above zero: no word makes a text less toxic. The prior is raised by the sample's standard
+    error, because one that is too low makes the model pass off some unlabelled toxic texts as clean.
     """
     sparse = examples["columns"].combine_chunks()
     rows, columns = rows_of(sparse.offsets.to_numpy()), sparse.flatten().to_numpy().astype(int)
     values = examples["values"].combine_chunks().flatten().to_numpy()
     toxic, unlabelled = examples["toxic"].to_numpy(), examples["unlabelled"].to_numpy()
+    prior += prior * (1 - prior) / np.sqrt(1 + min(toxic.sum(), prior * unlabelled.sum()))
     n_features, penalties = len(evidence), training.decay / evidence**4
     parameters = np.append(np.zeros(n_features), np.log(prior))
     momentum, energy = np.zeros((2, n_features + 1))
