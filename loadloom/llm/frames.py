@@ -14,7 +14,9 @@ from loadloom.llm.arrays import parts
 T = TypeVar("T")
 
 # Bytes of text that Python works on at a time. This, or the longest row, bounds a worker's memory.
-PART_SIZE = 2 << 20
+PART_SIZE = 1 << 20
+
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def with_computed(
@@ -30,12 +32,14 @@ def with_computed(
     Only ``source`` goes to Python, and only once, however often later steps name the new columns.
     """
     struct = StructType.fromDDL(schema)
+    _limit_batches(rows.sparkSession)
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in parts(batch, part_size, part_rows):
                 yield pa.StructArray.from_arrays(compute(batch[part]), struct.names)
+            pa.default_memory_pool().release_unused()
 
     result = f"computed_{uuid.uuid4().int}"
     rows = rows.withColumn(result, computed.asNondeterministic()(source))
@@ -49,6 +53,7 @@ def or_empty(column: str) -> Column:
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for an object that each Python worker builds once and keeps from task to task."""
     slot = spark.sparkContext.broadcast([])
+    _limit_batches(spark)
 
     def get() -> T:
         if not slot.value:
@@ -77,3 +82,9 @@ def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
         return rows
     chosen = F.min_by(F.struct("*"), F.struct(*content))
     return rows.groupBy(id_column).agg(chosen.alias("row")).select("row.*")
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send small batches to Python. Each is buffered several times off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
