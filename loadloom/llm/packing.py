@@ -17,7 +17,8 @@ from loadloom.session import small_table, stage
 
 CAPACITY = 2_048
 
-_ID_BYTES = 4
+_ID_BYTES, _ROW_BYTES = 4, 64
+_RANGES_PER_PARTITION = 8
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, each bigint, first_sequence bigint, first_offset bigint"
 
 
@@ -136,11 +137,13 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each ``piece`` with its ``length`` and its ``rank`` among the pieces of that length.
 
-    A length is ranked in ranges of at most a quarter of a shuffle partition's share, so the table
-    of ranges has at most one row per length plus four per partition.
+    A length is ranked in ranges of a fraction of a shuffle partition's share of the bytes,
+    so the table of ranges has at most one row per length plus a few per partition.
     """
-    range_size = sum(histogram.values()) // (4 * shuffle_partitions(pieces)) + 1
-    ways = [(length, -(-count // range_size)) for length, count in histogram.items()]
+    token_bytes = _ID_BYTES if "ids" in pieces.columns else 0
+    sizes = {length: count * (_ROW_BYTES + length * token_bytes) for length, count in histogram.items()}
+    range_size = sum(sizes.values()) // (_RANGES_PER_PARTITION * shuffle_partitions(pieces)) + 1
+    ways = [(length, -(-size // range_size)) for length, size in sizes.items()]
     drawn = pieces.select(F.struct("*").alias("piece"), "length", lot("doc_id", "start").alias("lot"))
     drawn = drawn.join(F.broadcast(small_table(pieces.sparkSession, ways, "length bigint, ways bigint")), "length")
     drawn = drawn.withColumn("range", F.floor(F.col("lot") * F.col("ways")))
