@@ -192,7 +192,7 @@ def _family_parts(
     """
     wanted = candidates.select(F.explode(F.array("left", "right")).alias("family")).distinct()
     count = F.ceil(F.greatest(F.count("*") / _half_tile(sets), F.sum("size") / _TOKENS_PER_PART))
-    families = sets.groupBy("family").agg(count.alias("parts")).join(wanted, "family", "semi")
+    families = sets.groupBy("family").agg(count.alias("parts")).join(wanted, "family")
     members = lookup_join(sets.select("doc_id", "family", "copies"), families, ["family"])
     members = lookup_join(docs, members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["doc_id"])
     members = with_computed(members, F.col("text"), lambda texts: [pack(*shingler()(texts))], "tokens binary")
