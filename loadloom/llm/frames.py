@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
@@ -39,7 +40,7 @@ def with_computed(
         for batch in batches:
             for part in parts(batch, part_size, part_rows):
                 yield pa.StructArray.from_arrays(compute(batch[part]), struct.names)
-            pa.default_memory_pool().release_unused()
+            _release_memory()
 
     result = f"computed_{uuid.uuid4().int}"
     rows = rows.withColumn(result, computed.asNondeterministic()(source))
@@ -57,6 +58,9 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
     def get() -> T:
         if not slot.value:
+            # What the worker built for an earlier operator may still be waiting for the collector.
+            gc.collect()
+            _release_memory()
             slot.value.append(build())
         return slot.value[0]
 
@@ -88,3 +92,9 @@ def _limit_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, send small batches to Python. Each is buffered several times off the heap."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow, and NumPy through the system's allocator, have freed. An idle worker would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -14,7 +14,7 @@ from loadloom.llm.arrays import pack, unpack
 from loadloom.llm.frames import or_empty, per_worker, with_computed
 from loadloom.llm.unit_cache import TOKEN_IDS, UnitCache
 
-_PART_SIZE = 4 << 20
+_PART_SIZE = 2 << 20
 _TEXTS_PER_CALL = 256
 # Texts with every kind of cut that ``_word_starts`` makes.
 _PROBES = [
