@@ -11,6 +11,7 @@ from loadloom.series import READINGS, Series, nulls_last
 
 _MIN_RANGE_ROWS = 10_000
 _SAMPLES_PER_RANGE, _MAX_SAMPLES = 200, 2_000_000
+_KEY, _RANGE = "_range_key", "_range"
 
 
 def by_time(rows: DataFrame, series: Series = READINGS) -> DataFrame:
@@ -46,21 +47,22 @@ def sort_once(rows: DataFrame, order: Sequence[Column], like: DataFrame, size: i
     parts = [part for column in order for part in (column.isNull(), column)]
     key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
     sample = like.select(key.alias("key")).sample(min(_SAMPLES_PER_RANGE * ranges, _MAX_SAMPLES) / size, seed=0)
-    bounds = _even_bounds(sample, ranges)
+    bounds, kind = _even_bounds(sample, ranges), ArrayType(sample.schema["key"].dataType)
 
-    def search(low: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, low + step - 1) <= key, low + step).otherwise(low)
+    # A binary search with one projection per halving, which unlike a lambda stays in generated code.
+    rows = rows.withColumns({_KEY: key, _RANGE: F.lit(0)})
+    for bit in reversed(range((ranges - 1).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(bounds[(1 << bit) - 1 :: 2 << bit])}]"), kind)
+        upper_half = F.when(F.get(middles, _RANGE) <= F.col(_KEY), 1).otherwise(0)
+        rows = rows.withColumn(_RANGE, 2 * F.col(_RANGE) + upper_half)
+    return rows.drop(_KEY).repartitionById(ranges, F.col(_RANGE)).drop(_RANGE).sortWithinPartitions(*ascending)
 
-    halvings = F.lit([1 << bit for bit in reversed(range((ranges - 1).bit_length()))])
-    return rows.repartitionById(ranges, F.aggregate(halvings, F.lit(0), search)).sortWithinPartitions(*ascending)
 
-
-def _even_bounds(sample: DataFrame, ranges: int) -> Column:
-    """An array of the values of ``key`` that divide a sample evenly. As JSON, any number of them is one literal."""
+def _even_bounds(sample: DataFrame, ranges: int) -> list[str]:
+    """The values of ``key`` that divide a sample evenly. They are JSON, so that any number makes one literal."""
     shares = F.transform(F.sequence(F.lit(1), F.lit(ranges - 1)), lambda bound: bound / ranges)
-    picked = F.transform(shares, lambda share: F.get("keys", (share * F.size("keys")).cast("int")))
-    (listed,) = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.to_json(picked)).first()
-    return F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema["key"].dataType)))
+    picked = F.transform(shares, lambda share: F.to_json(F.get("keys", (share * F.size("keys")).cast("int"))))
+    return sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.array_compact(picked)).first()[0]
 
 
 def first_rows(

@@ -84,6 +84,15 @@ def test_sorting_once_gives_the_order_of_a_plain_sort_in_even_ranges(feed):
     assert found["range"].value_counts().field("counts").to_pylist() == pytest.approx([ROWS / 3] * 3, rel=0.25)
 
 
+def test_rows_find_their_range_in_generated_code(spark, plan):
+    rows = spark.range(70_000).selectExpr("pmod(id * 7919, 70000) AS place")
+    ordered = sort_once(rows, [F.col("place")], rows, 70_000)
+    assert ordered.columns == rows.columns and "lambdafunction" not in plan(ordered)
+    found = ordered.withColumn("range", F.spark_partition_id()).toArrow()
+    assert found["place"].to_pylist() == list(range(70_000))
+    assert found["range"].value_counts().field("counts").to_pylist() == pytest.approx([10_000] * 7, rel=0.25)
+
+
 def test_the_sample_for_long_lags_is_not_sorted_in_one_task(spark, with_settings):
     with_settings({BLOCK_ROWS.name: 200, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(40_000).withColumn("key", F.col("id") < 0)
