@@ -11,7 +11,7 @@ from loadloom.operators.ordering import by_series_time
 from loadloom.operators.repair import compare_repair
 from loadloom.operators.spikes import AUDITING, SpikeRule
 from loadloom.series import CODE, TIME, Series
-from loadloom.session import pin
+from loadloom.session import pin, scratch_scope
 from loadloom.sources.csv_files import FILE_POSITION, HEADINGS, STORED, CsvFormat, scan_readings, write_csv
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,7 @@ class AuditReport:
         write_csv(by_series_time(self.changes, _REPORT), path, headings=REPORT_HEADINGS)
 
 
+@scratch_scope()
 def audit_files(
     spark: SparkSession, source: str, rule: SpikeRule = AUDITING, form: CsvFormat = STORED, tolerance: float = 0.0
 ) -> AuditReport:

@@ -10,6 +10,7 @@ from loadloom.operators.ordering import sort_once
 from loadloom.operators.repair import clean
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.series import CODE, TIME
+from loadloom.session import scratch_scope
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, CsvFormat, scan_readings, write_csv
 
@@ -23,6 +24,7 @@ class CleaningReport:
     spikes: int
 
 
+@scratch_scope()
 def clean_files(
     spark: SparkSession,
     source: str,
@@ -42,7 +44,7 @@ def clean_files(
     scan.quarantine(quarantine)
     seen = Observation()
     counted = cleaned.observe(seen, F.count("*").alias("rows"), F.count_if("_was_spike").alias("spikes"))
-    write_csv(counted.drop("_was_spike"), target)
+    write_csv(counted.drop("_was_spike"), target, compression=form.compression)
     report = CleaningReport(rejected=scan.rejected_count, **seen.get)
     log.info("Cleaned %s: %s", source, report)
     return report

@@ -12,6 +12,7 @@ from loadloom.operators.features import DAY_HISTORY, History, build_features, cl
 from loadloom.operators.ordering import sort_once
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.series import CODE, TIME, VALUE
+from loadloom.session import scratch_scope
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, HEADINGS, SHEET, STORED, CsvFormat, Scan, scan_readings, write_csv
 
@@ -33,6 +34,7 @@ def feature_headings(history: History = DAY_HISTORY) -> dict[str, str]:
     return {**HEADINGS, **CALENDAR_HEADINGS, **lags, history.mean_column: f"Rolling_Mean_{history.mean_rows}h"}
 
 
+@scratch_scope()
 def build_feature_files(
     spark: SparkSession,
     source: str,
@@ -45,9 +47,10 @@ def build_feature_files(
     files.require_apart(spark, source, target, quarantine)
     scan = scan_readings(spark, source, form)
     features = build_features(_without_features(scan, history), history, scan.series)
-    return _write(features, scan, history, target, quarantine)
+    return _write(features, scan, history, target, quarantine, form.compression)
 
 
+@scratch_scope()
 def clean_into_feature_files(
     spark: SparkSession,
     source: str,
@@ -61,7 +64,7 @@ def clean_into_feature_files(
     files.require_apart(spark, source, target, quarantine)
     scan = scan_readings(spark, source, form)
     features = clean_features(_without_features(scan, history), rule, history, scan.series)
-    return _write(features, scan, history, target, quarantine)
+    return _write(features, scan, history, target, quarantine, form.compression)
 
 
 def write_sheet(readings: DataFrame, target: str) -> None:
@@ -85,12 +88,14 @@ def _without_features(scan: Scan, history: History) -> DataFrame:
     return scan.readings.drop(*set(feature_headings(history).values()).intersection(scan.readings.columns))
 
 
-def _write(features: DataFrame, scan: Scan, history: History, target: str, quarantine: str) -> FeatureReport:
+def _write(
+    features: DataFrame, scan: Scan, history: History, target: str, quarantine: str, compression: str
+) -> FeatureReport:
     scan.quarantine(quarantine)
     seen = Observation()
     order = [F.col(name) for name in (TIME, CODE, scan.series.tiebreak)]
     ordered = sort_once(features, order, scan.readings, scan.count).observe(seen, F.count("*").alias("rows"))
-    write_csv(ordered, target, ";", feature_headings(history))
+    write_csv(ordered, target, ";", feature_headings(history), compression)
     report = FeatureReport(seen.get["rows"], scan.rejected_count)
     log.info("Wrote features to %s: %s", target, report)
     return report

@@ -18,7 +18,7 @@ from loadloom.plans.stages import run_stages
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import scratch_folder
 from loadloom.sources import tables
-from loadloom.sources.csv_files import HEADINGS, SHEET, STORED, read_csv
+from loadloom.sources.csv_files import GZIPPED, HEADINGS, SHEET, STORED, read_csv
 from loadloom.sources.deliveries import CELLS, FILE, LINE_NO
 from loadloom.sources.replay import DELIVERIES, export_csv, export_lines, in_deliveries, with_archived_numbers
 
@@ -72,7 +72,7 @@ def clean_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a restartable run of cleaning, audit and features over the feed."""
     folder = scratch_folder(spark, "stages")
-    form = export_csv(tables.feed(spark, data_dir), f"{folder}/raw")
+    form = export_csv(tables.feed(spark, data_dir), f"{folder}/raw", GZIPPED)
     return run_stages(spark, f"{folder}/raw", f"{folder}/run", form=form)
 
 

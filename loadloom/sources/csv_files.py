@@ -28,6 +28,8 @@ NUMBER_STYLES = {"plain": text.float_number, "grouped": text.sheet_number}
 
 # Staged rows are written once and read only a few times, so they skip what makes writing slow.
 _QUICK_PARQUET = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+# One task reads a whole compressed file, so none may be long. Higher levels cost much time for little.
+_COMPRESSED_FILES = {"maxRecordsPerFile": 1 << 19, "zlib.compress.level": "THREE"}
 _MALFORMED = "_malformed"
 _NAMES = {heading: name for name, heading in HEADINGS.items()}
 
@@ -39,7 +41,8 @@ class CsvFormat:
     ``schema`` declares the types of pass-through columns. Those it does not name stay text, unless
     ``infer_types`` is set. ``missing_tokens`` apply to the value only, so ``NA`` can be a code.
     With ``line_breaks``, a first pass finds the files that have one in a quoted field. Only those are
-    read with one task per file.
+    read with one task per file. ``compression`` is the codec of the files that a job writes; files that it reads
+    tell theirs by their names.
     """
 
     separator: str = ","
@@ -49,6 +52,7 @@ class CsvFormat:
     missing_tokens: tuple[str, ...] = text.MISSING_TOKENS
     line_breaks: bool = True
     infer_types: bool = False
+    compression: str = "none"
 
     @property
     def options(self) -> dict[str, object]:
@@ -56,6 +60,7 @@ class CsvFormat:
 
 
 COMMA = CsvFormat()
+GZIPPED = CsvFormat(compression="gzip")
 STORED = CsvFormat(times="any-iso")
 SHEET = CsvFormat(separator=";", times="day-first", numbers="grouped", missing_tokens=())
 
@@ -124,15 +129,19 @@ def scan_readings(
     return Scan(readings, rejected, count, rejected_count, Series(tiebreak=ROW_ID if has_ids else FILE_POSITION))
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",", headings: Mapping[str, str] = HEADINGS) -> None:
+def write_csv(
+    rows: DataFrame, path: str, separator: str = ",", headings: Mapping[str, str] = HEADINGS, compression: str = "none"
+) -> None:
     """Overwrite a folder with CSV part files, which keep the order of ``rows`` when taken by name.
 
     Nulls are empty, text is not trimmed, and times are ``yyyy-MM-dd HH:mm:ss`` with a fraction only
     where they have one.
     """
     times = {name: named(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    files.overwriting(rows.drop(FILE_POSITION).withColumns(times).withColumnsRenamed(dict(headings)), path).csv(
+    writer = files.overwriting(rows.drop(FILE_POSITION).withColumns(times).withColumnsRenamed(dict(headings)), path)
+    writer.options(**({} if compression == "none" else _COMPRESSED_FILES)).csv(
         path,
+        compression=compression,
         header=True,
         sep=separator,
         escape='"',

@@ -15,7 +15,7 @@ DELIVERIES = 3
 
 def export_csv(table: DataFrame, path: str, form: CsvFormat = COMMA) -> CsvFormat:
     """Write a table as CSV, and return ``form`` with the table's column types declared."""
-    write_csv(table, path, form.separator)
+    write_csv(table, path, form.separator, compression=form.compression)
     return replace(form, schema=table.schema.toNullable().toDDL())
 
 

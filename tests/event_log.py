@@ -21,6 +21,8 @@ class Stage:
     written: int
     # The most rows that one task read from shuffles.
     largest_task: int
+    shuffled_bytes: int
+    written_bytes: int
 
 
 @contextmanager
@@ -53,4 +55,5 @@ def _stage(info: dict, largest_task: int) -> Stage:
     totals = {metric["Name"]: metric["Value"] for metric in info["Accumulables"]}
     names = ("input.recordsRead", "shuffle.read.recordsRead", "shuffle.write.recordsWritten", "output.recordsWritten")
     operators = frozenset(json.loads(rdd["Scope"])["name"] for rdd in info["RDD Info"] if "Scope" in rdd)
-    return Stage(operators, *(int(totals.get(f"internal.metrics.{name}", 0)) for name in names), largest_task)
+    sizes = [int(totals.get(f"internal.metrics.{sink}.bytesWritten", 0)) for sink in ("shuffle.write", "output")]
+    return Stage(operators, *(int(totals.get(f"internal.metrics.{name}", 0)) for name in names), largest_task, *sizes)
