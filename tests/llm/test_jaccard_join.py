@@ -73,6 +73,11 @@ def test_shingles_of_five_match_brute_force_with_lists_and_families_cut(spark, t
     assert by_id(jaccard_components(docs)) == brute_force(texts, 5, Fraction(4, 5))
 
 
+def test_the_result_is_exact_even_if_no_document_is_sampled(spark, texts):
+    docs = documents(spark, list(texts.values()), list(texts))
+    assert by_id(jaccard_components(docs, max_sample=0)) == brute_force(texts, 5, Fraction(4, 5))
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = with_clashing_columns(documents(spark, ["a", "a", "A", "a", None, None, "b"], ids=[3, 3, 4, None, 5, 6, 7]))
     kept = drop_near_duplicates(docs)
