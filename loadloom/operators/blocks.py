@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.clock import floor_div
 from loadloom.series import add_columns, nulls_last, sort_key
-from loadloom.session import BLOCK_ROWS, pin, stage
+from loadloom.session import BLOCK_ROWS, COMPACT, pin, stage
 
 POSITION = "_position"
 LENGTH = "_length"
@@ -229,7 +229,7 @@ class Blocks:
         Also sets ``POSITION`` and ``LENGTH``, and attaches the ``_shift`` from slots to positions. The rows are
         staged, so that the summaries do not shuffle and window them a second time.
         """
-        rows = stage(rows, "blocks")
+        rows = stage(rows, "blocks", **COMPACT)
         blocks = (
             rows.where(F.col(_BLOCK).isNotNull())
             .groupBy(*self.keys, _BLOCK)

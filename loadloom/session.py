@@ -45,6 +45,17 @@ BROADCAST_BYTES = Setting("spark.loadloom.broadcastBytes", 32 << 20)
 # Vectors on each side of one matrix comparison.
 TILE_ROWS = Setting("spark.loadloom.tileRows", 2_048)
 
+# How to ``stage`` readings. Ids, times and positions rise steadily, so their differences take next to no room.
+# Such files hold many rows per byte, and are kept short so that no task is given too many.
+COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.writer.version": "PARQUET_2_0",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "maxRecordsPerFile": 1 << 18,
+}
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 

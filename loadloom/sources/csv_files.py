@@ -14,7 +14,7 @@ from loadloom.functions import text
 from loadloom.operators.positions import number_scan, tag_scan
 from loadloom.operators.readings import blanks_to_null, convert_text
 from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, named
-from loadloom.session import stage
+from loadloom.session import COMPACT, stage
 from loadloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -26,8 +26,6 @@ FILE_POSITION = "_file_position"
 TIME_STYLES = {"iso": text.iso_time, "any-iso": text.any_iso_time, "day-first": text.day_first_time}
 NUMBER_STYLES = {"plain": text.float_number, "grouped": text.sheet_number}
 
-# Staged rows are written once and read only a few times, so they skip what makes writing slow.
-_QUICK_PARQUET = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
 # One task reads a whole compressed file, so none may be long. Higher levels cost much time for little.
 _COMPRESSED_FILES = {"maxRecordsPerFile": 1 << 19, "zlib.compress.level": "THREE"}
 _MALFORMED = "_malformed"
@@ -115,7 +113,7 @@ def scan_readings(
     others = [name for name in schema.names if name not in (*_NAMES, ROW_ID)]
     rows = rows if pass_through else rows.drop(*map(named, others))
     counted = rows.observe(seen, F.count("*").alias("rows"), F.count(fault).alias("rejected"))
-    rows = stage(counted.withColumn("_is_reading", fault.isNull()), "scan", **_QUICK_PARQUET)
+    rows = stage(counted.withColumn("_is_reading", fault.isNull()), "scan", **COMPACT)
     count, rejected_count = seen.get["rows"] - seen.get["rejected"], seen.get["rejected"]
     if rejected_count and not count:
         log.error("All %d rows of %s were rejected. Are the separator, times and numbers right?", rejected_count, path)

@@ -59,3 +59,7 @@ def test_finished_stages_leave_no_working_tables(spark, data_dir, tmp_path, monk
     monkeypatch.setattr(files, "make_temporary_folder", lambda _, folder: made.append(folder) or make(spark, folder))
     run_stages(spark, str(tmp_path / "raw"), str(tmp_path / "run"))
     assert made and not any(files.exists(spark, folder) for folder in made)
+
+
+def test_cleaning_and_auditing_stage_their_rows_compactly(stages_of):
+    assert bytes_written_per_row(stages_of(jobs.clean_then_audit, jobs_sql.CLEAN_THEN_AUDIT)) < 50
