@@ -1,8 +1,6 @@
 """Model inputs as they were known when each hour began, so that a backtest cannot see late deliveries."""
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import clock
@@ -11,7 +9,10 @@ from loadloom.operators.blocks import Blocks
 from loadloom.operators.hourly import HOUR, hour_start
 from loadloom.operators.readings import measurements
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
-from loadloom.session import stage
+from loadloom.session import COMPACT, stage
+
+# A task takes at least so many hours of a series together, with the day before them.
+_STRETCH_HOURS = 14 * DAY_HOURS
 
 
 def features_as_known(readings: DataFrame, received: str = "received_at") -> DataFrame:
@@ -21,49 +22,59 @@ def features_as_known(readings: DataFrame, received: str = "received_at") -> Dat
     the last 24 hours' readings. Of rows with one code and time, the highest id known by then counts.
     A row without a time of receipt is never known.
     """
-    versions = stage(_versions(measurements(readings), received), "versions")
-    actuals = versions.where("is_final").select(CODE, HOUR, F.col(VALUE).alias("actual"))
-    known = versions.where("first_hour < until_hour")
-    news = known.select(CODE, F.col("first_hour").alias(HOUR), F.struct(TIME, ROW_ID, VALUE).alias("newest"))
-    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [actuals, news, _last_day(known)])
-    hours = events.groupBy(CODE, HOUR).agg(
-        F.avg("actual").alias("actual"),
-        F.max("newest").alias("newest"),
-        F.max("lag_24h").alias("lag_24h"),
-        F.zeroifnull(F.sum("count")).alias("known_24h"),
-        (F.sum("total") / F.sum("count")).alias("mean_24h"),
-    )
-    hours = stage(hours.where("actual IS NOT NULL OR newest IS NOT NULL"), "known-hours")
-    hours = Blocks.of(hours, [CODE], [HOUR]).with_earlier_max(hours, "earlier", F.col("newest"))
+    hours = stage(_hours(_versions(measurements(readings), received)), "known-hours", **COMPACT)
+    hours = Blocks.of(hours, [CODE], [HOUR, "stretch"]).with_earlier_max(hours, "earlier", F.col("newest"))
     last = F.greatest("earlier", "newest")
     latest = [last[TIME].alias("last_time"), last[VALUE].alias("last_value")]
     features = hours.select(CODE, hour_start(), "actual", *latest, "lag_24h", "known_24h", "mean_24h")
     return features.where(F.isnotnull("actual"))
 
 
+def _stretch(hour: Column) -> Column:
+    return clock.floor_div(hour, _STRETCH_HOURS)
+
+
 def _versions(rows: DataFrame, received: str) -> DataFrame:
-    """The rows of each reading with the hours, ``first_hour`` up to ``until_hour``, for which they are its value."""
+    """The rows of each reading with the hours, ``first_hour`` up to ``until_hour``, for which they are its value.
+
+    They are partitioned by series and ``stretch``. Those of a stretch's last day are copied to the next.
+    """
     first_hour = F.when(F.isnotnull(received), clock.hour_number(F.greatest(TIME, received)) + 1).alias("first_hour")
-    highest = [F.max(ROW_ID).alias(ROW_ID), F.max_by(VALUE, ROW_ID).alias(VALUE)]
-    versions = rows.groupBy(CODE, TIME, first_hour).agg(*highest)
-    overruling = Window.partitionBy(CODE, TIME).orderBy(F.desc(ROW_ID)).rowsBetween(Window.unboundedPreceding, -1)
+    own_hour = clock.hour_number(F.col(TIME))
+    stretches = F.explode(F.sequence(_stretch(own_hour), _stretch(own_hour + DAY_HOURS))).alias("stretch")
+    versions = rows.select(CODE, TIME, ROW_ID, VALUE, first_hour, stretches).repartition(CODE, "stretch")
+    newest_first = Window.partitionBy(CODE, "stretch", TIME).orderBy(F.desc(ROW_ID))
+    overruling = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return versions.withColumns(
         {
-            HOUR: clock.hour_number(F.col(TIME)),
+            "own_hour": own_hour,
             "until_hour": F.coalesce(F.min("first_hour").over(overruling), F.lit(2**31 - 1)),
             "is_final": F.count("*").over(overruling) == 0,
         }
     )
 
 
-def _last_day(known: DataFrame) -> DataFrame:
-    """What the versions add to each of the at most 24 hours that look back on them. They are summed up first."""
-    day_later = F.col(HOUR) + DAY_HOURS
-    spans = known.withColumn("last_hour", F.least(F.col("until_hour") - 1, day_later)).where("first_hour <= last_hour")
-    is_lag = (F.col("last_hour") == day_later) & (F.col(TIME) == clock.hour_start(F.col(HOUR)))
-    sums = spans.groupBy(CODE, "first_hour", "last_hour").agg(
-        F.count("*").alias("count"), F.sum(VALUE).alias("total"), F.max(F.when(is_lag, F.col(VALUE))).alias("lag_24h")
+def _hours(versions: DataFrame) -> DataFrame:
+    """Each hour's ``actual``, the features of its last day, and the ``newest`` version that became known with it.
+
+    A version counts for the at most 24 hours that look back on it. They lie in its partition, so nothing is
+    shuffled. If it becomes known only after its stretch, that hour gets a further row under the earlier stretch.
+    """
+    hour, own, first, value = map(F.col, (HOUR, "own_hour", "first_hour", VALUE))
+    last = F.greatest(first, F.least(F.col("until_hour") - 1, own + DAY_HOURS))
+    known_in = F.when(first < F.col("until_hour"), F.sequence(first, last)).otherwise(F.array())
+    marks = {"is_copy": _stretch(own) != F.col("stretch"), "is_on_hour": F.col(TIME) == clock.hour_start(own)}
+    events = versions.withColumns(marks).withColumn(HOUR, F.explode(F.concat(F.array(own), known_in)))
+    events = events.where((_stretch(hour) == F.col("stretch")) | ((hour == first) & ~F.col("is_copy")))
+    recent, arrived = F.when((hour - own).between(1, DAY_HOURS), value), F.when(hour == first, F.col(TIME))
+    hours = events.groupBy(CODE, "stretch", HOUR).agg(
+        F.avg(F.when((hour == own) & F.col("is_final"), value)).alias("actual"),
+        F.max(F.when((hour == own + DAY_HOURS) & F.col("is_on_hour"), value)).alias("lag_24h"),
+        F.count(recent).alias("known_24h"),
+        F.avg(recent).alias("mean_24h"),
+        F.max(arrived).alias(TIME),
+        F.max_by(value, arrived).alias(VALUE),
     )
-    hours = sums.withColumn(HOUR, F.explode(F.sequence("first_hour", "last_hour")))
-    lag = F.when(F.col(HOUR) == F.col("last_hour"), F.col("lag_24h"))
-    return hours.select(CODE, HOUR, "count", "total", lag.alias("lag_24h"))
+    # Of two versions of one reading, the one that became known later overrules the other.
+    hours = hours.withColumn("newest", F.when(F.isnotnull(TIME), F.struct(TIME, HOUR, VALUE))).drop(TIME, VALUE)
+    return hours.where("actual IS NOT NULL OR newest IS NOT NULL")

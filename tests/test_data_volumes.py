@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.plans.stages import run_stages
-from loadloom.queries import jobs, jobs_sql
+from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql
 from loadloom.session import BLOCK_ROWS
 from loadloom.sources import files, tables
 from loadloom.sources.csv_files import write_csv
@@ -49,6 +49,10 @@ def bytes_written_per_row(stages: list[Stage]) -> float:
     return sum(stage.written_bytes for stage in stages) / ROWS
 
 
+def shuffles_per_row(stages: list[Stage]) -> float:
+    return sum(stage.shuffled for stage in stages) / ROWS
+
+
 def test_a_run_of_all_stages_compresses_its_files(stages_of):
     assert bytes_written_per_row(stages_of(jobs.run_all_stages, jobs_sql.RUN_ALL_STAGES)) < 250
 
@@ -63,3 +67,7 @@ def test_finished_stages_leave_no_working_tables(spark, data_dir, tmp_path, monk
 
 def test_cleaning_and_auditing_stage_their_rows_compactly(stages_of):
     assert bytes_written_per_row(stages_of(jobs.clean_then_audit, jobs_sql.CLEAN_THEN_AUDIT)) < 50
+
+
+def test_features_as_known_shuffle_the_feed_twice(stages_of):
+    assert shuffles_per_row(stages_of(analytics.point_in_time_features, analytics_sql.POINT_IN_TIME_FEATURES)) < 2.3
