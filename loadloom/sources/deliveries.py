@@ -66,7 +66,8 @@ def parse_files(
     parts = lines.groupBy(PATH).agg(F.min_by(LINE, F.when(line != "", F.struct(*SCAN_ORDER))).alias(LINE))
     header = F.min_by(LINE, F.when(line.isNotNull(), sortable(F.col(PATH)))).over(Window.partitionBy(FILE))
     parts = _described(parts.withColumn(FILE, name).withColumn(LINE, header).dropna(subset=LINE))
-    places = {f"_{name}_at": F.array_position("headings", heading).cast("int") - 1 for name, heading in _FIELDS.items()}
+    places = {f"_{name}_at": _place(heading) for name, heading in _FIELDS.items()}
+    places["_further_at"] = F.map_from_arrays(further_headings(), F.transform(further_headings(), _place))
     layouts = Lookup((parts if wanted is None else parts.where(wanted)).withColumns(places), [PATH])
 
     typed = _typed(add_costly_columns(layouts.join(lines), {"fields": _fields(line)}), comma_time)
@@ -161,13 +162,15 @@ def _typed(rows: DataFrame, comma_time: Callable[[Column], Column]) -> DataFrame
     return rows.withColumns({"reason": reason, TIME: F.col("_time"), VALUE: F.col("_number")})
 
 
-def _further_cells() -> Column:
-    """A line's non-null further fields by heading. Of columns with one heading, the first counts."""
+def _place(heading: Column | str) -> Column:
+    """The 0-based place of a heading among ``headings``. Of columns with one heading, the first counts."""
+    return F.array_position("headings", heading).cast("int") - 1
 
-    def field(heading: Column) -> Column:
-        return _field_text(F.get("fields", F.array_position("headings", heading).cast("int") - 1))
 
-    cells = F.map_from_arrays(further_headings(), F.transform(further_headings(), field))
+def _further_cells() -> Column:
+    """A line's non-null further fields by heading."""
+    fields = F.transform_values("_further_at", lambda _, place: F.get("fields", place))
+    cells = F.transform_values(fields, lambda _, field: _field_text(field))
     return F.map_filter(cells, lambda _, cell: cell.isNotNull())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.plans.stages import run_stages
 from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql
 from loadloom.session import BLOCK_ROWS
-from loadloom.sources import files, tables
+from loadloom.sources import deliveries, files, tables
 from loadloom.sources.csv_files import write_csv
 from tests.comparing import assert_same_rows, run_sql
 from tests.event_log import Stage, recorded_stages
@@ -71,3 +71,12 @@ def test_cleaning_and_auditing_stage_their_rows_compactly(stages_of):
 
 def test_features_as_known_shuffle_the_feed_twice(stages_of):
     assert shuffles_per_row(stages_of(analytics.point_in_time_features, analytics_sql.POINT_IN_TIME_FEATURES)) < 2.3
+
+
+def test_further_headings_are_looked_up_per_file_and_not_per_line(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.csv").write_text('Note,DateUTC,CountryCode,Value,Note,Gap\n"a,b",2019-01-01 00:00:00,A,5,c,NA')
+    stage = deliveries.stage
+    monkeypatch.setattr(deliveries, "stage", lambda rows, label, **more: rows.explain() or stage(rows, label, **more))
+    parsed = deliveries.parse_files(spark, str(tmp_path), with_cells=True)
+    assert "array_position" not in capsys.readouterr().out
+    assert parsed.accepted.first().cells == {"Note": "a,b"}
