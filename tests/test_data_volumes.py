@@ -80,3 +80,7 @@ def test_further_headings_are_looked_up_per_file_and_not_per_line(spark, tmp_pat
     parsed = deliveries.parse_files(spark, str(tmp_path), with_cells=True)
     assert "array_position" not in capsys.readouterr().out
     assert parsed.accepted.first().cells == {"Note": "a,b"}
+
+
+def test_cleaning_the_feed_goes_through_compressed_files(stages_of):
+    assert bytes_written_per_row(stages_of(jobs.clean_load, jobs_sql.CLEAN_LOAD)) < 40
