@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loadloom.functions import text
 from loadloom.operators.positions import PATH, SCAN_ORDER, number_scan, tag_scan
-from loadloom.session import scratch_scope, stage
+from loadloom.session import COMPACT, scratch_scope, stage
 from loadloom.sources import files
 from loadloom.sources.csv_files import COMMA, HEADINGS
 
@@ -69,7 +69,8 @@ def read_arrivals(spark: SparkSession, paths: Sequence[str], schema: str, batch_
         .groupBy(PATH)
         .agg(
             F.min_by(line, F.struct(*SCAN_ORDER)).alias("header"),
-            F.bool_or(text.ends_in_quotes(line, ",")).alias("breaks"),
+            # With a set among the aggregates, Spark hashes the few paths instead of sorting all lines.
+            F.array_max(F.collect_set(text.ends_in_quotes(line, ","))).alias("breaks"),
         )
         .groupBy("header", "breaks")
         .agg(F.collect_list(PATH))
@@ -82,7 +83,7 @@ def read_arrivals(spark: SparkSession, paths: Sequence[str], schema: str, batch_
         scan = spark.read.options(**COMMA.options, multiLine=has_breaks).schema(fields).csv(paths)
         scans.append(_by_headings(tag_scan(scan.where(F.col("_metadata.file_path").isin(uris))), headings, columns))
         is_numbered &= columns[0].name in headings
-    rows = stage(reduce(DataFrame.union, scans), "arrivals")
+    rows = stage(reduce(DataFrame.union, scans), "arrivals", **COMPACT)
     if is_numbered:
         return rows.drop(PATH, *SCAN_ORDER)
     arrival = F.coalesce(columns[0].name, F.col("position") + batch_id * _IDS_PER_BATCH)
@@ -94,15 +95,17 @@ def _by_headings(scan: DataFrame, headings: list[str], columns: StructType) -> D
     unused = dict(reversed(list(zip(headings, fields))))
     reason = F.when(F.lit(not set(HEADINGS.values()) <= set(headings)), "unusable_file")
     reason = reason.when(F.size(text.csv_fields(F.col("_corrupt_record"), ",")) > len(headings), "surplus_fields")
-    typed = []
-    for column in columns:
+    converted, typed = {}, []
+    for place, column in enumerate(columns):
         heading = HEADINGS.get(column.name, column.name)
         field = unused.pop(heading, F.lit(None).cast("string"))
-        value = _converted(field, column)
+        converted[f"typed_{place}"], value = _converted(field, column), F.col(f"typed_{place}")
         is_required = F.lit(column is columns[0] and heading in headings)
         is_given = text.blank_to_null(field, COMMA.missing_tokens).isNotNull()
         reason = reason.when(value.isNull() & (is_required | is_given), f"bad_{column.name}")
         typed.append(value.alias(column.name))
+    # Repeating the conversions in each use would make the generated method too long for the JIT compiler.
+    scan, reason = scan.withColumns(converted).withColumn("reason", reason), F.col("reason")
     cells = F.create_map(*[part for heading, field in unused.items() for part in (F.lit(heading), field)])
     line = F.coalesce("_corrupt_record", F.to_csv(F.struct(*fields), {"escape": '"'}))
     evidence = F.struct(F.col(PATH).alias("file_name"), line.alias("line_text"), reason.alias("reason"))

@@ -95,10 +95,7 @@ class StoredTable:
         """
         commits = self._commits(before)
         if only is None and self.keys and len(commits) > 1:
-            # The oldest commit usually holds most rows, and this way it need not be sorted.
-            changed = self._scan(commits[1:]).select(*self.keys)
-            rows = self._scan(commits[:1]).join(changed, list(self.keys), "left_anti")
-            rows = rows.unionByName(self._newest(commits[1:]))
+            rows = self._not_overruled(commits)
         else:
             rows = self._newest(commits, only)
         added = [name for name in only.lookup.table.columns if name not in self.columns] if only else []
@@ -159,6 +156,14 @@ class StoredTable:
         folders = [f"{files.escape_glob(self.path)}/{commit.folder}" for commit in commits]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _not_overruled(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows whose key no later commit has. Of the last commit, only the keys are shuffled."""
+        later = self._scan(commits[1:]).select(*self.keys, "commit").alias("later")
+        same_key = [F.col(f"earlier.{key}") == F.col(f"later.{key}") for key in self.keys]
+        overrules = [*same_key, F.col("earlier.commit") < F.col("later.commit")]
+        kept = self._scan(commits[:-1]).alias("earlier").join(later, overrules, "left_anti")
+        return kept.unionByName(self._scan(commits[-1:]))
+
     def _newest(self, commits: Sequence[_Commit], only: Selection | None = None) -> DataFrame:
         rows = self._scan(commits)
         if only:

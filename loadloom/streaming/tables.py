@@ -33,7 +33,7 @@ class LatestReadings(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(unkeyed_feed(batch), batch_id)
         new = keyed_feed(batch).withColumns({VALUE: nan_to_null(F.col(VALUE)), "deliveries": F.lit(1)})
-        new = pin(new.select(self.readings.columns))
+        new = new.select(self.readings.columns)
         day = F.col(TIME).cast("date")
         days = Selection.of(new.select(CODE, day.alias(_DATE)).distinct(), _DAY, F.col(_DATE), **{_DATE: day})
         stored = self.readings.read(days, before=batch_id).select(self.readings.columns)

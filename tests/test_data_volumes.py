@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.plans.stages import run_stages
-from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql
+from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, streams, streams_sql
 from loadloom.session import BLOCK_ROWS
-from loadloom.sources import deliveries, files, tables
+from loadloom.sources import deliveries, files, inbox, tables
 from loadloom.sources.csv_files import write_csv
 from tests.comparing import assert_same_rows, run_sql
 from tests.event_log import Stage, recorded_stages
@@ -84,3 +84,16 @@ def test_further_headings_are_looked_up_per_file_and_not_per_line(spark, tmp_pat
 
 def test_cleaning_the_feed_goes_through_compressed_files(stages_of):
     assert bytes_written_per_row(stages_of(jobs.clean_load, jobs_sql.CLEAN_LOAD)) < 40
+
+
+def test_reading_the_ingested_table_shuffles_only_the_keys_of_its_last_commit(stages_of):
+    assert shuffles_per_row(stages_of(streams.stream_ingest_readings, streams_sql.STREAM_INGEST_READINGS)) < 3.5
+
+
+def test_each_field_of_an_arriving_line_is_converted_once(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.csv").write_text("row_id,DateUTC,CountryCode,Value\n1,2019-01-01 00:00:00,A,5.5")
+    monkeypatch.setattr(inbox, "stage", lambda rows, *_, **__: rows)
+    rows = inbox.read_arrivals(spark, [str(tmp_path)], tables.BARE_FEED_SCHEMA, 0)
+    rows.explain()
+    assert capsys.readouterr().out.count("as double)") == 1
+    assert rows.collect() == [(1, "2019-01-01 00:00:00", "A", 5.5, {}, None)]
