@@ -97,3 +97,7 @@ def test_each_field_of_an_arriving_line_is_converted_once(spark, tmp_path, monke
     rows.explain()
     assert capsys.readouterr().out.count("as double)") == 1
     assert rows.collect() == [(1, "2019-01-01 00:00:00", "A", 5.5, {}, None)]
+
+
+def test_features_from_the_raw_feed_go_through_compressed_files(stages_of):
+    assert bytes_written_per_row(stages_of(jobs.raw_to_features, jobs_sql.RAW_TO_FEATURES)) < 50
