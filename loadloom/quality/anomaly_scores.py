@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from loadloom.functions import clock
 from loadloom.functions.values import measured, median_of_sorted
 from loadloom.operators.hourly import HOUR, LOAD, hourly_loads
-from loadloom.operators.lookup import Lookup, lookup_join
+from loadloom.operators.lookup import lookup_join
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
-from loadloom.session import pin
+from loadloom.session import COMPACT, pin, stage
 
 SCORE_LIMIT = 6.0
 # A series with fewer days borrows its habits. With fewer hours it has no level either, as no majority can form.
@@ -21,6 +21,8 @@ MIN_DAYS, MIN_HOURS = 7, 3
 
 # A day's level is judged from so many days of its kind either side.
 _LEVEL_DAYS = 2
+# The levels of so many days are joined to the readings as one row.
+_PERIOD_DAYS = 128
 # Turns a median absolute deviation into the standard deviation of normal noise.
 _MAD_TO_SIGMA = 1.4826
 # No series is taken to be steadier than this share of its size.
@@ -41,11 +43,12 @@ def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT, min_days: in
     (zero, null or not finite) and a ``placeholder``, a value that nearly always stands out where it occurs.
     If there is nothing to judge a reading by, all four columns are null.
     """
-    hours = pin(hourly_loads(readings)).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
-    levels = Lookup(_daily_levels(hours, min_days), _DAY)
-    offsets = levels.join(hours).withColumn("offset", (F.col(LOAD) - F.col("level")) / F.col("size"))
-    rows = levels.join(readings.withColumns(_calendar(F.col(TIME))), "left")
-    rows = lookup_join(rows, _hourly_habits(offsets.where("is_long")), _SLOT, "left")
+    hours = hourly_loads(readings).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
+    days = stage(_daily_levels(hours, min_days), "days", **COMPACT)
+    offsets = days.select(CODE, "is_weekend", "is_long", "level", "size", F.inline(F.arrays_zip("hour", LOAD)))
+    offsets = offsets.withColumn("offset", (F.col(LOAD) - F.col("level")) / F.col("size"))
+    rows = readings.select(ROW_ID, CODE, TIME, VALUE).withColumns(_calendar(F.col(TIME)))
+    rows = _with_levels_and_habits(rows, days, _hourly_habits(offsets.where("is_long")))
     rows = rows.join(F.broadcast(_pooled_habits(offsets)), _HOUR_KIND, "left")
     expected = F.col("level") + F.col("size") * F.coalesce("usual", "pooled_usual")
     score = (measured(F.col(VALUE)) - expected) / (F.col("size") * F.coalesce("spread", "pooled_spread"))
@@ -65,13 +68,29 @@ def _calendar(time: Column) -> dict[str, Column]:
     return {"day": clock.day_number(time), "hour": F.hour(time), "is_weekend": clock.is_weekend(time)}
 
 
+def _with_levels_and_habits(rows: DataFrame, days: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add what is known of each row's day and kind of hour. Both come as maps, so that one join brings them."""
+    period, slot = clock.floor_div(F.col("day"), _PERIOD_DAYS), F.col("hour") * 2 + F.col("is_weekend").cast("int")
+
+    def by(key: Column, *fields: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, F.struct(*fields))))
+
+    periods = days.groupBy(CODE, period.alias("period")).agg(by(F.col("day"), "is_long", "level", "size").alias("days"))
+    periods = periods.join(habits.groupBy(CODE).agg(by(slot, "usual", "spread").alias("slots")), CODE, "left")
+    joined = lookup_join(rows.withColumn("period", period), periods, [CODE, "period"], "left")
+    found = joined.withColumns({"of_day": F.try_element_at("days", "day"), "of_slot": F.try_element_at("slots", slot)})
+    return found.select(*rows.columns, "of_day.*", "of_slot.*")
+
+
 def _daily_levels(hours: DataFrame, min_days: int) -> DataFrame:
-    """The typical load (``level``) and absolute load (``size``) around each day, or over all of a short series."""
-    measures = {"level": F.col(LOAD), "size": F.abs(LOAD)}
-    within_day = [F.sort_array(F.collect_list(measure)).alias(name) for name, measure in measures.items()]
+    """The typical load (``level``) and absolute load (``size``) around each day, or over all of a short series.
+
+    A day keeps its hours and their loads as arrays, which saves joining them to it again.
+    """
+    measures = {"level": F.sort_array(LOAD), "size": F.sort_array(F.transform(LOAD, lambda load: F.abs(load)))}
     series = Window.partitionBy(CODE)
-    days = hours.groupBy(*_DAY, "is_weekend").agg(*within_day)
-    days = days.withColumn("is_long", F.count("*").over(series) >= min_days)
+    days = hours.groupBy(*_DAY, "is_weekend").agg(*[F.collect_list(name).alias(name) for name in ("hour", LOAD)])
+    days = days.withColumn("is_long", F.count("*").over(series) >= min_days).withColumns(measures)
     nearby = Window.partitionBy(CODE, "is_weekend").orderBy("day").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
 
     def around(name: str) -> Column:
@@ -81,7 +100,7 @@ def _daily_levels(hours: DataFrame, min_days: int) -> DataFrame:
 
     days = days.withColumns({name: around(name) for name in measures}).where(f"is_long OR size(level) >= {MIN_HOURS}")
     days = days.withColumns({name: median_of_sorted(F.col(name)) for name in measures})
-    return days.select(*_DAY, "is_long", *measures).where(F.col("size") > 0)
+    return days.select(*_DAY, *_HOUR_KIND, LOAD, "is_long", *measures).where(F.col("size") > 0)
 
 
 def _pooled_habits(offsets: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.plans.stages import run_stages
-from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, streams, streams_sql
-from loadloom.session import BLOCK_ROWS
+from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, quality, streams, streams_sql
+from loadloom.session import BLOCK_ROWS, BROADCAST_ROWS
 from loadloom.sources import deliveries, files, inbox, tables
 from loadloom.sources.csv_files import write_csv
 from tests.comparing import assert_same_rows, run_sql
@@ -101,3 +101,12 @@ def test_each_field_of_an_arriving_line_is_converted_once(spark, tmp_path, monke
 
 def test_features_from_the_raw_feed_go_through_compressed_files(stages_of):
     assert bytes_written_per_row(stages_of(jobs.raw_to_features, jobs_sql.RAW_TO_FEATURES)) < 50
+
+
+def test_scoring_without_a_broadcast_shuffles_the_feed_twice(spark, data_dir, with_settings):
+    with_settings({BROADCAST_ROWS.name: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
+    with recorded_stages(spark) as stages:
+        scored = quality.learned_anomaly_scores(spark, data_dir).collect()
+    faults = {row_id for row_id in range(ROWS) if row_id % 97 == 0 or row_id % 101 == 0}
+    assert len(scored) == ROWS and {row.row_id for row in scored if row.is_anomaly} == faults
+    assert shuffles_per_row(stages) < 2.3
