@@ -116,13 +116,14 @@ class Blocks:
     def with_position(self, rows: DataFrame) -> DataFrame:
         """Add each row's 1-based ``POSITION`` in its series, and the series' ``LENGTH``."""
         rows = self._placed(rows)
-        return self._carry(rows, [], {}).drop("_shift") if self.is_split else rows
+        return self._carry(rows, F.lit(False), [], {}).drop("_shift") if self.is_split else rows
 
-    def with_anchors(self, rows: DataFrame, is_anchor: Column, **fields: Column) -> DataFrame:
+    def with_anchors(self, rows: DataFrame, is_anchor: Column, gaps_only: bool = False, **fields: Column) -> DataFrame:
         """Add ``POSITION``, ``LENGTH`` and the nearest anchor rows strictly ``BEFORE`` and ``AFTER`` each row.
 
         An anchor is a struct of its ``position`` and ``fields``, or null if the series has none on
-        that side. The cost does not depend on how far away it is.
+        that side. The cost does not depend on how far away it is. With ``gaps_only``, rows that are anchors
+        themselves get null for both, which leaves far less to stage where most rows are.
         """
         mark = F.struct(F.col(_SLOT).alias("position"), *[field.alias(name) for name, field in fields.items()])
         # lead() finds the next anchor in one sweep; a frame to the end of the block would be quadratic.
@@ -131,6 +132,8 @@ class Blocks:
             AFTER: F.expr("lead(_anchor) IGNORE NULLS").over(self.window),
         }
         rows = self._placed(rows).withColumn("_anchor", F.when(is_anchor, mark)).withColumns(nearest)
+        needed = {side: F.when(F.isnull("_anchor"), F.col(side)) for side in nearest if gaps_only}
+        rows = rows.withColumns({**needed, "_anchor": F.when(F.isnull(BEFORE) | F.isnull(AFTER), F.col("_anchor"))})
         if not self.is_split:
             return rows.drop("_anchor")
         outermost = [F.min("_anchor").alias("_first"), F.max("_anchor").alias("_last")]
@@ -140,7 +143,8 @@ class Blocks:
             "_later": F.min(_shifted("_first")).over(_earlier(backwards)),
         }
         nearest = {BEFORE: F.coalesce(_shifted(BEFORE), "_earlier"), AFTER: F.coalesce(_shifted(AFTER), "_later")}
-        return self._carry(rows, outermost, beyond).withColumns(nearest).drop("_anchor", "_shift", *beyond)
+        rows = self._carry(rows, F.isnotnull("_anchor"), outermost, beyond)
+        return rows.withColumns(nearest).drop("_anchor", "_shift", *beyond)
 
     def with_earlier_max(self, rows: DataFrame, name: str, column: Column) -> DataFrame:
         """Add the greatest ``column`` among the series' earlier rows; null for its first row."""
@@ -165,7 +169,8 @@ class Blocks:
         if not self.is_split:
             return rows.drop("_values")
         tail = F.max_by(newest(F.col("_values"), F.col(name)), F.when(column.isNotNull(), F.col(_SLOT)))
-        rows = self._carry(rows, [tail.alias("_values")], {"_earlier": earlier_values(self._across)})
+        beyond = {"_earlier": earlier_values(self._across)}
+        rows = self._carry(rows, column.isNotNull(), [tail.alias("_values")], beyond)
         return rows.withColumn(name, newest(F.col(name), F.col("_earlier"))).drop("_values", "_shift", "_earlier")
 
     @staticmethod
@@ -184,7 +189,7 @@ class Blocks:
         if not self.is_split:
             return rows
         beyond = {"_earlier": aggregate("_all").over(_earlier(self._across))}
-        rows = self._carry(rows, [aggregate(column).alias("_all")], beyond)
+        rows = self._carry(rows, column.isNotNull(), [aggregate(column).alias("_all")], beyond)
         return rows.withColumn(name, combine(F.col(name), F.col("_earlier"))).drop("_shift", "_earlier")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -223,17 +228,22 @@ class Blocks:
 
         return (F.isnull(low) | ~precedes(low)) & (F.isnull(high) | precedes(high))
 
-    def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
-        """Summarise each block, derive ``carried`` across blocks and attach it to the block's rows.
+    def _carry(
+        self, rows: DataFrame, relevant: Column, summary: Sequence[Column], carried: Mapping[str, Column]
+    ) -> DataFrame:
+        """Summarise each block's ``relevant`` rows, derive ``carried`` across blocks and attach it to the block's rows.
 
         Also sets ``POSITION`` and ``LENGTH``, and attaches the ``_shift`` from slots to positions. The rows are
-        staged, so that the summaries do not shuffle and window them a second time.
+        staged, so that the summaries do not shuffle and window them a second time. A summary of structs
+        sorts its rows, so the blocks are counted apart from it.
         """
         rows = stage(rows, "blocks", **COMPACT)
+        cut = rows.where(F.col(_BLOCK).isNotNull())
+        sizes = cut.groupBy(*self.keys, _BLOCK).agg(F.count("*").alias("_size"), F.max(_SLOT).alias("_last_slot"))
         blocks = (
-            rows.where(F.col(_BLOCK).isNotNull())
+            sizes.unionByName(cut.where(relevant), allowMissingColumns=True)
             .groupBy(*self.keys, _BLOCK)
-            .agg(F.count("*").alias("_size"), F.max(_SLOT).alias("_last_slot"), *summary)
+            .agg(F.max("_size").alias("_size"), F.max("_last_slot").alias("_last_slot"), *summary)
             .withColumn("_shift", F.sum("_size").over(self._across) - F.col("_last_slot"))
             .withColumns({"_total": F.sum("_size").over(_whole(self._across)), **carried})
             .select(*self.keys, F.col(_BLOCK).alias("_span"), "_shift", "_total", *carried)

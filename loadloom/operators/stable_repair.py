@@ -8,7 +8,7 @@ from loadloom.operators.blocks import AFTER, BEFORE, POSITION, Blocks
 from loadloom.operators.repair import KEPT, REPAIRED, SPIKE, drop_trace, trace_repair
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.series import READINGS, Series
-from loadloom.session import pin, pin_and_measure
+from loadloom.session import COMPACT, pin_and_measure, stage
 
 MAX_PASSES = 10
 # The first pass replaces faults everywhere; what the second still finds is rare.
@@ -31,7 +31,7 @@ def repair_until_stable(
     for number in passes[:_FULL_PASSES]:
         rows = _run_pass(rows, number, rule, series, blocks)
         # Uncut series take these passes behind one shuffle; cut ones exchange their borders after each.
-        rows = pin(rows) if blocks.is_split else rows
+        rows = stage(rows, "pass", **COMPACT) if blocks.is_split else rows
     later_passes = passes[_FULL_PASSES:]
     if not later_passes:
         return rows.drop(*_WORKING)

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.operators.blocks import AFTER, BEFORE
+from loadloom.operators.repair import trace_repair
 from loadloom.plans.stages import run_stages
-from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, quality, streams, streams_sql
+from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, quality, steps, steps_sql, streams, streams_sql
 from loadloom.session import BLOCK_ROWS, BROADCAST_ROWS
 from loadloom.sources import deliveries, files, inbox, tables
 from loadloom.sources.csv_files import write_csv
@@ -110,3 +112,10 @@ def test_scoring_without_a_broadcast_shuffles_the_feed_twice(spark, data_dir, wi
     faults = {row_id for row_id in range(ROWS) if row_id % 97 == 0 or row_id % 101 == 0}
     assert len(scored) == ROWS and {row.row_id for row in scored if row.is_anomaly} == faults
     assert shuffles_per_row(stages) < 2.3
+
+
+def test_a_repair_stages_neighbours_only_for_the_rows_that_it_replaces(spark, data_dir, stages_of):
+    staged = spark.read.parquet(*trace_repair(tables.history(spark, data_dir)).inputFiles())
+    faults = sum(row_id % 97 == 0 or row_id % 101 == 0 for row_id in range(ROWS))
+    assert staged.where(F.isnotnull(BEFORE) | F.isnotnull(AFTER)).count() == faults
+    assert bytes_written_per_row(stages_of(steps.repair_until_stable, steps_sql.REPAIR_UNTIL_STABLE)) < 20
