@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from loadloom.functions.clock import week_start
 from loadloom.functions.values import finite, is_measured
 from loadloom.operators.features import DAY_HISTORY, History, build_features
+from loadloom.operators.lookup import Lookup
 from loadloom.operators.readings import feed_readings, has_bad_time, keyed
 from loadloom.operators.repair import repair
 from loadloom.operators.revisions import KEY
@@ -142,8 +143,16 @@ class FeatureTable:
         reach = self.history.reach
         weeks = self.index.around(touched, changes=(0, reach), needs=(reach, 0))
         rows = pin(read(weeks).select(CODE, *self.series.order, finite(F.col(VALUE)).alias(VALUE), REWRITE))
-        features = build_features(rows, self.history, self.series)
-        self.table.replace(self.table.read(weeks).where(REWRITE), features.where(REWRITE))
+        features = build_features(rows, self.history, self.series).where(REWRITE).withColumn(WEEK, _week())
+        old = self.table.read(weeks).where(REWRITE)
+        held = Lookup(old.select(CODE, WEEK).distinct(), [CODE, WEEK])
+        # Where most weeks are new, computing the windows twice costs less than comparing all their rows.
+        if not held.size:
+            self.table.upsert(features)
+        elif held.is_small and 2 * held.size < weeks.lookup.size:
+            self.table.replace(old, held.join(features, "semi"), added=held.join(features, "anti"))
+        else:
+            self.table.replace(old, features)
         self.index.recount(weeks, rows)
 
     def read(self) -> DataFrame:

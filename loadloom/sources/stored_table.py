@@ -112,13 +112,21 @@ class StoredTable:
             self._save(rows.withColumn(_DELETED, F.lit(False) if delete is None else delete), number, number)
             self._fold()
 
-    def replace(self, old: DataFrame, new: DataFrame, number: int | None = None) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+    def replace(
+        self, old: DataFrame, new: DataFrame, number: int | None = None, added: DataFrame | None = None
+    ) -> None:
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs.
+
+        Rows that are known to have no stored counterpart can be given as ``added``, and are not compared.
+        """
         before = old.select(*self.keys, F.struct(*self.columns).alias("old"))
         after = new.select(*self.keys, F.struct(*self.columns).alias("new"))
         changes = before.join(after, list(self.keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
         rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
-        self.upsert(rows.select("row.*", "gone"), number, delete=F.col("gone"))
+        rows = rows.select("row.*", "gone")
+        if added is not None:
+            rows = rows.union(added.select(*self.columns, F.lit(False)))
+        self.upsert(rows, number, delete=F.col("gone"))
 
     def overwrite(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the table's whole content, unless ``number`` has been written."""

@@ -119,3 +119,7 @@ def test_a_repair_stages_neighbours_only_for_the_rows_that_it_replaces(spark, da
     faults = sum(row_id % 97 == 0 or row_id % 101 == 0 for row_id in range(ROWS))
     assert staged.where(F.isnotnull(BEFORE) | F.isnotnull(AFTER)).count() == faults
     assert bytes_written_per_row(stages_of(steps.repair_until_stable, steps_sql.REPAIR_UNTIL_STABLE)) < 20
+
+
+def test_features_of_new_weeks_are_stored_without_a_comparison(stages_of):
+    assert shuffles_per_row(stages_of(streams.stream_load_features, streams_sql.STREAM_LOAD_FEATURES)) < 4.8
