@@ -15,9 +15,15 @@ KEY = (CODE, TIME)
 
 
 def latest_readings(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each key's row with the highest ``row_id``, with any further ``aggregates`` over its rows."""
-    latest = [F.max(ROW_ID).alias(ROW_ID), F.max_by(VALUE, ROW_ID).alias(VALUE)]
-    return keyed(readings).groupBy(*KEY).agg(*latest, *aggregates)
+    """Each key's row with the highest ``row_id``, with any further ``aggregates`` over its rows.
+
+    Few keys repeat, so the rows are shuffled first. Aggregating ahead of the shuffle would save
+    nothing, and hold every key of an input split in memory.
+    """
+    # A struct makes Spark aggregate by one sort, which takes less memory than its two hash tables.
+    highest = F.max(F.when(F.isnotnull(ROW_ID), F.struct(ROW_ID, VALUE)))
+    latest = [highest[name].alias(name) for name in (ROW_ID, VALUE)]
+    return keyed(readings).repartition(*KEY).groupBy(*KEY).agg(*latest, *aggregates)
 
 
 def messages(revisions: DataFrame) -> DataFrame:

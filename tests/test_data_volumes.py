@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.blocks import AFTER, BEFORE
 from loadloom.operators.repair import trace_repair
+from loadloom.operators.revisions import latest_readings
 from loadloom.plans.stages import run_stages
 from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, quality, steps, steps_sql, streams, streams_sql
 from loadloom.session import BLOCK_ROWS, BROADCAST_ROWS
@@ -123,3 +124,13 @@ def test_a_repair_stages_neighbours_only_for_the_rows_that_it_replaces(spark, da
 
 def test_features_of_new_weeks_are_stored_without_a_comparison(stages_of):
     assert shuffles_per_row(stages_of(streams.stream_load_features, streams_sql.STREAM_LOAD_FEATURES)) < 4.8
+
+
+def test_the_keys_of_an_input_split_are_not_gathered_ahead_of_the_shuffle(spark, data_dir, capsys):
+    history = tables.history(spark, data_dir)
+    resent = history.withColumns({"row_id": F.col("row_id") + ROWS, "load_value": F.lit(1.0)})
+    latest = latest_readings(history.union(resent))
+    latest.explain()
+    _, ahead_of_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in ahead_of_shuffle and "Sort" not in ahead_of_shuffle
+    assert_same_rows(latest.select(resent.columns), resent)
