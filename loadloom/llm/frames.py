@@ -47,6 +47,20 @@ def with_computed(
     return rows.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` on small batches, with the memory that one has needed handed back before the next."""
+    _limit_batches(rows.sparkSession)
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _release_memory()
+
+    return rows.mapInArrow(lambda batches: convert(releasing(batches)), schema)
+
+
 def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

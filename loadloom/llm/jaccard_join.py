@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loadloom.llm.arrays import lists, mix, offsets_of, pack, ranges, run_starts, unpack
-from loadloom.llm.frames import one_row_per_id, or_empty, with_computed
+from loadloom.llm.frames import map_batches, one_row_per_id, or_empty, with_computed
 from loadloom.llm.links import TILE_LINKS, merge_tiles, summarise_tile
 from loadloom.llm.set_skipping import Family, probe_lists
 from loadloom.llm.shingles import FIRST_RECURRING, Shingler, fit_shingler
-from loadloom.operators.lookup import Lookup, lookup_join
+from loadloom.operators.lookup import Lookup, lookup_join, sparse_join
 from loadloom.series import ROW_ID
 from loadloom.session import TILE_ROWS, stage
 
@@ -81,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     docs = one_row_per_id(docs, "doc_id", "text")
     dropped = jaccard_components(docs, similarity).where("doc_id != component_id").select(F.col("doc_id").alias(ROW_ID))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias(ROW_ID))
-    return lookup_join(rows, dropped, [ROW_ID], "anti").select("row.*")
+    return sparse_join(rows, dropped, [ROW_ID], "anti").select("row.*")
 
 
 def _sketch(tokens: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> list:
@@ -126,7 +126,7 @@ def _with_families(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of families, ``left <= right``, that may hold a link."""
-    met = _index(sets, threshold).mapInArrow(_meetings, "left bigint, right bigint, needed bigint")
+    met = map_batches(_index(sets, threshold), _meetings, "left bigint, right bigint, needed bigint")
     often = met.groupBy("left", "right").agg((F.count("*") >= F.min("needed")).alias("often")).where("often")
     several = sets.groupBy("family").count().where("count > 1")
     return often.select("left", "right").union(several.select("family", "family"))
@@ -194,11 +194,11 @@ def _family_parts(
     count = F.ceil(F.greatest(F.count("*") / _half_tile(sets), F.sum("size") / _TOKENS_PER_PART))
     families = sets.groupBy("family").agg(count.alias("parts")).join(wanted, "family")
     members = lookup_join(sets.select("doc_id", "family", "copies"), families, ["family"])
-    members = lookup_join(docs, members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["doc_id"])
+    members = sparse_join(docs, members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["doc_id"])
     members = with_computed(members, F.col("text"), lambda texts: [pack(*shingler()(texts))], "tokens binary")
     gathered = members.groupBy("family", "part", "parts").agg(F.collect_list(F.struct("doc_id", "copies", "tokens")))
     schema = "family bigint, part bigint, parts bigint" + "".join(f", {name} array<bigint>" for name in _PART_COLUMNS)
-    return stage(gathered.toDF("family", "part", "parts", "members").mapInArrow(_as_families, schema), "families")
+    return stage(map_batches(gathered.toDF("family", "part", "parts", "members"), _as_families, schema), "families")
 
 
 def _as_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +235,7 @@ def _verify(candidates: DataFrame, parts: DataFrame, threshold: Fraction) -> Dat
             if found:
                 yield pa.concat_batches(found)
 
-    return pairs.select("left_sets", "right_sets").mapInArrow(compare, TILE_LINKS)
+    return map_batches(pairs.select("left_sets", "right_sets"), compare, TILE_LINKS)
 
 
 def _rows(parts: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -12,7 +12,7 @@ import numpy as np
 
 from loadloom.llm.arrays import offsets_of, ranges, rows_of, run_starts
 
-_PROBES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 15
 _TOKENS_AT_ONCE = 2_048
 
 
@@ -23,20 +23,27 @@ def probe_lists(starts_list: np.ndarray, sizes: np.ndarray, reaches: np.ndarray)
     lost before the entry's position. Within a list, entries come in blocks of one size, ascending, and
     within a block by position, that is by falling reach. A probe visits only the blocks within its
     reach, and leaves each at the first entry that lies too far back, since the rest lies further back.
+    The pairs come in runs of bounded length, however many a list holds.
     """
     starts_block = starts_list | run_starts(sizes)
     blocks, block_starts = np.cumsum(starts_block) - 1, np.flatnonzero(starts_block)
     list_keys = np.cumsum(starts_list) << 32
     block_keys, entry_keys = (list_keys + sizes)[block_starts], (blocks << 32) - reaches
-    has_successor = np.flatnonzero(~starts_list[1:])
-    for start in range(0, len(has_successor), _PROBES_AT_ONCE):
-        probes = has_successor[start : start + _PROBES_AT_ONCE]
-        out_of_reach = np.searchsorted(block_keys, list_keys[probes] + reaches[probes], "right")
-        which, visited = ranges(blocks[probes], out_of_reach)
-        probes = probes[which]
-        skip_from = np.searchsorted(entry_keys, (visited << 32) - sizes[probes], "right")
-        which, partners = ranges(np.maximum(block_starts[visited], probes + 1), skip_from)
-        yield probes[which], partners
+    probes = np.flatnonzero(~starts_list[1:])
+    out_of_reach = np.searchsorted(block_keys, list_keys[probes] + reaches[probes], "right")
+    for probe, visited in _ranges_in_runs(blocks[probes], out_of_reach):
+        visiting = probes[probe]
+        skip_from = np.searchsorted(entry_keys, (visited << 32) - sizes[visiting], "right")
+        for visit, partners in _ranges_in_runs(np.maximum(block_starts[visited], visiting + 1), skip_from):
+            yield visiting[visit], partners
+
+
+def _ranges_in_runs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``ranges``, about ``_PAIRS_AT_ONCE`` numbers at a time. No range is cut."""
+    cuts = np.flatnonzero(run_starts(offsets_of(np.maximum(stops - starts, 0))[:-1] // _PAIRS_AT_ONCE))
+    for first, end in zip(cuts, [*cuts[1:], len(starts)]):
+        which, numbers = ranges(starts[first:end], stops[first:end])
+        yield which + first, numbers
 
 
 class Family(NamedTuple):
@@ -66,9 +73,12 @@ class Family(NamedTuple):
 
     def links(self, other: "Family", threshold: Fraction) -> np.ndarray:
         """Which members reach a Jaccard similarity of ``threshold`` with which members of ``other``."""
-        overlaps = self.overlaps(other)
-        unions = self.sizes[:, None] + other.sizes - overlaps
-        return overlaps * threshold.denominator >= unions * threshold.numerator
+        # overlap / (size + other size - overlap) >= above / below, rearranged to work within one matrix.
+        above, below = threshold.as_integer_ratio()
+        weighted = self.overlaps(other)
+        weighted *= above + below
+        weighted -= self.sizes[:, None] * above
+        return weighted >= other.sizes * above
 
     def overlaps(self, other: "Family") -> np.ndarray:
         """The size of each member's intersection with each member of ``other``.

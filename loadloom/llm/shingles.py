@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from loadloom.llm.arrays import mix, offsets_of, parts, ranges, run_starts
-from loadloom.llm.frames import PART_SIZE, lot, or_empty, per_worker
+from loadloom.llm.frames import PART_SIZE, lot, map_batches, or_empty, per_worker
 
 _HASH_BITS = 56
 _RECURRING_RANK = 64
@@ -65,11 +65,12 @@ def fit_shingler(docs: DataFrame, width: int, max_sample: int) -> Callable[[], S
                 yield pa.record_batch(list(np.unique(seen.view(np.int64), return_counts=True)), ["hash", "count"])
 
     sample = docs.where(lot("doc_id") < min(_SAMPLED_SHARE, max_sample / max(docs.count(), 1)))
-    counts = sample.select(or_empty("text").alias("text")).mapInArrow(count, "hash bigint, count bigint")
+    counts = map_batches(sample.select(or_empty("text").alias("text")), count, "hash bigint, count bigint")
     recurring = counts.groupBy("hash").agg(F.sum("count").alias("count")).where("count > 1")
     top = recurring.orderBy(F.desc("count"), "hash").limit(_MOST_COUNTS).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast((top["hash"].to_numpy().view(np.uint64), top["count"].to_numpy()))
-    return per_worker(docs.sparkSession, lambda: Shingler(width, *table.value))
+    fitted = Shingler(width, top["hash"].to_numpy().view(np.uint64), top["count"].to_numpy())
+    shingler = docs.sparkSession.sparkContext.broadcast(fitted)
+    return per_worker(docs.sparkSession, lambda: shingler.value)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

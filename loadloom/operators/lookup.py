@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from loadloom.series import ROW_ID, is_complete, named
 from loadloom.session import BROADCAST_BYTES, BROADCAST_ROWS, pin, pin_and_measure
 
+# The bitmap of ``sparse_join`` has 2 ** 18 words of 64 bits.
+_BITMAP_WORD_BITS = 18
+
 
 class Lookup:
     """A table with one row per key, computed once and counted, to be joined to much larger ones.
@@ -21,9 +24,14 @@ class Lookup:
         self.on, self.matches = list(on), matches
         self.size = self.facts["size"]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that a join shuffles nothing."""
+        return self.size <= BROADCAST_ROWS.of(self.table) and self.facts["bytes"] <= BROADCAST_BYTES.of(self.table)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Broadcast the table if it is small enough; otherwise shuffle, salting the hot keys."""
-        if self.size <= BROADCAST_ROWS.of(rows) and self.facts["bytes"] <= BROADCAST_BYTES.of(rows):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.broadcast(pin(self._salts(rows, partitions)))
@@ -52,6 +60,28 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table, on).join(rows, how)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, semi or anti ``lookup_join`` for wide rows of which few have a match.
+
+    If the table is too large to broadcast, a bitmap of its keys' hashes is broadcast instead. Only the
+    rows that neither the bitmap nor the table's greatest key rules out are shuffled for the exact join.
+    """
+    if how not in ("inner", "semi", "anti"):
+        raise ValueError(f"A sparse join is inner, semi or anti, not {how}.")
+    lookup = Lookup(table, on)
+    if lookup.is_small:
+        return lookup.join(rows, how)
+    key = F.struct(*[named(name).try_cast(table.schema[name].dataType).alias(name) for name in on])
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.pmod(F.hash(key), F.lit(64))
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")
+    bitmap = pin(lookup.table.groupBy(word.alias("_word")).agg(marks))
+    greatest = pin(lookup.table.agg(F.max(key).alias("_greatest"))).scalar()
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce((F.getbit("_marks", bit) == 1) & (key <= greatest), F.lit(False))
+    joined = lookup.join(marked.where(may_match).drop(*bitmap.columns), how)
+    return joined.unionByName(marked.where(~may_match).drop(*bitmap.columns)) if how == "anti" else joined
+
+
 def _total_bytes(table: DataFrame) -> Column:
     """An aggregate for a table's size. Text, binary and nested values count by their length, others as one word."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]

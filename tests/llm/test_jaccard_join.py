@@ -11,6 +11,8 @@ from loadloom.llm import queries
 from loadloom.llm.arrays import run_starts
 from loadloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from loadloom.llm.set_skipping import Family, probe_lists
+from loadloom.session import BROADCAST_ROWS, stage
+from tests.event_log import recorded_stages
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, least_reachable, prose, with_clashing_columns
 
 SETS = st.lists(st.sets(st.integers(0, 15), min_size=1), min_size=1, max_size=6)
@@ -84,6 +86,23 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [3, 5, 6, 7]
 
 
+def test_a_long_list_gives_all_its_pairs_in_short_runs():
+    tokens, sizes = np.zeros(2_048, int), np.full(2_048, 5)
+    runs = [len(first) for first, _ in probe_lists(run_starts(tokens), sizes, sizes)]
+    assert sum(runs) == 2_048 * 2_047 // 2 and max(runs) < 50_000
+
+
+def test_texts_without_a_partner_are_not_shuffled_when_nothing_can_be_broadcast(spark, with_settings):
+    with_settings({BROADCAST_ROWS.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    # Made-up texts of one long word each, which no compression shortens by much.
+    texts = [random.Random(number).randbytes(10_000).hex() for number in range(200)]
+    docs = stage(documents(spark, [*texts, texts[0]], list(range(201))), "texts")
+    with recorded_stages(spark) as stages:
+        kept = drop_near_duplicates(docs).collect()
+    assert {row.doc_id: row.text for row in kept} == dict(enumerate(texts)) and len(kept) == len(texts)
+    assert sum(step.shuffled_bytes for step in stages) < sum(map(len, texts)) / 10
+
+
 def test_an_empty_table_and_bad_settings(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
