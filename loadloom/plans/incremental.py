@@ -13,15 +13,16 @@ from pyspark.sql.types import StructType
 
 from loadloom.functions.clock import week_start
 from loadloom.functions.values import finite, is_measured
+from loadloom.operators.blocks import Blocks
 from loadloom.operators.features import DAY_HISTORY, History, build_features
-from loadloom.operators.lookup import Lookup
+from loadloom.operators.lookup import Lookup, sparse_join
 from loadloom.operators.readings import feed_readings, has_bad_time, keyed
 from loadloom.operators.repair import repair
 from loadloom.operators.revisions import KEY
 from loadloom.operators.spikes import CLEANING, SpikeRule
 from loadloom.plans.revising import RevisedReadings
-from loadloom.series import CODE, ROW_ID, TIME, VALUE, Series, free_names, named
-from loadloom.session import pin
+from loadloom.series import CODE, READINGS, ROW_ID, TIME, VALUE, Series, free_names, named
+from loadloom.session import COMPACT, pin, scratch_scope, stage
 from loadloom.sources.stored_table import NO_DATE, Selection, Store
 from loadloom.sources.tables import FEED_SCHEMA
 
@@ -94,6 +95,7 @@ class IncrementalCleaner(Store):
         self.quarantine.upsert(delivery.where(has_bad_time()))
         self.add(feed_readings(delivery))
 
+    @scratch_scope()
     def add(self, new: DataFrame) -> None:
         """Add typed readings, and correct the stored rows whose repair they change.
 
@@ -105,14 +107,17 @@ class IncrementalCleaner(Store):
         weeks = self.index.around(new, changes=kept, needs=kept)
 
         outcome, delivered_value = F.struct(VALUE, "was_spike"), F.col("delivered")[VALUE]
-        as_stored = F.struct(TIME, CODE, "delivered", REWRITE).alias("stored")
-        stored = self.table.read(weeks).select(ROW_ID, as_stored, outcome.alias("old_outcome"))
+        stored = self.table.read(weeks).select(ROW_ID, TIME, CODE, "delivered", REWRITE, outcome.alias("old_outcome"))
+        stored = stage(stored, "context", **COMPACT)
         delivered = F.struct(*map(named, self.delivered.names)).alias("delivered")
-        offered = new.select(ROW_ID, F.struct(TIME, CODE, delivered, F.lit(True).alias(REWRITE)).alias("offered"))
-        rows = stored.join(offered, ROW_ID, "full").withColumn("row", F.coalesce("stored", "offered"))
-        rows = pin(rows.select(ROW_ID, "row.*", "old_outcome").withColumn(VALUE, delivered_value))
-
-        repaired = pin(repair(rows, self.rule, flag="was_spike").where(REWRITE))
+        offered = new.select(ROW_ID, TIME, CODE, delivered, F.lit(True).alias(REWRITE))
+        unseen = sparse_join(offered, stored.select(ROW_ID), [ROW_ID], "anti")
+        rows = stage(stored.unionByName(unseen, allowMissingColumns=True), "unrepaired", **COMPACT)
+
+        blocks = Blocks.of(rows, READINGS.keys, READINGS.order, self.rule.reach, self.rule.reach)
+        repaired = repair(rows.withColumn(VALUE, delivered_value), self.rule, flag="was_spike", blocks=blocks)
+        # The repair of cut series has staged its windows already.
+        repaired = (repaired if blocks.is_split else stage(repaired, "repaired", **COMPACT)).where(REWRITE)
         self.table.upsert(repaired.where(~outcome.eqNullSafe(F.col("old_outcome"))))
         self.index.recount(weeks, repaired.where(is_measured(delivered_value) & ~F.col("was_spike")))
 

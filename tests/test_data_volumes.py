@@ -134,3 +134,7 @@ def test_the_keys_of_an_input_split_are_not_gathered_ahead_of_the_shuffle(spark,
     _, ahead_of_shuffle = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" not in ahead_of_shuffle and "Sort" not in ahead_of_shuffle
     assert_same_rows(latest.select(resent.columns), resent)
+
+
+def test_new_rows_are_not_shuffled_to_be_told_from_stored_ones(stages_of):
+    assert shuffles_per_row(stages_of(jobs.incremental_clean, jobs_sql.INCREMENTAL_CLEAN)) < 3.7
