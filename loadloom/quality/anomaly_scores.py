@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import clock
 from loadloom.functions.values import measured, median_of_sorted
 from loadloom.operators.hourly import HOUR, LOAD, hourly_loads
-from loadloom.operators.lookup import lookup_join
+from loadloom.operators.lookup import Lookup, lookup_join
 from loadloom.series import CODE, ROW_ID, TIME, VALUE
 from loadloom.session import COMPACT, pin, stage
 
@@ -43,10 +43,9 @@ def score_readings(readings: DataFrame, limit: float = SCORE_LIMIT, min_days: in
     (zero, null or not finite) and a ``placeholder``, a value that nearly always stands out where it occurs.
     If there is nothing to judge a reading by, all four columns are null.
     """
-    hours = hourly_loads(readings).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
+    hours = pin(hourly_loads(readings)).withColumns(_calendar(clock.hour_start(F.col(HOUR))))
     days = stage(_daily_levels(hours, min_days), "days", **COMPACT)
-    offsets = days.select(CODE, "is_weekend", "is_long", "level", "size", F.inline(F.arrays_zip("hour", LOAD)))
-    offsets = offsets.withColumn("offset", (F.col(LOAD) - F.col("level")) / F.col("size"))
+    offsets = _with_levels(hours, days).withColumn("offset", (F.col(LOAD) - F.col("level")) / F.col("size"))
     rows = readings.select(ROW_ID, CODE, TIME, VALUE).withColumns(_calendar(F.col(TIME)))
     rows = _with_levels_and_habits(rows, days, _hourly_habits(offsets.where("is_long")))
     rows = rows.join(F.broadcast(_pooled_habits(offsets)), _HOUR_KIND, "left")
@@ -68,6 +67,14 @@ def _calendar(time: Column) -> dict[str, Column]:
     return {"day": clock.day_number(time), "hour": F.hour(time), "is_weekend": clock.is_weekend(time)}
 
 
+def _with_levels(hours: DataFrame, days: DataFrame) -> DataFrame:
+    """The hours with their days' levels. Where a join would shuffle them, they are unpacked from the days instead."""
+    levels = Lookup(days.select(*_DAY, "is_long", "level", "size"), _DAY)
+    if levels.is_small:
+        return levels.join(hours)
+    return days.select(*levels.table.columns, "is_weekend", F.inline(F.arrays_zip("hour", LOAD)))
+
+
 def _with_levels_and_habits(rows: DataFrame, days: DataFrame, habits: DataFrame) -> DataFrame:
     """Add what is known of each row's day and kind of hour. Both come as maps, so that one join brings them."""
     period, slot = clock.floor_div(F.col("day"), _PERIOD_DAYS), F.col("hour") * 2 + F.col("is_weekend").cast("int")
