@@ -9,7 +9,7 @@ from loadloom.series import READINGS, Series
 
 
 def with_neighbours(rows: DataFrame, value: Column, series: Series, blocks: Blocks | None = None) -> DataFrame:
-    """Give rows without a ``value`` the nearest ones with it as anchors, holding it and their tiebreak as ``source``."""
+    """Give each gap the nearest rows with a ``value`` as anchors, holding it and their tiebreak as ``source``."""
     blocks = blocks or Blocks.of(rows, series.keys, series.order)
     return blocks.with_anchors(rows, value.isNotNull(), gaps_only=True, value=value, source=F.col(series.order[-1]))
 
