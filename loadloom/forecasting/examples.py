@@ -9,13 +9,14 @@ limited, so spikes distort neither training nor prediction, while a volatile ser
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import DAY_HOURS
 from loadloom.functions.values import median_of_sorted
-from loadloom.operators.hourly import HOUR, LOAD, hour_of_day, hours_between, load_at, load_date, with_clock_frames
+from loadloom.operators.hourly import HOUR, LOAD, Past, hour_of_day, load_date, with_past_columns
 from loadloom.operators.positions import with_offsets
 from loadloom.series import add_costly_columns
 from loadloom.session import pin_and_measure
@@ -38,19 +39,20 @@ _TURNING_DAYS = (0, 5, 6)
 
 def with_inputs(hourly: DataFrame) -> DataFrame:
     """Add all ``INPUTS`` and ``volatility`` to every hour. Hours to be forecast may be included, with a null load."""
-    frames = {
-        **{f"lag_{lag}h": load_at(-lag) for lag in LAGS},
-        "last_day_mean": F.avg(LOAD).over(hours_between(-47, -24)),
-        "week_ago_day_mean": F.avg(LOAD).over(hours_between(-215, -192)),
-    }
-    # A change over the mean size of its two loads is at most 2, so a spike hardly moves the average.
-    before = F.coalesce("lag_168h", "lag_24h")
-    change = F.try_divide(F.abs(F.col(LOAD) - before), (F.abs(LOAD) + F.abs(before)) / 2)
-    volatility = {"volatility": F.avg(change).over(hours_between(-95, -24))}
-    rows = with_clock_frames(hourly, frames, before=max(LAGS), then=volatility)
+    rows = with_past_columns(hourly, [*INPUTS["lag"], *INPUTS["rolling"], "volatility"], _from_loads, max(LAGS))
     return rows.withColumns({"hour": hour_of_day(), "day_of_week": F.weekday(load_date())})
 
 
+def _from_loads(past: Past, loads: np.ma.MaskedArray) -> list[np.ma.MaskedArray]:
+    """The lags, the two rolling means and the volatility."""
+    lags = {lag: past.mean(loads, lag, lag) for lag in LAGS}
+    # A change over the mean size of its two loads is at most 2, so a spike hardly moves the average.
+    before = np.ma.where(lags[168].mask, lags[24], lags[168])
+    size = (np.abs(loads.data) + np.abs(before.data)) / 2
+    change = np.ma.array(np.abs(loads.data - before.data) / size, mask=loads.mask | before.mask | (size == 0))
+    return [*lags.values(), past.mean(loads, 47, 24), past.mean(loads, 215, 192), past.mean(change, 95, 24)]
+
+
 def is_example() -> Column:
     """Whether an hour has a load, and loads a day and a week earlier."""
     return F.isnotnull(LOAD) & F.isnotnull("lag_24h") & F.isnotnull("lag_168h")

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.day_ahead import PENALTY, Forecaster, predict, split_examples, train, training_set
 from loadloom.forecasting.examples import INPUTS, decode, encode, examples_and_cutoffs
+from loadloom.forecasting.fitting import EDGE_ROWS, can_fit_together, fit_together
 from loadloom.functions.clock import WEEK_HOURS, floor_div
 from loadloom.operators.hourly import HOUR, LOAD
 from loadloom.operators.lookup import Lookup
@@ -17,6 +18,8 @@ from loadloom.session import pin
 
 # Models train up to the first share of the examples and are chosen up to the second. The rest tests them.
 SPLIT_PERCENTS = (60, 80)
+# MLlib's trees cache their examples, and so many take over 1 GB. Larger searches use `fit_together`.
+MAX_CACHED_EXAMPLES = 4_000_000
 
 # An input is shuffled among the examples of one series within so many hours.
 _SHUFFLE_HOURS = 52 * WEEK_HOURS
@@ -41,12 +44,14 @@ def search_models(hourly: DataFrame, folder: str, candidates: Mapping[str, Estim
     hours and stored by name in the new ``folder``, beside the ``choices``, for ``chosen_forecasters``.
     """
     examples, (train_end, validation_end) = examples_and_cutoffs(hourly, *SPLIT_PERCENTS)
-    training = pin(training_set(examples.where(F.col(HOUR) <= train_end)))
+    trains = F.col(HOUR) <= train_end
+    total, trained = examples.agg(F.count("*"), F.count_if(trains)).first()
+    is_large = total > MAX_CACHED_EXAMPLES
     scored = encode(examples.where(F.col(HOUR) > train_end))
     forecasts = {name: F.col(column) for name, column in _UNTRAINED.items()}
     candidates = candidates or default_candidates()
-    for name, estimator in candidates.items():
-        scored = estimator.fit(training).transform(scored).withColumnRenamed("prediction", name)
+    for name, model in _fit(candidates, examples.where(trains), trained, is_large).items():
+        scored = model.transform(scored).withColumnRenamed("prediction", name)
         forecasts[name] = decode(F.col(name))
 
     def mae(forecast: Column, during: Column) -> Column:
@@ -69,9 +74,9 @@ def search_models(hourly: DataFrame, folder: str, candidates: Mapping[str, Estim
     )
     per_series = pin(hourly.select(CODE).distinct().join(per_series, CODE, "left"))
     choices = _choose(per_series.fillna(0, ["validation_hours", "test_hours"]))
-    everything = pin(training_set(examples))
-    for name in _trained_winners(choices):
-        PipelineModel([candidates[name].fit(everything)]).save(f"{folder}/{name}")
+    winners = {name: candidates[name] for name in _trained_winners(choices)}
+    for name, model in _fit(winners, examples, total, is_large).items():
+        PipelineModel([model]).save(f"{folder}/{name}")
     choices.write.parquet(f"{folder}/choices")
     return hourly.sparkSession.read.parquet(f"{folder}/choices")
 
@@ -92,6 +97,16 @@ def chosen_forecasters(spark: SparkSession, folder: str) -> Forecaster:
     return forecast
 
 
+def _fit(estimators: Mapping[str, Estimator], examples: DataFrame, size: int, is_large: bool) -> dict[str, Transformer]:
+    """Fit each estimator on all ``size`` examples."""
+    shared = {name: estimator for name, estimator in estimators.items() if is_large and can_fit_together(estimator)}
+    training, sample = training_set(examples), examples.sample(EDGE_ROWS / max(size, EDGE_ROWS), seed=0)
+    models = fit_together(shared, training, training_set(sample))
+    if len(shared) < len(estimators):
+        training = pin(training)
+    return {name: models[name] if name in shared else estimators[name].fit(training) for name in estimators}
+
+
 def _trained_winners(choices: DataFrame) -> list[str]:
     return [row.model for row in choices.select("model").distinct().collect() if row.model not in _UNTRAINED]
 

@@ -4,8 +4,11 @@ Averaging per hour is a partial aggregation, so a series that reports every seco
 the shuffle, and afterwards no series is longer than the calendar it covers.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +25,24 @@ _STRETCH_HOURS = 8_760
 _MASK_HOURS = 62
 
 
+@dataclass(frozen=True)
+class Past:
+    """Looks back from hourly rows at ``places`` on a line of hours, where no series is within reach of another."""
+
+    places: np.ndarray
+
+    def mean(self, values: np.ma.MaskedArray, oldest: int, newest: int) -> np.ma.MaskedArray:
+        """Each row's mean of the values from ``oldest`` to ``newest`` hours earlier; masked if there is none."""
+        line, is_known = np.zeros(self.places[-1] + 1), np.zeros(self.places[-1] + 1, bool)
+        line[self.places], is_known[self.places] = values.filled(0), ~values.mask
+        total, count = np.zeros(len(values)), np.zeros(len(values), np.int32)
+        for back in range(oldest, newest - 1, -1):
+            then = self.places - back
+            total += line.take(then)
+            count += is_known.take(then)
+        return np.ma.array(total / count, mask=count == 0)
+
+
 def hourly_loads(readings: DataFrame) -> DataFrame:
     """The mean measured value per series and clock hour, as (code, ``HOUR``, ``LOAD``)."""
     hour = clock.hour_number(F.col(TIME)).alias(HOUR)
@@ -75,13 +96,49 @@ def with_clock_frames(
     The columns of ``then`` may use them, as long as both together stay within that reach.
     Rows near the end of a year-long stretch are copied to the adjoining one to serve as neighbours.
     """
+    spread = _in_stretches(hourly, before, after)
+    return _without_copies(spread.withColumns(dict(columns)).withColumns(dict(then or {})))
+
+
+def with_past_columns(
+    hourly: DataFrame, names: Sequence[str], compute: Callable[[Past, np.ma.MaskedArray], Sequence], before: int
+) -> DataFrame:
+    """Add the columns that ``compute`` makes of a batch of loads, looking at most ``before`` hours back.
+
+    Where there are many or wide frames, this is much faster than ``with_clock_frames``.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*earlier, batch]).combine_chunks()
+            earlier = rows[-before:].to_batches()
+            series = rows[CODE].combine_chunks().dictionary_encode("encode").indices
+            continues = (np.diff(series) == 0) & (np.diff(rows["_stretch"]) == 0)
+            steps = np.where(continues, np.diff(rows[HOUR]).clip(max=before + 1), before + 1)
+            loads = np.ma.array(rows[LOAD].to_numpy(), float, mask=rows[LOAD].is_null().to_numpy())
+            with np.errstate(all="ignore"):
+                columns = compute(Past(np.append(before, steps).cumsum()), loads)
+            for name, column in zip(names, columns):
+                rows = rows.append_column(name, pa.array(column.data, mask=column.mask))
+            yield from rows[len(rows) - len(batch) :].to_batches()
+
+    spread = _in_stretches(hourly, before, 0)
+    ordered = spread.repartition(CODE, "_stretch").sortWithinPartitions(CODE, "_stretch", HOUR)
+    schema = ordered.withColumns({name: F.lit(None).cast("double") for name in names}).schema
+    return _without_copies(ordered.mapInArrow(add, schema))
+
+
+def _stretch(offset: int) -> Column:
+    return clock.floor_div(F.col(HOUR) + offset, _STRETCH_HOURS)
+
+
+def _in_stretches(hourly: DataFrame, before: int, after: int) -> DataFrame:
+    return hourly.withColumn("_stretch", F.explode(F.sequence(_stretch(-after), _stretch(before))))
 
-    def stretch(offset: int) -> Column:
-        return clock.floor_div(F.col(HOUR) + offset, _STRETCH_HOURS)
 
-    spread = hourly.withColumn("_stretch", F.explode(F.sequence(stretch(-after), stretch(before))))
-    framed = spread.withColumns(dict(columns)).withColumns(dict(then or {}))
-    return framed.where(F.col("_stretch") == stretch(0)).drop("_stretch")
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_stretch") == _stretch(0)).drop("_stretch")
 
 
 def with_lags(hourly: DataFrame, *lags: int) -> DataFrame:
