@@ -55,6 +55,24 @@ class Lookup:
         return sizes.select(*self.on, F.ceil(share * partitions).alias("_salts")).where(F.col("_salts") > 1)
 
 
+class Marks:
+    """Flags on numbered periods, such as days or weeks, of each key.
+
+    One row holds 64 periods as bits, so marks can be broadcast long after a ``Lookup`` of the periods no longer can.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], period: Column, **flags: Column):
+        self.flags, self.word, self.bit = list(flags), F.shiftright(period, 6), F.pmod(period, F.lit(64))
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), self.bit)
+        masks = [F.bit_or(F.when(flag, mask)).alias(name) for name, flag in flags.items()]
+        self.lookup = Lookup(table.groupBy(*keys, self.word.alias("_word")).agg(*masks), [*keys, "_word"])
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add each flag: whether it held for any row of the table with the same key and period."""
+        rows = self.lookup.join(rows.withColumn("_word", self.word), "left").drop("_word")
+        return rows.withColumns({name: F.getbit(name, self.bit).eqNullSafe(1) for name in self.flags})
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key."""
     return Lookup(table, on).join(rows, how)

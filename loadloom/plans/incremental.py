@@ -3,19 +3,21 @@
 Both depend on neighbouring *rows*, which may be any time away. Each table therefore keeps a small
 index with a row count per series and week. From the weeks that a delivery touches, the index tells
 which weeks can change and which further ones are needed as context; only those are read.
+Within them, features are computed and compared only for the days that can change.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.clock import week_start
+from loadloom.functions.clock import day_number, floor_div, week_start
 from loadloom.functions.values import finite, is_measured
 from loadloom.operators.blocks import Blocks
 from loadloom.operators.features import DAY_HISTORY, History, build_features
-from loadloom.operators.lookup import Lookup, sparse_join
+from loadloom.operators.lookup import Lookup, Marks, sparse_join
 from loadloom.operators.readings import feed_readings, has_bad_time, keyed
 from loadloom.operators.repair import repair
 from loadloom.operators.revisions import KEY
@@ -27,6 +29,7 @@ from loadloom.sources.stored_table import NO_DATE, Selection, Store
 from loadloom.sources.tables import FEED_SCHEMA
 
 WEEK = "week"
+DAY = "day"
 REWRITE = "rewrite"
 
 
@@ -34,6 +37,24 @@ def _week() -> Column:
     return F.coalesce(week_start(F.col(TIME)), F.lit(NO_DATE))
 
 
+def _day() -> Column:
+    return F.coalesce(F.col(TIME).cast("date"), F.lit(NO_DATE))
+
+
+class Periods(Selection):
+    """Some weeks or days of some series, with those to ``REWRITE`` marked."""
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        if self.lookup.is_small or not self._marks.lookup.is_small:
+            return super().pick(rows)
+        return self._marks.add_to(rows.withColumns(dict(self.derived))).where("_wanted").drop("_wanted")
+
+    @cached_property
+    def _marks(self) -> Marks:
+        number = floor_div(day_number(F.col(WEEK)), 7) if WEEK in self.derived else day_number(F.col(DAY))
+        return Marks(self.lookup.table, [CODE], number, **{"_wanted": F.lit(True), REWRITE: F.col(REWRITE)})
+
+
 class WeekIndex:
     """How many rows that count each series has in each week."""
 
@@ -46,13 +67,8 @@ class WeekIndex:
         ``changes`` is how many counted rows before and after a touched row can be affected by it,
         and ``needs`` how many before and after a row it takes to compute it.
         """
-        hit = touched.where(F.isnotnull(CODE)).select(CODE, _week().alias(WEEK), F.lit(True).alias("hit")).distinct()
-        known = self.table.read().join(hit, CODE, "left_semi")
-        weeks = known.join(hit, [CODE, WEEK], "full").fillna({"rows": 0, "hit": False})
-        weeks = weeks.withColumn(REWRITE, F.col("hit")).transform(_spread, REWRITE, *changes)
-        weeks = weeks.withColumn("wanted", F.col(REWRITE)).transform(_spread, "wanted", *needs)
-        wanted = weeks.where("wanted").select(CODE, WEEK, REWRITE)
-        return Selection.of(wanted, [CODE, WEEK], F.col(WEEK), F.date_add(WEEK, 6), **{WEEK: _week()})
+        wanted = _around(touched.withColumn(WEEK, _week()), self.table.read(), WEEK, changes, needs)
+        return Periods.of(wanted, [CODE, WEEK], F.col(WEEK), F.date_add(WEEK, 6), **{WEEK: _week()})
 
     def recount(self, weeks: Selection, counted: DataFrame) -> None:
         """Store, for the rewritten ``weeks``, how many of the ``counted`` rows lie in each."""
@@ -60,15 +76,26 @@ class WeekIndex:
         self.table.upsert(weeks.lookup.table.where(REWRITE).join(counts, [CODE, WEEK], "left").fillna(0, "rows"))
 
 
-def _spread(weeks: DataFrame, mark: str, before: int, after: int) -> DataFrame:
-    """Also mark the weeks that fewer than ``before`` or ``after`` rows separate from a marked one."""
+def _around(
+    touched: DataFrame, counts: DataFrame, period: str, changes: tuple[int, int], needs: tuple[int, int]
+) -> DataFrame:
+    """The periods that ``WeekIndex.around`` describes, from the ``counts`` of rows per series and ``period``."""
+    hit = touched.where(F.isnotnull(CODE)).select(CODE, period, F.lit(True).alias("hit")).distinct()
+    periods = counts.join(hit, CODE, "left_semi").join(hit, [CODE, period], "full").fillna({"rows": 0, "hit": False})
+    periods = periods.withColumn(REWRITE, F.col("hit")).transform(_spread, period, REWRITE, *changes)
+    periods = periods.withColumn("wanted", F.col(REWRITE)).transform(_spread, period, "wanted", *needs)
+    return periods.where("wanted").select(CODE, period, REWRITE)
+
+
+def _spread(periods: DataFrame, period: str, mark: str, before: int, after: int) -> DataFrame:
+    """Also mark the periods that fewer than ``before`` or ``after`` rows separate from a marked one."""
     near = F.col(mark)
-    for side, order, reach in (("_from_start", F.asc(WEEK), after), ("_from_end", F.desc(WEEK), before)):
+    for side, order, reach in (("_from_start", F.asc(period), after), ("_from_end", F.desc(period), before)):
         so_far = Window.partitionBy(CODE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        weeks = weeks.withColumn(side, F.sum("rows").over(so_far))
+        periods = periods.withColumn(side, F.sum("rows").over(so_far))
         between = F.col(side) - F.col("rows") - F.max(F.when(F.col(mark), F.col(side))).over(so_far)
         near |= F.coalesce(between < reach, F.lit(False))
-    return weeks.withColumn(mark, near).drop("_from_start", "_from_end")
+    return periods.withColumn(mark, near).drop("_from_start", "_from_end")
 
 
 class IncrementalCleaner(Store):
@@ -148,21 +175,27 @@ class FeatureTable:
         reach = self.history.reach
         weeks = self.index.around(touched, changes=(0, reach), needs=(reach, 0))
         rows = pin(read(weeks).select(CODE, *self.series.order, finite(F.col(VALUE)).alias(VALUE), REWRITE))
-        features = build_features(rows, self.history, self.series).where(REWRITE).withColumn(WEEK, _week())
         old = self.table.read(weeks).where(REWRITE)
         held = Lookup(old.select(CODE, WEEK).distinct(), [CODE, WEEK])
         # Where most weeks are new, computing the windows twice costs less than comparing all their rows.
         if not held.size:
-            self.table.upsert(features)
+            self.table.upsert(self._features(rows))
         elif held.is_small and 2 * held.size < weeks.lookup.size:
+            features = self._features(rows).withColumn(WEEK, _week())
             self.table.replace(old, held.join(features, "semi"), added=held.join(features, "anti"))
         else:
-            self.table.replace(old, features)
+            counts = rows.groupBy(CODE, _day().alias(DAY)).agg(F.count("*").alias("rows"))
+            wanted = _around(touched.withColumn(DAY, _day()), counts, DAY, changes=(0, reach), needs=(reach, 0))
+            days = Periods.of(wanted, [CODE, DAY], F.col(DAY), **{DAY: _day()})
+            self.table.replace(self.table.read(days).where(REWRITE), self._features(days.pick(rows.drop(REWRITE))))
         self.index.recount(weeks, rows)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _features(self, rows: DataFrame) -> DataFrame:
+        return build_features(rows.drop(DAY), self.history, self.series).where(REWRITE)
+
 
 class RevisedFeatures(RevisedReadings):
     """Readings that take corrections, together with a feature table that follows them."""

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.operators.lookup import Lookup
+from loadloom.functions.clock import day_number
+from loadloom.operators.lookup import Lookup, Marks
 from loadloom.operators.ordering import first_rows
+from loadloom.series import is_complete
 from loadloom.session import small_table
 from loadloom.sources import files
 
@@ -30,6 +32,7 @@ MAX_COMMITS = 16
 
 _MONTH = "stored_month"
 _DELETED = "_deleted"
+_MAY_MATCH = "_may_match"
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,10 @@ class Selection:
         listed = " ".join(lookup.facts[name] for name in months).split()
         return cls(lookup, sorted(set(listed)) if dates else None, derived)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The selected ones among ``rows``, with the lookup's columns."""
+        return self.lookup.join(rows.withColumns(dict(self.derived)))
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -119,13 +126,13 @@ class StoredTable:
 
         Rows that are known to have no stored counterpart can be given as ``added``, and are not compared.
         """
-        before = old.select(*self.keys, F.struct(*self.columns).alias("old"))
-        after = new.select(*self.keys, F.struct(*self.columns).alias("new"))
+        values = F.struct(*[name for name in self.columns if name not in self.keys])
+        before, after = old.select(*self.keys, values.alias("old")), new.select(*self.keys, values.alias("new"))
         changes = before.join(after, list(self.keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
-        rows = rows.select("row.*", "gone")
+        rows = changes.select(*self.keys, F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
+        rows = rows.select(*self.keys, "row.*", "gone")
         if added is not None:
-            rows = rows.union(added.select(*self.columns, F.lit(False)))
+            rows = rows.unionByName(added.select(*self.columns, F.lit(False).alias("gone")))
         self.upsert(rows, number, delete=F.col("gone"))
 
     def overwrite(self, rows: DataFrame, number: int) -> None:
@@ -169,26 +176,48 @@ class StoredTable:
         later = self._scan(commits[1:]).select(*self.keys, "commit").alias("later")
         same_key = [F.col(f"earlier.{key}") == F.col(f"later.{key}") for key in self.keys]
         overrules = [*same_key, F.col("earlier.commit") < F.col("later.commit")]
-        kept = self._scan(commits[:-1]).alias("earlier").join(later, overrules, "left_anti")
-        return kept.unionByName(self._scan(commits[-1:]))
+        contested, settled = self._by_days_of(later, self._scan(commits[:-1]))
+        kept = contested.alias("earlier").join(later, overrules, "left_anti")
+        return kept.unionByName(settled).unionByName(self._scan(commits[-1:]))
 
     def _newest(self, commits: Sequence[_Commit], only: Selection | None = None) -> DataFrame:
         rows = self._scan(commits)
+        if only and self.dated_by and only.months is not None:
+            rows = rows.where(F.col(_MONTH).isin(list(only.months)))
+        scanned = rows
         if only:
-            if self.dated_by and only.months is not None:
-                rows = rows.where(F.col(_MONTH).isin(list(only.months)))
-            rows = only.lookup.join(rows.withColumns(dict(only.derived)))
+            if not only.lookup.is_small and set(only.lookup.on) == set(self.keys):
+                rows, _ = self._by_days_of(only.lookup.table, rows)
+            rows = only.pick(rows)
         if self.keys and len(commits) > 1:
-            rows = first_rows(rows, self.keys, [F.desc("commit")], 1, "_age").drop("_age")
+            later = scanned.where(F.col("commit") != commits[0].folder.removeprefix("commit="))
+            contested, settled = self._by_days_of(later, rows)
+            rows = first_rows(contested, self.keys, [F.desc("commit")], 1, "_age").drop("_age").unionByName(settled)
         return rows
 
+    def _by_days_of(self, others: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without shuffling ``rows``, divide them into those whose key ``others`` may have, and the rest.
+
+        Where the time is part of the key, a row is ruled out if no key of its series and day is among ``others``.
+        """
+        if self.dated_by in self.keys:
+            series = [key for key in self.keys if key != self.dated_by]
+            days = Marks(others, series, day_number(F.col(self.dated_by)), **{_MAY_MATCH: F.lit(True)})
+            if days.lookup.is_small:
+                marked, may_match = days.add_to(rows), F.col(_MAY_MATCH) | ~is_complete(self.keys)
+                return marked.where(may_match).drop(_MAY_MATCH), marked.where(~may_match).drop(_MAY_MATCH)
+        return rows, rows.limit(0)
+
     def _save(self, rows: DataFrame, first: int, last: int) -> None:
         rows = rows.to(StructType.fromDDL(f"{self.schema}, {_DELETED} boolean"))
         writer = rows.write
         if self.dated_by:
             # Rebalancing gives few files per month, and still splits a month that is too large.
             by_month = rows.withColumn(_MONTH, _month(F.col(self.dated_by))).hint("rebalance", _MONTH)
-            writer = by_month.write.partitionBy(_MONTH)
+            if self.dated_by in self.keys:
+                # Series in time order compress better, in the files and in every later shuffle.
+                by_month = by_month.sortWithinPartitions(_MONTH, *self.keys)
+            writer = by_month.write.partitionBy(_MONTH).option("compression", "zstd")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         folder = f"commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}"
         earlier = [commit.folder for commit in self._commits(before=last)]

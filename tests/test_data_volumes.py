@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.operators.blocks import AFTER, BEFORE
+from loadloom.operators.features import build_features
 from loadloom.operators.repair import trace_repair
 from loadloom.operators.revisions import latest_readings
+from loadloom.plans.incremental import RevisedFeatures
 from loadloom.plans.stages import run_stages
 from loadloom.queries import analytics, analytics_sql, jobs, jobs_sql, quality, steps, steps_sql, streams, streams_sql
 from loadloom.session import BLOCK_ROWS, BROADCAST_ROWS
@@ -138,3 +140,22 @@ def test_the_keys_of_an_input_split_are_not_gathered_ahead_of_the_shuffle(spark,
 
 def test_new_rows_are_not_shuffled_to_be_told_from_stored_ones(stages_of):
     assert shuffles_per_row(stages_of(jobs.incremental_clean, jobs_sql.INCREMENTAL_CLEAN)) < 3.7
+
+
+def test_corrections_in_most_weeks_shuffle_only_the_days_that_they_reach(spark, data_dir, tmp_path, with_settings):
+    with_settings({BROADCAST_ROWS.name: 50, "spark.sql.autoBroadcastJoinThreshold": -1})
+    history = tables.history(spark, data_dir)
+    revisions = history.where("row_id % 401 = 0").selectExpr(
+        *["row_id AS revision_id", "country_code", "date_utc", "load_value + 1 AS load_value"],
+        *["row_id % 3 = 0 AS withdrawn", "date_utc AS issued_at", "'made up' AS reason_text"],
+    )
+    store = RevisedFeatures(spark, str(tmp_path))
+    # Some corrections are inserts, and in the thinned stretch the 24 rows after one span weeks.
+    store.start(history.where("row_id % 2005 > 0 AND (row_id NOT BETWEEN 4000 AND 6000 OR row_id % 31 = 0)"))
+    with recorded_stages(spark) as merging:
+        store.merge(revisions)
+    with recorded_stages(spark) as reading:
+        refreshed = store.features.read().toArrow()
+    rebuilt = build_features(store.read().drop("revision_id"), series=store.features.series)
+    assert_same_rows(refreshed, rebuilt.select(store.features.table.columns))
+    assert shuffles_per_row(merging) < 2 and shuffles_per_row(reading) < 0.5
